@@ -1,0 +1,76 @@
+"""A stored Parquet table with one row per key, updated by writing only the rows that changed."""
+
+import functools
+
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+from riskloom.errors import MissingInputError
+from riskloom.sources.versions import Version, VersionedFolder
+
+
+class KeyedTable:
+    """A full copy of the table followed by sets of changed rows. A null key is a key too.
+
+    After ``max_changes`` sets the next update writes a full copy again, so reading stays cheap
+    however long a stream runs.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, key: str, *, max_changes: int = 16):
+        self.spark = spark
+        self.versions = VersionedFolder(spark, path)
+        self.key = key
+        self.max_changes = max_changes
+
+    def read(self) -> DataFrame:
+        """The current rows."""
+        parts = self._parts()
+        if not parts:
+            raise MissingInputError(f"nothing has been published under {self.versions.root}")
+        return self._overlay([self._rows(part) for part in parts])
+
+    def upsert(self, rows: DataFrame) -> None:
+        """Replace or add these rows, one per key. Doing it twice leaves the same table."""
+        with self.versions.publish() as version:
+            self.write_into(version, rows)
+
+    def write_into(self, version: Version, rows: DataFrame, *, replace_all: bool = False) -> None:
+        """Upsert as part of a version that the caller publishes together with other things."""
+        parts = [] if replace_all else self._parts()
+        is_full_copy = not parts or len(parts) > self.max_changes
+        if parts and is_full_copy:
+            # The changes are read twice below, and a stream's batch may be computed only once.
+            rows.write.parquet(version.path("changes"))
+            changes = self.spark.read.schema(rows.schema).parquet(version.path("changes"))
+            rows = self._overlay([changes, *map(self._rows, parts)])
+        rows.write.parquet(version.path("rows"))
+        version.notes.update(full_copy=is_full_copy, schema=rows.schema.jsonValue())
+
+    def _parts(self) -> list[Version]:
+        """The versions that make up the table, from the newest back to the last full copy."""
+        parts = []
+        for version in self.versions.history():
+            parts.append(version)
+            if version.notes["full_copy"]:
+                break
+        return parts
+
+    def _rows(self, version: Version) -> DataFrame:
+        schema = StructType.fromJson(version.notes["schema"])
+        return self.spark.read.schema(schema).parquet(version.path("rows"))
+
+    def _overlay(self, newest_first: list[DataFrame]) -> DataFrame:
+        *changes, full_copy = newest_first
+        if not changes:
+            return full_copy
+        changed = functools.reduce(
+            DataFrame.unionByName,
+            (rows.withColumn("_age", F.lit(age)) for age, rows in enumerate(changes)),
+        )
+        changed_keys = changed.select(F.col(self.key).alias("_key"))
+        unchanged = full_copy.join(changed_keys, F.col(self.key).eqNullSafe(F.col("_key")), "anti")
+        if len(changes) > 1:
+            place = F.row_number().over(Window.partitionBy(self.key).orderBy("_age"))
+            changed = changed.withColumn("_place", place).where("_place = 1")
+        return unchanged.unionByName(changed.select(full_copy.columns))

@@ -1,0 +1,64 @@
+"""Intermediate tables in the cluster's shared folder, where losing an executor cannot lose them."""
+
+import functools
+import tempfile
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+
+from pyspark.sql import DataFrame, SparkSession
+
+from riskloom.errors import ConfigurationError
+from riskloom.sources import storage
+
+SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+
+_RUN_FOLDER = f"riskloom-{uuid.uuid4().hex}"
+
+
+def scratch_path(spark: SparkSession, label: str) -> str:
+    """An unused path inside this run's own part of the shared folder."""
+    return f"{_run_folder(spark)}/{label}-{uuid.uuid4().hex}"
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """Compute a table once and continue from its stored copy.
+
+    This cuts the lineage like a checkpoint, and since the copy is Parquet, later passes read only
+    the columns they need and the planner knows its real size.
+    """
+    path = scratch_path(df.sparkSession, "table")
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+@contextmanager
+def cached(df: DataFrame) -> Iterator[DataFrame]:
+    """Keep a table on the executors for the length of a block; lost parts are recomputed."""
+    df.persist()
+    try:
+        yield df
+    finally:
+        df.unpersist()
+
+
+def clear_scratch(spark: SparkSession) -> None:
+    """Remove the intermediate tables that this run made. Results that read them stop working."""
+    system, location = storage.locate(spark, _run_folder(spark))
+    system.delete(location, True)
+
+
+def _run_folder(spark: SparkSession) -> str:
+    shared = spark.conf.get(SHARED_FOLDER_SETTING, None) or spark.sparkContext.getCheckpointDir()
+    if not shared:
+        if not spark.sparkContext.master.startswith("local"):
+            raise ConfigurationError(
+                f"set {SHARED_FOLDER_SETTING} to a folder that every executor can reach"
+            )
+        shared = _single_machine_folder().name
+    return f"{shared.rstrip('/')}/{_RUN_FOLDER}"
+
+
+@functools.cache
+def _single_machine_folder() -> tempfile.TemporaryDirectory:
+    return tempfile.TemporaryDirectory(prefix="riskloom-", ignore_cleanup_errors=True)

@@ -1,0 +1,81 @@
+"""Small file operations on any storage that Spark can reach: HDFS, object stores or local disks."""
+
+from pyspark.sql import SparkSession
+
+from riskloom.errors import MissingInputError
+
+
+def locate(spark: SparkSession, path: str):
+    """The Hadoop file system that serves the path, and the path as it expects it."""
+    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
+
+
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder has this path, or matches it if it is a pattern."""
+    system, location = locate(spark, path)
+    return bool(system.globStatus(location))
+
+
+def require(spark: SparkSession, path: str) -> None:
+    """Fail with a plain message if there is nothing at the path."""
+    if not exists(spark, path):
+        raise MissingInputError(f"input not found: {path}")
+
+
+def is_file(spark: SparkSession, path: str) -> bool:
+    """Whether the path names a single file."""
+    system, location = locate(spark, path)
+    return system.isFile(location)
+
+
+def matching_names(spark: SparkSession, pattern: str) -> list[str]:
+    """The last path component of everything that matches the pattern."""
+    system, location = locate(spark, pattern)
+    return [status.getPath().getName() for status in system.globStatus(location) or ()]
+
+
+def first_data_file(spark: SparkSession, path: str) -> str | None:
+    """One file at or under the path that Spark would read, without listing all of them."""
+    system, location = locate(spark, path)
+
+    def search(status) -> str | None:
+        if status.isFile():
+            return status.getPath().toString()
+        children = system.listStatusIterator(status.getPath())
+        while children.hasNext():
+            child = children.next()
+            if not child.getPath().getName().startswith(("_", ".")) and (found := search(child)):
+                return found
+        return None
+
+    return next(filter(None, map(search, system.globStatus(location) or ())), None)
+
+
+def claim(spark: SparkSession, path: str) -> bool:
+    """Create an empty file unless it exists, and tell whether this call created it."""
+    system, location = locate(spark, path)
+    return system.createNewFile(location)
+
+
+def read_bytes(spark: SparkSession, path: str, limit: int | None = None) -> bytes:
+    """The content of a small file, or the first ``limit`` bytes of any file."""
+    system, location = locate(spark, path)
+    stream = system.open(location)
+    try:
+        return bytes(stream.readAllBytes() if limit is None else stream.readNBytes(limit))
+    finally:
+        stream.close()
+
+
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Create a small file so that a reader sees either all of it or no file."""
+    system, location = locate(spark, path)
+    pending = location.suffix(".pending")
+    stream = system.create(pending, False)
+    try:
+        stream.write(text.encode())
+    finally:
+        stream.close()
+    if not system.rename(pending, location):
+        raise OSError(f"could not create {path}")

@@ -1,0 +1,84 @@
+"""Job outputs that are replaced all at once.
+
+A run writes into a new numbered folder and adds a manifest as its last act. Readers take the
+newest folder that has one. So a rerun replaces the earlier output, a stopped run changes nothing,
+and no file is ever taken away from under a reader.
+"""
+
+import json
+from collections.abc import Iterator
+from contextlib import contextmanager
+from dataclasses import dataclass, field
+from typing import Any
+
+from pyspark.sql import SparkSession
+
+from riskloom.errors import ConcurrentWriteError, MissingInputError
+from riskloom.sources import storage
+
+_CLAIM = "_claimed"
+_MANIFEST = "_manifest.json"
+_DIGITS = 8
+
+
+@dataclass(frozen=True)
+class Version:
+    """One run's folder. What the run puts in ``notes`` is saved as its manifest."""
+
+    folder: str
+    notes: dict[str, Any] = field(default_factory=dict)
+
+    def path(self, name: str) -> str:
+        """Where this version keeps the named table."""
+        return f"{self.folder}/{name}"
+
+
+class VersionedFolder:
+    """An output folder with one writer at a time and any number of readers."""
+
+    def __init__(self, spark: SparkSession, root: str):
+        self.spark = spark
+        self.root = root.rstrip("/")
+
+    def is_in_use(self) -> bool:
+        """Whether any run has begun to write here, even one that never finished."""
+        return bool(self._numbers())
+
+    def history(self) -> Iterator[Version]:
+        """The published versions, newest first."""
+        for number in self._numbers():
+            manifest = f"{self._folder(number)}/{_MANIFEST}"
+            if storage.exists(self.spark, manifest):
+                notes = json.loads(storage.read_bytes(self.spark, manifest))
+                yield Version(self._folder(number), notes)
+
+    def latest(self) -> Version | None:
+        """The newest published version, if there is one."""
+        return next(self.history(), None)
+
+    def current(self) -> Version:
+        """The newest published version, which must exist."""
+        version = self.latest()
+        if version is None:
+            raise MissingInputError(f"nothing has been published under {self.root}")
+        return version
+
+    @contextmanager
+    def publish(self) -> Iterator[Version]:
+        """Give an empty version to write into, and publish it if the block succeeds."""
+        replaced = self.latest()
+        number = max(self._numbers(), default=0) + 1
+        while not storage.claim(self.spark, f"{self._folder(number)}/{_CLAIM}"):
+            number += 1
+        version = Version(self._folder(number))
+        yield version
+        if self.latest() != replaced:
+            raise ConcurrentWriteError(f"another run published to {self.root} in the meantime")
+        storage.write_text(self.spark, version.path(_MANIFEST), json.dumps(version.notes, indent=2))
+
+    def _numbers(self) -> list[int]:
+        names = storage.matching_names(self.spark, f"{self.root}/v{'[0-9]' * _DIGITS}")
+        return sorted((int(name[1:]) for name in names), reverse=True)
+
+    def _folder(self, number: int) -> str:
+        return f"{self.root}/v{number:0{_DIGITS}d}"
