@@ -10,9 +10,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 
+def quoted(name: str) -> str:
+    """The name as an SQL identifier."""
+    return "`" + name.replace("`", "``") + "`"
+
+
 def named(name: str) -> Column:
     """The column with exactly this name, even if it holds dots, as CSV headers may."""
-    return F.col("`" + name.replace("`", "``") + "`")
+    return F.col(quoted(name))
 
 
 def constant(value: list | dict, data_type: str) -> Column:
@@ -24,6 +29,11 @@ def constant(value: list | dict, data_type: str) -> Column:
     return F.from_json(F.lit(json.dumps(value)), data_type, {"mode": "FAILFAST"})
 
 
+def name_at(position: str, names: Sequence[str]) -> Column:
+    """The name that a column of zero-based positions points to."""
+    return F.get(constant(list(names), "array<string>"), position)
+
+
 def local_table(spark: SparkSession, rows: Iterable[Sequence[Any]], schema: str) -> DataFrame:
     """A few rows of parameters or report figures as a table whose size the planner knows."""
     struct = StructType.fromDDL(schema)
@@ -31,11 +41,11 @@ def local_table(spark: SparkSession, rows: Iterable[Sequence[Any]], schema: str)
     return spark.createDataFrame(pa.table(list(map(list, columns)), names=struct.names), struct)
 
 
-def with_computed(df: DataFrame, **columns: Column) -> DataFrame:
-    """Add costly columns so that each is evaluated once per row.
+def computed_once(df: DataFrame, *names: str) -> DataFrame:
+    """Keep filters from being pushed below these costly columns, which move to the end.
 
     After a plain projection Catalyst copies an expression into every filter that uses it, which
     would parse the same text many times. It never copies one through a generator.
     """
-    fields = [column.alias(name) for name, column in columns.items()]
-    return df.select("*", F.inline(F.array(F.struct(*fields))))
+    others = [named(name) for name in df.columns if name not in names]
+    return df.select(*others, F.inline(F.array(F.struct(*names))))

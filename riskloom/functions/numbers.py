@@ -8,9 +8,9 @@ from pyspark.sql.types import DoubleType, FloatType, StructField
 
 from riskloom.functions.columns import named
 
-# Spaces may surround a number. The groups are the integer digits, the fraction and the exponent.
+# Spaces may surround a number. The groups are the sign, integer digits, fraction and exponent.
 INTEGER_PATTERN = r"\A *+[+-]?\d++ *+\z"
-DECIMAL_PATTERN = r"\A *+[+-]?(?=\.?\d)(\d*+)\.?(\d*+)(?:[eE]([+-]?\d++))? *+\z"
+DECIMAL_PATTERN = r"\A *+([+-]?)(?=\.?\d)(\d*+)\.?(\d*+)(?:[eE]([+-]?\d++))? *+\z"
 
 
 def finite(number: Column | str) -> Column:
@@ -68,20 +68,20 @@ def parse_integer(text: Column) -> Column:
 
 
 def parse_whole(text: Column) -> Column:
-    """Like :func:`parse_integer`, but ``2.0`` and ``2e3`` are whole numbers too.
+    """Like :func:`parse_integer`, but ``2.0`` and ``2e3`` are whole numbers too."""
+    # Inside a lambda the rare case stays out of the generated code, which would otherwise grow
+    # past the size that the JVM compiles.
+    return F.coalesce(parse_integer(text), F.transform(F.array(text), _whole_decimal)[0])
 
-    Wholeness is read off the digits, because a double cannot tell it beyond 15 of them.
-    """
-    integer_digits, fraction, exponent = (
-        F.regexp_extract(text, DECIMAL_PATTERN, group) for group in (1, 2, 3)
+
+def _whole_decimal(text: Column) -> Column:
+    """Wholeness is read off the digits, because a double cannot tell it beyond 15 of them."""
+    sign, integer_digits, fraction, exponent = (
+        F.regexp_extract(text, DECIMAL_PATTERN, group) for group in (1, 2, 3, 4)
     )
     digits = F.regexp_extract(F.concat(integer_digits, fraction), r"\A\d*[1-9]", 0)
-    shift = F.when(exponent == "", 0.0).otherwise(exponent.try_cast("double"))
-    trailing_zeros = F.length(integer_digits) + shift - F.length(digits)
-    spelled_out = F.concat(
-        F.regexp_extract(text, r"\A *+(-?)", 1),
-        digits,
-        F.repeat(F.lit("0"), F.when(trailing_zeros.between(0, 18), trailing_zeros).cast("int")),
-    )
-    as_decimal = F.when(digits == "", 0).otherwise(spelled_out.try_cast("bigint"))
-    return F.coalesce(parse_integer(text), F.when(text.rlike(DECIMAL_PATTERN), as_decimal))
+    shift = F.zeroifnull(exponent.try_cast("double"))
+    zeros = F.length(integer_digits) + shift - F.length(digits)
+    padding = F.repeat(F.lit("0"), F.when(zeros.between(0, 18), zeros).cast("int"))
+    value = F.when(digits == "", 0).otherwise(F.concat(sign, digits, padding).try_cast("bigint"))
+    return F.when(text.rlike(DECIMAL_PATTERN), value)

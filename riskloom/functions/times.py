@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
 from riskloom.errors import InvalidInputError
+from riskloom.functions.columns import quoted
 from riskloom.schema import TIME_COLUMNS, TIME_PARTS
 
 # ISO date and time, then an optional UTC offset. The group is the clock time without the offset.
@@ -17,9 +18,24 @@ TIME_PATTERN = (
 )
 
 
-def parse_time(text: Column) -> Column:
-    """The clock time as written, ignoring any offset; null for other text and impossible dates."""
-    return F.regexp_extract(text, TIME_PATTERN, 1).try_cast("timestamp_ntz")
+def parse_time(column: str) -> Column:
+    """The clock time as written, ignoring any offset; null for other text and impossible dates.
+
+    The pattern would be the costliest step of most jobs, so the usual times, with whole seconds and
+    no offset, bypass it: once their separators are in place, the cast checks the digits.
+    """
+    text = quoted(column)
+
+    def byte(position: int) -> str:
+        return f"string(substr(binary({text}), {position}, 1))"
+
+    is_usual = f"""
+        octet_length({text}) = if(endswith({text}, 'Z'), 20, 19) AND {text} > '0001'
+        AND {byte(5)} = '-' AND {byte(8)} = '-' AND {byte(11)} IN ('T', ' ')
+        AND {byte(14)} = ':' AND {byte(17)} = ':' AND {byte(19)} BETWEEN '0' AND '9'
+    """
+    clock = F.when(F.expr(is_usual), F.expr(f"string(substr(binary({text}), 1, 19))"))
+    return clock.otherwise(F.regexp_extract(text, TIME_PATTERN, 1)).try_cast("timestamp_ntz")
 
 
 def time_column(transactions: DataFrame) -> str:
@@ -36,7 +52,7 @@ def transaction_time(transactions: DataFrame) -> Column:
     """When each transaction began, whether the table holds that as text or as a timestamp."""
     name = time_column(transactions)
     if isinstance(transactions.schema[name].dataType, StringType):
-        return parse_time(F.col(name))
+        return parse_time(name)
     return F.col(name).cast("timestamp_ntz")
 
 

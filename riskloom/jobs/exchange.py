@@ -45,9 +45,12 @@ def ingested_lines(spark: SparkSession, version: Version) -> DataFrame:
 
 
 def export_transactions(spark: SparkSession, source: str, output: str) -> Version:
-    """Publish a transaction table as headered CSV, in place of the export that was there before."""
+    """Publish a transaction table as headered CSV, in place of the export that was there before.
+
+    Other tools do not tell empty text from null, so an export writes both as an empty field.
+    """
     transactions = read_transactions(spark, source)
     with VersionedFolder(spark, output).publish() as version:
-        write_csv(transactions, version.path("transactions"))
+        write_csv(transactions, version.path("transactions"), keep_empty_text=False)
         version.notes.update({MAIN_TABLE: "transactions", "source": source})
     return version

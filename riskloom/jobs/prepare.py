@@ -3,72 +3,94 @@
 import logging
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from riskloom.functions.numbers import present
+from riskloom.functions.columns import local_table
 from riskloom.operators.customers import customer_table
-from riskloom.operators.importance import feature_importance
+from riskloom.operators.importance import feature_importance, predictor_bins
 from riskloom.operators.joins import attach
 from riskloom.operators.preprocessing import Preprocessor
 from riskloom.operators.segments import cluster_customers
+from riskloom.operators.series import ROW_WEIGHT
 from riskloom.operators.timeline import with_time_features
-from riskloom.schema import AMOUNT_STATS, CATEGORY_COLUMNS, CUSTOMER, MEASURES, MONEY_COLUMNS, TARGET, require_columns
+from riskloom.schema import (
+    AMOUNT_STATS,
+    CATEGORY_COLUMNS,
+    CUSTOMER,
+    MEASURES,
+    MONEY_COLUMNS,
+    TARGET,
+    require_columns,
+)
 from riskloom.session import run_together
 from riskloom.sources.csv_files import write_csv
-from riskloom.sources.scratch import materialize
-from riskloom.sources.tables import MAIN_TABLE, read_transactions, resolve
+from riskloom.sources.tables import MAIN_TABLE, read_for_many_passes, resolve
 from riskloom.sources.versions import Version, VersionedFolder
 
 log = logging.getLogger(__name__)
 
 
 def prepare(spark: SparkSession, source: str, output: str) -> Version:
-    """Publish the prepared rows and what is learned from them.
+    """Publish every transaction with its time parts, customer statistics and cluster label.
 
-    ``prepared`` holds the unencoded rows as CSV and is what training reads. Beside it are the
+    ``prepared`` holds these rows as CSV and is what training reads. Beside it are the
     ``feature_ranking`` against the new label, the encoded ``matrix`` and the ``preprocessor`` that
-    made it. The manifest has the row, column and label counts.
+    made it. The manifest has the row, column and label counts. The label is null without a
+    customer, and for a customer with no readable time.
     """
     source = resolve(spark, source)
-    rows = materialize(prepared_rows(read_transactions(spark, source)))
-    with VersionedFolder(spark, output).publish() as version:
-        counts, *_ = run_together(
-            spark,
-            lambda: _counts(rows),
-            lambda: write_csv(rows, version.path("prepared")),
-            lambda: feature_importance(rows).write.parquet(version.path("feature_ranking")),
-            lambda: _write_matrix(rows, version),
-        )
-        version.notes.update({MAIN_TABLE: "prepared", "source": source, **counts})
-    log.info("prepared %s into %s", counts, version.folder)
-    return version
+    transactions = read_for_many_passes(spark, source).drop(*AMOUNT_STATS, TARGET)
+    require_columns(transactions, "transaction_id", CUSTOMER, *MONEY_COLUMNS, *CATEGORY_COLUMNS)
 
+    # One aggregation serves the statistics and the clustering, and one join brings both back.
+    figures = customer_table(transactions, [*AMOUNT_STATS, *MEASURES, "row_count"])
+    customers = cluster_customers(figures).select(CUSTOMER, *AMOUNT_STATS, TARGET, "row_count")
+    rows = attach(with_time_features(transactions), customers.drop("row_count"), CUSTOMER, customers)
+    counts = _counts(transactions, customers)
+    # Medians and bin edges are learned from the two sides of that join, which is far cheaper.
+    stats = _weighted_stats(customers, counts["rows_without_customer"])
 
-def prepared_rows(transactions: DataFrame) -> DataFrame:
-    """Every transaction with its time parts, its customer's amount statistics and risk label.
+    with VersionedFolder(spark, output).publish() as version:
 
-    One aggregation serves the statistics and the clustering, and one join brings both back. The
-    label is null without a customer or if the customer has no readable time.
-    """
-    require_columns(transactions, "transaction_id", CUSTOMER, *MONEY_COLUMNS, *CATEGORY_COLUMNS)
-    transactions = transactions.drop(*AMOUNT_STATS, TARGET)
-    customers = cluster_customers(customer_table(transactions, [*AMOUNT_STATS, *MEASURES, "row_count"]))
-    cleaned = transactions.select([present(field).alias(field.name) for field in transactions.schema])
-    lookup = customers.select(CUSTOMER, *AMOUNT_STATS, TARGET)
-    return attach(with_time_features(cleaned), lookup, CUSTOMER, customers)
+        def write_ranking() -> None:
+            bins = predictor_bins([transactions, stats])
+            ranking = feature_importance([rows.drop(*AMOUNT_STATS), stats], bins=bins)
+            ranking.write.parquet(version.path("feature_ranking"))
 
+        def write_matrix() -> None:
+            preprocessor = Preprocessor.fit([transactions, stats])
+            preprocessor.save(version.path("preprocessor"))
+            preprocessor.matrix(rows, "transaction_id", TARGET).write.parquet(version.path("matrix"))
 
-def _write_matrix(rows: DataFrame, version: Version) -> None:
-    preprocessor = Preprocessor.fit(rows)
-    preprocessor.save(version.path("preprocessor"))
-    preprocessor.matrix(rows, "transaction_id", TARGET).write.parquet(version.path("matrix"))
+        run_together(
+            spark, lambda: write_csv(rows, version.path("prepared")), write_ranking, write_matrix
+        )
+        version.notes[MAIN_TABLE] = "prepared"
+        version.notes.update(source=source, columns=len(rows.columns), **counts)
+    log.info("prepared %s: %s", version.folder, version.notes)
+    return version
 
 
-def _counts(rows: DataFrame) -> dict[str, int]:
-    by_label = dict(rows.groupBy(TARGET).count().collect())
+def _counts(transactions: DataFrame, customers: DataFrame) -> dict[str, int]:
+    rows = transactions.count()
+    by_label = dict(customers.groupBy(TARGET).sum("row_count").collect())
     return {
-        "rows": sum(by_label.values()),
-        "columns": len(rows.columns),
+        "rows": rows,
         "high_risk_rows": by_label.get(1, 0),
         "low_risk_rows": by_label.get(0, 0),
-        "unlabeled_rows": by_label.get(None, 0),
+        "rows_of_untimed_customers": by_label.get(None, 0),
+        "rows_without_customer": rows - sum(by_label.values()),
     }
+
+
+def _weighted_stats(customers: DataFrame, rows_without_customer: int) -> DataFrame:
+    """The ``customer_stats`` of the labelled rows, without aggregating them again."""
+    rows = F.col("row_count")
+    stats = customers.select(
+        *AMOUNT_STATS,
+        rows.alias(ROW_WEIGHT),
+        F.when(F.isnotnull(TARGET), rows).otherwise(0).alias("labeled_rows"),
+        (rows * F.col(TARGET)).alias("positive_rows"),
+    )
+    nobody = local_table(customers.sparkSession, [[rows_without_customer]], f"{ROW_WEIGHT} bigint")
+    return stats.unionByName(nobody, allowMissingColumns=True)

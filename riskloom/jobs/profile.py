@@ -11,8 +11,7 @@ from riskloom.operators.moments import column_moments
 from riskloom.operators.outliers import Box
 from riskloom.schema import CATEGORY_COLUMNS, MARKET_COLUMNS, MONEY_COLUMNS, TRANSACTION_SCHEMA
 from riskloom.session import run_together
-from riskloom.sources.scratch import materialize
-from riskloom.sources.tables import holds_parquet, read_transactions, resolve
+from riskloom.sources.tables import read_for_many_passes
 from riskloom.sources.versions import Version, VersionedFolder
 
 COUNTED_COLUMNS = (*CATEGORY_COLUMNS, *MARKET_COLUMNS)
@@ -26,11 +25,7 @@ def profile(
     ``schema`` types a CSV source, and ``None`` infers the types. A report is left out if the source
     lacks its columns.
     """
-    transactions = read_transactions(spark, source, schema)
-    if not holds_parquet(spark, resolve(spark, source)):
-        # Each report reads a few columns, which text would have to be parsed again for.
-        transactions = materialize(transactions)
-    reports = _reports(transactions)
+    reports = _reports(read_for_many_passes(spark, source, schema))
     with VersionedFolder(spark, output).publish() as version:
 
         def write(name: str) -> Callable[[], None]:

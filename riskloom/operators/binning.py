@@ -1,32 +1,88 @@
 """Equal-frequency bins that never separate equal values."""
 
+import math
 from collections.abc import Sequence
+from dataclasses import dataclass
+from fractions import Fraction
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 
 from riskloom.functions.numbers import finite
 from riskloom.functions.search import bin_number
-from riskloom.operators.quantiles import exact_quantiles
+from riskloom.operators.quantiles import OrderStatistics, exact_quantiles, quantile_position
 from riskloom.operators.series import stack_values
 
 QUANTILE_BINS = 5
 
+# Values are binned as if rounded to this, so that sums that are equal on paper share a bin.
+DECIMALS = 6
 
-def quantile_edges(
-    values: DataFrame, bins: int = QUANTILE_BINS, *, rank_error: float = 0.0
-) -> dict[str, list[float]]:
-    """The distinct quantiles that bound the bins of each series, from its minimum to its maximum.
 
-    Heavy ties give fewer bins, and a constant series has a single edge.
+@dataclass(frozen=True)
+class QuantileBins:
+    """Each column's distinct quantiles from its minimum to its maximum, as exact decimals.
+
+    Heavy ties give fewer bins. A constant column has one edge and a column without values none.
     """
-    levels = [step / bins for step in range(bins + 1)]
-    found = exact_quantiles(values, levels, rank_error=rank_error)
-    return {series: sorted(set(map(found[series].quantile, levels))) for series in found}
+
+    edges: dict[str, list[Fraction]]
+    decimals: int = DECIMALS
+
+    @classmethod
+    def fit(
+        cls,
+        tables: DataFrame | Sequence[DataFrame],
+        columns: Sequence[str],
+        bins: int = QUANTILE_BINS,
+        decimals: int = DECIMALS,
+        rank_error: float = 0.0,
+    ) -> "QuantileBins":
+        """Learn the edges. With a ``rank_error`` each may be off by that share of the rows."""
+        levels = [step / bins for step in range(bins + 1)]
+        edges: dict[str, list[Fraction]] = {name: [] for name in columns}
+        if columns:
+            found = exact_quantiles(stack_values(tables, columns), levels, rank_error=rank_error)
+            for name, values in found.items():
+                edges[name] = sorted({_edge(values, level, decimals) for level in levels})
+        return cls(edges, decimals)
+
+    def varies(self, column: str) -> bool:
+        """Whether the column had two distinct values."""
+        return len(self.edges[column]) > 1
+
+    def count(self, column: str) -> int:
+        """The column's number of bins."""
+        return max(len(self.edges[column]) - 1, 1)
+
+    def number(self, column: str) -> Column:
+        """The value's bin, from 1. A bin holds its upper edge, and the outer bins are open-ended."""
+        limits = [_last_value_within(edge, self.decimals) for edge in self.edges[column][1:-1]]
+        return bin_number(finite(column), limits)
+
+
+def with_quantile_bins(
+    df: DataFrame, columns: Sequence[str], bins: int = QUANTILE_BINS, decimals: int = DECIMALS
+) -> DataFrame:
+    """Add ``<column>_bin`` by the table's own quantiles; a missing value has no bin."""
+    fitted = QuantileBins.fit(df, columns, bins, decimals)
+    return df.withColumns({f"{name}_bin": fitted.number(name) for name in columns})
+
+
+def _rounded(value: float, decimals: int) -> Fraction:
+    """The decimal that the value prints as, rounded with halves away from zero."""
+    units = math.floor(Fraction(repr(abs(value))) * 10**decimals + Fraction(1, 2))
+    return Fraction(units if value > 0 else -units, 10**decimals)
+
+
+def _edge(values: OrderStatistics, level: float, decimals: int) -> Fraction:
+    """A quantile of the rounded values. Rounding keeps their order, so it can come after sorting."""
+    position = quantile_position(level, values.count)
+    below = _rounded(values.at[math.floor(position)], decimals)
+    above = _rounded(values.at[math.ceil(position)], decimals)
+    return below + (above - below) * (position % 1)
 
 
-def with_quantile_bins(df: DataFrame, columns: Sequence[str], bins: int = QUANTILE_BINS) -> DataFrame:
-    """Add ``<column>_bin``, counted from 1. A bin holds its upper edge; a missing value has none."""
-    edges = quantile_edges(stack_values(df, columns), bins)
-    return df.withColumns(
-        {f"{name}_bin": bin_number(finite(name), edges.get(name, [])[1:-1]) for name in columns}
-    )
+def _last_value_within(edge: Fraction, decimals: int) -> float:
+    """The largest double that rounds to at most the edge, so that no row has to be rounded."""
+    halfway = float((math.floor(edge * 10**decimals) + Fraction(1, 2)) / 10**decimals)
+    return halfway if _rounded(halfway, decimals) <= edge else math.nextafter(halfway, -math.inf)

@@ -26,6 +26,7 @@ MERGEABLE = (
     "max_amount",
     "last_transaction",
 )
+LABEL_COUNTS = ("labeled_rows", "positive_rows")
 _RECENCIES = ("recency", "recency_days")
 
 
@@ -181,7 +182,7 @@ def customer_stats(transactions: DataFrame) -> DataFrame:
     The row for transactions without a customer is kept, with null statistics.
     """
     summary = with_amount_stats(summarize_customers(transactions))
-    counts = [name for name in ("labeled_rows", "positive_rows") if name in summary.columns]
+    counts = [name for name in LABEL_COUNTS if name in summary.columns]
     has_customer = F.isnotnull(CUSTOMER)
     stats = [F.when(has_customer, F.col(name)).alias(name) for name in AMOUNT_STATS]
     return materialize(summary.select(CUSTOMER, *stats, F.col("row_count").alias(ROW_WEIGHT), *counts))

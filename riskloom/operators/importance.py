@@ -1,120 +1,117 @@
-"""Ranking features by how much the share of risky transactions varies across their bins."""
+"""Ranking features by how much the share of risky transactions varies across their bins.
+
+The functions take one table of transactions, or that table together with its ``customer_stats``.
+The latter gives the same result as attaching the statistics first, but needs no join.
+"""
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from riskloom.functions.columns import local_table, named
-from riskloom.functions.numbers import finite, flag
-from riskloom.functions.search import bin_number
-from riskloom.operators.binning import QUANTILE_BINS, quantile_edges
-from riskloom.operators.customers import known_label
+from riskloom.functions.columns import local_table, name_at, named
+from riskloom.functions.numbers import flag, present
+from riskloom.operators.binning import QUANTILE_BINS, QuantileBins
+from riskloom.operators.customers import LABEL_COUNTS, known_label
 from riskloom.operators.profiling import numeric_columns, predictor_columns
 from riskloom.operators.ranking import number_report
-from riskloom.operators.series import ROW_WEIGHT, as_tables, stack_values, union
+from riskloom.operators.series import ROW_WEIGHT, as_tables, stack_cells, union
 from riskloom.schema import TARGET, TIME_PARTS
 from riskloom.sources.scratch import materialize
 
-# Sums that are equal on paper must share a bin, whatever order they were added in.
-BINNING_DECIMALS = 6
-
-_COUNTS = (ROW_WEIGHT, "labeled_rows", "positive_rows")
 _BIN_SCHEMA = "feature string, bin_label string, row_count bigint, positives bigint"
 
 
-def bin_target_rates(
+def predictor_bins(
     tables: DataFrame | Sequence[DataFrame],
     target: str = TARGET,
     by_value: Sequence[str] = TIME_PARTS,
     bins: int = QUANTILE_BINS,
+    rank_error: float = 0.0,
+) -> QuantileBins:
+    """Quantile bins of the numeric predictors, other than those to be grouped ``by_value``."""
+    columns = [
+        name
+        for table in as_tables(tables)
+        for name in _predictors(table, target)
+        if name in numeric_columns(table) and name not in by_value
+    ]
+    return QuantileBins.fit(tables, columns, bins, rank_error=rank_error)
+
+
+def bin_target_rates(
+    tables: DataFrame | Sequence[DataFrame], target: str = TARGET, bins: QuantileBins | None = None
 ) -> DataFrame:
     """The share of positive labels in each bin of each predictor that varies.
 
-    Numeric predictors are cut into quantile bins unless they are named in ``by_value``; all others
-    have a bin per value. ``tables`` is one labelled table, or that table together with its
-    ``customer_stats``, which gives the same result as attaching them but needs no join.
+    ``bins`` defaults to :func:`predictor_bins`. Other predictors have a bin per value.
     """
-    counted, varying = _count_bins(tables, target, by_value, bins, rank_error=0.0)
-    counted = materialize(counted)
-    features = counted.groupBy("feature").count()
-    features = features.where((F.col("count") > 1) | F.col("feature").isin(varying))
-    # There is one row per predictor column.
+    bins = bins or predictor_bins(tables, target)
+    counted = materialize(_count_bins(tables, target, bins))
+    # One row per predictor column.
+    features = counted.groupBy("feature").agg(F.count("*").alias("occupied")).where(_varies(bins))
     return counted.where("row_count > 0").join(F.broadcast(features), "feature", "semi")
 
 
 def feature_importance(
-    tables: DataFrame | Sequence[DataFrame],
-    target: str = TARGET,
-    by_value: Sequence[str] = TIME_PARTS,
-    bins: int = QUANTILE_BINS,
-    *,
-    rank_error: float = 0.0,
+    tables: DataFrame | Sequence[DataFrame], target: str = TARGET, bins: QuantileBins | None = None
 ) -> DataFrame:
     """Rank the predictors by the sample standard deviation of their :func:`bin_target_rates`.
 
-    Bins weigh the same whatever their size, and a predictor with one bin has no score. A positive
-    ``rank_error`` lets each bin edge be off by that share of the rows, to save passes.
+    Bins weigh the same whatever their size, and a predictor with one bin has no score.
     """
-    counted, varying = _count_bins(tables, target, by_value, bins, rank_error)
+    bins = bins or predictor_bins(tables, target)
     scores = (
-        counted.groupBy("feature")
+        _count_bins(tables, target, bins)
+        .groupBy("feature")
         .agg(
-            F.count("*").alias("values"),
+            F.count("*").alias("occupied"),
             F.count("positive_rate").alias("bin_count"),
             F.stddev_samp("positive_rate").alias("importance_score"),
         )
-        .where((F.col("values") > 1) | F.col("feature").isin(varying))
-        .drop("values")
+        .where(_varies(bins))
+        .drop("occupied")
     )
     order = [F.isnull("importance_score"), -F.round("importance_score", 9), F.col("feature")]
     return number_report(scores, order, "importance_rank")
 
 
+def _predictors(table: DataFrame, target: str) -> list[str]:
+    bookkeeping = (ROW_WEIGHT, *LABEL_COUNTS)
+    return [name for name in predictor_columns(table, target) if name not in bookkeeping]
+
+
+def _varies(bins: QuantileBins) -> Column:
+    """Two distinct values can share the only bin of a binned predictor."""
+    return (F.col("occupied") > 1) | F.col("feature").isin(list(filter(bins.varies, bins.edges)))
+
+
 def _count_bins(
-    tables: DataFrame | Sequence[DataFrame],
-    target: str,
-    by_value: Sequence[str],
-    bins: int,
-    rank_error: float,
-) -> tuple[DataFrame, list[str]]:
-    """Label counts of every occupied bin, and the binned predictors that are not constant."""
-    tables = [_with_label_counts(table, target) for table in as_tables(tables)]
-    predictors = [[name for name in table.columns if name not in _COUNTS] for table in tables]
-    binned = [
-        name
-        for table in tables
-        for name in numeric_columns(table)
-        if name not in (*_COUNTS, *by_value)
-    ]
-    edges = {}
-    if binned:
-        values = stack_values(tables, binned).withColumn("value", F.round("value", BINNING_DECIMALS))
-        edges = quantile_edges(values, bins, rank_error=rank_error)
-
-    def bin_label(name: str):
-        if name not in binned:
-            return named(name)
-        return bin_number(F.round(finite(name), BINNING_DECIMALS), edges.get(name, [])[1:-1])
-
-    counted = [
-        table.select("labeled_rows", "positive_rows", *(bin_label(n).cast("string").alias(n) for n in names))
-        .unpivot(["labeled_rows", "positive_rows"], None, "feature", "bin_label")
-        .where(F.isnotnull("bin_label"))
-        .groupBy("feature", "bin_label")
+    tables: DataFrame | Sequence[DataFrame], target: str, bins: QuantileBins
+) -> DataFrame:
+    """The label counts and rate of every occupied bin, labelled or not."""
+    tables = as_tables(tables)
+    counted = [_count_table(table, target, bins) for table in tables if _predictors(table, target)]
+    counts = union(counted or [local_table(tables[0].sparkSession, [], _BIN_SCHEMA)])
+    return counts.withColumn("positive_rate", F.try_divide("positives", "row_count"))
+
+
+def _count_table(table: DataFrame, target: str, bins: QuantileBins) -> DataFrame:
+    names = _predictors(table, target)
+    if not set(LABEL_COUNTS) <= set(table.columns):
+        label = known_label(named(target))
+        table = table.withColumns(dict(zip(LABEL_COUNTS, (flag(label.isNotNull()), label))))
+    keys = [bins.number(n) if n in bins.edges else present(table.schema[n]) for n in names]
+    cells = stack_cells(table, keys, keep=LABEL_COUNTS)
+    slots = [name for name in cells.columns if name not in ("position", *LABEL_COUNTS)]
+    # Bins are grouped in their own types, and written as text only once they have been counted.
+    return (
+        cells.groupBy("position", *slots)
         .agg(F.sum("labeled_rows").alias("row_count"), F.sum("positive_rows").alias("positives"))
-        for table, names in zip(tables, predictors)
-        if names
-    ] or [local_table(tables[0].sparkSession, [], _BIN_SCHEMA)]
-    rates = union(counted).withColumn("positive_rate", F.try_divide("positives", "row_count"))
-    return rates, [name for name in edges if len(edges[name]) > 1]
-
-
-def _with_label_counts(table: DataFrame, target: str) -> DataFrame:
-    """The table's predictors, and how many labelled and positive rows each row stands for."""
-    if "labeled_rows" not in table.columns:
-        label = known_label(F.col(target))
-        table = table.withColumns(
-            {"labeled_rows": flag(label.isNotNull()), "positive_rows": F.coalesce(label, F.lit(0))}
+        .select(
+            name_at("position", names).alias("feature"),
+            F.coalesce(*(F.col(slot).cast("string") for slot in slots)).alias("bin_label"),
+            "row_count",
+            F.zeroifnull("positives").alias("positives"),
         )
-    return table.select([named(name) for name in predictor_columns(table, target)])
+    )

@@ -6,6 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
+# Applies unless the session sets spark.sql.autoBroadcastJoinThreshold. Spark's own default is
+# lower because it is compared with compressed files, while this is compared with rows in memory.
+BROADCAST_BYTES = 64 * 1024**2
+
+# The most that one task may hold of a shuffled lookup as a hash table, which cannot spill.
+HASH_TABLE_BYTES = 64 * 1024**2
+
 # A key is hot if it alone would fill more than this part of an average shuffle partition.
 SLICES_PER_PARTITION = 8
 
@@ -15,52 +22,55 @@ def attach(
 ) -> DataFrame:
     """Left-join ``lookup``, which has at most one row per key, without overloading any task.
 
-    The lookup is measured, and broadcast if it is within the session's broadcast threshold.
-    Otherwise both sides are shuffled and hot keys are split. It is read twice, so it should be a
-    stored table. ``key_counts`` has the ``row_count`` of each key in ``facts``; passing it saves a
-    pass over them.
+    The lookup is measured first, so it should be a stored table. A small one is broadcast.
+    Otherwise both sides are shuffled and hot keys are split over many tasks. ``key_counts`` has the
+    ``row_count`` of each key in ``facts``; passing it saves a pass over them.
     """
-    if fits_broadcast(lookup):
+    spark = facts.sparkSession
+    size = _bytes_in_memory(lookup)
+    if size <= _broadcast_limit(spark):
         joined = facts.join(F.broadcast(lookup), key, "left")
     else:
         if key_counts is None:
             key_counts = facts.groupBy(key).agg(F.count("*").alias("row_count"))
-        joined = _salted_join(facts, lookup, key, key_counts)
+        partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+        left, right = _salted(facts, lookup, key, key_counts, SLICES_PER_PARTITION * partitions)
+        # A hash join spares sorting the facts.
+        method = "shuffle_hash" if size / partitions <= HASH_TABLE_BYTES else "merge"
+        joined = left.join(right.hint(method), [key, "_salt"], "left")
     return joined.select(*facts, *(joined[name] for name in lookup.columns if name != key))
 
 
-def fits_broadcast(df: DataFrame) -> bool:
-    """Whether a table of numbers, times and text is within the broadcast threshold in memory."""
-    limit = _broadcast_limit(df.sparkSession)
-    if limit <= 0:
-        return False
-    texts = [df[field.name] for field in df.schema if isinstance(field.dataType, StringType)]
-    row_bytes = F.octet_length(F.concat_ws("", *texts)) + 8 * (len(df.columns) + 2)
-    return (df.agg(F.sum(row_bytes)).first()[0] or 0) <= limit
-
-
-def _salted_join(facts: DataFrame, lookup: DataFrame, key: str, key_counts: DataFrame) -> DataFrame:
-    spark = facts.sparkSession
-    slices = SLICES_PER_PARTITION * int(spark.conf.get("spark.sql.shuffle.partitions"))
+def _salted(
+    facts: DataFrame, lookup: DataFrame, key: str, key_counts: DataFrame, slices: int
+) -> tuple[DataFrame, DataFrame]:
+    """Spread each hot key's facts over several values of ``_salt``, and repeat its lookup row."""
     share = F.col("row_count") / key_counts.agg(F.sum("row_count")).scalar()
     hot = key_counts.select(key, F.ceil(share * slices).cast("int").alias("_slices"))
     # Fewer than `slices` keys can each hold more than one slice's share. They are fixed here so
     # that both sides of the join are certain to split the same keys in the same way.
-    hot = F.broadcast(spark.createDataFrame(hot.where("_slices > 1").toArrow(), hot.schema))
+    hot = hot.where("_slices > 1")
+    hot = F.broadcast(facts.sparkSession.createDataFrame(hot.toArrow(), hot.schema))
+    own_slices = F.coalesce("_slices", F.lit(1))
 
     # A retried task sees the same rows under the same partition id, so the salt is repeatable,
     # and unlike a hash of the row it also separates identical copies. Null keys match nothing.
-    fact_slices = F.when(F.isnull(key), slices).otherwise(F.coalesce("_slices", F.lit(1)))
-    salted_facts = facts.join(hot, key, "left").withColumn(
-        "_salt", F.spark_partition_id() % fact_slices
-    )
-    salted_lookup = lookup.join(hot, key, "left").withColumn(
-        "_salt", F.explode(F.sequence(F.lit(0), F.coalesce("_slices", F.lit(1)) - 1))
+    fact_salt = F.spark_partition_id() % F.when(F.isnull(key), slices).otherwise(own_slices)
+    every_salt = F.explode(F.sequence(F.lit(0), own_slices - 1))
+    return (
+        facts.join(hot, key, "left").withColumn("_salt", fact_salt).drop("_slices"),
+        lookup.join(hot, key, "left").withColumn("_salt", every_salt).drop("_slices"),
     )
-    return salted_facts.drop("_slices").join(salted_lookup.drop("_slices"), [key, "_salt"], "left")
+
+
+def _bytes_in_memory(df: DataFrame) -> int:
+    """The uncompressed size of a table of numbers, times and text."""
+    texts = [df[field.name] for field in df.schema if isinstance(field.dataType, StringType)]
+    row_bytes = F.octet_length(F.concat_ws("", *texts)) + 8 * (len(df.columns) + 2)
+    return df.agg(F.sum(row_bytes)).first()[0] or 0
 
 
 def _broadcast_limit(spark: SparkSession) -> int:
-    setting = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    setting = spark.conf.get("spark.sql.autoBroadcastJoinThreshold", str(BROADCAST_BYTES))
     number, unit = re.fullmatch(r"(-?\d+)([kmgtp]?)b?", setting.strip().lower()).groups()
     return int(number) * 1024 ** ("kmgtp".index(unit) + 1 if unit else 0)

@@ -21,7 +21,7 @@ SEED = 42
 TOLERANCE = 1e-5
 
 MAX_CELLS = 8192
-_CELLS_PER_UNIT = (2**5, 2**20, 2**50)
+_CELLS_PER_UNIT = (2**7, 2**20, 2**50)
 
 
 def fit_kmeans(
@@ -31,6 +31,7 @@ def fit_kmeans(
     starts: int = STARTS,
     max_iterations: int = MAX_ITERATIONS,
     seed: int = SEED,
+    tolerance: float = TOLERANCE,
 ) -> dict[int, Clustering]:
     """The clustering with the least inertia for each count, from standardised, non-null points.
 
@@ -46,7 +47,7 @@ def fit_kmeans(
     if not candidates:
         return {}
 
-    finished = iterate(points, columns, list(candidates.values()), TOLERANCE, max_iterations)
+    finished = iterate(points, columns, list(candidates.values()), tolerance, max_iterations)
     best = {}
     for count in dict.fromkeys(len(result.centers) for result in finished):
         complete = [result for result in finished if len(result.centers) == count and result.sizes.all()]

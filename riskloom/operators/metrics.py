@@ -15,7 +15,7 @@ from riskloom.sources.scratch import materialize
 CONFUSION = ("tp", "fp", "fn", "tn")
 METRICS = ("roc_auc", "precision", "recall", "f1", "accuracy")
 
-_MARGIN_BANDS_PER_UNIT = 512
+_MARGIN_BANDS_PER_UNIT = 4096
 
 
 def evaluate(scored: DataFrame, by: str, score: str = "margin", threshold: float = 0.0) -> DataFrame:

@@ -8,17 +8,17 @@ from pyspark.sql import functions as F
 
 from riskloom.functions.columns import local_table
 from riskloom.functions.numbers import finite, sigmoid, zero_if_missing
-from riskloom.functions.search import bin_number
-from riskloom.operators.binning import quantile_edges
+from riskloom.operators.binning import QuantileBins
 from riskloom.operators.customers import customer_features, customer_table
-from riskloom.operators.importance import BINNING_DECIMALS
 from riskloom.operators.joins import attach
 from riskloom.operators.labels import with_rank_labels
 from riskloom.operators.preprocessing import category_or_missing
 from riskloom.operators.scoring import UNSCORED, RiskModel, is_high_risk, risk_band
 from riskloom.operators.segments import Segmentation
-from riskloom.operators.series import stack_values, union
+from riskloom.operators.series import union
 from riskloom.schema import CATEGORY_COLUMNS, CUSTOMER, FEATURES, MEASURES, TARGET
+from riskloom.session import run_together
+from riskloom.sources.scratch import materialize
 
 NEW_CUSTOMER = "NEW"
 
@@ -86,10 +86,14 @@ def swap_matrix(valid: DataFrame, serving: RiskModel, latest: RiskModel) -> Data
 
 def history_gap(valid: DataFrame, transactions: DataFrame, model: RiskModel) -> DataFrame:
     """Each request's score beside the one that its customer's recorded transactions would give."""
-    history = customer_features(transactions).select(
-        CUSTOMER, F.lit(True).alias("is_known"), model.margin().alias("recorded")
+    margin = model.margin()
+    # The claims are stored because finding the busy callers must not parse the payloads again.
+    customers, claims = run_together(
+        valid.sparkSession,
+        lambda: customer_features(transactions),
+        lambda: materialize(valid.select("request_id", CUSTOMER, margin.alias("claimed"))),
     )
-    claims = valid.select("request_id", CUSTOMER, model.margin().alias("claimed"))
+    history = customers.select(CUSTOMER, F.lit(True).alias("is_known"), margin.alias("recorded"))
     claimed, recorded = F.col("claimed"), F.col("recorded")
     return attach(claims, history, CUSTOMER).select(
         "request_id",
@@ -106,13 +110,11 @@ def feature_drift(customers: DataFrame, valid: DataFrame) -> DataFrame:
 
     A feature's ``drift`` values sum to its population stability index.
     """
-    values = stack_values(customers, FEATURES).withColumn("value", F.round("value", BINNING_DECIMALS))
-    edges = quantile_edges(values)
-    inner = {name: edges.get(name, [])[1:-1] for name in FEATURES}
-    bins = [bin_number(F.round(finite(name), BINNING_DECIMALS), inner[name]).alias(name) for name in FEATURES]
+    bins = QuantileBins.fit(customers, FEATURES)
+    numbers = [bins.number(name).alias(name) for name in FEATURES]
 
     def binned(df: DataFrame, side: str) -> DataFrame:
-        cells = df.select(*bins).unpivot([], None, "feature", "bin_no")
+        cells = df.select(*numbers).unpivot([], None, "feature", "bin_no")
         return cells.dropna().withColumn("side", F.lit(side))
 
     def share(side: str) -> Column:
@@ -120,7 +122,7 @@ def feature_drift(customers: DataFrame, valid: DataFrame) -> DataFrame:
 
     every_bin = local_table(
         customers.sparkSession,
-        [(name, number + 1, None) for name in FEATURES for number in range(len(inner[name]) + 1)],
+        [(name, number + 1, None) for name in FEATURES for number in range(bins.count(name))],
         "feature string, bin_no int, side string",
     )
     expected, seen = share("customers"), share("requests")
@@ -135,13 +137,14 @@ def feature_drift(customers: DataFrame, valid: DataFrame) -> DataFrame:
 
 def exposure_by_category(transactions: DataFrame, model: RiskModel) -> DataFrame:
     """Rows, customers and net amount by product category, channel and the customer's risk band."""
-    margins = customer_features(transactions).select(CUSTOMER, model.margin().alias("margin"))
+    customers = customer_table(transactions, [*FEATURES, "row_count"])
+    margins = customers.select(CUSTOMER, model.margin().alias("margin"))
     # Summing first leaves a busy customer one row per category and channel to join.
     business = transactions.groupBy(
         CUSTOMER, *(category_or_missing(name).alias(name) for name in CATEGORY_COLUMNS)
     ).agg(F.count("*").alias("rows"), F.sum(finite("amount")).alias("net"))
     return (
-        attach(business, margins, CUSTOMER)
+        attach(business, margins, CUSTOMER, customers)
         .groupBy(*CATEGORY_COLUMNS, risk_band(F.col("margin"), UNSCORED).alias("risk_band"))
         .agg(
             F.sum("rows").alias("row_count"),

@@ -5,14 +5,14 @@ from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, FloatType, NumericType, StructField
+from pyspark.sql.types import NumericType, StructField
 
-from riskloom.functions.columns import constant, local_table, named
+from riskloom.functions.columns import local_table, name_at, named
 from riskloom.functions.numbers import finite, present
 from riskloom.operators.moments import Moments, column_moments
 from riskloom.operators.quantiles import OrderStatistics, exact_quantiles, grouped_quantiles
 from riskloom.operators.ranking import with_places
-from riskloom.operators.series import stack_values
+from riskloom.operators.series import stack_cells, stack_values
 from riskloom.schema import NON_PREDICTORS, TARGET
 from riskloom.sources.scratch import materialize
 
@@ -44,9 +44,9 @@ def table_overview(df: DataFrame) -> DataFrame:
         F.array(*(F.count(present(field)) for field in df.schema)).alias("present"),
     )
     return counts.select("row_count", F.posexplode("present").alias("position", "present_count")).select(
-        _column_name(df),
+        name_at("position", df.columns).alias("column_name"),
         (F.col("position") + 1).alias("column_no"),
-        F.get(constant([kind for _, kind in df.dtypes], "array<string>"), "position").alias("data_type"),
+        name_at("position", [kind for _, kind in df.dtypes]).alias("data_type"),
         "row_count",
         (F.col("row_count") - F.col("present_count")).alias("missing_count"),
         "present_count",
@@ -123,24 +123,10 @@ def value_counts(df: DataFrame, columns: Sequence[str]) -> DataFrame:
 def distinct_counts(df: DataFrame) -> DataFrame:
     """Each column's exact number of distinct present values, and whether it ``varies``.
 
-    Cells are stacked into rows with one slot per data type. That is far narrower to shuffle than
-    what Spark makes of one ``count_distinct`` per column.
+    Stacked cells are far narrower to shuffle than what one ``count_distinct`` per column gives.
     """
-    values = df.select([present(field).alias(f"c{i}") for i, field in enumerate(df.schema)])
-    types = list(dict.fromkeys(kind for _, kind in values.dtypes))
-    cells = [
-        f"{position}, " + ", ".join(name if slot == kind else f"CAST(NULL AS {slot})" for slot in types)
-        for position, (name, kind) in enumerate(values.dtypes)
-    ]
-    slots = [f"slot_{number}" for number in range(len(types))]
-    counts = (
-        values.selectExpr(f"stack({len(cells)}, {', '.join(cells)})")
-        .toDF("position", *slots)
-        .dropna(how="all", subset=slots)
-        .distinct()
-        .groupBy("position")
-        .count()
-    )
+    cells = stack_cells(df, [present(field) for field in df.schema])
+    counts = cells.distinct().groupBy("position").count()
     names = local_table(df.sparkSession, enumerate(df.columns), "position int, column_name string")
     count = F.coalesce("count", F.lit(0))
     return names.join(counts, "position", "left").select(
@@ -150,22 +136,21 @@ def distinct_counts(df: DataFrame) -> DataFrame:
 
 def estimated_distinct_counts(df: DataFrame) -> DataFrame:
     """Distinct counts within a few percent, with no shuffle of values. ``varies`` is exact."""
-
-    def figures(field: StructField) -> Column:
-        value = present(field)
-        if isinstance(field.dataType, (DoubleType, FloatType)):
-            value = F.when(value == 0, 0.0).otherwise(value)
-        sketch = F.hll_sketch_agg(F.when(value.isNotNull(), F.xxhash64(value)), _SKETCH_BITS)
-        return F.struct(
-            F.count(value).alias("present_count"),
-            F.hll_sketch_estimate(sketch).alias("distinct_estimate"),
-            (~F.min(value).eqNullSafe(F.max(value))).alias("varies"),
-        )
-
-    return (
-        df.agg(F.array(*map(figures, df.schema)).alias("columns"))
-        .select(F.posexplode("columns").alias("position", "figures"))
-        .select(_column_name(df), "figures.*")
+    digests = df.select([_digest(field).alias(f"c{i}") for i, field in enumerate(df.schema)])
+    counts, estimates = digests.agg(
+        F.array(*map(F.count, digests)),
+        F.array(*(F.hll_sketch_estimate(F.hll_sketch_agg(each, _SKETCH_BITS)) for each in digests)),
+    ).first()
+    # A sketch never counts one value twice, so only an estimate of 1 leaves any doubt.
+    doubtful = [field for field, estimate in zip(df.schema, estimates) if estimate == 1]
+    varying = {name for name, estimate in zip(df.columns, estimates) if estimate > 1}
+    if doubtful:
+        differs = df.agg(*(F.min(value) != F.max(value) for value in map(present, doubtful)))
+        varying |= {field.name for field, does in zip(doubtful, differs.first()) if does}
+    return local_table(
+        df.sparkSession,
+        zip(df.columns, counts, estimates, (name in varying for name in df.columns)),
+        "column_name string, present_count bigint, distinct_estimate bigint, varies boolean",
     )
 
 
@@ -203,5 +188,7 @@ def correlations(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     )
 
 
-def _column_name(df: DataFrame) -> Column:
-    return F.get(constant(df.columns, "array<string>"), "position").alias("column_name")
+def _digest(field: StructField) -> Column:
+    """A 64-bit hash of each present value, the same for 0 and -0."""
+    value = present(field)
+    return F.when(value.isNotNull(), F.xxhash64(value))

@@ -49,7 +49,7 @@ def running_totals(
     return (
         ranged.repartitionById(ranges, "_range")
         .withColumns({f"_{w}": F.sum(w).over(earlier) - F.col(w) for w in weights})
-        .join(offsets, [*by, "_range"])
+        .join(offsets, [*by, "_range"], "left")
         .withColumns({f"{w}_before": F.col(f"{w}_before") + F.col(f"_{w}") for w in weights})
         .drop("_range", *(f"_{w}" for w in weights))
     )

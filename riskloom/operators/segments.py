@@ -23,6 +23,9 @@ SEGMENTS = 3
 SCALED_MEASURES = tuple(f"{name}_z" for name in MEASURES)
 MAX_STORED_CENTERS = 1000
 
+# Centers that are reported, rather than labelled by, have settled once their squared moves sum to this.
+SETTLED_MOVE = 1e-4
+
 _MONETARY = MEASURES.index("monetary")
 
 
@@ -63,7 +66,8 @@ def sweep_segment_counts(
     """The center, size and inertia of every segment for each number of segments ``k``."""
     points = _points(standardize_measures(customers), SCALED_MEASURES)
     rows = []
-    for count, fit in fit_kmeans(points, SCALED_MEASURES, counts, starts, seed=seed).items():
+    fits = fit_kmeans(points, SCALED_MEASURES, counts, starts, seed=seed, tolerance=SETTLED_MOVE)
+    for count, fit in fits.items():
         fit = fit.reordered(np.argsort(fit.centers[:, _MONETARY], kind="stable"))
         rows += [(count, i, *fit.centers[i], fit.sizes[i], fit.inertia[i]) for i in range(count)]
     center = ", ".join(f"{name} double" for name in SCALED_MEASURES)
@@ -116,7 +120,7 @@ class Segmentation:
         return assigned.withColumn(TARGET, flag(F.col("segment_id") == F.lit(risky)))
 
     def refine(
-        self, customers: DataFrame, tolerance: float = 1e-4, max_iterations: int = lloyd.MAX_ITERATIONS
+        self, customers: DataFrame, tolerance: float = SETTLED_MOVE, max_iterations: int = lloyd.MAX_ITERATIONS
     ) -> DataFrame:
         """Move the centers to fit these customers, keeping ids and scales so that ids keep their meaning.
 

@@ -1,9 +1,9 @@
-"""Several numeric columns as one long table, so that a single pass serves all of them."""
+"""Several columns as one long table, so that a single pass serves all of them."""
 
 import functools
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from riskloom.functions.columns import named
@@ -30,6 +30,22 @@ def stack_values(tables: DataFrame | Sequence[DataFrame], columns: Sequence[str]
     return union(parts)
 
 
+def stack_cells(df: DataFrame, values: Sequence[Column], keep: Sequence[str] = ()) -> DataFrame:
+    """A row per non-null value of any type: its ``position`` in ``values``, and the value itself.
+
+    There is one ``slot_<n>`` column per data type, so nothing has to be converted to text.
+    """
+    cells = df.select(*(value.alias(f"cell_{i}") for i, value in enumerate(values)), *keep)
+    cell_types = cells.dtypes[: len(values)]
+    slot_types = list(dict.fromkeys(kind for _, kind in cell_types))
+    arguments = [str(len(values))]
+    for position, (name, kind) in enumerate(cell_types):
+        arguments += [str(position), *(name if slot == kind else "NULL" for slot in slot_types)]
+    slots = [f"slot_{number}" for number in range(len(slot_types))]
+    stacked = cells.selectExpr(f"stack({', '.join(arguments)})", *keep)
+    return stacked.toDF("position", *slots, *keep).dropna(how="all", subset=slots)
+
+
 def as_tables(tables: DataFrame | Sequence[DataFrame]) -> Sequence[DataFrame]:
     """One table or several, as a sequence."""
     return [tables] if isinstance(tables, DataFrame) else tables

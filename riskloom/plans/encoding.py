@@ -57,7 +57,9 @@ def feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     """The same ranking with bin edges from a coarse histogram, each off by at most 5% of the rows."""
-    return importance.feature_importance(_candidates(spark, data_dir), rank_error=0.05)
+    candidates = _candidates(spark, data_dir)
+    bins = importance.predictor_bins(candidates, rank_error=0.05)
+    return importance.feature_importance(candidates, bins=bins)
 
 
 def _enrich_and_fit(transactions: DataFrame) -> tuple[DataFrame, Preprocessor]:

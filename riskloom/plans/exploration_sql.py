@@ -4,14 +4,22 @@ from riskloom.plans.shared_sql import FENCES, RAW, pairwise_correlations, twice_
 
 _MONEY = f"(UNPIVOT (SELECT amount, txn_value FROM {RAW}) ON COLUMNS(*) INTO NAME column_name VALUE v)"
 
+# Every cell as text. A column of an empty table gives one row whose `cell` is null.
 _CELLS = f"""(
-    FROM (
+    WITH layout AS (
+        SELECT column_name, (row_number() OVER ())::INT AS column_no,
+            replace(lower(column_type), 'varchar', 'string') AS data_type
+        FROM (DESCRIBE raw_transactions)
+    ), texts AS (
         SELECT COLUMNS(*)::VARCHAR FROM (
             SELECT * EXCLUDE (started_at) REPLACE (
                 if(amount = 0, 0, amount) AS amount, if(txn_value = 0, 0, txn_value) AS txn_value
             ) FROM {RAW}
         )
-    ) UNPIVOT INCLUDE NULLS (text FOR column_name IN (COLUMNS(*)))
+    )
+    FROM layout LEFT JOIN (
+        FROM texts UNPIVOT INCLUDE NULLS (text FOR cell IN (COLUMNS(*)))
+    ) ON cell = column_name
 )"""
 
 COLUMN_SUMMARY_SQL = f"""
@@ -22,7 +30,7 @@ COLUMN_SUMMARY_SQL = f"""
             if(kind = 'number', try_cast(text AS DOUBLE), NULL) AS v
         FROM {_CELLS}
     )
-    SELECT column_name, kind, count(*) AS row_count, count(*) - count(text) AS missing_count,
+    SELECT column_name, kind, count(cell) AS row_count, count(cell) - count(text) AS missing_count,
         count(text) AS present_count, avg(v) AS mean_value, stddev_samp(v) AS std_value,
         min(v) AS min_value, quantile_cont(v, 0.25) AS q1, quantile_cont(v, 0.5) AS q2,
         quantile_cont(v, 0.75) AS q3, max(v) AS max_value
@@ -30,14 +38,9 @@ COLUMN_SUMMARY_SQL = f"""
 """
 
 TABLE_OVERVIEW_SQL = f"""
-    WITH layout AS (
-        SELECT column_name, (row_number() OVER ())::INT AS column_no,
-            replace(lower(column_type), 'varchar', 'string') AS data_type
-        FROM (DESCRIBE raw_transactions)
-    )
-    SELECT column_name, column_no, data_type, count(*) AS row_count,
-        count(*) - count(text) AS missing_count, count(text) AS present_count
-    FROM layout JOIN {_CELLS} USING (column_name) GROUP BY ALL
+    SELECT column_name, column_no, data_type, count(cell) AS row_count,
+        count(cell) - count(text) AS missing_count, count(text) AS present_count
+    FROM {_CELLS} GROUP BY ALL
 """
 
 PREVIEW_ROWS_SQL = "FROM raw_transactions ORDER BY ALL NULLS LAST LIMIT 5"

@@ -63,7 +63,7 @@ def rfm_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
 def rfm_quintiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each customer's equal-frequency bin, 1 to 5, of recency, frequency and monetary value."""
     measures = customers.rfm_measures(raw_transactions(spark, data_dir))
-    return with_quantile_bins(measures.withColumn("monetary", F.round("monetary", 2)), MEASURES).drop(*MEASURES)
+    return with_quantile_bins(measures, MEASURES, decimals=2).drop(*MEASURES)
 
 
 def customer_feature_correlations(spark: SparkSession, data_dir: str) -> DataFrame:

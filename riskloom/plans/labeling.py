@@ -17,8 +17,8 @@ _RANKED = ("recency_days", "total_amount")
 
 
 def kmeans_segments(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Customers in three behavioural segments, of which the lowest-spending one is high risk."""
-    return cluster_customers(_measures(spark, data_dir)).drop(*MEASURES)
+    """Customers with a readable time in three segments, of which the lowest-spending is high risk."""
+    return cluster_customers(_measures(spark, data_dir).dropna(subset=["recency"])).drop(*MEASURES)
 
 
 def segment_count_sweep(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -185,7 +185,7 @@ def inner_edges(cells: str) -> str:
             FROM {cells} WHERE value IS NOT NULL GROUP BY feature
         ), quintiles AS (
             SELECT feature, v[k * last // 5 + 1] AS below, v[(k * last + 4) // 5 + 1] AS above,
-                below + (above - below) * ((k * last % 5) / 5) AS edge
+                round(below + (above - below) * (k * last % 5) / 5, 7) AS edge
             FROM sorted, range(6) steps(k)
         )
         SELECT feature, list_sort(list(DISTINCT edge))[2:-2] AS edges FROM quintiles GROUP BY feature

@@ -1,14 +1,15 @@
 """Headered CSV files: writing them without loss, and reading ours or anyone else's."""
 
 import json
+import uuid
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StringType, StructField, StructType
 
 from riskloom.functions.columns import local_table, named
-from riskloom.functions.csv_fields import field_kind, unless_marker
+from riskloom.functions.csv_fields import field_kind, split_fields, unless_marker
 from riskloom.functions.numbers import parse_whole, present
 from riskloom.schema import EXPORT_HEADER, EXTRACT_HEADER
 from riskloom.sources import storage
@@ -18,6 +19,7 @@ _DIALECT = {
     "header": True,
     "encoding": "UTF-8",
     "escape": '"',
+    "charToEscapeQuoteEscaping": '"',
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
 }
@@ -32,15 +34,15 @@ _KINDS = ("missing", "integer", "decimal", "text")
 ROWS_PER_FILE = 1_000_000
 
 
-def write_csv(df: DataFrame, path: str) -> None:
+def write_csv(df: DataFrame, path: str, *, keep_empty_text: bool = True) -> None:
     """Write a table to a new folder of CSV files, with its schema beside them.
 
-    Missing numbers become empty fields, and empty text cannot be told from null afterwards.
+    Nulls and missing numbers become empty fields. Empty text is written as ``""`` so that it stays
+    distinct from null, unless ``keep_empty_text`` is off.
     """
     rows = df.select([present(field).alias(field.name) for field in df.schema])
-    rows.write.options(
-        **_DIALECT, **_TIME_FORMATS, lineSep="\n", emptyValue="", maxRecordsPerFile=ROWS_PER_FILE
-    ).csv(path)
+    writer = rows.write.options(**_DIALECT, **_TIME_FORMATS, maxRecordsPerFile=ROWS_PER_FILE)
+    writer.csv(path, lineSep="\n", emptyValue='""' if keep_empty_text else "")
     storage.write_text(df.sparkSession, f"{path}/{_SCHEMA_FILE}", df.schema.json())
 
 
@@ -50,15 +52,18 @@ def read_csv(spark: SparkSession, path: str, schema: StructType | None = None) -
     A folder made by :func:`write_csv` comes back as it was written, and text such as ``NA`` stays
     text. In any other file the known header names become their column names and missing markers
     become null. Columns are then typed by ``schema``, matched by name, and where that is silent,
-    by the evidence of every row. A value that does not fit its given type fails the read.
+    by the evidence of every row. An overlong row, or a value that does not fit its given type,
+    fails the read; ingest such files line by line instead.
     """
     storage.require(spark, path)
     reader = spark.read.options(**_DIALECT, multiLine=True, enforceSchema=False)
     if storage.is_file(spark, f"{path}/{_SCHEMA_FILE}"):
         saved = json.loads(storage.read_bytes(spark, f"{path}/{_SCHEMA_FILE}"))
-        return reader.csv(path, StructType.fromJson(saved), lineSep="\n", mode="FAILFAST")
+        # A bare empty field is null in any case. Naming another null text keeps "" from being one.
+        unused_text = uuid.uuid4().hex
+        return reader.csv(path, StructType.fromJson(saved), lineSep="\n", nullValue=unused_text, mode="FAILFAST")
 
-    text = with_standard_names(reader.csv(path))
+    text = with_standard_names(_read_as_text(reader, path))
     types = {field.name: field.dataType.simpleString() for field in schema or ()}
     if untyped := [name for name in text.columns if name not in types]:
         fields = text.select(F.array(*map(named, untyped)).alias("fields"))
@@ -101,6 +106,20 @@ def type_evidence(lines: DataFrame, names: Sequence[str]) -> DataFrame:
     )
 
 
+def _read_as_text(reader: DataFrameReader, path: str) -> DataFrame:
+    """Every field as text. A short row is padded with nulls, but a long one is never cut."""
+    header = reader.csv(path).schema
+    # Spark fills this column for rows of either wrong length.
+    flagged = StructType([*header, StructField("_misfit", StringType())])
+    misfit = F.col("_misfit")
+    is_overlong = misfit.isNotNull() & (
+        named(header.names[-1]).isNotNull() | (F.size(split_fields(misfit)) > len(header))
+    )
+    complaint = F.concat(F.lit("a row has more fields than the header: "), misfit)
+    rows = reader.csv(path, flagged, columnNameOfCorruptRecord="_misfit")
+    return rows.where(F.when(is_overlong, F.raise_error(complaint)).otherwise(True)).drop("_misfit")
+
+
 def _typed(name: str, data_type: str) -> Column:
     text = unless_marker(named(name))
     if data_type == "string":

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, LongType
 
-from riskloom.functions.columns import with_computed
+from riskloom.functions.columns import computed_once
 from riskloom.functions.csv_fields import split_fields, unless_marker
 from riskloom.functions.numbers import parse_decimal, parse_whole
 from riskloom.schema import EXPORT_HEADER, TRANSACTION_SCHEMA
@@ -49,9 +49,7 @@ def parse_export_lines(lines: DataFrame) -> DataFrame:
     Headers and blank lines are left out, and absent trailing fields are null. The problem is
     ``quoting``, ``too_many_fields`` or ``bad_number``; a line that has one has no values.
     """
-    rows = with_computed(
-        _data_lines(lines), contents=F.transform(split_fields(F.col("line_text")), unless_marker)
-    )
+    contents = F.transform(split_fields(F.col("line_text")), unless_marker)
     values, unreadable = {}, F.lit(False)
     for position, field in enumerate(TRANSACTION_SCHEMA):
         text = F.get("contents", position)
@@ -66,18 +64,15 @@ def parse_export_lines(lines: DataFrame) -> DataFrame:
         .when(unreadable, "bad_number")
     )
     is_sound = F.isnull("problem")
-    return (
-        with_computed(rows, **values)
-        .withColumn("problem", problem)
-        .select(
-            *lines.columns, "problem", *(F.when(is_sound, F.col(name)).alias(name) for name in values)
-        )
+    typed = _data_lines(lines).withColumn("contents", contents).withColumns(values)
+    return computed_once(typed.withColumn("problem", problem), "problem", *values).select(
+        *lines.columns, "problem", *(F.when(is_sound, F.col(name)).alias(name) for name in values)
     )
 
 
 def infer_export_schema(lines: DataFrame) -> DataFrame:
     """The type of each export column, judged by every line that can be split into fields."""
-    fields = with_computed(_data_lines(lines), fields=split_fields(F.col("line_text")))
+    fields = computed_once(_data_lines(lines).select(split_fields(F.col("line_text")).alias("fields")), "fields")
     fits_header = F.size("fields").between(1, len(EXPORT_HEADER))
     return type_evidence(fields.where(fits_header), list(EXPORT_HEADER))
 

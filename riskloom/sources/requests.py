@@ -1,12 +1,11 @@
 """Scoring requests: JSON payloads become typed records, with every reason for each rejection."""
 
-import secrets
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from riskloom.functions.columns import with_computed
+from riskloom.functions.columns import computed_once
 from riskloom.functions.numbers import finite, parse_whole
 
 
@@ -33,8 +32,16 @@ MEMBERS = (
 # A number that is sent as a JSON string must be a plain decimal.
 _PLAIN_DECIMAL = r"\A *+[+-]?\d++(?:\.\d++)? *+\z"
 
-# A member name that no caller can know.
-_SEAL = f"seal_{secrets.token_hex(8)}"
+_NUMBER = r"-?(?:0|[1-9]\d*+)(?:\.\d++)?+(?:[eE][+-]?\d++)?+"
+
+# The usual request: just the members, in order, as a string without escapes and five numbers.
+_USUAL_MEMBERS = ", ?".join(
+    f'"{member.name}": ?' + (r'"([^"\\\x00-\x1f]*+)"' if member.data_type == "string" else f"({_NUMBER})")
+    for member in MEMBERS
+)
+
+# A string, to its end or the payload's; or else a number or null that is not used as a name.
+_SCALAR = rf'(?s)"((?:[^"\\]++|\\.)*+)"?|(?<!\d)({_NUMBER}|null)(?!\s*+:)'
 
 
 def validate_requests(requests: DataFrame) -> DataFrame:
@@ -44,20 +51,23 @@ def validate_requests(requests: DataFrame) -> DataFrame:
     A rejected request has no typed values. Other members are ignored and the last of a repeated
     member counts. Works on batches and on streams, without a shuffle.
     """
-    parsed = with_computed(requests, envelope=_parse_sealed(F.col("payload")))
-    parsed = with_computed(parsed, body=_unseal(F.col("envelope")))
-    body = F.col("body")
-    typed = with_computed(
-        parsed, **{member.column: _convert(body[member.name], member) for member in MEMBERS}
+    payload, usual, sent = F.col("payload"), F.col("_usual"), F.col("_sent")
+    is_usual = usual[1] != ""
+    typed = (
+        requests.withColumn("_usual", _read_usual(payload))
+        .withColumn("_envelope", F.when(~is_usual, _parse_sealed(payload)))
+        .withColumn("_sent", F.when(is_usual, usual).otherwise(_unseal(F.col("_envelope"))))
+        .withColumns({member.column: _convert(sent[i], member) for i, member in enumerate(MEMBERS)})
     )
-    member_errors = F.array_compact(F.array(*(_error(body, member) for member in MEMBERS)))
-    errors = F.when(body.isNull(), F.lit(["payload:malformed"])).otherwise(member_errors)
-    accepted = F.size("errors") == 0
-    return with_computed(typed, errors=errors).select(
+    member_errors = F.concat_ws(",", *(_error(sent[i], member) for i, member in enumerate(MEMBERS)))
+    judged = typed.withColumn("_errors", F.when(sent.isNull(), "payload:malformed").otherwise(member_errors))
+    columns = [member.column for member in MEMBERS]
+    accepted = F.col("_errors") == ""
+    return computed_once(judged, "_errors", *columns).select(
         *requests.columns,
         accepted.alias("accepted"),
-        "errors",
-        *(F.when(accepted, F.col(member.column)).alias(member.column) for member in MEMBERS),
+        F.array_remove(F.split("_errors", ","), "").alias("errors"),
+        *(F.when(accepted, F.col(name)).alias(name) for name in columns),
     )
 
 
@@ -66,47 +76,51 @@ def valid_requests(requests: DataFrame) -> DataFrame:
     return validate_requests(requests).where("accepted").drop("accepted", "errors")
 
 
+# Both ways of reading a payload give each member's text as it was sent, null if it is absent. A
+# JSON string is told from other values by a space put in front of its content.
+
+
+def _read_usual(payload: Column) -> Column:
+    """The members of a usual request, at a third of the cost of a JSON parse; else empty texts."""
+    pattern = rf"\A(?:\{{{_USUAL_MEMBERS}\}}\z|(?s:.*))"
+    groups = '"'.join(f"${number}" for number in range(1, len(MEMBERS) + 1))
+    return F.split(F.regexp_replace(payload, pattern, f" {groups}"), '"')
+
+
 def _parse_sealed(payload: Column) -> Column:
-    """Parse the payload as the first item of an array whose second item is the seal.
+    """Parse any payload, in a way that makes up for two liberties that ``from_json`` takes.
 
-    Spark stops reading after one JSON value and ignores whatever follows. The seal comes out as
-    the second item only if the payload was exactly one value.
+    It confuses 3 with "3" and null with absent, and rounds numbers. So numbers and nulls are put
+    in quotes first, and strings, names included, get their leading space. It also ignores whatever
+    follows the first value. So the payload is followed by a seal, which comes out as the second
+    item only if the payload was exactly one value.
     """
-    members = ", ".join(f"{member.name}: variant" for member in MEMBERS)
+    marked = F.regexp_replace(payload, _SCALAR, '"$2 $1"')
+    members = ", ".join(f"` {member.name}`: string" for member in MEMBERS)
     return F.from_json(
-        F.concat(F.lit(f'{{"{_SEAL}":['), payload, F.lit(f',{{"{_SEAL}":true}}]}}')),
-        f"{_SEAL} array<struct<{members}, {_SEAL}: boolean>>, corrupt string",
-        {
-            "allowSingleQuotes": "false",
-            "allowNonNumericNumbers": "false",
-            "columnNameOfCorruptRecord": "corrupt",
-        },
+        F.concat(F.lit('{"items":['), marked, F.lit(',{"seal":true}]}')),
+        f"items array<struct<{members}, seal: boolean>>, corrupt string",
+        {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "corrupt"},
     )
 
 
 def _unseal(envelope: Column) -> Column:
     """The payload's members, or null unless it was one strict JSON object."""
-    items = envelope[_SEAL]
-    return F.when(envelope["corrupt"].isNull() & F.get(items, 1)[_SEAL], F.get(items, 0))
+    body, seal = F.get(envelope["items"], 0), F.get(envelope["items"], 1)["seal"]
+    members = F.array(*(body[f" {member.name}"] for member in MEMBERS))
+    return F.when(envelope["corrupt"].isNull() & seal & body.isNotNull(), members)
 
 
 def _convert(sent: Column, member: Member) -> Column:
     """The member's value in its type, or null if what was sent is not of that type."""
-    json_type = F.schema_of_variant(sent)
-    text = sent.try_cast("string")
+    is_string = sent.startswith(" ")
     if member.data_type == "string":
-        return F.when(json_type == "STRING", text)
-    may_be_number = (json_type != "STRING") | text.rlike(_PLAIN_DECIMAL)
-    if member.data_type == "double":
-        return F.when(may_be_number, finite(sent.try_cast("double")))
-    return F.when(json_type.isin("BIGINT", "BOOLEAN"), sent.try_cast("bigint")).when(
-        may_be_number, parse_whole(text)
-    )
+        return F.when(is_string, F.substr(sent, F.lit(2)))
+    number = parse_whole(sent) if member.data_type == "bigint" else finite(sent.try_cast("double"))
+    return F.when(sent == "true", 1).when(sent == "false", 0).when(~is_string | sent.rlike(_PLAIN_DECIMAL), number)
 
 
-def _error(body: Column, member: Member) -> Column:
+def _error(sent: Column, member: Member) -> Column:
     value = F.col(member.column)
-    error = F.when(body[member.name].isNull(), f"{member.name}:missing").when(
-        value.isNull(), f"{member.name}:invalid"
-    )
+    error = F.when(sent.isNull(), f"{member.name}:missing").when(value.isNull(), f"{member.name}:invalid")
     return error.when(value < 0, f"{member.name}:negative") if member.non_negative else error

@@ -14,11 +14,14 @@ from riskloom.sources import storage
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 _RUN_FOLDER = f"riskloom-{uuid.uuid4().hex}"
+_folders_made: set[str] = set()
 
 
 def scratch_path(spark: SparkSession, label: str) -> str:
     """An unused path inside this run's own part of the shared folder."""
-    return f"{_run_folder(spark)}/{label}-{uuid.uuid4().hex}"
+    folder = f"{_shared_folder(spark).rstrip('/')}/{_RUN_FOLDER}"
+    _folders_made.add(folder)
+    return f"{folder}/{label}-{uuid.uuid4().hex}"
 
 
 def materialize(df: DataFrame) -> DataFrame:
@@ -44,19 +47,18 @@ def cached(df: DataFrame) -> Iterator[DataFrame]:
 
 def clear_scratch(spark: SparkSession) -> None:
     """Remove the intermediate tables that this run made. Results that read them stop working."""
-    system, location = storage.locate(spark, _run_folder(spark))
-    system.delete(location, True)
+    while _folders_made:
+        system, location = storage.locate(spark, _folders_made.pop())
+        system.delete(location, True)
 
 
-def _run_folder(spark: SparkSession) -> str:
+def _shared_folder(spark: SparkSession) -> str:
     shared = spark.conf.get(SHARED_FOLDER_SETTING, None) or spark.sparkContext.getCheckpointDir()
-    if not shared:
-        if not spark.sparkContext.master.startswith("local"):
-            raise ConfigurationError(
-                f"set {SHARED_FOLDER_SETTING} to a folder that every executor can reach"
-            )
-        shared = _single_machine_folder().name
-    return f"{shared.rstrip('/')}/{_RUN_FOLDER}"
+    if shared:
+        return shared
+    if spark.sparkContext.master.startswith("local"):
+        return _single_machine_folder().name
+    raise ConfigurationError(f"set {SHARED_FOLDER_SETTING} to a folder that every executor can reach")
 
 
 @functools.cache

@@ -8,6 +8,7 @@ from riskloom.errors import MissingInputError
 from riskloom.schema import TRANSACTION_SCHEMA
 from riskloom.sources import storage
 from riskloom.sources.csv_files import read_csv, with_standard_names
+from riskloom.sources.scratch import materialize
 from riskloom.sources.versions import VersionedFolder
 
 # The manifest entry in which a job names the table that the next job should read.
@@ -45,6 +46,14 @@ def read_transactions(
     return read_csv(spark, path, schema)
 
 
+def read_for_many_passes(
+    spark: SparkSession, path: str, schema: StructType | None = TRANSACTION_SCHEMA
+) -> DataFrame:
+    """Like :func:`read_transactions`, but CSV is parsed once into a scratch table of columns."""
+    transactions = read_transactions(spark, path, schema)
+    return transactions if holds_parquet(spark, resolve(spark, path)) else materialize(transactions)
+
+
 def resolve(spark: SparkSession, path: str) -> str:
     """The current main table if the path is a job's output folder, and otherwise the path itself."""
     folder = VersionedFolder(spark, path)
