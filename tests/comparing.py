@@ -4,7 +4,10 @@ import math
 from pathlib import Path
 
 import duckdb
-from pyspark.sql import DataFrame
+import pandas as pd
+from pyspark.sql import Column, DataFrame, SparkSession
+
+from riskloom.functions.columns import local_table
 
 TABLES = (
     "raw_transactions",
@@ -36,6 +39,17 @@ def open_tables(data_dir) -> duckdb.DuckDBPyConnection:
     return connection
 
 
+def sql_frame(sql: str, data_dir) -> pd.DataFrame:
+    """The result of a statement over the folder's tables."""
+    with open_tables(data_dir) as connection:
+        return connection.sql(sql).df()
+
+
+def evaluate_each(spark: SparkSession, texts: list[str | None], column: Column) -> list:
+    """What an expression on the column ``text`` gives for each of the texts."""
+    return [row[0] for row in local_table(spark, zip(texts), "text string").select(column).collect()]
+
+
 def assert_matches_sql(result: DataFrame, sql: str, data_dir) -> None:
     """The result has the columns, types and rows that the SQL gives."""
     with open_tables(data_dir) as connection:
