@@ -33,7 +33,7 @@ Summary = dict[str, Any]
 _ARGUMENTS: dict[str, dict[str, Any]] = {
     "source": {"help": "transactions: Parquet, headered CSV, or another job's output folder"},
     "exports": {"help": "CSV export files, or a Parquet table of their lines"},
-    "requests": {"help": "Parquet with request_id, received_at and a JSON payload"},
+    "requests": {"help": "Parquet with request_id, received_at and a JSON payload; in batch, also JSON Lines"},
     "feed": {"help": "Parquet with message_id, received_at and the transaction columns"},
     "registry": {"help": "the model registry's folder"},
     "store": {"help": "the feature store's folder"},

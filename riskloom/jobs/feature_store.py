@@ -7,6 +7,7 @@ from riskloom.functions.times import time_column
 from riskloom.operators.customers import features_of, merge_summaries, mergeable_summary
 from riskloom.schema import CUSTOMER, require_columns
 from riskloom.sources.keyed_table import KeyedTable
+from riskloom.sources.scratch import materialize
 
 
 class FeatureStore:
@@ -34,7 +35,7 @@ class FeatureStore:
             self._unseen(messages).write.parquet(version.path("messages"))
             new = self.spark.read.schema(messages.schema).parquet(version.path("messages"))
             count, low, high = _id_range(new)
-            self._table.write_into(version, merge_summaries(stored, mergeable_summary(new)))
+            self._table.write_into(version, merge_summaries(stored, materialize(mergeable_summary(new))))
             version.notes.update(messages=count, lowest_id=low, highest_id=high)
         return count
 

@@ -9,7 +9,7 @@ from riskloom.operators import profiling
 from riskloom.operators.distributions import density_curves, histograms
 from riskloom.operators.moments import column_moments
 from riskloom.operators.outliers import Box
-from riskloom.schema import CATEGORY_COLUMNS, MARKET_COLUMNS, MONEY_COLUMNS, TRANSACTION_SCHEMA
+from riskloom.schema import CATEGORY_COLUMNS, CUSTOMER, MARKET_COLUMNS, MONEY_COLUMNS, TRANSACTION_SCHEMA
 from riskloom.session import run_together
 from riskloom.sources.tables import read_for_many_passes
 from riskloom.sources.versions import Version, VersionedFolder
@@ -58,5 +58,6 @@ def _reports(transactions: DataFrame) -> dict[str, Callable[[], DataFrame]]:
     if "amount" in numbers:
         box = Box.from_quartiles("amount", quartiles.get("amount"))
         reports["box_statistics"] = lambda: box.statistics(transactions)
-        reports["outliers"] = lambda: box.outliers(transactions)
+        ids = [name for name in ("transaction_id", CUSTOMER) if name in transactions.columns]
+        reports["outliers"] = lambda: box.outliers(transactions.select(*ids, "amount"))
     return reports

@@ -5,10 +5,10 @@ from pyspark.sql import functions as F
 
 from riskloom.operators.customers import customer_features
 from riskloom.operators.scoring import RiskModel
-from riskloom.schema import CUSTOMER, REQUEST_SCHEMA, TARGET, require_columns
+from riskloom.schema import CUSTOMER, TARGET, require_columns
 from riskloom.sources.registry import SERVING_ALIAS, ModelRegistry
-from riskloom.sources.requests import validate_requests
-from riskloom.sources.tables import read_parquet, read_transactions
+from riskloom.sources.requests import read_requests, validate_requests
+from riskloom.sources.tables import read_transactions
 from riskloom.sources.versions import Version, VersionedFolder
 
 ANSWER_SCHEMA = (
@@ -41,16 +41,14 @@ def read_answers(spark: SparkSession, path: str) -> DataFrame:
 def score_requests(
     spark: SparkSession, requests: str, registry: str, output: str, alias: str = SERVING_ALIAS
 ) -> Version:
-    """Answer a Parquet table of requests with the model that has the alias.
+    """Answer a Parquet table or JSON Lines files of requests with the model that has the alias.
 
     Under ``answers``, responses go to ``accepted=true`` and rejected requests with their reasons to
     ``accepted=false``. One write makes both, so each payload is parsed once.
     """
     model = ModelRegistry(spark, registry).serving(alias)
-    table = read_parquet(spark, requests)
-    require_columns(table, *REQUEST_SCHEMA.names)
+    answers = answer_requests(read_requests(spark, requests), model)
     with VersionedFolder(spark, output).publish() as version:
-        answers = answer_requests(table.to(REQUEST_SCHEMA), model)
         answers.write.partitionBy("accepted").parquet(version.path("answers"))
         version.notes.update(source=requests, model_version=model.version)
     return version

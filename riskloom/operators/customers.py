@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from riskloom.functions.numbers import finite, zero_if_missing
 from riskloom.functions.times import elapsed_days, time_column, time_literal, transaction_time
-from riskloom.operators.joins import attach
+from riskloom.operators.joins import attach, narrow_to
 from riskloom.operators.series import ROW_WEIGHT
 from riskloom.schema import AMOUNT_STATS, CUSTOMER, FEATURES, MEASURES, TARGET, TIME_COLUMNS
 from riskloom.sources.scratch import materialize
@@ -79,10 +79,12 @@ def mergeable_summary(transactions: DataFrame) -> DataFrame:
 def merge_summaries(earlier: DataFrame, later: DataFrame) -> DataFrame:
     """For each customer of ``later``, the summary of the transactions behind both tables.
 
-    Further columns of ``earlier`` are carried over.
+    ``later`` is read several times and should be stored. Further columns of ``earlier`` are kept.
     """
     carried = [name for name in earlier.columns if name not in (CUSTOMER, *MERGEABLE)]
-    known = earlier.select(F.col(CUSTOMER).alias("known_id"), F.struct(*MERGEABLE).alias("old"), *carried)
+    known = narrow_to(earlier, later, CUSTOMER).select(
+        F.col(CUSTOMER).alias("known_id"), F.struct(*MERGEABLE).alias("old"), *carried
+    )
     old_count = F.coalesce("old.transaction_count", F.lit(0))
     old_total = zero_if_missing(F.col("old.total_amount"))
     count, total = F.col("transaction_count"), F.col("total_amount")

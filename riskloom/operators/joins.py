@@ -6,10 +6,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
+from riskloom.sources.scratch import materialize
+
 # Applies unless the session sets spark.sql.autoBroadcastJoinThreshold. Spark's own default is
 # lower because it is compared with compressed files, while this is compared with rows in memory.
 BROADCAST_BYTES = 64 * 1024**2
 
+# A lookup this small is not worth a shuffle even where automatic broadcasts are switched off.
+TINY_BYTES = 128 * 1024
+
 # The most that one task may hold of a shuffled lookup as a hash table, which cannot spill.
 HASH_TABLE_BYTES = 64 * 1024**2
 
@@ -32,7 +37,7 @@ def attach(
         joined = facts.join(F.broadcast(lookup), key, "left")
     else:
         if key_counts is None:
-            key_counts = facts.groupBy(key).agg(F.count("*").alias("row_count"))
+            key_counts = materialize(facts.groupBy(key).agg(F.count("*").alias("row_count")))
         partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
         left, right = _salted(facts, lookup, key, key_counts, SLICES_PER_PARTITION * partitions)
         # A hash join spares sorting the facts.
@@ -41,6 +46,18 @@ def attach(
     return joined.select(*facts, *(joined[name] for name in lookup.columns if name != key))
 
 
+def narrow_to(table: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
+    """Ahead of a join with the stored table ``wanted``, drop unmatched rows if that needs no shuffle.
+
+    Spark cannot broadcast the preserved side of an outer join, so without this a small update would
+    shuffle the whole table that it updates. Null keys match each other.
+    """
+    keys = wanted.select(F.col(key).alias("_wanted"))
+    if _bytes_in_memory(keys) > _broadcast_limit(table.sparkSession):
+        return table
+    return table.join(F.broadcast(keys), F.col(key).eqNullSafe(F.col("_wanted")), "semi")
+
+
 def _salted(
     facts: DataFrame, lookup: DataFrame, key: str, key_counts: DataFrame, slices: int
 ) -> tuple[DataFrame, DataFrame]:
@@ -73,4 +90,4 @@ def _bytes_in_memory(df: DataFrame) -> int:
 def _broadcast_limit(spark: SparkSession) -> int:
     setting = spark.conf.get("spark.sql.autoBroadcastJoinThreshold", str(BROADCAST_BYTES))
     number, unit = re.fullmatch(r"(-?\d+)([kmgtp]?)b?", setting.strip().lower()).groups()
-    return int(number) * 1024 ** ("kmgtp".index(unit) + 1 if unit else 0)
+    return max(int(number) * 1024 ** ("kmgtp".index(unit) + 1 if unit else 0), TINY_BYTES)

@@ -10,7 +10,7 @@ from pyspark.sql.types import NumericType, StructField
 from riskloom.functions.columns import local_table, name_at, named
 from riskloom.functions.numbers import finite, present
 from riskloom.operators.moments import Moments, column_moments
-from riskloom.operators.quantiles import OrderStatistics, exact_quantiles, grouped_quantiles
+from riskloom.operators.quantiles import OrderStatistics, exact_quantiles, quantile_table
 from riskloom.operators.ranking import with_places
 from riskloom.operators.series import stack_cells, stack_values
 from riskloom.schema import NON_PREDICTORS, TARGET
@@ -32,9 +32,9 @@ def predictor_columns(df: DataFrame, target: str = TARGET) -> list[str]:
     return [name for name in df.columns if name != target and name not in NON_PREDICTORS]
 
 
-def preview(df: DataFrame, rows: int = 5) -> DataFrame:
-    """The first rows in the order of the columns' values, since a table has no order of its own."""
-    return df.orderBy([named(name).asc_nulls_last() for name in df.columns]).limit(rows)
+def preview(df: DataFrame, rows: int = 5, order: Sequence[str] = ()) -> DataFrame:
+    """The first rows. Without an ``order`` they are whichever Spark meets first, and little is read."""
+    return (df.orderBy([named(name).asc_nulls_last() for name in order]) if order else df).limit(rows)
 
 
 def table_overview(df: DataFrame) -> DataFrame:
@@ -89,19 +89,19 @@ def column_summary(
 
 
 def group_summary(df: DataFrame, by: str, column: str) -> DataFrame:
-    """Count, mean, sample spread, range, quartiles and 90th percentile within non-null groups."""
-    value = finite(column)
-    spread = F.when(F.min(value) < F.max(value), F.stddev_samp(value)).when(F.count(value) > 1, 0.0)
-    moments = df.groupBy(by).agg(
-        F.count(value).alias("value_count"),
-        F.avg(value).alias("mean_value"),
-        spread.alias("std_value"),
-        F.min(value).alias("min_value"),
-        F.max(value).alias("max_value"),
+    """Count, mean, sample spread, range, quartiles and 90th percentile for each non-null text ``by``."""
+    values = df.select(F.col(by).alias("series"), finite(column).alias("value"), F.lit(1).alias("weight"))
+    figures = (
+        "count(value) AS value_count",
+        "avg(value) AS mean_value",
+        "CASE WHEN min(value) < max(value) THEN stddev_samp(value) WHEN count(value) > 1 THEN 0 END AS std_value",
+        "min(value) AS min_value",
+        "max(value) AS max_value",
     )
+    moments = materialize(values.groupBy("series").agg(*map(F.expr, figures)))
     levels = {"q1": 0.25, "q2": 0.5, "q3": 0.75, "p90": 0.9}
-    return moments.join(grouped_quantiles(df, by, column, levels), by, "left").select(
-        by, "value_count", "mean_value", "std_value", "min_value", *levels, "max_value"
+    return moments.join(quantile_table(values, levels, moments.count()), "series", "left").select(
+        F.col("series").alias(by), "value_count", "mean_value", "std_value", "min_value", *levels, "max_value"
     )
 
 

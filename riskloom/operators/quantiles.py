@@ -16,11 +16,12 @@ from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from riskloom.functions.columns import local_table
-from riskloom.functions.numbers import finite, magnitude_band
+from riskloom.functions.numbers import magnitude_band
 from riskloom.operators.ranking import running_totals
 from riskloom.sources.scratch import materialize
 
 BAND_RESOLUTION = 128
+MAX_SERIES = 64
 # The most cells that one refining pass may count, over all series.
 CELLS_PER_PASS = 1 << 19
 
@@ -99,19 +100,19 @@ def order_statistics(
     return found
 
 
-def grouped_quantiles(df: DataFrame, by: str, column: str, levels: dict[str, float]) -> DataFrame:
-    """Exact quantiles within any number of non-null groups, of any size.
+def quantile_table(values: DataFrame, levels: dict[str, float], series_count: int) -> DataFrame:
+    """A row of exact quantiles for each series that has values, however many series there are.
 
-    ``levels`` maps result names to levels. Groups without a finite value give no row.
+    ``levels`` maps column names to levels. The cells of very many series cannot be collected, so
+    those are sorted instead.
     """
-    counts = materialize(
-        df.select(by, finite(column).alias("value"))
-        .where(F.isnotnull("value"))
-        .groupBy(by, "value")
-        .agg(F.count("*").alias("n"))
-    )
-    placed = running_totals(counts, [by], ["value"], ["n"])
-    return placed.groupBy(by).agg(*(_interpolate(level).alias(name) for name, level in levels.items()))
+    if series_count <= MAX_SERIES:
+        found = exact_quantiles(values, list(levels.values()))
+        rows = [(series, *map(found[series].quantile, levels.values())) for series in found]
+        return local_table(values.sparkSession, rows, f"series string, {' double, '.join(levels)} double")
+    counts = values.where(F.isnotnull("value")).groupBy("series", "value").agg(F.sum("weight").alias("n"))
+    placed = running_totals(materialize(counts), ["series"], ["value"], ["n"])
+    return placed.groupBy("series").agg(*(_interpolate(level).alias(name) for name, level in levels.items()))
 
 
 def sketched_quantiles(values: DataFrame, levels: Sequence[float], rank_error: float) -> DataFrame:

@@ -34,7 +34,7 @@ class Term:
     def contribution(self, within: str | None = None) -> Column:
         """What the feature adds to the margin."""
         value = F.col(f"{within}.{self.feature}" if within else self.feature)
-        return self.scaling.apply(value) * self.weight
+        return self.weight * (value - self.scaling.mean) / self.scaling.scale
 
 
 @dataclass(frozen=True)
@@ -138,7 +138,7 @@ def margin_of_each(features: DataFrame, models: Sequence[RiskModel]) -> DataFram
     """Repeat each row for a few models on the same features, as ``model_no`` and ``margin``."""
     parameters = [model.parameters() for model in models]
     contributions = [
-        f"({term.feature} - _model[{3 * i + 1}]) / _model[{3 * i + 2}] * _model[{3 * i + 3}]"
+        f"_model[{3 * i + 3}] * ({term.feature} - _model[{3 * i + 1}]) / _model[{3 * i + 2}]"
         for i, term in enumerate(models[0].terms)
     ]
     each_model = F.posexplode(constant(parameters, "array<array<double>>")).alias("model_no", "_model")

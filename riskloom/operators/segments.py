@@ -43,7 +43,8 @@ def cluster_customers(
     customer without a recency takes no part and gets nulls.
     """
     scaled = standardize_measures(customers)
-    fits = fit_kmeans(_points(scaled, SCALED_MEASURES), SCALED_MEASURES, [segments], starts, seed=seed)
+    with cached(_points(scaled, SCALED_MEASURES)) as points:
+        fits = fit_kmeans(points, SCALED_MEASURES, [segments], starts, seed=seed)
     if not fits:
         raise FitError(
             f"{segments} segments need at least {segments} customers that have a readable time"
@@ -64,9 +65,9 @@ def sweep_segment_counts(
     customers: DataFrame, counts: Sequence[int] = range(2, 9), starts: int = STARTS, seed: int = SEED
 ) -> DataFrame:
     """The center, size and inertia of every segment for each number of segments ``k``."""
-    points = _points(standardize_measures(customers), SCALED_MEASURES)
+    with cached(_points(standardize_measures(customers), SCALED_MEASURES)) as points:
+        fits = fit_kmeans(points, SCALED_MEASURES, counts, starts, seed=seed, tolerance=SETTLED_MOVE)
     rows = []
-    fits = fit_kmeans(points, SCALED_MEASURES, counts, starts, seed=seed, tolerance=SETTLED_MOVE)
     for count, fit in fits.items():
         fit = fit.reordered(np.argsort(fit.centers[:, _MONETARY], kind="stable"))
         rows += [(count, i, *fit.centers[i], fit.sizes[i], fit.inertia[i]) for i in range(count)]

@@ -34,7 +34,8 @@ def table_overview(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def preview_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five transactions with the lowest ids, to see what the rows look like."""
-    return profiling.preview(raw_transactions(spark, data_dir))
+    transactions = raw_transactions(spark, data_dir)
+    return profiling.preview(transactions, order=transactions.columns)
 
 
 def amount_histograms(spark: SparkSession, data_dir: str) -> DataFrame:

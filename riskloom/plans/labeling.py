@@ -22,7 +22,7 @@ def kmeans_segments(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def segment_count_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The best clusterings into two to eight segments, to judge whether three is right."""
+    """The best clusterings into two to eight segments, to see whether three is the right number."""
     return sweep_segment_counts(_measures(spark, data_dir))
 
 

@@ -4,7 +4,7 @@ import json
 import uuid
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
@@ -56,14 +56,10 @@ def read_csv(spark: SparkSession, path: str, schema: StructType | None = None) -
     fails the read; ingest such files line by line instead.
     """
     storage.require(spark, path)
-    reader = spark.read.options(**_DIALECT, multiLine=True, enforceSchema=False)
     if storage.is_file(spark, f"{path}/{_SCHEMA_FILE}"):
-        saved = json.loads(storage.read_bytes(spark, f"{path}/{_SCHEMA_FILE}"))
-        # A bare empty field is null in any case. Naming another null text keeps "" from being one.
-        unused_text = uuid.uuid4().hex
-        return reader.csv(path, StructType.fromJson(saved), lineSep="\n", nullValue=unused_text, mode="FAILFAST")
+        return _read_own(spark, path)
 
-    text = with_standard_names(_read_as_text(reader, path))
+    text = with_standard_names(_read_as_text(spark, path))
     types = {field.name: field.dataType.simpleString() for field in schema or ()}
     if untyped := [name for name in text.columns if name not in types]:
         fields = text.select(F.array(*map(named, untyped)).alias("fields"))
@@ -106,8 +102,19 @@ def type_evidence(lines: DataFrame, names: Sequence[str]) -> DataFrame:
     )
 
 
-def _read_as_text(reader: DataFrameReader, path: str) -> DataFrame:
+def _read_own(spark: SparkSession, path: str) -> DataFrame:
+    schema = StructType.fromJson(json.loads(storage.read_bytes(spark, f"{path}/{_SCHEMA_FILE}")))
+    reader = spark.read.options(**_DIALECT, multiLine=True, enforceSchema=False, mode="FAILFAST")
+    # A bare empty field is null in any case. Naming an unused null text keeps "" from being one.
+    return reader.csv(path, schema, lineSep="\n", nullValue=uuid.uuid4().hex)
+
+
+def _read_as_text(spark: SparkSession, path: str) -> DataFrame:
     """Every field as text. A short row is padded with nulls, but a long one is never cut."""
+    # Unless some line leaves a quote open, rows are lines and a large file is read by many tasks.
+    quotes = F.octet_length("value") - F.octet_length(F.replace("value", F.lit('"')))
+    spans_lines = not spark.read.text(path).where(quotes % 2 == 1).isEmpty()
+    reader = spark.read.options(**_DIALECT, multiLine=spans_lines, enforceSchema=False, columnPruning=False)
     header = reader.csv(path).schema
     # Spark fills this column for rows of either wrong length.
     flagged = StructType([*header, StructField("_misfit", StringType())])

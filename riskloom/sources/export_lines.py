@@ -1,6 +1,6 @@
 """Transaction exports read line by line, so that a bad line can be set aside with its address."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, LongType
 
@@ -9,8 +9,8 @@ from riskloom.functions.csv_fields import split_fields, unless_marker
 from riskloom.functions.numbers import parse_decimal, parse_whole
 from riskloom.schema import EXPORT_HEADER, TRANSACTION_SCHEMA
 from riskloom.sources.csv_files import type_evidence
-from riskloom.sources.scratch import materialize
 from riskloom.sources.tables import holds_parquet
+from riskloom.sources.text_lines import read_numbered_lines
 
 _NUMBER_PARSERS = {LongType(): parse_whole, DoubleType(): parse_decimal}
 
@@ -20,27 +20,7 @@ def read_export_lines(spark: SparkSession, path: str) -> DataFrame:
 
     The path holds either the CSV files themselves or a Parquet table with those columns.
     """
-    if holds_parquet(spark, path):
-        return spark.read.parquet(path)
-    # Large files are read in blocks by many tasks. Ids are consecutive within a block, so a line's
-    # number is its place in the block plus the lengths of the file's earlier blocks.
-    lines = materialize(
-        spark.read.text(path).select(
-            F.monotonically_increasing_id().alias("line_id"),
-            F.col("_metadata.file_path").alias("file_name"),
-            F.col("_metadata.file_block_start").alias("block"),
-            F.col("value").alias("line_text"),
-        )
-    )
-    lines_so_far = F.sum("lines").over(Window.partitionBy("file_name").orderBy("block"))
-    blocks = (
-        lines.groupBy("file_name", "block")
-        .agg(F.count("*").alias("lines"), F.max("line_id").alias("last_id"))
-        .select("file_name", "block", (lines_so_far - F.col("last_id")).alias("shift"))
-    )
-    return lines.join(blocks, ["file_name", "block"]).select(
-        "line_id", "file_name", (F.col("line_id") + F.col("shift")).alias("line_no"), "line_text"
-    )
+    return spark.read.parquet(path) if holds_parquet(spark, path) else read_numbered_lines(spark, path)
 
 
 def parse_export_lines(lines: DataFrame) -> DataFrame:

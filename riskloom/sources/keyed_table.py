@@ -1,6 +1,8 @@
 """A stored Parquet table with one row per key, updated by writing only the rows that changed."""
 
 import functools
+import itertools
+from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -30,10 +32,19 @@ class KeyedTable:
             raise MissingInputError(f"nothing has been published under {self.versions.root}")
         return self._overlay([self._rows(part) for part in parts])
 
-    def upsert(self, rows: DataFrame) -> None:
-        """Replace or add these rows, one per key. Doing it twice leaves the same table."""
+    def upsert(self, rows: DataFrame, **notes: Any) -> None:
+        """Replace or add these rows, one per key. Doing it twice leaves the same table.
+
+        So that a stream does not fill its storage, it removes its own versions once two full copies
+        are newer. That leaves readers the time between two full copies to finish.
+        """
         with self.versions.publish() as version:
             self.write_into(version, rows)
+            version.notes.update(notes)
+        if version.notes["full_copy"]:
+            full_copies = (each for each in self.versions.history() if each.notes["full_copy"])
+            for previous in itertools.islice(full_copies, 1, 2):
+                self.versions.expire_own(older_than=previous)
 
     def write_into(self, version: Version, rows: DataFrame, *, replace_all: bool = False) -> None:
         """Upsert as part of a version that the caller publishes together with other things."""

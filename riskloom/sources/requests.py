@@ -2,11 +2,14 @@
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskloom.functions.columns import computed_once
 from riskloom.functions.numbers import finite, parse_whole
+from riskloom.schema import REQUEST_SCHEMA, require_columns
+from riskloom.sources.tables import holds_parquet
+from riskloom.sources.text_lines import read_numbered_lines
 
 
 @dataclass(frozen=True)
@@ -44,6 +47,19 @@ _USUAL_MEMBERS = ", ?".join(
 _SCALAR = rf'(?s)"((?:[^"\\]++|\\.)*+)"?|(?<!\d)({_NUMBER}|null)(?!\s*+:)'
 
 
+def read_requests(spark: SparkSession, path: str) -> DataFrame:
+    """Requests from a Parquet table, or from JSON Lines files with one payload per line.
+
+    A line's id is its number across the files in order of name, and it has no time of receipt.
+    """
+    if holds_parquet(spark, path):
+        requests = spark.read.parquet(path)
+        require_columns(requests, "request_id", "payload")
+    else:
+        requests = read_numbered_lines(spark, path).selectExpr("line_id AS request_id", "line_text AS payload")
+    return requests.to(REQUEST_SCHEMA)
+
+
 def validate_requests(requests: DataFrame) -> DataFrame:
     """Add ``accepted``, ``errors`` and the six typed members to rows that have a ``payload``.
 

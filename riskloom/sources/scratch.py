@@ -14,13 +14,11 @@ from riskloom.sources import storage
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 _RUN_FOLDER = f"riskloom-{uuid.uuid4().hex}"
-_folders_made: set[str] = set()
 
 
 def scratch_path(spark: SparkSession, label: str) -> str:
     """An unused path inside this run's own part of the shared folder."""
-    folder = f"{_shared_folder(spark).rstrip('/')}/{_RUN_FOLDER}"
-    _folders_made.add(folder)
+    folder = storage.own(f"{_shared_folder(spark).rstrip('/')}/{_RUN_FOLDER}")
     return f"{folder}/{label}-{uuid.uuid4().hex}"
 
 
@@ -47,9 +45,7 @@ def cached(df: DataFrame) -> Iterator[DataFrame]:
 
 def clear_scratch(spark: SparkSession) -> None:
     """Remove the intermediate tables that this run made. Results that read them stop working."""
-    while _folders_made:
-        system, location = storage.locate(spark, _folders_made.pop())
-        system.delete(location, True)
+    storage.remove_own(spark, lambda folder: folder.endswith(_RUN_FOLDER))
 
 
 def _shared_folder(spark: SparkSession) -> str:

@@ -1,9 +1,13 @@
 """Small file operations on any storage that Spark can reach: HDFS, object stores or local disks."""
 
+from collections.abc import Callable
+
 from pyspark.sql import SparkSession
 
 from riskloom.errors import MissingInputError
 
+_made_in_this_run: set[str] = set()
+
 
 def locate(spark: SparkSession, path: str):
     """The Hadoop file system that serves the path, and the path as it expects it."""
@@ -58,6 +62,20 @@ def claim(spark: SparkSession, path: str) -> bool:
     return system.createNewFile(location)
 
 
+def own(path: str) -> str:
+    """Record that this run is making a new folder, which is what allows :func:`remove_own`."""
+    _made_in_this_run.add(path)
+    return path
+
+
+def remove_own(spark: SparkSession, is_spent: Callable[[str], bool]) -> None:
+    """Remove the spent ones among the folders that this run made. Nothing else is ever removed."""
+    for path in filter(is_spent, _made_in_this_run.copy()):
+        system, location = locate(spark, path)
+        system.delete(location, True)
+        _made_in_this_run.discard(path)
+
+
 def read_bytes(spark: SparkSession, path: str, limit: int | None = None) -> bytes:
     """The content of a small file, or the first ``limit`` bytes of any file."""
     system, location = locate(spark, path)

@@ -2,7 +2,7 @@
 
 A run writes into a new numbered folder and adds a manifest as its last act. Readers take the
 newest folder that has one. So a rerun replaces the earlier output, a stopped run changes nothing,
-and no file is ever taken away from under a reader.
+and what an earlier run wrote is never taken away from under a reader.
 """
 
 import json
@@ -70,12 +70,16 @@ class VersionedFolder:
         number = max(self._numbers(), default=0) + 1
         while not storage.claim(self.spark, f"{self._folder(number)}/{_CLAIM}"):
             number += 1
-        version = Version(self._folder(number))
+        version = Version(storage.own(self._folder(number)))
         yield version
         if self.latest() != replaced:
             raise ConcurrentWriteError(f"another run published to {self.root} in the meantime")
         storage.write_text(self.spark, version.path(_MANIFEST), json.dumps(version.notes, indent=2))
 
+    def expire_own(self, older_than: Version) -> None:
+        """Remove the versions before this one that were written by this run."""
+        storage.remove_own(self.spark, lambda folder: self._folder(0) <= folder < older_than.folder)
+
     def _numbers(self) -> list[int]:
         names = storage.matching_names(self.spark, f"{self.root}/v{'[0-9]' * _DIGITS}")
         return sorted((int(name[1:]) for name in names), reverse=True)

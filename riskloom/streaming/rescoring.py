@@ -66,7 +66,7 @@ def _rescore(touched: DataFrame, baseline: Version, model: RiskModel, output: st
     at_start = with_recency(with_amount_stats(history), time_literal(baseline.notes["latest_time"]))
     history = at_start.select(*history.columns, F.struct(*FEATURES).alias("before"))
 
-    with cached(touched), table.versions.publish() as version:
+    with cached(touched):
         times = [latest_time(touched), (previous or baseline).notes["latest_time"]]
         state = {"latest_time": max(filter(None, times), default=None), "model": model.parameters()}
         now = time_literal(state["latest_time"])
@@ -78,8 +78,7 @@ def _rescore(touched: DataFrame, baseline: Version, model: RiskModel, output: st
                 others = with_recency(others.withColumnRenamed("recency_days", "scored_at"), now)
                 others = others.where("recency_days != scored_at")
             changed = changed.unionByName(others.select(*_BASIS))
-        table.write_into(version, _with_scores(with_recency(changed, now), model))
-        version.notes.update(state)
+        table.upsert(_with_scores(with_recency(changed, now), model), **state)
 
 
 def _with_scores(customers: DataFrame, model: RiskModel) -> DataFrame:

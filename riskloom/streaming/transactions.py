@@ -4,6 +4,10 @@ A message may be delivered again at any later time, so the ids already seen stay
 for good. A watermark would bound that state, but would also drop late messages.
 """
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
@@ -16,10 +20,25 @@ from riskloom.streaming.runner import data_path, start_appending, start_upsertin
 ALERT_SCHEMA = "message_id bigint, transaction_id string, customer_id string, amount double, side string"
 
 
+def first_deliveries(feed: DataFrame) -> DataFrame:
+    """Each message once.
+
+    A stream's ``dropDuplicates`` combines nothing before its shuffle, so a storm of redeliveries
+    of one message would all go to one task. Copies are therefore thinned out where they are read.
+    """
+
+    def thin_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            _, first_rows = np.unique(batch["message_id"].to_numpy(), return_index=True)
+            yield batch.take(first_rows)
+
+    return feed.mapInArrow(thin_out, feed.schema).dropDuplicates(["message_id"])
+
+
 def running_summary(feed: DataFrame) -> DataFrame:
     """The customer summary of all distinct messages so far."""
     messages = feed.select("message_id", CUSTOMER, "amount", transaction_time(feed).alias("transaction_time"))
-    return mergeable_summary(messages.dropDuplicates(["message_id"]))
+    return mergeable_summary(first_deliveries(messages))
 
 
 def start_customer_features(feed: DataFrame, output: str, every: str | None = None) -> StreamingQuery:
@@ -35,7 +54,7 @@ def read_customer_features(spark: SparkSession, output: str) -> DataFrame:
 def start_outlier_alerts(feed: DataFrame, box: Box, output: str, every: str | None = None) -> StreamingQuery:
     """Append one alert per message outside the fences. Only those messages enter the state."""
     outliers = box.outliers(feed.select("message_id", "transaction_id", CUSTOMER, "amount"))
-    return start_appending(outliers.dropDuplicates(["message_id"]), output, every)
+    return start_appending(first_deliveries(outliers), output, every)
 
 
 def read_outlier_alerts(spark: SparkSession, output: str) -> DataFrame:

@@ -21,6 +21,7 @@ START = datetime.datetime(2024, 11, 1)
 _ARROW_TYPES = {"string": pa.string(), "bigint": pa.int64(), "double": pa.float64()}
 _TIMESTAMP = pa.timestamp("us")
 _TRANSACTION = [(field.name, _ARROW_TYPES[field.dataType.simpleString()]) for field in TRANSACTION_SCHEMA]
+_MESSAGE = [("message_id", pa.int64()), ("received_at", _TIMESTAMP), *_TRANSACTION]
 _LABELED = [
     *(("transaction_time", _TIMESTAMP) if name.endswith("_time") else (name, kind) for name, kind in _TRANSACTION),
     ("is_high_risk", pa.int32()),
@@ -29,7 +30,11 @@ _LABELED = [
 _ODD_IDS = [None, "", "c1 ", "C1", "caf\u00e9", "cafe\u0301", "NA", "\uff5e", "\U0001f600"]
 _CATEGORIES = ["airtime", "airtime", "Airtime", "", " ", "NA", "missing", None, 'a,"b"', "x\\", "two\r\nlines", "#1"]
 _ODD_AMOUNTS = [None, math.nan, math.inf, -math.inf, 0.0, -0.0, 500.0, 500.0, 0.1, -2e5, 3e5]
-_ODD_TIMES = [None, "", "soon", "2025-02-30T10:00:00Z", "2025-01-01", "2025-01-01 24:00:00", "2025-01-01T01:00:00+25:00"]
+_ODD_NUMBERS = [" 2 ", "2.0", "2.5", ".5", "5.", "1e3", "1e999", "1d", "N/A", " "]
+_ODD_TIMES = [
+    *(None, "", "soon", "2025-01-01"),
+    *("2025-02-30T10:00:00Z", "2025-01-01 24:00:00", "2025-01-01T01:00:00+25:00"),
+]
 _TIME_FORMS = ["%Y-%m-%dT%H:%M:%SZ", "%Y-%m-%d %H:%M:%S", "%Y-%m-%dT%H:%M:%S.%f-01:30"]
 # Half past two does not exist on this day in American time zones.
 _SKIPPED_HOUR = datetime.datetime(2025, 3, 9, 2, 30)
@@ -57,7 +62,7 @@ def write(folder: Path, rows: int) -> str:
         {"message_id": number, "received_at": START, **row}
         for number, row in enumerate(_transactions(rng, rows // 2, days=170))
     ]
-    save("transaction_feed", with_copies(feed), [("message_id", pa.int64()), ("received_at", _TIMESTAMP), *_TRANSACTION])
+    save("transaction_feed", with_copies(feed), _MESSAGE)
 
     lines = [_export_line(rng, row) for row in _transactions(rng, rows)]
     save(
@@ -99,7 +104,9 @@ def _transactions(rng: random.Random, rows: int, days: int = 140) -> list[dict]:
                 "channel_id": rng.choice(["app", "web", None, f"new{days}"]),
                 "amount": amount,
                 "txn_value": rng.choice([amount, rng.choice(_ODD_AMOUNTS), rng.random() * 1000]),
-                "transaction_start_time": time.strftime(rng.choice(_TIME_FORMS)) if is_timed else rng.choice(_ODD_TIMES),
+                "transaction_start_time": (
+                    time.strftime(rng.choice(_TIME_FORMS)) if is_timed else rng.choice(_ODD_TIMES)
+                ),
                 "transaction_time": time if is_timed else None,
                 "pricing_strategy": rng.choice([2] * 12 + [4, None]),
             }
@@ -110,7 +117,7 @@ def _transactions(rng: random.Random, rows: int, days: int = 140) -> list[dict]:
 def _export_line(rng: random.Random, row: dict) -> str:
     fields = [row[name] for name in EXPORT_HEADER.values()]
     if rng.random() < 0.2:
-        fields[rng.choice([5, 8, 9, 11])] = rng.choice([" 2 ", "2.0", "2.5", ".5", "5.", "1e3", "1e999", "1d", "N/A", " "])
+        fields[rng.choice([5, 8, 9, 11])] = rng.choice(_ODD_NUMBERS)
     text = io.StringIO()
     csv.writer(text, quoting=rng.choice([csv.QUOTE_MINIMAL, csv.QUOTE_ALL])).writerow(fields)
     line = text.getvalue().replace("\r\n", "")

@@ -6,7 +6,7 @@ from pathlib import Path
 import pytest
 from hypothesis import HealthCheck, Phase, settings
 
-from riskloom.operators import quantiles, ranking
+from riskloom.operators import joins, quantiles, ranking
 from riskloom.session import build_session
 from tests import awkward_tables
 
@@ -82,5 +82,7 @@ def configure(spark):
 def as_if_large(configure, monkeypatch):
     """Make small tables take the paths of huge ones: no broadcasts, many ranges, many passes."""
     configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    monkeypatch.setattr(joins, "TINY_BYTES", 0)
+    monkeypatch.setattr(quantiles, "MAX_SERIES", 2)
     monkeypatch.setattr(ranking, "MIN_ROWS_PER_RANGE", 5)
     monkeypatch.setattr(quantiles, "CELLS_PER_PASS", 16)

@@ -32,7 +32,10 @@ def test_a_failure_is_one_plain_line(tmp_path):
     [
         (["score {0}/score_requests.parquet {0}/risk_models.parquet {1} --alias staging"], "model_version"),
         (["predict {0}/raw_transactions.parquet {0}/risk_models.parquet {1}"], "model_version"),
-        (["build-features {0}/raw_transactions.parquet {1}", "merge-features {0}/transaction_feed.parquet {1}"], "new_messages"),
+        (
+            ["build-features {0}/raw_transactions.parquet {1}", "merge-features {0}/transaction_feed.parquet {1}"],
+            "new_messages",
+        ),
         (["stream-monitor {0}/score_requests.parquet {0}/risk_models.parquet {1}"], "last_batch"),
         (["stream-alerts {0}/transaction_feed.parquet {0}/raw_transactions.parquet {1}"], "last_batch"),
     ],

@@ -1,5 +1,6 @@
 """CSV files in both directions. Their contents are made up for the tests, some broken on purpose."""
 
+import csv
 import datetime
 import gzip
 import itertools
@@ -48,7 +49,8 @@ def test_a_table_without_rows_keeps_its_schema(spark, tmp_path):
 
 def test_a_foreign_file_gets_standard_names_and_inferred_types(spark, tmp_path):
     path = tmp_path / "data.csv"
-    path.write_bytes(b'\xef\xbb\xbfCustomerId,Amount,Value,no.te,Flag\r\n007,5,N/A,"a\nb",1\r\nNA, 6 ,2.5,"""q""",0\r\n8,7\r\n')
+    lines = ["﻿CustomerId,Amount,Value,no.te,Flag", '007,5,N/A,"a\nb",1', 'NA, 6 ,2.5,"""q""",0', "8,7", ""]
+    path.write_bytes("\r\n".join(lines).encode())
     inferred = read_transactions(spark, str(path), schema=None)
     assert inferred.dtypes == list(
         zip(["customer_id", "amount", "txn_value", "no.te", "Flag"], ["bigint", "bigint", "double", "string", "bigint"])
@@ -58,13 +60,23 @@ def test_a_foreign_file_gets_standard_names_and_inferred_types(spark, tmp_path):
     assert_rows(typed, [("007", 5.0), (None, 6.0), ("8", 7.0)])
 
 
+def test_one_large_file_is_read_by_many_tasks(spark, configure, tmp_path):
+    configure({"spark.sql.files.maxPartitionBytes": "2k"})
+    rows = [(f'c"{number},', number / 4) for number in range(1000)]
+    with open(tmp_path / "data.csv", "w", newline="") as file:
+        csv.writer(file).writerows([("CustomerId", "Amount"), *rows])
+    read = read_transactions(spark, str(tmp_path))
+    assert read.rdd.getNumPartitions() > 5
+    assert_rows(read, rows)
+
+
 def test_a_value_that_does_not_fit_its_type_is_named(spark, tmp_path):
     (tmp_path / "data.csv").write_text("CustomerId,Amount\na,plenty\n")
     with pytest.raises(PySparkException, match="column amount must hold double values, but has: plenty"):
         read_transactions(spark, str(tmp_path)).collect()
 
 
-@pytest.mark.parametrize("row", ["a,1,200", 'a,,"x"'])
+@pytest.mark.parametrize("row", ["a,1,200", 'a,,"x"', '"a\nb",1,2'])
 def test_a_row_with_too_many_fields_is_not_cut_short(spark, tmp_path, row):
     (tmp_path / "data.csv").write_text(f"CustomerId,Amount\n{row}\nb,2\n")
     with pytest.raises(PySparkException, match="more fields than the header"):
@@ -80,7 +92,8 @@ def test_missing_input_is_reported(spark, tmp_path):
 def test_a_second_export_replaces_the_first(spark, tmp_path):
     for day in (1, 2):
         rows = [("a", datetime.datetime(2024, 1, day, microsecond=7))]
-        local_table(spark, rows, "customer_id string, transaction_time timestamp_ntz").write.parquet(f"{tmp_path}/{day}")
+        table = local_table(spark, rows, "customer_id string, transaction_time timestamp_ntz")
+        table.write.parquet(f"{tmp_path}/{day}")
         version = export_transactions(spark, f"{tmp_path}/{day}", f"{tmp_path}/export")
         assert_rows(read_transactions(spark, f"{tmp_path}/export"), rows)
     lines = [row.value for row in spark.read.text(version.path("transactions")).collect()]
@@ -92,7 +105,7 @@ def test_lines_are_numbered_across_the_blocks_of_a_file(spark, configure, tmp_pa
     for name, length in (("a", 900), ("b", 3), ("c", 300)):
         (tmp_path / name).write_text("".join(f"{name}{number}\n" for number in range(1, length + 1)))
     lines = read_export_lines(spark, str(tmp_path)).collect()
-    assert len({line.line_id for line in lines}) == 1203
+    assert [line.line_id for line in sorted(lines, key=lambda line: line[1:3])] == list(range(1, 1204))
     assert all(line.line_text == f"{line.file_name[-1]}{line.line_no}" for line in lines)
 
 

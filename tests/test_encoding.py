@@ -11,15 +11,18 @@ from riskloom.plans import encoding, encoding_sql
 from tests.comparing import assert_rows, sql_frame
 
 SCHEMA = "x double, constant double, blank double, kind string"
-ROWS = [(1, 0.1, None, "b"), (2, 0.1, None, "a"), (3, None, math.nan, None), (10, 0.1, None, "a"), (None, 0.1, None, "b")]
+ROWS = [
+    (1, 0.1, None, "b"),
+    (2, 0.1, None, "a"),
+    (3, None, math.nan, None),
+    (10, 0.1, None, "a"),
+    (None, 0.1, None, "b"),
+]
 
 
 def test_imputing(spark):
     filled = impute(local_table(spark, ROWS, SCHEMA), ["x", "blank"], ["kind"]).drop("constant")
-    assert_rows(
-        filled.where("filled_count > 1"),
-        [(3.0, None, "missing", 2), (2.5, None, "b", 2)],
-    )
+    assert_rows(filled.where("filled_count > 1"), [(3.0, None, "missing", 2), (2.5, None, "b", 2)])
 
 
 def test_a_saved_preprocessor_encodes_another_table(spark, tmp_path):
@@ -40,7 +43,8 @@ def test_a_saved_preprocessor_encodes_another_table(spark, tmp_path):
 
 def test_bins_weigh_the_same_and_a_single_bin_ranks_last(spark):
     rows = [("a", 0, 1, f"t{n}", int(n < 3)) for n in range(15)] + [("b", n // 4, 1, "t", int(n < 3)) for n in range(5)]
-    table = local_table(spark, rows, "kind string, rare_flag bigint, constant int, transaction_id string, is_high_risk int")
+    schema = "kind string, rare_flag bigint, constant int, transaction_id string, is_high_risk int"
+    table = local_table(spark, rows, schema)
     assert_rows(feature_importance(table), [("kind", 2, math.sqrt(0.08), 1), ("rare_flag", 1, None, 2)])
 
 

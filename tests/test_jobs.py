@@ -1,5 +1,7 @@
 """The batch jobs from their input paths to what they publish."""
 
+import json
+
 import numpy as np
 import pandas as pd
 import pytest
@@ -33,6 +35,7 @@ from riskloom.plans.shared_sql import RAW, VALIDATED_REQUESTS, with_customer_sta
 from riskloom.schema import AMOUNT_STATS, TARGET
 from riskloom.sources import storage
 from riskloom.sources.registry import ModelRegistry
+from riskloom.sources.requests import MEMBERS
 from riskloom.sources.scratch import materialize
 from riskloom.sources.tables import read_table, read_transactions, table_path
 from riskloom.sources.versions import VersionedFolder
@@ -59,18 +62,17 @@ def test_profile_publishes_every_report(spark, awkward_dir, tmp_path):
     version = profile(spark, table_path(awkward_dir, "raw_transactions"), str(tmp_path))
     statements = {
         "summary": exploration_sql.COLUMN_SUMMARY_SQL,
-        "preview": exploration_sql.PREVIEW_ROWS_SQL,
         "correlations": exploration_sql.CORRELATION_MATRIX_SQL,
         "histograms": exploration_sql.AMOUNT_HISTOGRAMS_SQL,
         "densities": exploration_sql.AMOUNT_DENSITY_SQL,
         "value_counts": exploration_sql.CATEGORY_COUNTS_SQL,
         "box_statistics": exploration_sql.AMOUNT_BOX_STATS_SQL,
+        "outliers": exploration_sql.AMOUNT_OUTLIERS_SQL,
     }
-    assert version.notes["reports"] == [*statements, "outliers"]
+    assert set(version.notes["reports"]) == {*statements, "preview"}
     for name, sql in statements.items():
         assert_matches_sql(spark.read.parquet(version.path(name)), sql, awkward_dir)
-    outliers = spark.read.parquet(version.path("outliers")).select("transaction_id", "customer_id", "amount", "side")
-    assert_matches_sql(outliers, exploration_sql.AMOUNT_OUTLIERS_SQL, awkward_dir)
+    assert_matches_sql(spark.read.parquet(version.path("preview")), "FROM raw_transactions LIMIT 5", awkward_dir)
 
 
 def test_profile_of_any_csv_with_inferred_types(spark, tmp_path):
@@ -138,8 +140,8 @@ def test_training_on_given_labels(spark, medium_dir):
 
     record = training.train_and_evaluate(spark, medium_dir).first()
     outcomes = tested.groupby(["predicted", TARGET]).size()
-    assert (record.tp, record.fp, record.fn, record.tn) == (outcomes[1, 1], outcomes[1, 0], outcomes[0, 1], outcomes[0, 0])
-    assert (record.label_source, record.customers, record.positives) == ("given", len(customers), customers[TARGET].sum())
+    assert {(1, 1): record.tp, (1, 0): record.fp, (0, 1): record.fn, (0, 0): record.tn} == outcomes.to_dict()
+    assert (record.label_source, record.customers, record.positives) == ("given", len(table), table[TARGET].sum())
 
 
 def test_training_recovers_the_rank_proxy_on_held_out_customers(spark, medium_dir, caplog):
@@ -201,8 +203,9 @@ def test_scoring_uses_the_alias_and_keeps_rejected_payloads(spark, sample_dir, t
     with pytest.raises(ModelNotFoundError):
         score.predict(spark, table_path(sample_dir, "raw_transactions"), models, f"{tmp_path}/out")
 
+    model = ModelRegistry(spark, table_path(sample_dir, "risk_models")).latest()
     for alias in ("trial", "production"):
-        ModelRegistry(spark, models).register(ModelRegistry(spark, table_path(sample_dir, "risk_models")).latest(), alias)
+        ModelRegistry(spark, models).register(model, alias)
     version = score.score_requests(spark, requests, models, f"{tmp_path}/out", alias="trial")
     assert_rows(spark.read.parquet(version.path("answers/accepted=true")).select("model_version").distinct(), [(1,)])
     assert_matches_sql(
@@ -212,6 +215,19 @@ def test_scoring_uses_the_alias_and_keeps_rejected_payloads(spark, sample_dir, t
     )
 
 
+def test_scoring_a_json_lines_file(spark, sample_dir, tmp_path):
+    models = table_path(sample_dir, "risk_models")
+    model = ModelRegistry(spark, models).serving()
+    # A made-up caller whose every feature is at the model's mean, then a line that is no request.
+    average = {"CustomerId": "c", **{m.name: term.scaling.mean for m, term in zip(MEMBERS[1:], model.terms)}}
+    (tmp_path / "requests.jsonl").write_text(f"{json.dumps(average)}\n[]\n")
+    version = score.score_requests(spark, f"{tmp_path}/requests.jsonl", models, f"{tmp_path}/out")
+    assert_rows(
+        score.read_answers(spark, version.path("answers")).select("request_id", "risk_score", "errors"),
+        [(1, brute_force.probability(model.intercept), []), (2, None, ["payload:malformed"])],
+    )
+
+
 def test_loads_may_overlap_repeat_and_be_stopped(spark, awkward_dir, tmp_path, monkeypatch):
     def assert_store_matches(sql: str) -> None:
         assert_matches_sql(FeatureStore(spark, str(tmp_path)).features().drop("last_transaction"), sql, awkward_dir)

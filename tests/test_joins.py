@@ -3,7 +3,9 @@
 import pytest
 from pyspark.sql import functions as F
 
-from riskloom.operators.joins import attach
+from riskloom.operators.joins import attach, narrow_to
+
+pytestmark = pytest.mark.usefixtures("as_if_large")
 
 ROWS = 60_000
 
@@ -46,3 +48,10 @@ def test_only_a_lookup_within_the_threshold_is_broadcast(configure, facts, looku
     configure({"spark.sql.autoBroadcastJoinThreshold": threshold})
     attach(facts, lookup, "key").explain()
     assert ("hashpartitioning(key" in capsys.readouterr().out) == is_shuffled
+
+
+@pytest.mark.parametrize(("threshold", "kept"), [("1m", "key = '7' OR key IS NULL"), ("-1", "true")])
+def test_narrowing_never_loses_a_match(spark, configure, facts, threshold, kept):
+    configure({"spark.sql.autoBroadcastJoinThreshold": threshold})
+    wanted = spark.sql("VALUES ('7'), (NULL) AS wanted(key)")
+    assert narrow_to(facts, wanted, "key").count() == facts.where(kept).count()

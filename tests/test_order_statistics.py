@@ -10,7 +10,7 @@ from hypothesis import strategies as st
 
 from riskloom.functions.columns import local_table
 from riskloom.operators.binning import QuantileBins, with_quantile_bins
-from riskloom.operators.quantiles import exact_quantiles, grouped_quantiles, order_statistics
+from riskloom.operators.quantiles import exact_quantiles, order_statistics, quantile_table
 from riskloom.operators.ranking import with_percentile_ranks, with_places
 from riskloom.operators.series import ROW_WEIGHT, stack_values
 from tests.comparing import assert_rows
@@ -65,9 +65,10 @@ def test_a_rank_error_is_kept(spark, shape):
 
 def test_quantiles_within_one_huge_group_and_many_tiny_ones(spark):
     frame = pd.DataFrame({"g": [f"g{i % 150}" if i % 3 else "hot" for i in range(900)], "x": SHAPES["one_hot_value"]})
-    table = local_table(spark, frame.itertuples(index=False), "g string, x double")
+    rows = frame.assign(weight=1).itertuples(index=False)
+    table = local_table(spark, rows, "series string, value double, weight int")
     expected = frame.groupby("g").x.quantile([0.25, 0.9]).unstack()
-    assert_rows(grouped_quantiles(table, "g", "x", {"q1": 0.25, "p90": 0.9}), expected.itertuples())
+    assert_rows(quantile_table(table, {"q1": 0.25, "p90": 0.9}, len(expected)), expected.itertuples())
 
 
 def test_percentile_ranks_average_ties_and_skip_missing_values(spark):

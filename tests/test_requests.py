@@ -13,6 +13,7 @@ from riskloom.functions.columns import local_table
 from riskloom.sources.requests import MEMBERS, valid_requests, validate_requests
 
 NAMES = [member.name for member in MEMBERS]
+EDITS = st.tuples(st.integers(0, 130), st.integers(0, 3), st.text('{}[]",:\\ -.e01', max_size=3))
 
 
 def payload(**changes: str | None) -> str:
@@ -93,7 +94,7 @@ def test_only_one_whole_object_is_a_request(spark):
     assert validated(spark, payloads) == list(map(expected, payloads))
 
 
-@given(st.lists(st.tuples(st.integers(0, 130), st.integers(0, 3), st.text('{}[]",:\\ -.e01', max_size=3)), min_size=300))
+@given(st.lists(EDITS, min_size=300))
 def test_randomly_damaged_payloads(spark, edits):
     good = payload(note='["a", {"b": null}]')
     payloads = [good[:position] + inserted + good[position + removed :] for position, removed, inserted in edits]

@@ -10,6 +10,7 @@ from riskloom.functions.columns import local_table
 from riskloom.operators.moments import Scaling
 from riskloom.operators.scoring import RiskModel, Term
 from riskloom.schema import FEATURES
+from riskloom.sources import storage
 from riskloom.sources.keyed_table import KeyedTable
 from riskloom.sources.registry import ModelRegistry
 from riskloom.sources.scratch import clear_scratch, materialize, scratch_path
@@ -52,6 +53,17 @@ def test_upserts_across_full_copies(spark, tmp_path):
     assert [version.notes["full_copy"] for version in table.versions.history()] == [False, False, True] * 2
 
 
+def test_a_long_running_writer_removes_only_its_own_spent_versions(spark, tmp_path, monkeypatch):
+    table = KeyedTable(spark, str(tmp_path), "key", max_changes=1)
+    for step in range(1, 8):
+        if step == 2:
+            # From here on it is a new run.
+            monkeypatch.setattr(storage, "_made_in_this_run", set())
+        table.upsert(local_table(spark, [[step]], "key int"))
+    assert sorted(int(folder.name[1:]) for folder in tmp_path.iterdir()) == [1, 5, 6, 7]
+    assert_rows(table.read(), zip(range(1, 8)))
+
+
 def test_scratch_tables_live_in_the_shared_folder_and_only_they_are_cleared(spark):
     shared = Path(spark.conf.get("spark.checkpoint.dir"))
     (shared / "someone-elses").write_text("keep")

@@ -34,7 +34,8 @@ def test_the_holdout_has_its_exact_size(spark, count, tested):
 
 def test_the_holdout_is_repeatable_and_blind_to_the_order_of_ids(spark):
     def chosen(customers, **options) -> list[int]:
-        return sorted(int(row.customer_id[1:]) for row in holdout_split(customers, **options).where("in_test").collect())
+        tested = holdout_split(customers, **options).where("in_test")
+        return sorted(int(row.customer_id[1:]) for row in tested.collect())
 
     first = chosen(ids(spark, 5000))
     assert first == chosen(ids(spark, 5000).repartition(7))
@@ -73,7 +74,8 @@ def test_separable_classes_a_constant_feature_and_a_giant_customer(spark, monkey
     features[:, 3], features[0, :2] = 0.1, 1e9
     targets = features[:, 4] > 0.5
     model = logistic.fit_logistic(customers_with(spark, features, targets).repartition(3), c_value=10.0)
-    expected = brute_force.logistic_weights(brute_force.with_intercept(brute_force.standardized(features)), targets, 10.0)
+    design = brute_force.with_intercept(brute_force.standardized(features))
+    expected = brute_force.logistic_weights(design, targets, 10.0)
     assert [model.intercept, *(term.weight for term in model.terms)] == pytest.approx(expected, abs=1e-7)
     assert model.terms[3].scaling == Scaling(0.1, 1.0)
 
