@@ -22,9 +22,9 @@ from riskloom.operators.outliers import Box
 from riskloom.schema import FEED_SCHEMA, REQUEST_SCHEMA, TRANSACTION_SCHEMA
 from riskloom.session import build_session
 from riskloom.sources.registry import SERVING_ALIAS, ModelRegistry
-from riskloom.sources.scratch import clear_scratch
 from riskloom.sources.tables import read_parquet, read_transactions
-from riskloom.sources.versions import Version
+from riskloom.storage.scratch import clear_scratch
+from riskloom.storage.versions import Version
 from riskloom.streaming import requests, rescoring, transactions
 from riskloom.streaming.runner import read_stream
 

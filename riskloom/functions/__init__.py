@@ -1 +1 @@
-"""Column expressions. Nothing here reads data or starts a Spark job."""
+"""Column expressions and other small pieces of plans. Nothing here starts a Spark job."""

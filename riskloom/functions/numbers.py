@@ -48,10 +48,10 @@ def sigmoid(margin: Column) -> Column:
 def magnitude_band(value: Column, resolution: int) -> Column:
     """A band number that never falls as the value rises, chosen without looking at the data.
 
-    Bands are ``1 / resolution`` wide near zero and widen in proportion further out, so all finite
-    doubles fall into at most ``1420 * resolution`` of them.
+    Zero, the commonest tie, has a band of its own. The others are ``1 / resolution`` wide near it
+    and widen in proportion further out, so all doubles fall into about ``1420 * resolution`` bands.
     """
-    return F.floor(F.signum(value) * F.log1p(F.abs(value)) * resolution)
+    return F.signum(value).cast("long") * F.ceil(F.log1p(F.abs(value)) * resolution)
 
 
 def parse_decimal(text: Column) -> Column:

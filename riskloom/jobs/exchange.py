@@ -7,9 +7,9 @@ from riskloom.schema import TRANSACTION_SCHEMA
 from riskloom.session import run_together
 from riskloom.sources.csv_files import write_csv
 from riskloom.sources.export_lines import parse_export_lines, read_export_lines
-from riskloom.sources.scratch import materialize
 from riskloom.sources.tables import MAIN_TABLE, fingerprint, read_transactions
-from riskloom.sources.versions import Version, VersionedFolder
+from riskloom.storage.scratch import materialize
+from riskloom.storage.versions import Version, VersionedFolder
 
 
 def ingest_exports(spark: SparkSession, source: str, output: str) -> Version:

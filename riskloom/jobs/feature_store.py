@@ -6,8 +6,8 @@ from pyspark.sql import functions as F
 from riskloom.functions.times import time_column
 from riskloom.operators.customers import features_of, merge_summaries, mergeable_summary
 from riskloom.schema import CUSTOMER, require_columns
-from riskloom.sources.keyed_table import KeyedTable
-from riskloom.sources.scratch import materialize
+from riskloom.storage.keyed_table import KeyedTable
+from riskloom.storage.scratch import materialize
 
 
 class FeatureStore:

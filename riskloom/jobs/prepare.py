@@ -25,7 +25,7 @@ from riskloom.schema import (
 from riskloom.session import run_together
 from riskloom.sources.csv_files import write_csv
 from riskloom.sources.tables import MAIN_TABLE, read_for_many_passes, resolve
-from riskloom.sources.versions import Version, VersionedFolder
+from riskloom.storage.versions import Version, VersionedFolder
 
 log = logging.getLogger(__name__)
 

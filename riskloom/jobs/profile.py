@@ -12,7 +12,7 @@ from riskloom.operators.outliers import Box
 from riskloom.schema import CATEGORY_COLUMNS, CUSTOMER, MARKET_COLUMNS, MONEY_COLUMNS, TRANSACTION_SCHEMA
 from riskloom.session import run_together
 from riskloom.sources.tables import read_for_many_passes
-from riskloom.sources.versions import Version, VersionedFolder
+from riskloom.storage.versions import Version, VersionedFolder
 
 COUNTED_COLUMNS = (*CATEGORY_COLUMNS, *MARKET_COLUMNS)
 

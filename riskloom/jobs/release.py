@@ -11,7 +11,7 @@ from riskloom.jobs.train import train
 from riskloom.schema import CUSTOMER, FEATURES, TARGET
 from riskloom.sources.registry import ModelRegistry
 from riskloom.sources.tables import fingerprint, resolve
-from riskloom.sources.versions import Version, VersionedFolder
+from riskloom.storage.versions import Version, VersionedFolder
 
 log = logging.getLogger(__name__)
 

@@ -9,7 +9,7 @@ from riskloom.schema import CUSTOMER, TARGET, require_columns
 from riskloom.sources.registry import SERVING_ALIAS, ModelRegistry
 from riskloom.sources.requests import read_requests, validate_requests
 from riskloom.sources.tables import read_transactions
-from riskloom.sources.versions import Version, VersionedFolder
+from riskloom.storage.versions import Version, VersionedFolder
 
 ANSWER_SCHEMA = (
     "request_id bigint, received_at timestamp_ntz, customer_id string, model_version bigint,"

@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 
-from riskloom.sources.scratch import cached
+from riskloom.storage.scratch import cached
 
 # Partial sums are added up in a tree, so that no task receives more than this many.
 FAN_IN = 64

@@ -15,7 +15,7 @@ from riskloom.functions.times import elapsed_days, time_column, time_literal, tr
 from riskloom.operators.joins import attach, narrow_to
 from riskloom.operators.series import ROW_WEIGHT
 from riskloom.schema import AMOUNT_STATS, CUSTOMER, FEATURES, MEASURES, TARGET, TIME_COLUMNS
-from riskloom.sources.scratch import materialize
+from riskloom.storage.scratch import materialize
 
 # The part of a summary that the model's features need, and that `merge_summaries` combines.
 MERGEABLE = (

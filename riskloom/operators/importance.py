@@ -17,7 +17,7 @@ from riskloom.operators.profiling import numeric_columns, predictor_columns
 from riskloom.operators.ranking import number_report
 from riskloom.operators.series import ROW_WEIGHT, as_tables, stack_cells, union
 from riskloom.schema import TARGET, TIME_PARTS
-from riskloom.sources.scratch import materialize
+from riskloom.storage.scratch import materialize
 
 _BIN_SCHEMA = "feature string, bin_label string, row_count bigint, positives bigint"
 

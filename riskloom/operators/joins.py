@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
-from riskloom.sources.scratch import materialize
+from riskloom.storage.scratch import materialize
 
 # Applies unless the session sets spark.sql.autoBroadcastJoinThreshold. Spark's own default is
 # lower because it is compared with compressed files, while this is compared with rows in memory.

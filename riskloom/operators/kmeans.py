@@ -10,18 +10,16 @@ from collections.abc import Sequence
 
 import numpy as np
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from riskloom.errors import FitError
 from riskloom.operators.lloyd import MAX_ITERATIONS, Clustering, iterate
-from riskloom.sources.scratch import cached
+from riskloom.operators.point_grid import PointGrid
 
 STARTS = 10
 SEED = 42
-TOLERANCE = 1e-5
 
-MAX_CELLS = 8192
-_CELLS_PER_UNIT = (2**7, 2**20, 2**50)
+# Squared moves this small are rounding noise.
+_NOISE = 1e-26
 
 
 def fit_kmeans(
@@ -31,23 +29,25 @@ def fit_kmeans(
     starts: int = STARTS,
     max_iterations: int = MAX_ITERATIONS,
     seed: int = SEED,
-    tolerance: float = TOLERANCE,
+    tolerance: float = 1e-4,
 ) -> dict[int, Clustering]:
     """The clustering with the least inertia for each count, from standardised, non-null points.
 
-    Counts above the number of distinct points are left out.
+    Counts above the number of distinct points are left out. The tolerance for the centers' squared
+    moves is relative to the spread within clusters, which one giant outlier can make tiny.
     """
-    cells, weights = _condense(points, columns, max(cluster_counts))
+    grid = PointGrid.of(points, columns, max(cluster_counts))
     candidates: dict[bytes, np.ndarray] = {}
     for count in cluster_counts:
-        for start in range(starts if count <= len(cells) else 0):
-            centers = _starting_centers(cells, weights, count, np.random.default_rng([seed, count, start]))
+        for start in range(starts if count <= len(grid.means) else 0):
+            centers = grid.settle(grid.seed_centers(count, np.random.default_rng([seed, count, start])))
             # Starts that arrive at the same centers need to be finished only once.
-            candidates.setdefault(centers.round(9).tobytes(), centers)
+            candidates.setdefault(centers.tobytes(), centers)
     if not candidates:
         return {}
 
-    finished = iterate(points, columns, list(candidates.values()), tolerance, max_iterations)
+    spread = max(map(grid.spread_around, candidates.values()))
+    finished = iterate(points, columns, list(candidates.values()), tolerance * spread + _NOISE, max_iterations)
     best = {}
     for count in dict.fromkeys(len(result.centers) for result in finished):
         complete = [result for result in finished if len(result.centers) == count and result.sizes.all()]
@@ -56,54 +56,3 @@ def fit_kmeans(
         # Single precision, so that the order of summation cannot decide between equal optima.
         best[count] = min(complete, key=lambda result: np.float32(result.inertia.sum()))
     return best
-
-
-def _condense(points: DataFrame, columns: Sequence[str], wanted: int) -> tuple[np.ndarray, np.ndarray]:
-    """The mean and size of every occupied cell, on a finer grid if there are fewer than wanted."""
-    for cells_per_unit in _CELLS_PER_UNIT:
-        cells, weights = _grid_cells(points, columns, cells_per_unit)
-        if len(cells) >= wanted or (weights == 1).all():
-            break
-    return cells, weights
-
-
-def _grid_cells(points: DataFrame, columns: Sequence[str], cells_per_unit: int) -> tuple[np.ndarray, np.ndarray]:
-    """Count a grid whose cells widen away from the mean, merging neighbours down to ``MAX_CELLS``."""
-    axes = [f"_cell_{axis}" for axis in range(len(columns))]
-    keys = [F.expr(f"floor(asinh({name}) * {cells_per_unit}) AS {axis}") for name, axis in zip(columns, axes)]
-    sums = [F.sum(name).alias(name) for name in ("_size", *columns)]
-    with cached(points.withColumn("_size", F.lit(1)).groupBy(*keys).agg(*sums)) as finest:
-        grid, merges = finest, 0
-        while (table := grid.limit(MAX_CELLS + 1).toArrow()).num_rows > MAX_CELLS:
-            merges += 1
-            grid = finest.groupBy(*(F.shiftright(axis, merges).alias(axis) for axis in axes)).agg(*sums)
-    table = table.sort_by([(axis, "ascending") for axis in axes])
-    weights = table["_size"].to_numpy().astype(float)
-    return np.column_stack([table[name].to_numpy() / weights for name in columns]), weights
-
-
-def _starting_centers(cells: np.ndarray, weights: np.ndarray, count: int, random: np.random.Generator) -> np.ndarray:
-    """Greedy k-means++ seeds (Arthur and Vassilvitskii, 2007), settled on the cells and sorted."""
-
-    def distances(centers: np.ndarray) -> np.ndarray:
-        return sum(np.square(cells[:, axis] - centers[:, axis, None]) for axis in range(cells.shape[1]))
-
-    def draw(odds: np.ndarray, draws: int) -> np.ndarray:
-        return cells[random.choice(len(cells), draws, p=odds / odds.sum())]
-
-    centers = draw(weights, 1)
-    nearest = distances(centers)[0]
-    while len(centers) < count:
-        trials = draw(weights * nearest, 2 + int(np.log(count)))
-        outcomes = np.minimum(distances(trials), nearest)
-        chosen = (outcomes * weights).sum(axis=1).astype(np.float32).argmin()
-        centers, nearest = np.vstack([centers, trials[chosen]]), outcomes[chosen]
-
-    members = None
-    for _ in range(MAX_ITERATIONS):
-        previous, members = members, distances(centers).argmin(axis=0)
-        sizes = np.bincount(members, weights, count)
-        if np.array_equal(members, previous) or not sizes.all():
-            break
-        centers = np.column_stack([np.bincount(members, weights * axis, count) / sizes for axis in cells.T])
-    return centers[np.lexsort(centers.round(9).T)]

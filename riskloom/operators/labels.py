@@ -13,7 +13,7 @@ from riskloom.operators.quantiles import exact_quantiles, sketched_quantiles
 from riskloom.operators.ranking import with_average_ranks
 from riskloom.operators.series import stack_values
 from riskloom.schema import CUSTOMER, FEATURES, TARGET
-from riskloom.sources.scratch import materialize
+from riskloom.storage.scratch import materialize
 
 # The rank proxy weighs a long absence and low spending, and labels scores from this quantile up.
 RECENCY_WEIGHT = 0.6

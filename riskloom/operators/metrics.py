@@ -10,7 +10,7 @@ from riskloom.functions.numbers import magnitude_band, ratio_or_zero
 from riskloom.operators.ranking import running_totals, with_places
 from riskloom.operators.scoring import ORDERING_DECIMALS, RiskModel, margin_of_each
 from riskloom.schema import CUSTOMER, TARGET
-from riskloom.sources.scratch import materialize
+from riskloom.storage.scratch import materialize
 
 CONFUSION = ("tp", "fp", "fn", "tn")
 METRICS = ("roc_auc", "precision", "recall", "f1", "accuracy")

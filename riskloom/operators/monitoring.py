@@ -18,7 +18,7 @@ from riskloom.operators.segments import Segmentation
 from riskloom.operators.series import union
 from riskloom.schema import CATEGORY_COLUMNS, CUSTOMER, FEATURES, MEASURES, TARGET
 from riskloom.session import run_together
-from riskloom.sources.scratch import materialize
+from riskloom.storage.scratch import materialize
 
 NEW_CUSTOMER = "NEW"
 

@@ -1,0 +1,95 @@
+"""A table of points condensed into a bounded grid, on which starting centers are chosen."""
+
+from collections.abc import Sequence
+from dataclasses import dataclass
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from riskloom.operators.lloyd import MAX_ITERATIONS
+from riskloom.storage.scratch import cached
+
+MAX_CELLS = 8192
+MIN_CELLS_PER_CLUSTER = 16
+
+# The grids to try, as powers of two of the cells per standard deviation.
+_FINENESS = range(7, 56, 6)
+
+
+@dataclass(frozen=True)
+class PointGrid:
+    """The mean point and the number of points of every occupied cell."""
+
+    means: np.ndarray
+    sizes: np.ndarray
+
+    @classmethod
+    def of(cls, points: DataFrame, columns: Sequence[str], clusters: int) -> "PointGrid":
+        """Condense standardised points, finely enough to tell that many clusters apart."""
+        for fineness in _FINENESS:
+            cells = _count_cells(points, columns, 2**fineness)
+            is_lossless = cells["_low"].equals(cells["_high"])
+            if is_lossless or len(cells) >= MIN_CELLS_PER_CLUSTER * clusters:
+                break
+        sizes = cells["_size"].to_numpy().astype(float)
+        return cls(np.column_stack([cells[name].to_numpy() / sizes for name in columns]), sizes)
+
+    def seed_centers(self, count: int, random: np.random.Generator) -> np.ndarray:
+        """Greedy k-means++ (Arthur and Vassilvitskii, 2007), with each cell weighing as its points do."""
+
+        def draw(odds: np.ndarray, draws: int) -> np.ndarray:
+            return self.means[random.choice(len(odds), draws, p=odds / odds.sum())]
+
+        centers = draw(self.sizes, 1)
+        nearest = self._distances(centers)[0]
+        while len(centers) < count:
+            trials = draw(self.sizes * nearest, 2 + int(np.log(count)))
+            outcomes = np.minimum(self._distances(trials), nearest)
+            chosen = (outcomes * self.sizes).sum(axis=1).astype(np.float32).argmin()
+            centers, nearest = np.vstack([centers, trials[chosen]]), outcomes[chosen]
+        return centers
+
+    def settle(self, centers: np.ndarray) -> np.ndarray:
+        """The centers, sorted, once no cell changes its cluster any more."""
+        members = None
+        for _ in range(MAX_ITERATIONS):
+            previous, members = members, self._distances(centers).argmin(axis=0)
+            sizes = np.bincount(members, self.sizes, len(centers))
+            if np.array_equal(members, previous) or not sizes.all():
+                break
+            centers = np.column_stack([np.bincount(members, self.sizes * axis) / sizes for axis in self.means.T])
+        return centers[np.lexsort(centers.round(9).T)]
+
+    def spread_around(self, centers: np.ndarray) -> float:
+        """The mean squared distance to the nearest center, per coordinate."""
+        return float(np.average(self._distances(centers).min(axis=0), weights=self.sizes)) / centers.shape[1]
+
+    def _distances(self, centers: np.ndarray) -> np.ndarray:
+        """Squared distances, with a row per center and a column per cell."""
+        return sum(np.square(cells - center[:, None]) for cells, center in zip(self.means.T, centers.T))
+
+
+def _count_cells(points: DataFrame, columns: Sequence[str], cells_per_unit: int) -> pa.Table:
+    """Sum the points in cells that widen away from the mean, merging neighbours down to ``MAX_CELLS``.
+
+    ``_low`` and ``_high`` bound a hash of a cell's points, so they are equal if the points are.
+    """
+    axes = [f"_cell_{axis}" for axis in range(len(columns))]
+    digest = f"xxhash64({', '.join(columns)})"
+    placed = points.selectExpr(
+        *(f"floor(asinh({name}) * {cells_per_unit}) AS {axis}" for name, axis in zip(columns, axes)),
+        *columns,
+        "1 AS _size",
+        f"{digest} AS _low",
+        f"{digest} AS _high",
+    )
+    totals = [F.expr(f"sum({name}) AS {name}") for name in (*columns, "_size")]
+    totals += [F.expr("min(_low) AS _low"), F.expr("max(_high) AS _high")]
+    with cached(placed.groupBy(*axes).agg(*totals)) as finest:
+        grid, merges = finest, 0
+        while len(cells := grid.limit(MAX_CELLS + 1).toArrow()) > MAX_CELLS:
+            merges += 1
+            grid = finest.groupBy(*(F.shiftright(axis, merges).alias(axis) for axis in axes)).agg(*totals)
+    return cells.sort_by([(axis, "ascending") for axis in axes])

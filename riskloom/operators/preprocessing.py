@@ -16,8 +16,8 @@ from riskloom.operators.ranking import with_places
 from riskloom.operators.series import as_tables, stack_values
 from riskloom.schema import AMOUNT_STATS, CATEGORY_COLUMNS, MISSING_CATEGORY, MONEY_COLUMNS
 from riskloom.session import run_together
-from riskloom.sources.scratch import materialize
-from riskloom.sources.versions import VersionedFolder
+from riskloom.storage.scratch import materialize
+from riskloom.storage.versions import VersionedFolder
 
 MATRIX_NUMBERS = (*MONEY_COLUMNS, *AMOUNT_STATS)
 

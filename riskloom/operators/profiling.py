@@ -14,7 +14,7 @@ from riskloom.operators.quantiles import OrderStatistics, exact_quantiles, quant
 from riskloom.operators.ranking import with_places
 from riskloom.operators.series import stack_cells, stack_values
 from riskloom.schema import NON_PREDICTORS, TARGET
-from riskloom.sources.scratch import materialize
+from riskloom.storage.scratch import materialize
 
 QUARTILES = (0.25, 0.5, 0.75)
 

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from riskloom.functions.columns import local_table
 from riskloom.functions.numbers import magnitude_band
 from riskloom.operators.ranking import running_totals
-from riskloom.sources.scratch import materialize
+from riskloom.storage.scratch import materialize
 
 BAND_RESOLUTION = 128
 MAX_SERIES = 64

@@ -15,7 +15,7 @@ from riskloom.functions.numbers import finite
 from riskloom.functions.search import count_below
 from riskloom.operators.joins import attach
 from riskloom.operators.series import stack_values
-from riskloom.sources.scratch import materialize
+from riskloom.storage.scratch import materialize
 
 MIN_ROWS_PER_RANGE = 20_000
 MAX_ROWS_PER_RANGE = 2_000_000

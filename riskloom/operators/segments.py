@@ -17,15 +17,12 @@ from riskloom.operators import lloyd
 from riskloom.operators.kmeans import SEED, STARTS, fit_kmeans
 from riskloom.operators.moments import standardize
 from riskloom.schema import MEASURES, TARGET
-from riskloom.sources.scratch import cached
+from riskloom.storage.scratch import cached
 
 SEGMENTS = 3
 SCALED_MEASURES = tuple(f"{name}_z" for name in MEASURES)
 MAX_STORED_CENTERS = 1000
 
-# Centers that are reported, rather than labelled by, have settled once their squared moves sum to this.
-SETTLED_MOVE = 1e-4
-
 _MONETARY = MEASURES.index("monetary")
 
 
@@ -66,7 +63,7 @@ def sweep_segment_counts(
 ) -> DataFrame:
     """The center, size and inertia of every segment for each number of segments ``k``."""
     with cached(_points(standardize_measures(customers), SCALED_MEASURES)) as points:
-        fits = fit_kmeans(points, SCALED_MEASURES, counts, starts, seed=seed, tolerance=SETTLED_MOVE)
+        fits = fit_kmeans(points, SCALED_MEASURES, counts, starts, seed=seed)
     rows = []
     for count, fit in fits.items():
         fit = fit.reordered(np.argsort(fit.centers[:, _MONETARY], kind="stable"))
@@ -121,7 +118,7 @@ class Segmentation:
         return assigned.withColumn(TARGET, flag(F.col("segment_id") == F.lit(risky)))
 
     def refine(
-        self, customers: DataFrame, tolerance: float = SETTLED_MOVE, max_iterations: int = lloyd.MAX_ITERATIONS
+        self, customers: DataFrame, tolerance: float = 1e-4, max_iterations: int = lloyd.MAX_ITERATIONS
     ) -> DataFrame:
         """Move the centers to fit these customers, keeping ids and scales so that ids keep their meaning.
 

@@ -13,7 +13,7 @@ from riskloom.operators.customers import (
     with_recency,
 )
 from riskloom.schema import CUSTOMER, FEATURES
-from riskloom.sources.scratch import materialize
+from riskloom.storage.scratch import materialize
 
 
 def with_time_features(transactions: DataFrame, parsed_as: str = "transaction_start_time") -> DataFrame:

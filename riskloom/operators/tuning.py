@@ -15,7 +15,7 @@ from riskloom.operators.moments import grouped_moments
 from riskloom.operators.scoring import RiskModel, margin_of_each
 from riskloom.operators.splits import FOLDS, stratified_folds
 from riskloom.schema import FEATURES, TARGET
-from riskloom.sources.scratch import materialize
+from riskloom.storage.scratch import materialize
 
 # Inverse regularisation strengths to try.
 C_VALUES = (0.1, 1.0, 10.0)

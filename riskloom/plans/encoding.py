@@ -9,8 +9,8 @@ from riskloom.operators.preprocessing import Preprocessor, impute
 from riskloom.operators.timeline import with_time_features
 from riskloom.plans.inputs import labeled_transactions, raw_transactions
 from riskloom.schema import CATEGORY_COLUMNS, CUSTOMER, MONEY_COLUMNS
-from riskloom.sources.scratch import materialize, scratch_path
 from riskloom.sources.tables import read_table
+from riskloom.storage.scratch import materialize, scratch_path
 
 _FLAG_NAMES = {"product_category_flags": "category_flags", "channel_id_flags": "channel_flags"}
 

@@ -15,8 +15,8 @@ from riskloom.operators.ranking import with_percentile_ranks
 from riskloom.operators.series import stack_values
 from riskloom.plans.inputs import raw_transactions
 from riskloom.schema import CUSTOMER, MONEY_COLUMNS
-from riskloom.sources.scratch import scratch_path
 from riskloom.sources.tables import table_path
+from riskloom.storage.scratch import scratch_path
 
 _PERCENTILES = [percent / 100 for percent in range(1, 100)]
 

@@ -14,8 +14,8 @@ from riskloom.operators.segments import standardize_measures
 from riskloom.operators.timeline import monthly_snapshots, with_time_features
 from riskloom.plans.inputs import raw_transactions
 from riskloom.schema import CUSTOMER, FEATURES, MEASURES
-from riskloom.sources.scratch import scratch_path
 from riskloom.sources.tables import read_table, read_transactions, table_path
+from riskloom.storage.scratch import scratch_path
 
 
 def prepare_transactions(spark: SparkSession, data_dir: str) -> DataFrame:

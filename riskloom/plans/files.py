@@ -5,8 +5,8 @@ from pyspark.sql import DataFrame, SparkSession
 from riskloom.jobs.exchange import export_transactions, ingest_exports, ingested_lines
 from riskloom.jobs.release import release_model
 from riskloom.sources.export_lines import infer_export_schema
-from riskloom.sources.scratch import scratch_path
 from riskloom.sources.tables import read_table, read_transactions, table_path
+from riskloom.storage.scratch import scratch_path
 
 
 def ingest_csv_exports(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,8 +9,8 @@ from riskloom.operators.timeline import monthly_snapshots
 from riskloom.plans.inputs import raw_transactions, registry, score_requests
 from riskloom.schema import CUSTOMER, FEATURES, TARGET
 from riskloom.sources import requests
-from riskloom.sources.scratch import scratch_path
 from riskloom.sources.tables import table_path
+from riskloom.storage.scratch import scratch_path
 
 
 def validate_requests(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,8 +5,8 @@ from pyspark.sql import DataFrame, SparkSession
 from riskloom.operators.outliers import Box
 from riskloom.plans.inputs import raw_transactions, registry
 from riskloom.schema import FEED_SCHEMA, REQUEST_SCHEMA
-from riskloom.sources.scratch import scratch_path
 from riskloom.sources.tables import table_path
+from riskloom.storage.scratch import scratch_path
 from riskloom.streaming import requests, rescoring, transactions
 from riskloom.streaming.runner import read_stream
 

@@ -10,8 +10,8 @@ from riskloom.operators.tuning import grid_search
 from riskloom.plans.inputs import registry, training_customers
 from riskloom.schema import CUSTOMER, TARGET
 from riskloom.sources.registry import ModelRegistry
-from riskloom.sources.scratch import scratch_path
 from riskloom.sources.tables import table_path
+from riskloom.storage.scratch import scratch_path
 
 
 def train_risk_model(spark: SparkSession, data_dir: str) -> DataFrame:

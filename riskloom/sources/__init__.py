@@ -1 +1 @@
-"""Reading and writing: tables, CSV files, scoring requests, stored models and job outputs."""
+"""The formats that come in and go out: tables, CSV files, scoring requests and stored models."""

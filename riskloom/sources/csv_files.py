@@ -12,7 +12,7 @@ from riskloom.functions.columns import local_table, named
 from riskloom.functions.csv_fields import field_kind, split_fields, unless_marker
 from riskloom.functions.numbers import parse_whole, present
 from riskloom.schema import EXPORT_HEADER, EXTRACT_HEADER
-from riskloom.sources import storage
+from riskloom.storage import filesystem
 
 # RFC 4180: quotes are doubled, backslashes are ordinary, and spaces belong to the field.
 _DIALECT = {
@@ -43,7 +43,7 @@ def write_csv(df: DataFrame, path: str, *, keep_empty_text: bool = True) -> None
     rows = df.select([present(field).alias(field.name) for field in df.schema])
     writer = rows.write.options(**_DIALECT, **_TIME_FORMATS, maxRecordsPerFile=ROWS_PER_FILE)
     writer.csv(path, lineSep="\n", emptyValue='""' if keep_empty_text else "")
-    storage.write_text(df.sparkSession, f"{path}/{_SCHEMA_FILE}", df.schema.json())
+    filesystem.write_text(df.sparkSession, f"{path}/{_SCHEMA_FILE}", df.schema.json())
 
 
 def read_csv(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame:
@@ -55,8 +55,8 @@ def read_csv(spark: SparkSession, path: str, schema: StructType | None = None) -
     by the evidence of every row. An overlong row, or a value that does not fit its given type,
     fails the read; ingest such files line by line instead.
     """
-    storage.require(spark, path)
-    if storage.is_file(spark, f"{path}/{_SCHEMA_FILE}"):
+    filesystem.require(spark, path)
+    if filesystem.is_file(spark, f"{path}/{_SCHEMA_FILE}"):
         return _read_own(spark, path)
 
     text = with_standard_names(_read_as_text(spark, path))
@@ -103,7 +103,7 @@ def type_evidence(lines: DataFrame, names: Sequence[str]) -> DataFrame:
 
 
 def _read_own(spark: SparkSession, path: str) -> DataFrame:
-    schema = StructType.fromJson(json.loads(storage.read_bytes(spark, f"{path}/{_SCHEMA_FILE}")))
+    schema = StructType.fromJson(json.loads(filesystem.read_bytes(spark, f"{path}/{_SCHEMA_FILE}")))
     reader = spark.read.options(**_DIALECT, multiLine=True, enforceSchema=False, mode="FAILFAST")
     # A bare empty field is null in any case. Naming an unused null text keeps "" from being one.
     return reader.csv(path, schema, lineSep="\n", nullValue=uuid.uuid4().hex)

@@ -13,7 +13,7 @@ from riskloom.operators.metrics import METRICS
 from riskloom.operators.moments import Scaling
 from riskloom.operators.scoring import RiskModel, Term
 from riskloom.schema import FEATURES
-from riskloom.sources import storage
+from riskloom.storage import filesystem
 
 SERVING_ALIAS = "production"
 MAX_COMPARED_MODELS = 10_000
@@ -36,7 +36,7 @@ class ModelRegistry:
 
     def table(self) -> DataFrame:
         """Every version with its coefficients and recorded figures."""
-        if not storage.exists(self.spark, self.path):
+        if not filesystem.exists(self.spark, self.path):
             return local_table(self.spark, [], _SCHEMA)
         return self.spark.read.schema(_SCHEMA).parquet(self.path)
 
@@ -68,7 +68,7 @@ class ModelRegistry:
         if tuple(term.feature for term in model.terms) != FEATURES:
             raise InvalidInputError(f"a registered model must use the features {FEATURES}")
         version = (self.table().agg(F.max("model_version")).first()[0] or 0) + 1
-        while not storage.claim(self.spark, f"{self.path}/_versions/{version}"):
+        while not filesystem.claim(self.spark, f"{self.path}/_versions/{version}"):
             version += 1
         row = (
             version,

@@ -6,10 +6,10 @@ from pyspark.sql.types import StructType
 
 from riskloom.errors import MissingInputError
 from riskloom.schema import TRANSACTION_SCHEMA
-from riskloom.sources import storage
 from riskloom.sources.csv_files import read_csv, with_standard_names
-from riskloom.sources.scratch import materialize
-from riskloom.sources.versions import VersionedFolder
+from riskloom.storage import filesystem
+from riskloom.storage.scratch import materialize
+from riskloom.storage.versions import VersionedFolder
 
 # The manifest entry in which a job names the table that the next job should read.
 MAIN_TABLE = "main_table"
@@ -29,7 +29,7 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 def read_parquet(spark: SparkSession, path: str) -> DataFrame:
     """A Parquet file or folder, which must exist."""
-    storage.require(spark, path)
+    filesystem.require(spark, path)
     return spark.read.parquet(path)
 
 
@@ -67,15 +67,15 @@ def resolve(spark: SparkSession, path: str) -> str:
 
 def holds_parquet(spark: SparkSession, path: str) -> bool:
     """Whether the data at the path is Parquet rather than text, whatever its files are called."""
-    sample = storage.first_data_file(spark, path)
+    sample = filesystem.first_data_file(spark, path)
     if sample is None:
         raise MissingInputError(f"input not found: {path}")
-    return storage.read_bytes(spark, sample, len(_PARQUET_SIGNATURE)) == _PARQUET_SIGNATURE
+    return filesystem.read_bytes(spark, sample, len(_PARQUET_SIGNATURE)) == _PARQUET_SIGNATURE
 
 
 def fingerprint(spark: SparkSession, path: str) -> str:
     """A short text that changes when a file under the path is added, removed or rewritten."""
-    storage.require(spark, path)
+    filesystem.require(spark, path)
     files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(path)
     digest = F.bit_xor(F.xxhash64("path", "length", "modificationTime"))
     return files.agg(F.concat_ws("-", F.count("*"), F.hex(digest))).first()[0]

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from riskloom.operators.ranking import running_totals
-from riskloom.sources.scratch import materialize
+from riskloom.storage.scratch import materialize
 
 
 def read_numbered_lines(spark: SparkSession, path: str) -> DataFrame:

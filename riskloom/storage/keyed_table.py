@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from riskloom.errors import MissingInputError
-from riskloom.sources.versions import Version, VersionedFolder
+from riskloom.storage.versions import Version, VersionedFolder
 
 
 class KeyedTable:

@@ -9,7 +9,7 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 
 from riskloom.errors import ConfigurationError
-from riskloom.sources import storage
+from riskloom.storage import filesystem
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
@@ -18,7 +18,7 @@ _RUN_FOLDER = f"riskloom-{uuid.uuid4().hex}"
 
 def scratch_path(spark: SparkSession, label: str) -> str:
     """An unused path inside this run's own part of the shared folder."""
-    folder = storage.own(f"{_shared_folder(spark).rstrip('/')}/{_RUN_FOLDER}")
+    folder = filesystem.own(f"{_shared_folder(spark).rstrip('/')}/{_RUN_FOLDER}")
     return f"{folder}/{label}-{uuid.uuid4().hex}"
 
 
@@ -45,7 +45,7 @@ def cached(df: DataFrame) -> Iterator[DataFrame]:
 
 def clear_scratch(spark: SparkSession) -> None:
     """Remove the intermediate tables that this run made. Results that read them stop working."""
-    storage.remove_own(spark, lambda folder: folder.endswith(_RUN_FOLDER))
+    filesystem.remove_own(spark, lambda folder: folder.endswith(_RUN_FOLDER))
 
 
 def _shared_folder(spark: SparkSession) -> str:

@@ -14,7 +14,7 @@ from typing import Any
 from pyspark.sql import SparkSession
 
 from riskloom.errors import ConcurrentWriteError, MissingInputError
-from riskloom.sources import storage
+from riskloom.storage import filesystem
 
 _CLAIM = "_claimed"
 _MANIFEST = "_manifest.json"
@@ -48,8 +48,8 @@ class VersionedFolder:
         """The published versions, newest first."""
         for number in self._numbers():
             manifest = f"{self._folder(number)}/{_MANIFEST}"
-            if storage.exists(self.spark, manifest):
-                notes = json.loads(storage.read_bytes(self.spark, manifest))
+            if filesystem.exists(self.spark, manifest):
+                notes = json.loads(filesystem.read_bytes(self.spark, manifest))
                 yield Version(self._folder(number), notes)
 
     def latest(self) -> Version | None:
@@ -68,20 +68,20 @@ class VersionedFolder:
         """Give an empty version to write into, and publish it if the block succeeds."""
         replaced = self.latest()
         number = max(self._numbers(), default=0) + 1
-        while not storage.claim(self.spark, f"{self._folder(number)}/{_CLAIM}"):
+        while not filesystem.claim(self.spark, f"{self._folder(number)}/{_CLAIM}"):
             number += 1
-        version = Version(storage.own(self._folder(number)))
+        version = Version(filesystem.own(self._folder(number)))
         yield version
         if self.latest() != replaced:
             raise ConcurrentWriteError(f"another run published to {self.root} in the meantime")
-        storage.write_text(self.spark, version.path(_MANIFEST), json.dumps(version.notes, indent=2))
+        filesystem.write_text(self.spark, version.path(_MANIFEST), json.dumps(version.notes, indent=2))
 
     def expire_own(self, older_than: Version) -> None:
         """Remove the versions before this one that were written by this run."""
-        storage.remove_own(self.spark, lambda folder: self._folder(0) <= folder < older_than.folder)
+        filesystem.remove_own(self.spark, lambda folder: self._folder(0) <= folder < older_than.folder)
 
     def _numbers(self) -> list[int]:
-        names = storage.matching_names(self.spark, f"{self.root}/v{'[0-9]' * _DIGITS}")
+        names = filesystem.matching_names(self.spark, f"{self.root}/v{'[0-9]' * _DIGITS}")
         return sorted((int(name[1:]) for name in names), reverse=True)
 
     def _folder(self, number: int) -> str:

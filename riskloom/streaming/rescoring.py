@@ -15,8 +15,8 @@ from riskloom.operators.customers import (
 )
 from riskloom.operators.scoring import RiskModel, is_high_risk
 from riskloom.schema import AMOUNT_STATS, CUSTOMER, FEATURES
-from riskloom.sources.scratch import cached
-from riskloom.sources.versions import Version, VersionedFolder
+from riskloom.storage.scratch import cached
+from riskloom.storage.versions import Version, VersionedFolder
 from riskloom.streaming.runner import start_updating, stored_table
 from riskloom.streaming.transactions import running_summary
 

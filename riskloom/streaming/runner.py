@@ -10,8 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
-from riskloom.sources import storage
-from riskloom.sources.keyed_table import KeyedTable
+from riskloom.storage import filesystem
+from riskloom.storage.keyed_table import KeyedTable
 
 # A backlog is worked off in batches of about this size, so a failure repeats little.
 BATCH_BYTES_PER_CORE = 128 * 1024 * 1024
@@ -29,13 +29,13 @@ def read_stream(
     spark: SparkSession, path: str, schema: StructType, files_per_batch: int | None = None
 ) -> DataFrame:
     """The Parquet files that are in a folder and that arrive there later, or a single file."""
-    storage.require(spark, path)
+    filesystem.require(spark, path)
     reader = spark.readStream.schema(schema)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     else:
         reader = reader.option("maxBytesPerTrigger", BATCH_BYTES_PER_CORE * spark.sparkContext.defaultParallelism)
-    if storage.is_file(spark, path):
+    if filesystem.is_file(spark, path):
         # The file source takes a folder or a pattern, so a file is given as a pattern for itself.
         folder, separator, name = path.rpartition("/")
         path = f"{folder}{separator}{{{name}}}"

@@ -33,12 +33,12 @@ from riskloom.plans import (
 )
 from riskloom.plans.shared_sql import RAW, VALIDATED_REQUESTS, with_customer_stats
 from riskloom.schema import AMOUNT_STATS, TARGET
-from riskloom.sources import storage
 from riskloom.sources.registry import ModelRegistry
 from riskloom.sources.requests import MEMBERS
-from riskloom.sources.scratch import materialize
 from riskloom.sources.tables import read_table, read_transactions, table_path
-from riskloom.sources.versions import VersionedFolder
+from riskloom.storage import filesystem
+from riskloom.storage.scratch import materialize
+from riskloom.storage.versions import VersionedFolder
 from tests import brute_force
 from tests.comparing import assert_matches_sql, assert_rows, sql_frame
 
@@ -237,7 +237,7 @@ def test_loads_may_overlap_repeat_and_be_stopped(spark, awkward_dir, tmp_path, m
         store.merge(feed)
     store.build(read_table(spark, awkward_dir, "raw_transactions"))
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
-        patch.setattr(storage, "write_text", stop)
+        patch.setattr(filesystem, "write_text", stop)
         store.merge(feed)
     assert_store_matches(features_sql.CUSTOMER_FEATURES_SQL)
 

@@ -5,7 +5,7 @@ import pytest
 
 from riskloom.errors import FitError, InvalidInputError
 from riskloom.functions.columns import local_table
-from riskloom.operators import kmeans
+from riskloom.operators import point_grid
 from riskloom.operators.segments import SCALED_MEASURES, Segmentation, cluster_customers, sweep_segment_counts
 from riskloom.plans import labeling
 from riskloom.plans.shared_sql import BOOK
@@ -57,13 +57,19 @@ def test_customers_that_barely_differ_still_fill_every_segment(spark):
 
 
 def test_a_coarse_grid_is_made_up_for_and_partitioning_does_not_matter(spark, monkeypatch):
-    monkeypatch.setattr(kmeans, "MAX_CELLS", 200)
+    monkeypatch.setattr(point_grid, "MAX_CELLS", 200)
     points = np.random.default_rng(5).gamma([1, 2, 0.5], size=(3000, 3))
     segments = cluster_customers(customers(spark, points))
     assert_good_segments(segments, points)
     assert_rows(cluster_customers(customers(spark, points).repartition(7)), segments.collect())
 
 
+def test_one_giant_customer_does_not_blur_the_others(spark):
+    points = np.random.default_rng(6).gamma([1, 2, 0.5], size=(3000, 3))
+    points[0] = 1e7
+    assert_good_segments(cluster_customers(customers(spark, points)), points)
+
+
 @pytest.mark.parametrize("tables", ["medium_dir", "awkward_dir"])
 def test_segments_of_a_book(spark, request, tables):
     data_dir = request.getfixturevalue(tables)

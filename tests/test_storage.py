@@ -10,11 +10,11 @@ from riskloom.functions.columns import local_table
 from riskloom.operators.moments import Scaling
 from riskloom.operators.scoring import RiskModel, Term
 from riskloom.schema import FEATURES
-from riskloom.sources import storage
-from riskloom.sources.keyed_table import KeyedTable
 from riskloom.sources.registry import ModelRegistry
-from riskloom.sources.scratch import clear_scratch, materialize, scratch_path
-from riskloom.sources.versions import VersionedFolder
+from riskloom.storage import filesystem
+from riskloom.storage.keyed_table import KeyedTable
+from riskloom.storage.scratch import clear_scratch, materialize, scratch_path
+from riskloom.storage.versions import VersionedFolder
 from tests.comparing import assert_rows
 
 
@@ -58,7 +58,7 @@ def test_a_long_running_writer_removes_only_its_own_spent_versions(spark, tmp_pa
     for step in range(1, 8):
         if step == 2:
             # From here on it is a new run.
-            monkeypatch.setattr(storage, "_made_in_this_run", set())
+            monkeypatch.setattr(filesystem, "_made_in_this_run", set())
         table.upsert(local_table(spark, [[step]], "key int"))
     assert sorted(int(folder.name[1:]) for folder in tmp_path.iterdir()) == [1, 5, 6, 7]
     assert_rows(table.read(), zip(range(1, 8)))

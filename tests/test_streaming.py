@@ -12,8 +12,8 @@ from riskloom.operators.outliers import Box
 from riskloom.plans import inputs, streams_sql
 from riskloom.plans.shared_sql import VALIDATED_REQUESTS
 from riskloom.schema import FEED_SCHEMA, REQUEST_SCHEMA
-from riskloom.sources import storage
 from riskloom.sources.tables import table_path
+from riskloom.storage import filesystem
 from riskloom.streaming import requests, rescoring, transactions
 from riskloom.streaming.runner import STATE_SETTINGS, read_stream
 from tests.comparing import assert_matches_sql
@@ -115,7 +115,7 @@ def test_a_batch_that_could_not_be_stored_is_not_lost(spark, awkward_dir, tmp_pa
 
     feed = read_stream(spark, table_path(awkward_dir, "transaction_feed"), FEED_SCHEMA)
     with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="disk full"):
-        patch.setattr(storage, "write_text", refuse)
+        patch.setattr(filesystem, "write_text", refuse)
         transactions.start_customer_features(feed, str(tmp_path)).awaitTermination()
     transactions.start_customer_features(feed, str(tmp_path)).awaitTermination()
     features = transactions.read_customer_features(spark, str(tmp_path))
