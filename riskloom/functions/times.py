@@ -61,9 +61,12 @@ def time_parts(time: Column) -> dict[str, Column]:
     return dict(zip(TIME_PARTS, (F.hour(time), F.dayofmonth(time), F.month(time), F.year(time))))
 
 
-def elapsed_days(earlier: Column | str, later: Column | str) -> Column:
-    """Whole 24-hour periods between two times: 23:00 to 01:00 the next day is 0."""
-    return F.timestamp_diff("DAY", earlier, later)
+def elapsed_days(earlier: Column, later: Column) -> Column:
+    """Whole 24-hour periods between two times: 23:00 to 01:00 the next day is 0.
+
+    ``timestamp_diff`` would pass through the session's zone, where some clock times do not exist.
+    """
+    return F.extract(F.lit("DAY"), later - earlier).cast("long")
 
 
 def time_literal(text: str | None) -> Column:

@@ -134,13 +134,14 @@ def latest_time(summary: DataFrame) -> str | None:
 
 def with_recency(summary: DataFrame, latest: Column) -> DataFrame:
     """Add the days from the last transaction to ``latest``: ``recency`` from 0, ``recency_days`` from 1."""
-    days = elapsed_days("last_transaction", latest)
+    days = elapsed_days(F.col("last_transaction"), latest)
     return summary.withColumns({"recency": days, "recency_days": days + 1})
 
 
 def activity_spans(summary: DataFrame) -> DataFrame:
     """Add ``active_days``: 1 plus the whole days between the first and the last transaction."""
-    return summary.withColumn("active_days", elapsed_days("first_transaction", "last_transaction") + 1)
+    days = elapsed_days(F.col("first_transaction"), F.col("last_transaction"))
+    return summary.withColumn("active_days", days + 1)
 
 
 def customer_table(transactions: DataFrame, columns: Sequence[str]) -> DataFrame:

@@ -17,7 +17,9 @@ from riskloom.operators.joins import attach
 from riskloom.operators.series import stack_values
 from riskloom.storage.scratch import materialize
 
-MIN_ROWS_PER_RANGE = 20_000
+# A table of up to this many rows is not cut.
+SINGLE_RANGE_ROWS = 50_000
+MIN_ROWS_PER_RANGE = 5_000
 MAX_ROWS_PER_RANGE = 2_000_000
 MAX_RANGES = 32_768
 SAMPLED_KEYS_PER_RANGE = 32
@@ -38,20 +40,28 @@ def running_totals(
         return df.withColumns(_window_totals(by, order, weights))
 
     ranged = df.withColumn("_range", _range_number(df, [*by, *order], rows, ranges))
-    offsets = (
+    # What a group has summed in earlier ranges travels as one more row, which sorts first in its
+    # range. Joining it on instead would shuffle the table a second time.
+    carried = (
         ranged.groupBy(*by, "_range")
         .agg(*(F.sum(weight).alias(weight) for weight in weights))
         .withColumns(_window_totals(by, ["_range"], weights))
         .drop(*weights)
+        .withColumnsRenamed({f"{weight}_before": weight for weight in weights})
     )
-    earlier = Window.partitionBy(*by, "_range").orderBy(*order)
-    earlier = earlier.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    so_far = Window.partitionBy(*by, "_range").orderBy("_is_own", *order)
+    so_far = so_far.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    totals = {}
+    for weight in weights:
+        totals[f"{weight}_before"] = F.sum(weight).over(so_far) - F.col(weight)
+        totals[f"{weight}_total"] = F.max(f"{weight}_total").over(so_far)
     return (
-        ranged.repartitionById(ranges, "_range")
-        .withColumns({f"_{w}": F.sum(w).over(earlier) - F.col(w) for w in weights})
-        .join(offsets, [*by, "_range"], "left")
-        .withColumns({f"{w}_before": F.col(f"{w}_before") + F.col(f"_{w}") for w in weights})
-        .drop("_range", *(f"_{w}" for w in weights))
+        ranged.withColumn("_is_own", F.lit(True))
+        .unionByName(carried.withColumn("_is_own", F.lit(False)), allowMissingColumns=True)
+        .repartitionById(ranges, "_range")
+        .withColumns(totals)
+        .where("_is_own")
+        .select(*df.columns, *totals)
     )
 
 
@@ -112,8 +122,10 @@ def number_report(report: DataFrame, order: Sequence[Column], name: str) -> Data
 
 
 def _range_count(rows: int, cores: int) -> int:
+    if rows <= SINGLE_RANGE_ROWS:
+        return 1
     to_fill_cluster = min(cores, math.ceil(rows / MIN_ROWS_PER_RANGE))
-    return min(max(1, to_fill_cluster, math.ceil(rows / MAX_ROWS_PER_RANGE)), MAX_RANGES)
+    return min(max(to_fill_cluster, math.ceil(rows / MAX_ROWS_PER_RANGE)), MAX_RANGES)
 
 
 def _range_number(df: DataFrame, keys: Sequence[str], rows: int, ranges: int) -> Column:

@@ -84,5 +84,6 @@ def as_if_large(configure, monkeypatch):
     configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
     monkeypatch.setattr(joins, "TINY_BYTES", 0)
     monkeypatch.setattr(quantiles, "MAX_SERIES", 2)
+    monkeypatch.setattr(ranking, "SINGLE_RANGE_ROWS", 5)
     monkeypatch.setattr(ranking, "MIN_ROWS_PER_RANGE", 5)
     monkeypatch.setattr(quantiles, "CELLS_PER_PASS", 16)

@@ -63,6 +63,12 @@ def test_elapsed_days_count_periods_of_24_hours_not_midnights(spark):
     assert evaluate_each(spark, later, days) == [0, 0, 1]
 
 
+def test_elapsed_days_ignore_an_hour_that_the_session_zone_skips(spark, configure):
+    configure({"spark.sql.session.timeZone": "America/Los_Angeles"})
+    days = elapsed_days(time_literal("2025-03-09 02:30:00"), parse_time("text"))
+    assert evaluate_each(spark, ["2025-03-10 02:29:59", "2025-03-10 02:30:00"], days) == [0, 1]
+
+
 def test_numbers_are_read_strictly_and_exactly(spark):
     texts = all_texts("-+01.e d", 5) + [
         *("NaN", "Infinity", "0x10", "1,200", "1\t", "\u0663", "1e999", "0e99999999999", "1e-99999999999"),

@@ -7,6 +7,7 @@ import pandas as pd
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from riskloom.functions.columns import local_table
 from riskloom.operators.binning import QuantileBins, with_quantile_bins
@@ -89,6 +90,15 @@ def test_places_follow_code_point_order(spark, texts):
     assert_rows(with_places(local_table(spark, rows, "g int, text string"), ["g"], ["text"]), expected)
 
 
+def test_one_huge_group_is_numbered_by_all_tasks_without_a_join(spark, capsys):
+    placed = with_places(spark.range(40_000).selectExpr("id div 39990 AS g", "-id AS key"), ["g"], ["key"])
+    per_task = placed.groupBy(F.spark_partition_id()).agg(F.count("place").alias("rows"))
+    assert per_task.agg(F.max("rows")).first()[0] < 16_000
+    assert placed.where("g = 0 AND (place != 39989 + key OR group_size != 39990)").isEmpty()
+    placed.explain()
+    assert "Join" not in capsys.readouterr().out
+
+
 def test_tied_edges_merge(spark):
     table = numbers(spark, [1, 1, 1, 1, 1, 1, 2, 3, 4, 5])
     assert list(map(float, QuantileBins.fit(table, ["x"]).edges["x"])) == [1, 1.4, 3.2, 5]
