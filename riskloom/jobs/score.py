@@ -50,7 +50,10 @@ def score_requests(
     answers = answer_requests(read_requests(spark, requests), model)
     with VersionedFolder(spark, output).publish() as version:
         answers.write.partitionBy("accepted").parquet(version.path("answers"))
-        version.notes.update(source=requests, model_version=model.version)
+        counts = dict(read_answers(spark, version.path("answers")).groupBy("accepted").count().collect())
+        version.notes.update(
+            source=requests, model_version=model.version, accepted=counts.get(True, 0), rejected=counts.get(False, 0)
+        )
     return version
 
 

@@ -11,11 +11,11 @@ from riskloom.operators.labels import training_table
 from riskloom.operators.metrics import CONFUSION, METRICS, evaluate
 from riskloom.operators.scoring import RiskModel
 from riskloom.operators.splits import holdout_split
-from riskloom.operators.tuning import GridSearch, grid_search
+from riskloom.operators.tuning import grid_search
 from riskloom.schema import CUSTOMER, TARGET, require_columns
 from riskloom.session import run_together
 from riskloom.sources.registry import ModelRegistry
-from riskloom.sources.tables import read_transactions
+from riskloom.sources.tables import read_transactions, resolve
 
 log = logging.getLogger(__name__)
 
@@ -33,17 +33,16 @@ class TrainingRun:
     """A registered model and how it came about.
 
     ``customers`` has the features, target and ``in_test`` of everyone who took part. ``record``
-    has the label source, the positives before and after any fallback, the best C and the figures
-    on the test customers.
+    has the label source, the positives before and after any fallback, the cross-validation and
+    the figures on the test customers.
     """
 
     model: RiskModel
     customers: DataFrame
-    search: GridSearch
     record: dict[str, Any]
 
     def record_table(self) -> DataFrame:
-        """The record as one row."""
+        """The record's counts and figures as one row."""
         schema = ", ".join(f"{name} {kind}" for name, kind in _RECORD_TYPES.items())
         return local_table(self.customers.sparkSession, [[self.record[name] for name in _RECORD_TYPES]], schema)
 
@@ -55,6 +54,7 @@ def train(spark: SparkSession, source: str, registry: str, alias: str | None = N
     labels are made from the model's own inputs, so with them the figures show how well the model
     recovers the proxy, not how well it predicts default.
     """
+    source = resolve(spark, source)
     transactions = read_transactions(spark, source)
     require_columns(transactions, CUSTOMER, "amount")
     table = training_table(transactions)
@@ -67,11 +67,13 @@ def train(spark: SparkSession, source: str, registry: str, alias: str | None = N
     model = search.best_model()
     tested = evaluate(model.score(customers.where("in_test")), "in_test", "risk_score", 0.5).first()
     record = {
+        "source": source,
         "label_source": table.label_source,
         "given_positives": table.given_positives,
         "customers": sum(class_sizes.values()),
         "positives": class_sizes[1],
         "test_customers": sum(tested[name] for name in CONFUSION),
+        "fold_aucs": {f"{c_value:g}": aucs for c_value, aucs in search.fold_aucs.items()},
         "best_c": search.best_c,
         **{name: tested[name] for name in (*CONFUSION, *METRICS)},
     }
@@ -84,4 +86,4 @@ def train(spark: SparkSession, source: str, registry: str, alias: str | None = N
         )
     model = ModelRegistry(spark, registry).register(model, alias, record)
     log.info("registered version %d: %s", model.version, record)
-    return TrainingRun(model, customers, search, record)
+    return TrainingRun(model, customers, record)

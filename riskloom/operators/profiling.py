@@ -20,6 +20,7 @@ QUARTILES = (0.25, 0.5, 0.75)
 
 # 2^14 registers per column give distinct counts with a standard error of 0.8%.
 _SKETCH_BITS = 14
+_SKETCH_GROUPS = 512
 
 
 def numeric_columns(df: DataFrame) -> list[str]:
@@ -137,9 +138,15 @@ def distinct_counts(df: DataFrame) -> DataFrame:
 def estimated_distinct_counts(df: DataFrame) -> DataFrame:
     """Distinct counts within a few percent, with no shuffle of values. ``varies`` is exact."""
     digests = df.select([_digest(field).alias(f"c{i}") for i, field in enumerate(df.schema)])
-    counts, estimates = digests.agg(
-        F.array(*map(F.count, digests)),
-        F.array(*(F.hll_sketch_estimate(F.hll_sketch_agg(each, _SKETCH_BITS)) for each in digests)),
+    names = digests.columns
+    # Sketches are merged in two steps, so that no task receives one from every input partition.
+    partial = digests.groupBy(F.spark_partition_id() % _SKETCH_GROUPS).agg(
+        *(F.count(name).alias(f"{name}_count") for name in names),
+        *(F.hll_sketch_agg(name, _SKETCH_BITS).alias(name) for name in names),
+    )
+    counts, estimates = partial.agg(
+        F.array(*(F.zeroifnull(F.sum(f"{name}_count")) for name in names)),
+        F.array(*(F.hll_sketch_estimate(F.hll_union_agg(name)) for name in names)),
     ).first()
     # A sketch never counts one value twice, so only an estimate of 1 leaves any doubt.
     doubtful = [field for field, estimate in zip(df.schema, estimates) if estimate == 1]

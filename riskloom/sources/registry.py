@@ -2,7 +2,8 @@
 
 import dataclasses
 import datetime
-from collections.abc import Mapping
+import json
+from typing import Any
 
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
@@ -18,13 +19,13 @@ from riskloom.storage import filesystem
 SERVING_ALIAS = "production"
 MAX_COMPARED_MODELS = 10_000
 
-# What a training run records beside its model. Models from elsewhere may lack these columns.
+# The parts of a training run's record that get columns; all of it is in `run_record`, as JSON.
+# Models from elsewhere may lack these columns.
 RUN_FIGURES = ("best_c", *METRICS)
 
 _NUMBERS = ("intercept", *(f"{name}_{part}" for name in FEATURES for part in ("mean", "scale", "weight")))
-_SCHEMA = "model_version bigint, model_alias string, registered_at timestamp_ntz, " + ", ".join(
-    f"{name} double" for name in (*_NUMBERS, *RUN_FIGURES)
-)
+_DOUBLES = ", ".join(f"{name} double" for name in (*_NUMBERS, *RUN_FIGURES))
+_SCHEMA = f"model_version bigint, model_alias string, registered_at timestamp_ntz, {_DOUBLES}, run_record string"
 
 
 class ModelRegistry:
@@ -61,13 +62,12 @@ class ModelRegistry:
             raise InvalidInputError(f"cannot load more than {MAX_COMPARED_MODELS} models at once")
         return [_model(row) for row in rows]
 
-    def register(
-        self, model: RiskModel, alias: str | None = None, figures: Mapping[str, float | None] | None = None
-    ) -> RiskModel:
-        """Store the model as the next version, and return it with that version."""
+    def register(self, model: RiskModel, alias: str | None = None, record: dict[str, Any] | None = None) -> RiskModel:
+        """Store the model and its training record as the next version, and return it with that version."""
         if tuple(term.feature for term in model.terms) != FEATURES:
             raise InvalidInputError(f"a registered model must use the features {FEATURES}")
         version = (self.table().agg(F.max("model_version")).first()[0] or 0) + 1
+        # Claiming the number keeps two runs from both taking it.
         while not filesystem.claim(self.spark, f"{self.path}/_versions/{version}"):
             version += 1
         row = (
@@ -75,7 +75,8 @@ class ModelRegistry:
             alias,
             datetime.datetime.now(datetime.timezone.utc).replace(tzinfo=None),
             *model.parameters(),
-            *map((figures or {}).get, RUN_FIGURES),
+            *map((record or {}).get, RUN_FIGURES),
+            json.dumps(record) if record else None,
         )
         local_table(self.spark, [row], _SCHEMA).write.mode("append").parquet(self.path)
         return dataclasses.replace(model, version=version)
@@ -83,7 +84,7 @@ class ModelRegistry:
     def promote(self, version: int, alias: str = SERVING_ALIAS) -> RiskModel:
         """Put a version into service, or back into it, by registering a copy under the alias."""
         row = self._row(version)
-        return self.register(_model(row), alias, row.asDict())
+        return self.register(_model(row), alias, {**json.loads(row.run_record or "{}"), "copy_of": version})
 
     def _row(self, version: int) -> Row:
         row = self.table().where(F.col("model_version") == version).first()

@@ -13,8 +13,8 @@ from pyspark.sql.types import StructType
 from riskloom.storage import filesystem
 from riskloom.storage.keyed_table import KeyedTable
 
-# A backlog is worked off in batches of about this size, so a failure repeats little.
-BATCH_BYTES_PER_CORE = 128 * 1024 * 1024
+# A backlog is worked off in batches of this much per shuffle partition, so a failure repeats little.
+BATCH_BYTES_PER_PARTITION = 128 * 1024**2
 
 # State grows with customers and messages, so it is kept off the heap and saved as changes.
 STATE_SETTINGS = {
@@ -34,7 +34,8 @@ def read_stream(
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     else:
-        reader = reader.option("maxBytesPerTrigger", BATCH_BYTES_PER_CORE * spark.sparkContext.defaultParallelism)
+        partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+        reader = reader.option("maxBytesPerTrigger", BATCH_BYTES_PER_PARTITION * partitions)
     if filesystem.is_file(spark, path):
         # The file source takes a folder or a pattern, so a file is given as a pattern for itself.
         folder, separator, name = path.rpartition("/")

@@ -159,6 +159,7 @@ def test_each_training_run_adds_a_version_with_its_figures(spark, awkward_dir, t
     assert registry.all_models() == [earlier, run.model] and registry.serving().version == 2
     stored = registry.table().where("model_version = 2").first()
     assert all(stored[name] == run.record[name] for name in ("best_c", *METRICS))
+    assert json.loads(stored.run_record) == run.record
 
 
 def test_training_on_one_class_registers_nothing(spark, tmp_path):
@@ -226,6 +227,7 @@ def test_scoring_a_json_lines_file(spark, sample_dir, tmp_path):
         score.read_answers(spark, version.path("answers")).select("request_id", "risk_score", "errors"),
         [(1, brute_force.probability(model.intercept), []), (2, None, ["payload:malformed"])],
     )
+    assert (version.notes["accepted"], version.notes["rejected"]) == (1, 1)
 
 
 def test_loads_may_overlap_repeat_and_be_stopped(spark, awkward_dir, tmp_path, monkeypatch):

@@ -88,7 +88,7 @@ def test_an_empty_registry_says_so(spark, tmp_path):
 
 def test_versions_aliases_and_going_back(spark, tmp_path):
     registry = ModelRegistry(spark, str(tmp_path / "models"))
-    first = registry.register(model(1.0), figures={"best_c": 10.0, "roc_auc": None})
+    first = registry.register(model(1.0), record={"best_c": 10.0, "roc_auc": None})
     assert first.version == 1 and registry.serving() == first
     second = registry.register(model(2.0), "production")
     third = registry.register(model(3.0), "staging")
