@@ -59,7 +59,7 @@ def parse_decimal(text: Column) -> Column:
 
     Spark's cast alone would also accept ``NaN``, ``1d`` and hexadecimal floats.
     """
-    return finite(F.when(text.rlike(DECIMAL_PATTERN), text.try_cast("double")))
+    return F.when(text.rlike(DECIMAL_PATTERN), finite(text.try_cast("double")))
 
 
 def parse_integer(text: Column) -> Column:

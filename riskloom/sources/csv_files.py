@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
+from riskloom.errors import InvalidInputError
 from riskloom.functions.columns import local_table, named
 from riskloom.functions.csv_fields import field_kind, split_fields, unless_marker
 from riskloom.functions.numbers import parse_whole, present
@@ -116,6 +117,8 @@ def _read_as_text(spark: SparkSession, path: str) -> DataFrame:
     spans_lines = not spark.read.text(path).where(quotes % 2 == 1).isEmpty()
     reader = spark.read.options(**_DIALECT, multiLine=spans_lines, enforceSchema=False, columnPruning=False)
     header = reader.csv(path).schema
+    if not header.names:
+        raise InvalidInputError(f"there is no CSV header in {path}")
     # Spark fills this column for rows of either wrong length.
     flagged = StructType([*header, StructField("_misfit", StringType())])
     misfit = F.col("_misfit")

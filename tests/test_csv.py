@@ -12,7 +12,7 @@ from hypothesis import given
 from hypothesis import strategies as st
 from pyspark.errors import PySparkException
 
-from riskloom.errors import MissingInputError
+from riskloom.errors import InvalidInputError, MissingInputError
 from riskloom.functions.columns import local_table
 from riskloom.jobs.exchange import export_transactions, ingest_exports
 from riskloom.schema import EXPORT_HEADER
@@ -89,6 +89,19 @@ def test_missing_input_is_reported(spark, tmp_path):
             read_transactions(spark, str(path))
 
 
+def test_an_empty_file_is_reported(spark, tmp_path):
+    (tmp_path / "data.csv").touch()
+    with pytest.raises(InvalidInputError, match="no CSV header"):
+        read_transactions(spark, str(tmp_path))
+
+
+def test_files_with_different_headers_are_not_mixed_up(spark, tmp_path):
+    (tmp_path / "1.csv").write_text("CustomerId,ChannelId\na,web\n")
+    (tmp_path / "2.csv").write_text("ChannelId,CustomerId\nweb,a\n")
+    with pytest.raises(Exception, match="CSV header does not conform"):
+        read_transactions(spark, str(tmp_path)).collect()
+
+
 def test_a_second_export_replaces_the_first(spark, tmp_path):
     for day in (1, 2):
         rows = [("a", datetime.datetime(2024, 1, day, microsecond=7))]
