@@ -14,8 +14,8 @@ from riskloom.functions.numbers import flag, present
 from riskloom.operators.binning import QUANTILE_BINS, QuantileBins
 from riskloom.operators.customers import LABEL_COUNTS, known_label
 from riskloom.operators.profiling import numeric_columns, predictor_columns
-from riskloom.operators.ranking import number_report
-from riskloom.operators.series import ROW_WEIGHT, as_tables, stack_cells, union
+from riskloom.operators.reports import number_report
+from riskloom.operators.series import ROW_WEIGHT, as_tables, group_cells, union
 from riskloom.schema import TARGET, TIME_PARTS
 from riskloom.storage.scratch import materialize
 
@@ -102,16 +102,9 @@ def _count_table(table: DataFrame, target: str, bins: QuantileBins) -> DataFrame
         label = known_label(named(target))
         table = table.withColumns(dict(zip(LABEL_COUNTS, (flag(label.isNotNull()), label))))
     keys = [bins.number(n) if n in bins.edges else present(table.schema[n]) for n in names]
-    cells = stack_cells(table, keys, keep=LABEL_COUNTS)
-    slots = [name for name in cells.columns if name not in ("position", *LABEL_COUNTS)]
-    # Bins are grouped in their own types, and written as text only once they have been counted.
-    return (
-        cells.groupBy("position", *slots)
-        .agg(F.sum("labeled_rows").alias("row_count"), F.sum("positive_rows").alias("positives"))
-        .select(
-            name_at("position", names).alias("feature"),
-            F.coalesce(*(F.col(slot).cast("string") for slot in slots)).alias("bin_label"),
-            "row_count",
-            F.zeroifnull("positives").alias("positives"),
-        )
+    return group_cells(table, keys, LABEL_COUNTS).select(
+        name_at("position", names).alias("feature"),
+        F.col("text").alias("bin_label"),
+        F.col("labeled_rows").alias("row_count"),
+        F.zeroifnull("positive_rows").alias("positives"),
     )

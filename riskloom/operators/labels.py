@@ -11,8 +11,10 @@ from riskloom.functions.search import count_below
 from riskloom.operators.customers import customer_table, summarize_customers
 from riskloom.operators.quantiles import exact_quantiles, sketched_quantiles
 from riskloom.operators.ranking import with_average_ranks
+from riskloom.operators.reports import all_combinations
+from riskloom.operators.segments import Segmentation
 from riskloom.operators.series import stack_values
-from riskloom.schema import CUSTOMER, FEATURES, TARGET
+from riskloom.schema import CUSTOMER, FEATURES, MEASURES, TARGET
 from riskloom.storage.scratch import materialize
 
 # The rank proxy weighs a long absence and low spending, and labels scores from this quantile up.
@@ -93,15 +95,13 @@ def customer_labels(transactions: DataFrame) -> DataFrame:
 
 def label_sufficiency(customers: DataFrame) -> DataFrame:
     """One row that tells whether enough customers have a ``given_label`` of 1 to train on."""
-    return (
-        customers.selectExpr(
-            "count(*) AS customers",
-            "count(given_label) AS labeled_customers",
-            "count_if(given_label = 1) AS positives",
-            f"greatest({MIN_POSITIVES}, count(*) * {MIN_POSITIVE_PERCENT} div 100) AS min_positives",
-        )
-        .withColumn("sufficient", F.col("positives") >= F.col("min_positives"))
+    counts = customers.selectExpr(
+        "count(*) AS customers",
+        "count(given_label) AS labeled_customers",
+        "count_if(given_label = 1) AS positives",
+        f"greatest({MIN_POSITIVES}, count(*) * {MIN_POSITIVE_PERCENT} div 100) AS min_positives",
     )
+    return counts.withColumn("sufficient", F.col("positives") >= F.col("min_positives"))
 
 
 def training_table(transactions: DataFrame) -> TrainingTable:
@@ -120,6 +120,19 @@ def training_table(transactions: DataFrame) -> TrainingTable:
     return TrainingTable(rows, source, counts.positives, counts.min_positives)
 
 
+def label_agreement(transactions: DataFrame, segmentation: Segmentation) -> DataFrame:
+    """Customers by their given label, their segment's label and their rank label.
+
+    Both proxies are made over everyone; those without a given label or a time are then left out.
+    """
+    customers = customer_table(transactions, [*MEASURES, "recency_days", "total_amount", "given_label"])
+    segmented = segmentation.label(customers).withColumnRenamed(TARGET, "segment_label")
+    ranked = with_rank_labels(segmented.select("recency_days", "total_amount", "given_label", "segment_label"))
+    keys = ["given_label", "segment_label", "rank_label"]
+    counted = ranked.withColumnRenamed(TARGET, "rank_label").groupBy(*keys).agg(F.count("*").alias("customers"))
+    return all_combinations(counted, keys).fillna(0, ["customers"])
+
+
 def _with_target(transactions: DataFrame) -> DataFrame:
     if TARGET in transactions.columns:
         return transactions

@@ -1,27 +1,20 @@
-"""Watching a model in service: its callers, its inputs and the book that it scores."""
-
-import itertools
-from collections.abc import Sequence
+"""Watching a model in service through the requests that it receives."""
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from riskloom.functions.columns import local_table
-from riskloom.functions.numbers import finite, sigmoid, zero_if_missing
+from riskloom.functions.numbers import sigmoid
 from riskloom.operators.binning import QuantileBins
-from riskloom.operators.customers import customer_features, customer_table
+from riskloom.operators.customers import customer_features
 from riskloom.operators.joins import attach
-from riskloom.operators.labels import with_rank_labels
-from riskloom.operators.preprocessing import category_or_missing
-from riskloom.operators.scoring import UNSCORED, RiskModel, is_high_risk, risk_band
-from riskloom.operators.segments import Segmentation
+from riskloom.operators.reports import all_combinations
+from riskloom.operators.scoring import RiskModel, is_high_risk
 from riskloom.operators.series import union
-from riskloom.schema import CATEGORY_COLUMNS, CUSTOMER, FEATURES, MEASURES, TARGET
+from riskloom.schema import CUSTOMER, FEATURES, TARGET
 from riskloom.session import run_together
 from riskloom.storage.scratch import materialize
 
-NEW_CUSTOMER = "NEW"
-
 
 def rejection_summary(validated: DataFrame) -> DataFrame:
     """Rejected requests by day, field and reason, as a share of all of that day's requests."""
@@ -81,7 +74,7 @@ def swap_matrix(valid: DataFrame, serving: RiskModel, latest: RiskModel) -> Data
         *(F.avg(sigmoid(F.col(side))).alias(f"mean_{side}_score") for side in sides),
     )
     keys = [f"{side}_high_risk" for side in sides]
-    return _all_combinations(counted, keys).fillna(0, ["requests", "customers"])
+    return all_combinations(counted, keys).fillna(0, ["requests", "customers"])
 
 
 def history_gap(valid: DataFrame, transactions: DataFrame, model: RiskModel) -> DataFrame:
@@ -133,57 +126,3 @@ def feature_drift(customers: DataFrame, valid: DataFrame) -> DataFrame:
         .agg(*(F.count_if(F.col("side") == side).alias(side) for side in ("customers", "requests")))
         .withColumn("drift", drift)
     )
-
-
-def exposure_by_category(transactions: DataFrame, model: RiskModel) -> DataFrame:
-    """Rows, customers and net amount by product category, channel and the customer's risk band."""
-    customers = customer_table(transactions, [*FEATURES, "row_count"])
-    margins = customers.select(CUSTOMER, model.margin().alias("margin"))
-    # Summing first leaves a busy customer one row per category and channel to join.
-    business = transactions.groupBy(
-        CUSTOMER, *(category_or_missing(name).alias(name) for name in CATEGORY_COLUMNS)
-    ).agg(F.count("*").alias("rows"), F.sum(finite("amount")).alias("net"))
-    return (
-        attach(business, margins, CUSTOMER, customers)
-        .groupBy(*CATEGORY_COLUMNS, risk_band(F.col("margin"), UNSCORED).alias("risk_band"))
-        .agg(
-            F.sum("rows").alias("row_count"),
-            F.count(CUSTOMER).alias("customers"),
-            F.round(zero_if_missing(F.sum("net")), 2).alias("net_amount"),
-        )
-    )
-
-
-def band_migration(snapshots: DataFrame, model: RiskModel) -> DataFrame:
-    """How many customers move between risk bands from each monthly snapshot to the next."""
-    previous = F.lag("to_band", default=NEW_CUSTOMER).over(Window.partitionBy(CUSTOMER).orderBy("snapshot_month"))
-    origin_total = F.sum("customers").over(Window.partitionBy("snapshot_month", "from_band"))
-    return (
-        snapshots.withColumn("to_band", risk_band(model.margin(), UNSCORED))
-        .withColumn("from_band", previous)
-        .groupBy("snapshot_month", "from_band", "to_band")
-        .agg(F.count("*").alias("customers"))
-        .withColumn("from_share", F.col("customers") / origin_total)
-    )
-
-
-def label_agreement(transactions: DataFrame, segmentation: Segmentation) -> DataFrame:
-    """Customers by their given label, their segment's label and their rank label.
-
-    Both proxies are made over everyone; those without a given label or a time are then left out.
-    """
-    customers = customer_table(transactions, [*MEASURES, "recency_days", "total_amount", "given_label"])
-    segmented = segmentation.label(customers).withColumnRenamed(TARGET, "segment_label")
-    ranked = with_rank_labels(segmented.select("recency_days", "total_amount", "given_label", "segment_label"))
-    keys = ["given_label", "segment_label", "rank_label"]
-    counted = ranked.withColumnRenamed(TARGET, "rank_label").groupBy(*keys).agg(F.count("*").alias("customers"))
-    return _all_combinations(counted, keys).fillna(0, ["customers"])
-
-
-def _all_combinations(counted: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Complete a report on yes/no keys with the combinations that did not occur."""
-    grid = local_table(
-        counted.sparkSession, itertools.product((0, 1), repeat=len(keys)), ", ".join(f"{key} int" for key in keys)
-    )
-    typed = grid.select([F.col(key).cast(counted.schema[key].dataType) for key in keys])
-    return typed.join(counted, list(keys), "left")

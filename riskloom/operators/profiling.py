@@ -12,7 +12,7 @@ from riskloom.functions.numbers import finite, present
 from riskloom.operators.moments import Moments, column_moments
 from riskloom.operators.quantiles import OrderStatistics, exact_quantiles, quantile_table
 from riskloom.operators.ranking import with_places
-from riskloom.operators.series import stack_cells, stack_values
+from riskloom.operators.series import group_cells, stack_values
 from riskloom.schema import NON_PREDICTORS, TARGET
 from riskloom.storage.scratch import materialize
 
@@ -108,12 +108,11 @@ def group_summary(df: DataFrame, by: str, column: str) -> DataFrame:
 
 def value_counts(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """How often each non-null value of each column occurs, ranked from the most frequent."""
+    values = [present(df.schema[name]) for name in columns]
     counts = materialize(
-        df.select([named(name).cast("string").alias(name) for name in columns])
-        .unpivot([], None, "column_name", "category")
-        .where(F.isnotnull("category"))
-        .groupBy("column_name", "category")
-        .agg(F.count("*").alias("row_count"))
+        group_cells(df.withColumn("_rows", F.lit(1)), values, ["_rows"])
+        .select(name_at("position", columns), "text", "_rows")
+        .toDF("column_name", "category", "row_count")
     )
     placed = with_places(
         counts.withColumn("rarity", -F.col("row_count")), ["column_name"], ["rarity", "category"]
@@ -126,8 +125,7 @@ def distinct_counts(df: DataFrame) -> DataFrame:
 
     Stacked cells are far narrower to shuffle than what one ``count_distinct`` per column gives.
     """
-    cells = stack_cells(df, [present(field) for field in df.schema])
-    counts = cells.distinct().groupBy("position").count()
+    counts = group_cells(df, [present(field) for field in df.schema]).groupBy("position").count()
     names = local_table(df.sparkSession, enumerate(df.columns), "position int, column_name string")
     count = F.coalesce("count", F.lit(0))
     return names.join(counts, "position", "left").select(

@@ -110,17 +110,6 @@ def with_percentile_ranks(df: DataFrame, outputs: Mapping[str, str]) -> DataFram
     return ranked.select(*df.columns, *shares)
 
 
-def number_report(report: DataFrame, order: Sequence[Column], name: str) -> DataFrame:
-    """Number from 1, by ascending ``order``, the rows of a report whose length is fixed."""
-    keys = [key.alias(f"key_{position}") for position, key in enumerate(order)]
-    lines = F.sort_array(F.collect_list(F.struct(*keys, F.struct(*report.columns).alias("line"))))
-    return (
-        report.agg(lines.alias("lines"))
-        .select(F.posexplode("lines.line").alias("position", "line"))
-        .select("line.*", (F.col("position") + 1).alias(name))
-    )
-
-
 def _range_count(rows: int, cores: int) -> int:
     if rows <= SINGLE_RANGE_ROWS:
         return 1

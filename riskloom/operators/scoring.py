@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from riskloom.functions.columns import constant, local_table
 from riskloom.functions.numbers import flag, sigmoid
 from riskloom.operators.moments import Scaling
-from riskloom.operators.ranking import number_report
+from riskloom.operators.reports import number_report
 from riskloom.schema import CUSTOMER, TARGET
 
 HIGH_RISK = "HIGH RISK"

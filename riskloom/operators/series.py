@@ -5,8 +5,9 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DataType, NumericType, StringType
 
-from riskloom.functions.columns import named
+from riskloom.functions.columns import constant, named
 from riskloom.functions.numbers import finite
 
 # A table with this column stands for one in which each row is repeated that many times. It lets
@@ -30,20 +31,26 @@ def stack_values(tables: DataFrame | Sequence[DataFrame], columns: Sequence[str]
     return union(parts)
 
 
-def stack_cells(df: DataFrame, values: Sequence[Column], keep: Sequence[str] = ()) -> DataFrame:
-    """A row per non-null value of any type: its ``position`` in ``values``, and the value itself.
+def group_cells(df: DataFrame, values: Sequence[Column], totals: Sequence[str] = ()) -> DataFrame:
+    """The distinct non-null results of several expressions of any type, with the sums of ``totals``.
 
-    There is one ``slot_<n>`` column per data type, so nothing has to be converted to text.
+    A row has its expression's ``position`` and the result as ``text``. Results are grouped in one
+    slot per data type, and converted to text only afterwards.
     """
-    cells = df.select(*(value.alias(f"cell_{i}") for i, value in enumerate(values)), *keep)
-    cell_types = cells.dtypes[: len(values)]
-    slot_types = list(dict.fromkeys(kind for _, kind in cell_types))
-    arguments = [str(len(values))]
-    for position, (name, kind) in enumerate(cell_types):
-        arguments += [str(position), *(name if slot == kind else "NULL" for slot in slot_types)]
+    cells = df.select(*(value.alias(f"cell_{i}") for i, value in enumerate(values)), *totals)
+    fields = cells.schema.fields[: len(values)]
+    slot_types = list(dict.fromkeys(field.dataType for field in fields))
+    arguments = [str(len(fields))]
+    for position, field in enumerate(fields):
+        arguments.append(f"if({field.name} IS NULL, NULL, {position})")
+        arguments += [field.name if kind == field.dataType else _filler(kind) for kind in slot_types]
     slots = [f"slot_{number}" for number in range(len(slot_types))]
-    stacked = cells.selectExpr(f"stack({', '.join(arguments)})", *keep)
-    return stacked.toDF("position", *slots, *keep).dropna(how="all", subset=slots)
+    stacked = cells.selectExpr(f"stack({', '.join(arguments)})", *totals).toDF("position", *slots, *totals)
+
+    own_slot = F.get(constant([slot_types.index(field.dataType) for field in fields], "array<int>"), "position")
+    text = F.get(F.array(*(F.col(slot).cast("string") for slot in slots)), own_slot).alias("text")
+    grouped = stacked.where(F.isnotnull("position")).groupBy("position", *slots)
+    return grouped.agg(text, *(F.sum(name).alias(name) for name in totals))
 
 
 def as_tables(tables: DataFrame | Sequence[DataFrame]) -> Sequence[DataFrame]:
@@ -54,3 +61,8 @@ def as_tables(tables: DataFrame | Sequence[DataFrame]) -> Sequence[DataFrame]:
 def union(tables: Sequence[DataFrame]) -> DataFrame:
     """All rows of tables that have the same columns."""
     return functools.reduce(DataFrame.unionByName, tables)
+
+
+def _filler(kind: DataType) -> str:
+    """What unused slots hold. A null in a key would keep the row out of Spark's fast hash map."""
+    return f"CAST(0 AS {kind.simpleString()})" if isinstance(kind, (NumericType, StringType)) else "NULL"

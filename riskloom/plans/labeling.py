@@ -6,7 +6,6 @@ from pyspark.sql import functions as F
 from riskloom.operators import labels
 from riskloom.operators.customers import customer_table, rfm_measures
 from riskloom.operators.joins import attach
-from riskloom.operators.monitoring import label_agreement
 from riskloom.operators.segments import cluster_customers, sweep_segment_counts
 from riskloom.operators.series import union
 from riskloom.plans.inputs import labeled_transactions, raw_transactions, segmentation
@@ -84,7 +83,7 @@ def training_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def proxy_label_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far the two proxy labels agree with each other and with the given labels."""
-    return label_agreement(labeled_transactions(spark, data_dir), segmentation(spark, data_dir))
+    return labels.label_agreement(labeled_transactions(spark, data_dir), segmentation(spark, data_dir))
 
 
 def _measures(spark: SparkSession, data_dir: str) -> DataFrame:

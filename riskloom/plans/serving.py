@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from riskloom.jobs import score
-from riskloom.operators import monitoring
+from riskloom.operators import monitoring, portfolio
 from riskloom.operators.customers import customer_features
 from riskloom.operators.timeline import monthly_snapshots
 from riskloom.plans.inputs import raw_transactions, registry, score_requests
@@ -58,13 +58,13 @@ def riskiest_customers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def risk_exposure_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much of each product category's and channel's business comes from high-risk customers."""
-    return monitoring.exposure_by_category(raw_transactions(spark, data_dir), registry(spark, data_dir).serving())
+    return portfolio.exposure_by_category(raw_transactions(spark, data_dir), registry(spark, data_dir).serving())
 
 
 def risk_band_migration(spark: SparkSession, data_dir: str) -> DataFrame:
     """How customers move between risk bands from month to month."""
     model = registry(spark, data_dir).serving()
-    return monitoring.band_migration(monthly_snapshots(raw_transactions(spark, data_dir)), model)
+    return portfolio.band_migration(monthly_snapshots(raw_transactions(spark, data_dir)), model)
 
 
 def request_rejection_summary(spark: SparkSession, data_dir: str) -> DataFrame:
