@@ -2,6 +2,7 @@
 
 import math
 from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
 from fractions import Fraction
 
 from pyspark.sql import DataFrame
@@ -77,58 +78,74 @@ def density_curves(
     pooled first, which keeps the curve within 1% of its peak. Constant columns give no rows.
     """
     moments = column_moments(df, columns) if moments is None else moments
-    kernels, grid = {}, []
-    for name in columns:
-        m = moments[name]
-        if m.varies:
-            bandwidth = m.sample_std * m.count**-0.2
-            span = m.maximum - m.minimum
-            kernels[name] = {
-                "start": m.minimum,
-                "step": span / (points - 1),
-                "bandwidth": bandwidth,
-                "reach": bandwidth * _reach(bandwidth),
-            }
-            grid += [
-                (name, number, at, 1 / (m.count * bandwidth * _ROOT_TWO_PI), m.count * span / bins)
-                for number, at in enumerate(_even_steps(m.minimum, m.maximum, points - 1))
-            ]
-
-    kernel_type = "map<string, struct<start: double, step: double, bandwidth: double, reach: double>>"
-    kernel = constant(kernels, kernel_type)[F.col("series")].alias("kernel")
+    kernels = {name: _Kernel.over(moments[name], points) for name in columns if moments[name].varies}
     values = stack_values(df, columns).where(F.isnotnull("value") & F.col("series").isin(list(kernels)))
     if approximate:
-        cell = F.expr(f"floor((value - kernel.start) / kernel.bandwidth * {_CELLS_PER_BANDWIDTH})")
-        values = (
-            values.select("*", kernel)
-            .groupBy("series", cell)
-            .agg(F.avg("value").alias("value"), F.sum("weight").alias("weight"))
-        )
-    sums = (
-        values.select("*", kernel)
-        .select("series", "value", "weight", "kernel.*")
-        .selectExpr(
+        values = _pool_close_values(_with_kernel(values, kernels))
+
+    grid = local_table(
+        df.sparkSession,
+        [
+            (name, point, grid_value, moments[name].count, kernel.step * (points - 1) / bins)
+            for name, kernel in kernels.items()
+            for point, grid_value in enumerate(_even_steps(moments[name].minimum, moments[name].maximum, points - 1))
+        ],
+        "series string, point int, grid_value double, value_count bigint, bin_width double",
+    )
+    mean = F.col("total") / F.col("value_count")
+    density = F.when(mean >= DENSITY_FLOOR, mean).otherwise(0.0)
+    return grid.join(_sum_kernels(_with_kernel(values, kernels), points), ["series", "point"], "left").select(
+        F.col("series").alias("column_name"),
+        (F.col("point") + 1).alias("point_no"),
+        "grid_value",
+        density.alias("density"),
+        (density * F.col("value_count") * F.col("bin_width")).alias("scaled_count"),
+    )
+
+
+@dataclass(frozen=True)
+class _Kernel:
+    """A column's grid and bandwidth, and how far from a value its kernel still matters."""
+
+    start: float
+    step: float
+    bandwidth: float
+    reach: float
+
+    @classmethod
+    def over(cls, moments: Moments, points: int) -> "_Kernel":
+        bandwidth = moments.sample_std * moments.count**-0.2
+        # Lower than this, a kernel cannot change any digit of a density that is above the floor.
+        negligible = math.log(DENSITY_FLOOR * 1e-16) + math.log(bandwidth * _ROOT_TWO_PI)
+        reach = bandwidth * math.sqrt(2 * max(-negligible, 1.0))
+        return cls(moments.minimum, (moments.maximum - moments.minimum) / (points - 1), bandwidth, reach)
+
+
+def _with_kernel(values: DataFrame, kernels: Mapping[str, _Kernel]) -> DataFrame:
+    by_series = constant(
+        {name: vars(kernel) for name, kernel in kernels.items()},
+        "map<string, struct<start: double, step: double, bandwidth: double, reach: double>>",
+    )
+    return values.withColumn("kernel", by_series[F.col("series")]).select(*values.columns, "kernel.*")
+
+
+def _pool_close_values(values: DataFrame) -> DataFrame:
+    cell = F.expr(f"floor((value - start) / bandwidth * {_CELLS_PER_BANDWIDTH})")
+    return values.groupBy("series", cell).agg(F.avg("value").alias("value"), F.sum("weight").alias("weight"))
+
+
+def _sum_kernels(values: DataFrame, points: int) -> DataFrame:
+    """The ``total`` of the kernels at each grid point that any of them reaches."""
+    height = f"exp(-0.5D * pow((start + point * step - value) / bandwidth, 2)) / (bandwidth * {_ROOT_TWO_PI}D)"
+    return (
+        values.selectExpr(
             "*",
             "int(greatest(ceil((value - start - reach) / step), 0)) AS first_point",
             f"int(least(floor((value - start + reach) / step), {points - 1})) AS last_point",
         )
         .selectExpr("*", "explode(if(first_point <= last_point, sequence(first_point, last_point), NULL)) AS point")
         .groupBy("series", "point")
-        .agg(F.expr("sum(weight * exp(-0.5D * pow((point * step - (value - start)) / bandwidth, 2))) AS total"))
-    )
-    density = F.col("total") * F.col("per_kernel")
-    density = F.when(density >= DENSITY_FLOOR, density).otherwise(0.0)
-    grid_schema = "series string, point int, grid_value double, per_kernel double, per_density double"
-    return (
-        local_table(df.sparkSession, grid, grid_schema)
-        .join(sums, ["series", "point"], "left")
-        .select(
-            F.col("series").alias("column_name"),
-            (F.col("point") + 1).alias("point_no"),
-            "grid_value",
-            density.alias("density"),
-            (density * F.col("per_density")).alias("scaled_count"),
-        )
+        .agg(F.expr(f"sum(weight * {height}) AS total"))
     )
 
 
@@ -136,9 +153,3 @@ def _even_steps(start: float, stop: float, steps: int) -> list[float]:
     """Both ends and the points between, worked out in decimals so that 0.3 is not 0.30000000000000004."""
     first, last = Fraction(repr(start)), Fraction(repr(stop))
     return [float(first + (last - first) * i / steps) for i in range(steps + 1)]
-
-
-def _reach(bandwidth: float) -> float:
-    """The bandwidths beyond which a kernel cannot change any digit of a density above the floor."""
-    negligible = math.log(DENSITY_FLOOR * 1e-16) + math.log(bandwidth * _ROOT_TWO_PI)
-    return math.sqrt(2 * max(-negligible, 1.0))

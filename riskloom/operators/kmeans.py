@@ -47,7 +47,7 @@ def fit_kmeans(
         return {}
 
     spread = max(map(grid.spread_around, candidates.values()))
-    finished = iterate(points, columns, list(candidates.values()), tolerance * spread + _NOISE, max_iterations)
+    finished, _ = iterate(points, columns, list(candidates.values()), tolerance * spread + _NOISE, max_iterations)
     best = {}
     for count in dict.fromkeys(len(result.centers) for result in finished):
         complete = [result for result in finished if len(result.centers) == count and result.sizes.all()]

@@ -23,12 +23,15 @@ class Clustering:
     means: np.ndarray
     sizes: np.ndarray
     inertia: np.ndarray
-    iterations: int
+
+    @classmethod
+    def empty(cls, centers: np.ndarray) -> "Clustering":
+        """Clusters without members, whose centers stay where they are."""
+        return cls(centers, centers.copy(), np.zeros(len(centers), dtype=np.int64), np.zeros(len(centers)))
 
     def reordered(self, order: np.ndarray) -> "Clustering":
         """The same clusters, numbered in the given order."""
-        arrays = (self.centers, self.means, self.sizes, self.inertia)
-        return Clustering(*(array[order] for array in arrays), self.iterations)
+        return Clustering(self.centers[order], self.means[order], self.sizes[order], self.inertia[order])
 
 
 def with_nearest_center(
@@ -43,6 +46,24 @@ def with_nearest_center(
     return _nearest(placed, columns, len(centers), scales).select(*points.columns, "cluster", "squared_distance")
 
 
+def cluster_around(
+    points: DataFrame, columns: Sequence[str], center_sets: Sequence[np.ndarray], scales: np.ndarray | None = None
+) -> list[Clustering]:
+    """The clusters of non-null points for each set of centers, from one aggregation."""
+    sets = constant([centers.ravel().tolist() for centers in center_sets], "array<array<double>>")
+    repeated = points.select(*columns, F.posexplode(sets).alias("_set", "_centers"))
+    per_center = (
+        _nearest(repeated, columns, max(map(len, center_sets)), scales)
+        .groupBy("_set", "cluster")
+        .agg(F.count("*"), F.sum("squared_distance"), *map(F.avg, columns))
+    )
+    results = [Clustering.empty(centers) for centers in center_sets]
+    for number, cluster, size, inertia, *mean in per_center.collect():
+        result = results[number]
+        result.sizes[cluster], result.inertia[cluster], result.means[cluster] = size, inertia, mean
+    return results
+
+
 def iterate(
     points: DataFrame,
     columns: Sequence[str],
@@ -50,36 +71,23 @@ def iterate(
     tolerance: float,
     max_iterations: int = MAX_ITERATIONS,
     scales: np.ndarray | None = None,
-) -> list[Clustering]:
+) -> tuple[list[Clustering], int]:
     """Move each start's centers to their members' means until the squared moves sum to ``tolerance``.
 
-    One aggregation advances all unfinished starts and returns a row per center. A center without
-    members stays where it is.
+    Returns the last clustering of each start, and the number of passes that they took together.
     """
-    moving = dict(enumerate(starts))
+    units = 1.0 if scales is None else scales
     results: dict[int, Clustering] = {}
-    figures = [F.count("*"), F.sum("squared_distance"), *map(F.avg, columns)]
-    most_centers = max(map(len, starts))
-    for iteration in range(1, max_iterations + 1):
-        candidates = constant(
-            [{"start": start, "_centers": centers.ravel().tolist()} for start, centers in moving.items()],
-            "array<struct<start: int, _centers: array<double>>>",
-        )
-        assigned = _nearest(points.select(*columns, F.inline(candidates)), columns, most_centers, scales)
-        for start, centers in moving.items():
-            empty = np.zeros(len(centers))
-            results[start] = Clustering(centers, centers.copy(), empty.astype(np.int64), empty, iteration)
-        for start, cluster, size, inertia, *mean in assigned.groupBy("start", "cluster").agg(*figures).collect():
-            result = results[start]
-            result.sizes[cluster], result.inertia[cluster], result.means[cluster] = size, inertia, mean
+    moving, passes = dict(enumerate(starts)), 0
+    while moving and passes < max_iterations:
+        results.update(zip(moving, cluster_around(points, columns, list(moving.values()), scales)))
+        passes += 1
         moving = {
-            start: results[start].means
-            for start, centers in moving.items()
-            if np.square((results[start].means - centers) / (1.0 if scales is None else scales)).sum() > tolerance
+            start: result.means
+            for start, result in results.items()
+            if np.square((result.means - result.centers) / units).sum() > tolerance
         }
-        if not moving:
-            break
-    return [results[start] for start in range(len(starts))]
+    return list(results.values()), passes
 
 
 def _nearest(points: DataFrame, columns: Sequence[str], count: int, scales: np.ndarray | None) -> DataFrame:

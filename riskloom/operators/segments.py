@@ -126,10 +126,10 @@ class Segmentation:
         and the number of iterations, as ``rounds``.
         """
         with cached(_points(customers, MEASURES)) as points:
-            [fit] = lloyd.iterate(points, MEASURES, [self.centers], tolerance, max_iterations, self.scales)
+            [fit], passes = lloyd.iterate(points, MEASURES, [self.centers], tolerance, max_iterations, self.scales)
             sizes = self._members(points, fit.means).sizes
         rows = [
-            (segment_id, *center, *scale, size, fit.iterations)
+            (segment_id, *center, *scale, size, passes)
             for segment_id, center, scale, size in zip(self.ids, fit.means, self.scales, sizes)
         ]
         numbers = ", ".join(f"{name}_{part} double" for part in ("center", "scale") for name in MEASURES)
@@ -137,7 +137,7 @@ class Segmentation:
         return local_table(customers.sparkSession, rows, schema)
 
     def _members(self, points: DataFrame, centers: np.ndarray) -> lloyd.Clustering:
-        return lloyd.iterate(points, MEASURES, [centers], 0.0, 1, self.scales)[0]
+        return lloyd.cluster_around(points, MEASURES, [centers], self.scales)[0]
 
     def _risky_id(self, members: lloyd.Clustering) -> int | None:
         occupied = np.flatnonzero(members.sizes)
