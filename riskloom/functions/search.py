@@ -2,20 +2,24 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from riskloom.functions.columns import constant
 
-def count_below(boundaries: Column, size: int, value: Column, *, or_equal: bool = False) -> Column:
-    """How many of the ``size`` sorted boundaries lie below the value, by binary search."""
-    strides = [1 << bit for bit in reversed(range(max(size.bit_length(), 1)))]
 
-    def advance(passed: Column, stride: Column) -> Column:
-        boundary = F.get(boundaries, passed + stride - 1)
-        is_passed = boundary <= value if or_equal else boundary < value
-        return F.when(is_passed, passed + stride).otherwise(passed)
+def with_count_below(df: DataFrame, name: str, value: Column, boundaries: list) -> DataFrame:
+    """Add how many of the sorted boundaries lie below the value. They are JSON values of its type.
 
-    return F.aggregate(F.lit(strides), F.lit(0), advance)
+    This is a binary search with one projection per step, which keeps it in generated code.
+    """
+    search = df.withColumns({"_value": value, name: F.lit(0)})
+    steps = [boundaries[2**bit - 1 :: 2 ** (bit + 1)] for bit in reversed(range(len(boundaries).bit_length()))]
+    value_type = search.schema["_value"].dataType.simpleString()
+    search = search.withColumn("_steps", constant(steps, f"array<array<{value_type}>>"))
+    for step in range(len(steps)):
+        search = search.withColumn(name, F.expr(f"2 * {name} + if(get(_steps[{step}], {name}) < _value, 1, 0)"))
+    return search.drop("_value", "_steps")
 
 
 def bin_number(value: Column, edges: Sequence[float]) -> Column:

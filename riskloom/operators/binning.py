@@ -10,7 +10,6 @@ from pyspark.sql import Column, DataFrame
 from riskloom.functions.numbers import finite
 from riskloom.functions.search import bin_number
 from riskloom.operators.quantiles import OrderStatistics, exact_quantiles, quantile_position
-from riskloom.operators.series import stack_values
 
 QUANTILE_BINS = 5
 
@@ -40,10 +39,8 @@ class QuantileBins:
         """Learn the edges. With a ``rank_error`` each may be off by that share of the rows."""
         levels = [step / bins for step in range(bins + 1)]
         edges: dict[str, list[Fraction]] = {name: [] for name in columns}
-        if columns:
-            found = exact_quantiles(stack_values(tables, columns), levels, rank_error=rank_error)
-            for name, values in found.items():
-                edges[name] = sorted({_edge(values, level, decimals) for level in levels})
+        for name, values in exact_quantiles(tables, columns, levels, rank_error).items():
+            edges[name] = sorted({_edge(values, level, decimals) for level in levels})
         return cls(edges, decimals)
 
     def varies(self, column: str) -> bool:

@@ -1,13 +1,13 @@
 """The training target: given labels where they suffice, and a proxy from ranks where they do not."""
 
+import math
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from riskloom.functions.columns import constant
 from riskloom.functions.numbers import flag
-from riskloom.functions.search import count_below
+from riskloom.functions.search import with_count_below
 from riskloom.operators.customers import customer_table, summarize_customers
 from riskloom.operators.quantiles import exact_quantiles, sketched_quantiles
 from riskloom.operators.ranking import with_average_ranks
@@ -27,7 +27,8 @@ MIN_POSITIVES = 2
 MIN_POSITIVE_PERCENT = 5
 
 # Approximate ranks are read off this many evenly spaced quantiles.
-_RANK_STEPS = 1000
+_RANK_STEPS = 500
+_RANKED = ("recency_days", "spending")
 
 
 @dataclass(frozen=True)
@@ -46,7 +47,7 @@ def with_rank_labels(customers: DataFrame, level: float = CUTOFF_LEVEL) -> DataF
     Equal scores share a label, so ties can push the labelled share above ``1 - level``. A customer
     without a recency has no score and is not risky.
     """
-    ranked = with_average_ranks(_with_spending(customers), ["recency_days", "spending"])
+    ranked = with_average_ranks(_with_spending(customers), _RANKED)
     # Over a common denominator and in decimals, so that scores equal on paper are equal here.
     recency, recencies = "CAST(recency_days_rank AS DECIMAL(15, 1))", "CAST(recency_days_ranked AS DECIMAL(14))"
     spending, spendings = "CAST(spending_rank AS DECIMAL(15, 1))", "CAST(spending_ranked AS DECIMAL(14))"
@@ -69,22 +70,19 @@ def with_approximate_rank_labels(customers: DataFrame, level: float = CUTOFF_LEV
     Ranks are looked up in a quantile sketch of each column. The cutoff among the resulting scores
     is exact, since an estimated one could flip a large group of tied customers.
     """
-    customers_with_spending = _with_spending(customers)
+    ranked = _with_spending(customers)
     levels = [(step + 0.5) / _RANK_STEPS for step in range(_RANK_STEPS)]
-    values = stack_values(customers_with_spending, ["recency_days", "spending"])
-    sketches = {row.series: row for row in sketched_quantiles(values, levels, 0.5 / _RANK_STEPS).collect()}
-
-    def rank(name: str) -> Column:
-        if name not in sketches:
-            return F.lit(None).cast("double")
-        steps, value = constant(sketches[name].estimates, "array<double>"), F.col(name)
-        below, through = (count_below(steps, _RANK_STEPS, value, or_equal=ties) for ties in (False, True))
-        middle = (below + through) / (2 * _RANK_STEPS) + 0.5 / sketches[name].value_count
-        return F.when(value.isNotNull(), F.least(middle, F.lit(1.0)))
-
-    score = RECENCY_WEIGHT * rank("recency_days") + SPENDING_WEIGHT * (1 - rank("spending"))
-    scored = customers_with_spending.select(*customers.columns, score.alias("rank_score"))
-    return _label_top_scores(materialize(scored), level)
+    sketches = sketched_quantiles(stack_values(ranked, _RANKED), levels, 0.25 / _RANK_STEPS).collect()
+    ranks = dict.fromkeys(_RANKED, F.lit(None).cast("double"))
+    for name, count, quantiles in sketches:
+        # Each quantile counts once if a value reaches it and again if the value exceeds it, which
+        # puts tied values in the middle of their run.
+        boundaries = sorted([*quantiles, *(math.nextafter(quantile, -math.inf) for quantile in quantiles)])
+        ranked = with_count_below(ranked, f"{name}_passed", F.col(name).cast("double"), boundaries)
+        share = F.col(f"{name}_passed") / len(boundaries) + 0.5 / count
+        ranks[name] = F.when(F.isnotnull(name), F.least(share, F.lit(1.0)))
+    score = RECENCY_WEIGHT * ranks["recency_days"] + SPENDING_WEIGHT * (1 - ranks["spending"])
+    return _label_top_scores(materialize(ranked.select(*customers.columns, score.alias("rank_score"))), level)
 
 
 def customer_labels(transactions: DataFrame) -> DataFrame:
@@ -145,6 +143,6 @@ def _with_spending(customers: DataFrame) -> DataFrame:
 
 
 def _label_top_scores(scored: DataFrame, level: float) -> DataFrame:
-    scores = exact_quantiles(stack_values(scored, ["rank_score"]), [level]).get("rank_score")
+    scores = exact_quantiles(scored, ["rank_score"], [level]).get("rank_score")
     cutoff = F.lit(scores.first_reaching(level) if scores else None)
     return scored.withColumn(TARGET, F.coalesce(flag(F.col("rank_score") >= cutoff), F.lit(0)))

@@ -162,7 +162,7 @@ def category_or_missing(column: str) -> Column:
 
 def medians(tables: DataFrame | Sequence[DataFrame], columns: Sequence[str]) -> dict[str, float]:
     """The exact median of each column that has a finite value."""
-    found = exact_quantiles(stack_values(tables, columns), [0.5]) if columns else {}
+    found = exact_quantiles(tables, columns, [0.5])
     return {name: found[name].quantile(0.5) for name in columns if name in found}
 
 

@@ -12,7 +12,7 @@ from riskloom.functions.numbers import finite, present
 from riskloom.operators.moments import Moments, column_moments
 from riskloom.operators.quantiles import OrderStatistics, exact_quantiles, quantile_table
 from riskloom.operators.ranking import with_places
-from riskloom.operators.series import group_cells, stack_values
+from riskloom.operators.series import group_cells
 from riskloom.schema import NON_PREDICTORS, TARGET
 from riskloom.storage.scratch import materialize
 
@@ -56,7 +56,7 @@ def table_overview(df: DataFrame) -> DataFrame:
 
 def quartiles(df: DataFrame, columns: Sequence[str]) -> dict[str, OrderStatistics]:
     """What is needed for the exact quartiles of those columns that have a finite value."""
-    return exact_quantiles(stack_values(df, columns), QUARTILES) if columns else {}
+    return exact_quantiles(df, columns, QUARTILES)
 
 
 def column_summary(

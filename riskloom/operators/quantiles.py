@@ -5,6 +5,7 @@ in narrow cells, and each further pass subdivides only the cells that hold a wan
 but cell counts is shuffled, and money columns are usually settled in two passes.
 """
 
+import functools
 import math
 from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass, field
@@ -18,6 +19,7 @@ from pyspark.sql import functions as F
 from riskloom.functions.columns import local_table
 from riskloom.functions.numbers import magnitude_band
 from riskloom.operators.ranking import running_totals
+from riskloom.operators.series import stack_values
 from riskloom.storage.scratch import materialize
 
 BAND_RESOLUTION = 128
@@ -25,6 +27,9 @@ MAX_SERIES = 64
 # The most cells that one refining pass may count, over all series.
 CELLS_PER_PASS = 1 << 19
 
+# From a series' number of values to the zero-based places that are wanted in it.
+Places = Callable[[int], Iterable[int]]
+
 
 @dataclass
 class OrderStatistics:
@@ -63,41 +68,23 @@ def quantile_position(level: float, count: int) -> Fraction:
 
 
 def exact_quantiles(
-    values: DataFrame, levels: Sequence[float], *, rank_error: float = 0.0
+    tables: DataFrame | Sequence[DataFrame], columns: Sequence[str], levels: Sequence[float], rank_error: float = 0.0
 ) -> dict[str, OrderStatistics]:
-    """What is needed for the given quantiles of every series of ``stack_values`` that has values.
+    """What is needed for the given quantiles of each column that has a finite value.
 
     A positive ``rank_error`` saves passes by accepting values whose place is off by up to that
     share of the count.
     """
-
-    def places(count: int) -> list[int]:
-        positions = [quantile_position(level, count) for level in levels]
-        return [*map(math.floor, positions), *map(math.ceil, positions)]
-
-    return order_statistics(values, places, rank_error=rank_error)
+    return order_statistics(tables, columns, functools.partial(_places_around, levels), rank_error)
 
 
 def order_statistics(
-    values: DataFrame, places: Callable[[int], Iterable[int]], *, rank_error: float = 0.0
+    tables: DataFrame | Sequence[DataFrame], columns: Sequence[str], places: Places, rank_error: float = 0.0
 ) -> dict[str, OrderStatistics]:
-    """Find in each series the values at ``places(count)``."""
-    banded = values.where(F.isnotnull("value")).withColumn(
-        "band", magnitude_band(F.col("value"), BAND_RESOLUTION)
-    )
-    found, unsettled = {}, []
-    for series, cells in _count_cells(banded.groupBy("series", "band")).groupby("series"):
-        found[series] = OrderStatistics(int(cells.weight.sum()))
-        wanted = set(places(found[series].count))
-        unsettled += _settle(found[series], series, cells, 0, wanted, rank_error)
-    while unsettled:
-        parents, unsettled = unsettled, []
-        for number, cells in _subdivide(banded, parents).groupby("parent"):
-            parent = parents[number]
-            unsettled += _settle(
-                found[parent.series], parent.series, cells, parent.first_place, parent.places, rank_error
-            )
-    return found
+    """Find in each column the values at ``places(count)``. A column that is settled is not read again."""
+    if not columns:
+        return {}
+    return _close_in(stack_values(tables, columns), functools.partial(stack_values, tables), places, rank_error)
 
 
 def quantile_table(values: DataFrame, levels: dict[str, float], series_count: int) -> DataFrame:
@@ -107,7 +94,7 @@ def quantile_table(values: DataFrame, levels: dict[str, float], series_count: in
     those are sorted instead.
     """
     if series_count <= MAX_SERIES:
-        found = exact_quantiles(values, list(levels.values()))
+        found = _close_in(values, lambda _: values, functools.partial(_places_around, levels.values()), 0.0)
         rows = [(series, *map(found[series].quantile, levels.values())) for series in found]
         return local_table(values.sparkSession, rows, f"series string, {' double, '.join(levels)} double")
     counts = values.where(F.isnotnull("value")).groupBy("series", "value").agg(F.sum("weight").alias("n"))
@@ -125,6 +112,35 @@ def sketched_quantiles(values: DataFrame, levels: Sequence[float], rank_error: f
     )
 
 
+def _places_around(levels: Iterable[float], count: int) -> list[int]:
+    positions = [quantile_position(level, count) for level in levels]
+    return [*map(math.floor, positions), *map(math.ceil, positions)]
+
+
+def _close_in(
+    values: DataFrame, values_of: Callable[[list[str]], DataFrame], places: Places, rank_error: float
+) -> dict[str, OrderStatistics]:
+    """Count ``values`` by band, then subdivide within ``values_of`` the series that need it."""
+    found, unsettled = {}, []
+    for series, cells in _count_cells(_banded(values).groupBy("series", "band")).groupby("series"):
+        found[series] = OrderStatistics(int(cells.weight.sum()))
+        wanted = set(places(found[series].count))
+        unsettled += _settle(found[series], series, cells, 0, wanted, rank_error)
+    while unsettled:
+        parents, unsettled = unsettled, []
+        remaining = values_of(sorted({parent.series for parent in parents}))
+        for number, cells in _subdivide(_banded(remaining), parents).groupby("parent"):
+            parent = parents[number]
+            unsettled += _settle(
+                found[parent.series], parent.series, cells, parent.first_place, parent.places, rank_error
+            )
+    return found
+
+
+def _banded(values: DataFrame) -> DataFrame:
+    return values.where(F.isnotnull("value")).withColumn("band", magnitude_band(F.col("value"), BAND_RESOLUTION))
+
+
 def _count_cells(grouped: GroupedData) -> pd.DataFrame:
     figures = ("min(value) low", "max(value) high", "sum(weight) weight", "count(*) rows")
     return grouped.agg(*map(F.expr, figures)).toArrow().to_pandas().sort_values("low")
@@ -176,6 +192,7 @@ def _subdivide(banded: DataFrame, parents: Sequence[_Cell]) -> pd.DataFrame:
         ],
         "parent int, series string, band bigint, start double, stop double, slices bigint",
     )
+    # There is at most one target per wanted place.
     return _count_cells(
         banded.join(F.broadcast(targets), ["series", "band"])
         .where("value BETWEEN start AND stop")

@@ -5,6 +5,7 @@ sampled keys, each range is summed in its own task, and the totals of earlier ra
 The sample decides only how evenly the work is spread, never the result.
 """
 
+import json
 import math
 from collections.abc import Mapping, Sequence
 
@@ -12,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from riskloom.functions.numbers import finite
-from riskloom.functions.search import count_below
+from riskloom.functions.search import with_count_below
 from riskloom.operators.joins import attach
 from riskloom.operators.series import stack_values
 from riskloom.storage.scratch import materialize
@@ -39,7 +40,7 @@ def running_totals(
     if ranges == 1:
         return df.withColumns(_window_totals(by, order, weights))
 
-    ranged = df.withColumn("_range", _range_number(df, [*by, *order], rows, ranges))
+    ranged = _with_range(df, [*by, *order], rows, ranges)
     # What a group has summed in earlier ranges travels as one more row, which sorts first in its
     # range. Joining it on instead would shuffle the table a second time.
     carried = (
@@ -117,18 +118,14 @@ def _range_count(rows: int, cores: int) -> int:
     return min(max(to_fill_cluster, math.ceil(rows / MAX_ROWS_PER_RANGE)), MAX_RANGES)
 
 
-def _range_number(df: DataFrame, keys: Sequence[str], rows: int, ranges: int) -> Column:
-    """A row's range. The boundaries are literals, so every pass and every retry agrees on it."""
+def _with_range(df: DataFrame, keys: Sequence[str], rows: int, ranges: int) -> DataFrame:
+    """Add ``_range``. Its boundaries are literals, so every pass and every retry agrees on it."""
     key = F.struct(*keys)
-    sample = df.select(key.alias("key")).sample(min(1.0, ranges * SAMPLED_KEYS_PER_RANGE / rows), 0)
+    sample = df.select(key.alias("key")).sample(min(1.0, ranges * SAMPLED_KEYS_PER_RANGE / rows), seed=0)
     evenly_spaced = f"transform(sequence(1L, {ranges - 1}), i -> get(keys, i * size(keys) div {ranges}))"
-    boundaries = (
-        sample.agg(F.sort_array(F.collect_list("key")).alias("keys"))
-        .select(F.to_json(F.expr(evenly_spaced)))
-        .first()[0]
-    )
-    key_type = sample.schema["key"].dataType.simpleString()
-    return count_below(F.from_json(F.lit(boundaries), f"array<{key_type}>"), ranges - 1, key)
+    sorted_keys = sample.agg(F.sort_array(F.collect_list("key")).alias("keys"))
+    boundaries = json.loads(sorted_keys.select(F.to_json(F.expr(evenly_spaced))).first()[0])
+    return with_count_below(df, "_range", key, boundaries)
 
 
 def _window_totals(

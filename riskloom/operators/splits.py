@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 from riskloom.errors import InvalidInputError
 from riskloom.operators.quantiles import order_statistics
 from riskloom.operators.ranking import with_places
-from riskloom.operators.series import stack_values
 from riskloom.schema import CUSTOMER, TARGET
 
 TEST_SHARE = 0.2
@@ -36,8 +35,7 @@ def holdout_split(customers: DataFrame, test_share: float = TEST_SHARE, seed: in
     for attempt in range(_MAX_DRAWS):
         digest = F.xxhash64(F.lit(seed), F.lit(attempt), CUSTOMER)
         draw = F.shiftrightunsigned(digest, 11).cast("double")
-        draws = stack_values(customers.select(draw.alias("draw")), ["draw"])
-        found = order_statistics(draws, around_cut).get("draw")
+        found = order_statistics(customers.select(draw.alias("draw")), ["draw"], around_cut).get("draw")
         neighbours = sorted(found.at.values()) if found else [0.0]
         # Equal draws on both sides of the cut would spoil the size, so everyone draws again.
         if len(set(neighbours)) == len(neighbours):

@@ -11,10 +11,10 @@ from decimal import Decimal
 import pytest
 from pyspark.sql import functions as F
 
-from riskloom.functions.columns import constant, local_table
+from riskloom.functions.columns import local_table
 from riskloom.functions.csv_fields import field_kind, split_fields
 from riskloom.functions.numbers import magnitude_band, parse_decimal, parse_whole, sigmoid, zero_if_missing
-from riskloom.functions.search import count_below
+from riskloom.functions.search import with_count_below
 from riskloom.functions.times import elapsed_days, parse_time, time_literal
 from tests.comparing import evaluate_each
 
@@ -117,9 +117,5 @@ def test_missing_and_extreme_numbers(spark):
 @pytest.mark.parametrize("boundaries", [[], [3], [1, 3, 3, 3, 4, 8, 8, 9]])
 def test_binary_search(spark, boundaries):
     table = local_table(spark, zip(range(11)), "value int")
-    searches = [
-        count_below(constant(boundaries, "array<int>"), len(boundaries), table.value, or_equal=ties)
-        for ties in (False, True)
-    ]
-    expected = [(bisect.bisect_left(boundaries, v), bisect.bisect_right(boundaries, v)) for v in range(11)]
-    assert table.select(searches).collect() == expected
+    counted = with_count_below(table, "below", table.value, boundaries)
+    assert counted.collect() == [(value, bisect.bisect_left(boundaries, value)) for value in range(11)]

@@ -13,7 +13,7 @@ from riskloom.functions.columns import local_table
 from riskloom.operators.binning import QuantileBins, with_quantile_bins
 from riskloom.operators.quantiles import exact_quantiles, order_statistics, quantile_table
 from riskloom.operators.ranking import with_percentile_ranks, with_places
-from riskloom.operators.series import ROW_WEIGHT, stack_values
+from riskloom.operators.series import ROW_WEIGHT
 from tests.comparing import assert_rows
 
 pytestmark = pytest.mark.usefixtures("as_if_large")
@@ -34,33 +34,33 @@ def numbers(spark, values):
 
 def test_quantiles_of_differently_shaped_columns(spark):
     table = local_table(spark, zip(*SHAPES.values()), ", ".join(f"{name} double" for name in SHAPES))
-    found = exact_quantiles(stack_values(table, list(SHAPES)), LEVELS)
+    found = exact_quantiles(table, list(SHAPES), LEVELS)
     for name, values in SHAPES.items():
         assert list(map(found[name].quantile, LEVELS)) == pytest.approx(np.quantile(values, LEVELS), rel=1e-12)
 
 
 @given(st.lists(st.floats(), min_size=40))
 def test_every_place_among_arbitrary_doubles(spark, values):
-    found = order_statistics(stack_values(numbers(spark, [1.0, None, *values]), ["x"]), range)["x"]
+    found = order_statistics(numbers(spark, [1.0, None, *values]), ["x"], range)["x"]
     assert [found.at[place] for place in range(found.count)] == sorted(filter(math.isfinite, [1.0, *values]))
 
 
 def test_a_weight_stands_for_repeated_rows(spark):
     values, weights = SHAPES["one_hot_value"][:60], RANDOM.integers(1, 40, 60)
     table = local_table(spark, zip(values, weights), f"x double, {ROW_WEIGHT} bigint")
-    found = exact_quantiles(stack_values(table, ["x"]), LEVELS)["x"]
+    found = exact_quantiles(table, ["x"], LEVELS)["x"]
     assert list(map(found.quantile, LEVELS)) == pytest.approx(np.quantile(np.repeat(values, weights), LEVELS))
 
 
 def test_a_whole_position_is_not_missed_by_rounding(spark):
-    found = exact_quantiles(stack_values(numbers(spark, np.arange(91.0)), ["x"]), [0.7])["x"]
+    found = exact_quantiles(numbers(spark, np.arange(91.0)), ["x"], [0.7])["x"]
     assert found.quantile(0.7) == found.first_reaching(0.7) == 63
 
 
 @pytest.mark.parametrize("shape", ["one_hot_value", "narrow_and_far_out"])
 def test_a_rank_error_is_kept(spark, shape):
     values = np.sort(SHAPES[shape])
-    found = order_statistics(stack_values(numbers(spark, values), ["x"]), lambda _: [90, 450, 800], rank_error=0.05)
+    found = order_statistics(numbers(spark, values), ["x"], lambda _: [90, 450, 800], rank_error=0.05)
     assert all(values[place - 45] <= value <= values[place + 45] for place, value in found["x"].at.items())
 
 
