@@ -19,12 +19,13 @@ from riskloom.jobs.release import release_model
 from riskloom.jobs.score import predict, score_requests
 from riskloom.jobs.train import train
 from riskloom.operators.outliers import Box
+from riskloom.plans.catalog import QUERIES
 from riskloom.schema import FEED_SCHEMA, REQUEST_SCHEMA, TRANSACTION_SCHEMA
 from riskloom.session import build_session
 from riskloom.sources.registry import SERVING_ALIAS, ModelRegistry
 from riskloom.sources.tables import read_parquet, read_transactions
 from riskloom.storage.scratch import clear_scratch
-from riskloom.storage.versions import Version
+from riskloom.storage.versions import Version, VersionedFolder
 from riskloom.streaming import requests, rescoring, transactions
 from riskloom.streaming.runner import read_stream
 
@@ -38,6 +39,8 @@ _ARGUMENTS: dict[str, dict[str, Any]] = {
     "registry": {"help": "the model registry's folder"},
     "store": {"help": "the feature store's folder"},
     "output": {"help": "the folder for the results"},
+    "name": {"choices": QUERIES, "metavar": "name", "help": "a ready-made query; see docs/queries.md"},
+    "tables": {"help": "the folder that holds the standard tables"},
     "version": {"type": int, "help": "a registered model version"},
     "--alias": {"default": SERVING_ALIAS, "help": "the serving alias (default: %(default)s)"},
     "--register-as": {"metavar": "ALIAS", "help": "an alias for the new model version"},
@@ -140,6 +143,16 @@ def _score(spark: SparkSession, args: argparse.Namespace) -> Summary:
     return _published(score_requests(spark, args.requests, args.registry, args.output, args.alias))
 
 
+@_command("query", "name", "tables", "output")
+def _query(spark: SparkSession, args: argparse.Namespace) -> Summary:
+    """Run a ready-made query and publish its rows as Parquet."""
+    result = QUERIES[args.name](spark, args.tables)
+    with VersionedFolder(spark, args.output).publish() as version:
+        result.write.parquet(version.path(args.name))
+        version.notes.update(source=args.tables, query=args.name, columns=result.columns)
+    return _published(version)
+
+
 @_command("build-features", "source", "store")
 def _build_features(spark: SparkSession, args: argparse.Namespace) -> Summary:
     """Start a customer feature store from the transaction history."""

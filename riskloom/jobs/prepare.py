@@ -10,7 +10,7 @@ from riskloom.operators.customers import customer_table
 from riskloom.operators.importance import feature_importance, predictor_bins
 from riskloom.operators.joins import attach
 from riskloom.operators.preprocessing import Preprocessor
-from riskloom.operators.segments import cluster_customers
+from riskloom.operators.segments import Segmentation
 from riskloom.operators.series import ROW_WEIGHT
 from riskloom.operators.timeline import with_time_features
 from riskloom.schema import (
@@ -34,9 +34,9 @@ def prepare(spark: SparkSession, source: str, output: str) -> Version:
     """Publish every transaction with its time parts, customer statistics and cluster label.
 
     ``prepared`` holds these rows as CSV and is what training reads. Beside it are the
-    ``feature_ranking`` against the new label, the encoded ``matrix`` and the ``preprocessor`` that
-    made it. The manifest has the row, column and label counts. The label is null without a
-    customer, and for a customer with no readable time.
+    ``segment_centers`` that gave the label, the ``feature_ranking`` against it, the encoded
+    ``matrix`` and its ``preprocessor``. The manifest has the row, column and label counts. The
+    label is null without a customer, and for a customer with no readable time.
     """
     source = resolve(spark, source)
     transactions = read_for_many_passes(spark, source).drop(*AMOUNT_STATS, TARGET)
@@ -44,7 +44,8 @@ def prepare(spark: SparkSession, source: str, output: str) -> Version:
 
     # One aggregation serves the statistics and the clustering, and one join brings both back.
     figures = customer_table(transactions, [*AMOUNT_STATS, *MEASURES, "row_count"])
-    customers = cluster_customers(figures).select(CUSTOMER, *AMOUNT_STATS, TARGET, "row_count")
+    segmentation = Segmentation.fit(figures)
+    customers = segmentation.label(figures).select(CUSTOMER, *AMOUNT_STATS, TARGET, "row_count")
     rows = attach(with_time_features(transactions), customers.drop("row_count"), CUSTOMER, customers)
     counts = _counts(transactions, customers)
     # Medians and bin edges are learned from the two sides of that join, which is far cheaper.
@@ -63,7 +64,11 @@ def prepare(spark: SparkSession, source: str, output: str) -> Version:
             preprocessor.matrix(rows, "transaction_id", TARGET).write.parquet(version.path("matrix"))
 
         run_together(
-            spark, lambda: write_csv(rows, version.path("prepared")), write_ranking, write_matrix
+            spark,
+            lambda: segmentation.to_table(spark).write.parquet(version.path("segment_centers")),
+            lambda: write_csv(rows, version.path("prepared")),
+            write_ranking,
+            write_matrix,
         )
         version.notes[MAIN_TABLE] = "prepared"
         version.notes.update(source=source, columns=len(rows.columns), **counts)

@@ -15,6 +15,7 @@ from riskloom.errors import FitError
 from riskloom.operators.lloyd import MAX_ITERATIONS, Clustering, iterate
 from riskloom.operators.point_grid import PointGrid
 
+# How many times the clustering is started, and the seed of the starts.
 STARTS = 10
 SEED = 42
 

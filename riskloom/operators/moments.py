@@ -1,7 +1,7 @@
 """Count, mean, spread and range of numeric columns, and standard scaling by them."""
 
 import math
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Row
@@ -63,13 +63,15 @@ def grouped_moments(df: DataFrame, columns: Sequence[str], by: str) -> dict[int,
     return {row[by]: _unpack(row, columns) for row in rows}
 
 
-def standardize(df: DataFrame, columns: Sequence[str], where: Column | None = None) -> DataFrame:
-    """Add ``<column>_z``, scaled over the rows that meet ``where`` and null on the others."""
+def fit_scalings(df: DataFrame, columns: Sequence[str]) -> dict[str, Scaling]:
+    """How to standardise each column, learned from this table."""
+    return {name: moments.scaling for name, moments in column_moments(df, columns).items()}
+
+
+def standardize(df: DataFrame, scalings: Mapping[str, Scaling], where: Column | None = None) -> DataFrame:
+    """Add ``<column>_z`` for each scaling; it is null on rows that do not meet ``where``."""
     included = F.lit(True) if where is None else where
-    moments = column_moments(df.where(included), columns)
-    return df.withColumns(
-        {f"{name}_z": F.when(included, moments[name].scaling.apply(finite(name))) for name in columns}
-    )
+    return df.withColumns({f"{name}_z": F.when(included, scalings[name].apply(finite(name))) for name in scalings})
 
 
 def _aggregate(columns: Sequence[str]) -> Column:

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskloom.errors import FitError, InvalidInputError
@@ -15,7 +15,7 @@ from riskloom.functions.columns import constant, local_table
 from riskloom.functions.numbers import flag
 from riskloom.operators import lloyd
 from riskloom.operators.kmeans import SEED, STARTS, fit_kmeans
-from riskloom.operators.moments import standardize
+from riskloom.operators.moments import fit_scalings, standardize
 from riskloom.schema import MEASURES, TARGET
 from riskloom.storage.scratch import cached
 
@@ -24,11 +24,14 @@ SCALED_MEASURES = tuple(f"{name}_z" for name in MEASURES)
 MAX_STORED_CENTERS = 1000
 
 _MONETARY = MEASURES.index("monetary")
+_TABLE_SCHEMA = ", ".join(
+    ["segment_id bigint", *(f"{name}_{part} double" for part in ("center", "scale") for name in MEASURES)]
+)
 
 
 def standardize_measures(customers: DataFrame) -> DataFrame:
     """Add the three measures standardised over the customers that have a recency."""
-    return standardize(customers, MEASURES, where=F.isnotnull("recency"))
+    return standardize(customers, fit_scalings(_points(customers, MEASURES), MEASURES), F.isnotnull("recency"))
 
 
 def cluster_customers(
@@ -40,14 +43,7 @@ def cluster_customers(
     customer without a recency takes no part and gets nulls.
     """
     scaled = standardize_measures(customers)
-    with cached(_points(scaled, SCALED_MEASURES)) as points:
-        fits = fit_kmeans(points, SCALED_MEASURES, [segments], starts, seed=seed)
-    if not fits:
-        raise FitError(
-            f"{segments} segments need at least {segments} customers that have a readable time"
-            " and differ in recency, frequency or monetary value"
-        )
-    fit = fits[segments].reordered(np.argsort(fits[segments].means[:, _MONETARY], kind="stable"))
+    fit = _fit_segments(scaled, segments, starts, seed)
     own_mean = F.get(constant(fit.means.tolist(), "array<array<double>>"), "cluster")
     to_mean = sum(F.pow(F.col(name) - own_mean[axis], 2) for axis, name in enumerate(SCALED_MEASURES))
     return lloyd.with_nearest_center(scaled, SCALED_MEASURES, fit.centers).select(
@@ -81,6 +77,16 @@ class Segmentation:
     centers: np.ndarray
     scales: np.ndarray
 
+    @classmethod
+    def fit(
+        cls, customers: DataFrame, segments: int = SEGMENTS, starts: int = STARTS, seed: int = SEED
+    ) -> "Segmentation":
+        """The centers behind :func:`cluster_customers`, in a form that can be stored and reused."""
+        scalings = fit_scalings(_points(customers, MEASURES), MEASURES)
+        fit = _fit_segments(standardize(customers, scalings), segments, starts, seed)
+        means, scales = np.array([(scaling.mean, scaling.scale) for scaling in scalings.values()]).T
+        return cls(list(range(segments)), means + fit.centers * scales, np.tile(scales, (segments, 1)))
+
     @classmethod
     def from_table(cls, table: DataFrame) -> "Segmentation":
         """Load ``segment_id`` and each measure's ``_center`` and ``_scale``."""
@@ -93,6 +99,11 @@ class Segmentation:
         )
         return cls([row.segment_id for row in rows], centers, scales)
 
+    def to_table(self, spark: SparkSession) -> DataFrame:
+        """The table that :meth:`from_table` reads."""
+        rows = [(i, *center, *scale) for i, center, scale in zip(self.ids, self.centers, self.scales)]
+        return local_table(spark, rows, _TABLE_SCHEMA)
+
     def assign(self, customers: DataFrame) -> DataFrame:
         """Add the nearest center's ``segment_id`` and ``squared_distance``; the lowest id wins ties."""
         nearest = lloyd.with_nearest_center(customers, MEASURES, self.centers, self.scales)
@@ -132,9 +143,7 @@ class Segmentation:
             (segment_id, *center, *scale, size, passes)
             for segment_id, center, scale, size in zip(self.ids, fit.means, self.scales, sizes)
         ]
-        numbers = ", ".join(f"{name}_{part} double" for part in ("center", "scale") for name in MEASURES)
-        schema = f"segment_id bigint, {numbers}, customers bigint, rounds int"
-        return local_table(customers.sparkSession, rows, schema)
+        return local_table(customers.sparkSession, rows, f"{_TABLE_SCHEMA}, customers bigint, rounds int")
 
     def _members(self, points: DataFrame, centers: np.ndarray) -> lloyd.Clustering:
         return lloyd.cluster_around(points, MEASURES, [centers], self.scales)[0]
@@ -144,5 +153,17 @@ class Segmentation:
         return self.ids[occupied[members.means[occupied, _MONETARY].argmin()]] if len(occupied) else None
 
 
+def _fit_segments(scaled: DataFrame, segments: int, starts: int, seed: int) -> lloyd.Clustering:
+    """The best clustering of the standardised measures, from the lowest-spending cluster up."""
+    with cached(_points(scaled, SCALED_MEASURES)) as points:
+        fit = fit_kmeans(points, SCALED_MEASURES, [segments], starts, seed=seed).get(segments)
+    if fit is None:
+        raise FitError(
+            f"{segments} segments need at least {segments} customers that have a readable time"
+            " and differ in recency, frequency or monetary value"
+        )
+    return fit.reordered(np.argsort(fit.means[:, _MONETARY], kind="stable"))
+
+
 def _points(customers: DataFrame, columns: Sequence[str]) -> DataFrame:
     return customers.where(F.isnotnull("recency")).select(*columns)

@@ -11,6 +11,7 @@ from riskloom.operators.quantiles import order_statistics
 from riskloom.operators.ranking import with_places
 from riskloom.schema import CUSTOMER, TARGET
 
+# The share of customers held out for testing, the seed that picks them, and the number of folds.
 TEST_SHARE = 0.2
 SEED = 42
 FOLDS = 3

@@ -36,6 +36,7 @@ def test_a_failure_is_one_plain_line(tmp_path):
             ["build-features {0}/raw_transactions.parquet {1}", "merge-features {0}/transaction_feed.parquet {1}"],
             "new_messages",
         ),
+        (["query riskiest_customers {0} {1}"], "columns"),
         (["stream-monitor {0}/score_requests.parquet {0}/risk_models.parquet {1}"], "last_batch"),
         (["stream-alerts {0}/transaction_feed.parquet {0}/raw_transactions.parquet {1}"], "last_batch"),
     ],

@@ -14,10 +14,11 @@ from riskloom.jobs.feature_store import FeatureStore
 from riskloom.jobs.prepare import prepare
 from riskloom.jobs.profile import profile
 from riskloom.jobs.train import train
-from riskloom.operators.customers import attach_customer_stats
+from riskloom.operators.customers import attach_customer_stats, rfm_measures
 from riskloom.operators.importance import feature_importance
 from riskloom.operators.metrics import METRICS
 from riskloom.operators.preprocessing import Preprocessor
+from riskloom.operators.segments import Segmentation
 from riskloom.operators.timeline import with_time_features
 from riskloom.operators.tuning import C_VALUES
 from riskloom.plans import (
@@ -100,6 +101,8 @@ def test_prepare_publishes_rows_ranking_matrix_and_counts(spark, awkward_dir, tm
     enriched = with_time_features(attach_customer_stats(read_table(spark, awkward_dir, "raw_transactions")))
     labeled = materialize(enriched.join(labels, "customer_id", "left"))
     assert_rows(rows.select("transaction_id", TARGET), labeled.select("transaction_id", TARGET).collect())
+    stored = Segmentation.from_table(spark.read.parquet(version.path("segment_centers")))
+    assert_rows(stored.label(rfm_measures(labeled)).select("customer_id", TARGET).dropna(), labels.collect())
     assert_rows(spark.read.parquet(version.path("feature_ranking")), feature_importance(labeled).collect())
 
     matrix = spark.read.parquet(version.path("matrix")).drop(TARGET)

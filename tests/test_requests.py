@@ -94,6 +94,13 @@ def test_only_one_whole_object_is_a_request(spark):
     assert validated(spark, payloads) == list(map(expected, payloads))
 
 
+def test_very_long_payloads_are_read_whole(spark):
+    long_values = [json.dumps('a"\\' * 100_000), json.dumps("a" * 300_000), json.dumps([1.5, None] * 50_000)]
+    payloads = [payload(**{name: value}) for name in ("CustomerId", "note") for value in long_values]
+    payloads += [text[:-2] for text in payloads]
+    assert validated(spark, payloads) == list(map(expected, payloads))
+
+
 @given(st.lists(EDITS, min_size=300))
 def test_randomly_damaged_payloads(spark, edits):
     good = payload(note='["a", {"b": null}]')

@@ -122,6 +122,19 @@ def test_a_batch_that_could_not_be_stored_is_not_lost(spark, awkward_dir, tmp_pa
     assert_matches_sql(features, streams_sql.FEED_FEATURES_SQL, awkward_dir)
 
 
+def test_a_storm_of_redeliveries_does_not_reach_the_state_store(spark, sample_dir, tmp_path):
+    feed = pq.read_table(table_path(sample_dir, "transaction_feed"))
+    pq.write_table(feed.take([0] * 50_000 + list(range(len(feed)))), tmp_path / "feed.parquet")
+    stream = read_stream(spark, f"{tmp_path}/feed.parquet", FEED_SCHEMA)
+    query = transactions.start_customer_features(stream, f"{tmp_path}/output")
+    query.awaitTermination()
+
+    [dedupe] = [state for state in query.lastProgress.stateOperators if state.operatorName == "dedupe"]
+    assert dedupe.customMetrics["numDroppedDuplicateRows"] < 50
+    features = transactions.read_customer_features(spark, f"{tmp_path}/output")
+    assert_matches_sql(features, streams_sql.FEED_FEATURES_SQL, sample_dir)
+
+
 def test_a_running_job_answers_or_rejects_every_request_that_arrives(spark, awkward_dir, tmp_path):
     inbox, output = tmp_path / "inbox", f"{tmp_path}/output"
     inbox.mkdir()
@@ -129,6 +142,8 @@ def test_a_running_job_answers_or_rejects_every_request_that_arrives(spark, awkw
     query = requests.start_answering(read_stream(spark, str(inbox), REQUEST_SCHEMA), model, output, every="1 second")
     try:
         inputs.score_requests(spark, awkward_dir).write.mode("append").parquet(str(inbox))
+        # The first wait may be ended by a trigger that listed the inbox just before the write.
+        query.processAllAvailable()
         query.processAllAvailable()
     finally:
         query.stop()
