@@ -2,7 +2,8 @@
 
 Spark's ``percentile`` gathers every distinct value in one buffer. Here one pass counts the values
 in narrow cells, and each further pass subdivides only the cells that hold a wanted place. Nothing
-but cell counts is shuffled, and money columns are usually settled in two passes.
+but cell counts is shuffled, and money columns are usually settled in two passes. The table must
+give the same values on every pass, so store one that is itself a floating-point aggregate.
 """
 
 import functools
@@ -122,7 +123,7 @@ def _close_in(
 ) -> dict[str, OrderStatistics]:
     """Count ``values`` by band, then subdivide within ``values_of`` the series that need it."""
     found, unsettled = {}, []
-    for series, cells in _count_cells(_banded(values).groupBy("series", "band")).groupby("series"):
+    for series, cells in _count_cells(_banded(values).groupBy("series", "band")).groupby("series", observed=True):
         found[series] = OrderStatistics(int(cells.weight.sum()))
         wanted = set(places(found[series].count))
         unsettled += _settle(found[series], series, cells, 0, wanted, rank_error)
@@ -143,7 +144,8 @@ def _banded(values: DataFrame) -> DataFrame:
 
 def _count_cells(grouped: GroupedData) -> pd.DataFrame:
     figures = ("min(value) low", "max(value) high", "sum(weight) weight", "count(*) rows")
-    return grouped.agg(*map(F.expr, figures)).toArrow().to_pandas().sort_values("low")
+    # Arrow encodes the series names, since pandas would compare them only up to a NUL character.
+    return grouped.agg(*map(F.expr, figures)).toArrow().to_pandas(strings_to_categorical=True).sort_values("low")
 
 
 def _settle(

@@ -75,7 +75,8 @@ def with_places(df: DataFrame, by: Sequence[str], order: Sequence[str]) -> DataF
 def with_average_ranks(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Add ``<column>_rank``, ascending from 1 with ties averaged, and ``<column>_ranked``.
 
-    The latter is the number of values that were ranked. Both are null for a missing value.
+    The latter is the number of values that were ranked. Both are null for a missing value. Ranks
+    are joined back by value, so the table should be a stored one.
     """
     counts = materialize(
         stack_values(df, columns)

@@ -72,6 +72,12 @@ def test_quantiles_within_one_huge_group_and_many_tiny_ones(spark):
     assert_rows(quantile_table(table, {"q1": 0.25, "p90": 0.9}, len(expected)), expected.itertuples())
 
 
+def test_groups_that_differ_only_after_a_nul_character_stay_apart(spark):
+    rows = [("a\0b", 1, 1), ("a\0b", 2, 1), ("a\0c", 9, 1)]
+    table = local_table(spark, rows, "series string, value double, weight int")
+    assert_rows(quantile_table(table, {"median": 0.5}, 2), [("a\0b", 1.5), ("a\0c", 9.0)])
+
+
 def test_percentile_ranks_average_ties_and_skip_missing_values(spark):
     ranked = with_percentile_ranks(numbers(spark, [10, 20, 20, 30, None, math.inf]), {"x": "rank"})
     assert_rows(ranked.select("rank"), [(0.25,), (0.625,), (0.625,), (1.0,), (None,), (None,)])
