@@ -104,7 +104,7 @@ def amount_percentile_ranks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def exact_amount_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The exact, linearly interpolated percentiles 1 to 99 of each money column."""
-    found = exact_quantiles(stack_values(raw_transactions(spark, data_dir), MONEY_COLUMNS), _PERCENTILES)
+    found = exact_quantiles(raw_transactions(spark, data_dir), MONEY_COLUMNS, _PERCENTILES)
     rows = [
         (name, percent, values.count, values.quantile(level))
         for name, values in found.items()
