@@ -12,8 +12,14 @@ from pyspark.sql import functions as F
 from riskloom.errors import ConfigurationError
 from riskloom.llm.bpe import Tokenizer, decode, encode, load_tokenizer, packed_ids
 from riskloom.llm.decontamination import find_contamination
+from riskloom.llm.embedding_dedup import embedding_duplicates
 from riskloom.llm.language_id import fit_language_model, identify_languages
+from riskloom.llm.licenses import scan_licenses
+from riskloom.llm.minhash_dedup import near_duplicate_classes
 from riskloom.llm.substring_dedup import remove_repeated_passages
+from riskloom.llm.suffix_dedup import remove_repeated_bytes
+from riskloom.llm.warc import write_archive
+from riskloom.storage.scratch import scratch_path
 
 TOKENIZER_FILE = "byte_bpe_50k.json"
 
@@ -44,6 +50,40 @@ def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def embedding_components(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each vector's links at a cosine of 0.98 or more within its label, and the group that they form."""
+    return embedding_duplicates(table(spark, data_dir, "embeddings"))
+
+
+def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's class of near copies, at a similarity of 0.8 or more on five-word shingles."""
+    return near_duplicate_classes(_texts(spark, data_dir))
+
+
+def archive_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every page as it comes back, through the capture index, from a deduplicated web archive."""
+    pages = table(spark, data_dir, "pages")
+    records = write_archive(pages, scratch_path(spark, "archive")).fetch(pages)
+    return records.select(
+        "page_id",
+        F.length("payload").cast("long").alias("payload_bytes"),
+        F.sha2("payload", 256).alias("payload_digest"),
+        "record_type",
+        "refers_to",
+    )
+
+
+def repeated_bytes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of each document without the 200-byte strings that occur twice in the corpus."""
+    return remove_repeated_bytes(_texts(spark, data_dir)).select(
+        "doc_id",
+        "n_bytes",
+        "n_removed",
+        _count("removed_spans").alias("n_spans"),
+        F.sha2("kept_bytes", 256).alias("kept_sha256"),
+    )
+
+
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """What is left of each document without the 50-word passages that an earlier one has."""
     cut = remove_repeated_passages(_texts(spark, data_dir))
@@ -66,6 +106,17 @@ def token_digests(tokenizer: Tokenizer) -> list[Column]:
     ]
 
 
+def document_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The licenses that each document states, with the coverage and the span of every match."""
+    return scan_licenses(_texts(spark, data_dir)).select(
+        "doc_id",
+        _count("licenses").alias("n_matches"),
+        F.array_join(F.sort_array(F.array_distinct("licenses.license")), ",").alias("license_ids"),
+        F.array_max("licenses.coverage").alias("best_coverage"),
+        F.col("licenses").alias("matches"),
+    )
+
+
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's predicted language, from a model that never saw a third of them."""
     held_out = F.crc32(F.col("doc_id").cast("string")) % 3 == 1
