@@ -5,10 +5,9 @@ from collections.abc import Callable, Iterable, Iterator, Sequence
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql.types import StructType
 
 from riskloom.llm.arrays import changes, run_offsets
-from riskloom.llm.texts import BATCH_BYTES, bound_batches
+from riskloom.llm.texts import BATCH_BYTES, arrow_schema, bound_batches
 
 
 def map_groups(
@@ -24,12 +23,12 @@ def map_groups(
     per group, as in ``applyInArrow``, would cost more than the work. The caller bounds each group.
     """
     bound_batches(df.sparkSession)
-    names = StructType.fromDDL(schema).names
+    fields = arrow_schema(schema)
 
     def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows, offsets in _chunks(batches, keys, chunk_bytes):
             for columns in function(rows, offsets):
-                yield pa.record_batch(list(columns), names=names)
+                yield pa.record_batch(list(columns), schema=fields)
 
     return df.repartition(*keys).sortWithinPartitions(*keys).mapInArrow(apply, schema)
 

@@ -7,6 +7,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from riskloom.llm.arrays import GOLDEN, covered, mix, offsets_of, ranges
@@ -124,6 +125,11 @@ def bound_batches(spark: SparkSession) -> None:
         spark.conf.set(BATCH_BYTES_SETTING, str(BATCH_BYTES))
 
 
+def arrow_schema(ddl: str) -> pa.Schema:
+    """What a task has to return for these columns."""
+    return to_arrow_schema(StructType.fromDDL(ddl))
+
+
 def other_columns(df: DataFrame, names: Iterable[str]) -> list[Column]:
     """Every column except those that Spark would take for one of these names."""
     taken = {name.lower() for name in names}

@@ -18,12 +18,10 @@ from urllib.parse import quote
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
 
 from riskloom.llm.capture_index import BLOCK_LINES, NO_URL, CaptureIndex, url_key
 from riskloom.llm.shared_files import RangeReader, create, qualified, unique_name
-from riskloom.llm.texts import BATCH_BYTES, bound_batches
+from riskloom.llm.texts import BATCH_BYTES, arrow_schema, bound_batches
 from riskloom.storage.scratch import materialize
 
 MIN_REVISIT_BYTES = 100
@@ -59,7 +57,7 @@ class Archive:
         unknown ones give nothing. A damaged record fails the read.
         """
         places = self.index.lookup(urls, ENTRY, match).sortWithinPartitions("place")
-        return places.mapInArrow(partial(_read_records, self.records_uri, _arrow_schema(RECORDS)), RECORDS)
+        return places.mapInArrow(partial(_read_records, self.records_uri, arrow_schema(RECORDS)), RECORDS)
 
 
 def write_archive(
@@ -89,7 +87,7 @@ def write_archive(
     rows = rows.join(materialize(firsts.where("pages > 1").drop("pages")), "digest", "left")
 
     uri, date = qualified(spark, f"{folder}/records"), (captured_at or datetime.now()).astimezone(timezone.utc)
-    write = partial(_write_records, uri, f"{date:%Y-%m-%dT%H:%M:%SZ}", _arrow_schema(WRITTEN))
+    write = partial(_write_records, uri, f"{date:%Y-%m-%dT%H:%M:%SZ}", arrow_schema(WRITTEN))
     written = materialize(rows.withColumn("key", url_key(F.col("url"))).mapInArrow(write, WRITTEN))
 
     responses, revisits = written.where("not is_revisit"), written.where("is_revisit")
@@ -180,7 +178,3 @@ def _read_record(reader: RangeReader, uri: str, file: str, offset: int, length:
     head, _, rest = zlib.decompress(reader.read(f"{uri}/{file}", offset, length), 31).partition(BLANK_LINE)
     headers = dict(line.split(": ", 1) for line in head.decode().split("\r\n")[1:])
     return headers, rest[: int(headers["Content-Length"])].partition(BLANK_LINE)[2]
-
-
-def _arrow_schema(ddl: str) -> pa.Schema:
-    return to_arrow_schema(StructType.fromDDL(ddl))

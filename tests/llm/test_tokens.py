@@ -20,7 +20,7 @@ from riskloom.llm.token_files import count_tokens, list_token_files, write_token
 from tests.llm.corpora import documents, in_order, prose, rows_of
 
 PIECES = (
-    *"'stdm a1é中!\n\t\0\x1c\x85\xa0 　́²😀",
+    *"'stdm a1é中!\n\t\0\x1c\x85\xa0\u2003\u3000\u0301²😀",
     *("re", "ve", "ll", "'", " ", " ", "S", "the", "....", "<|endoftext|>", "<|endof", "text|>"),
 )
 
