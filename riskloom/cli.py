@@ -7,15 +7,17 @@ import sys
 from collections.abc import Callable, Sequence
 from typing import Any
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from riskloom.errors import RiskloomError
-from riskloom.jobs.exchange import export_transactions, ingest_exports
+from riskloom.jobs.encode import apply_preprocessor, encode_by_evidence
+from riskloom.jobs.exchange import export_transactions, ingest_exports, load_files
 from riskloom.jobs.feature_store import FeatureStore
 from riskloom.jobs.prepare import prepare
 from riskloom.jobs.profile import profile
 from riskloom.jobs.release import release_model
+from riskloom.jobs.retrain import retrain
 from riskloom.jobs.score import predict, score_requests
 from riskloom.jobs.train import train
 from riskloom.operators.outliers import Box
@@ -23,20 +25,23 @@ from riskloom.plans.catalog import QUERIES
 from riskloom.schema import FEED_SCHEMA, REQUEST_SCHEMA, TRANSACTION_SCHEMA
 from riskloom.session import build_session
 from riskloom.sources.registry import SERVING_ALIAS, ModelRegistry
-from riskloom.sources.tables import read_parquet, read_transactions
+from riskloom.sources.tables import ReadOptions, read_parquet, read_transactions
 from riskloom.storage.scratch import clear_scratch
 from riskloom.storage.versions import Version, VersionedFolder
 from riskloom.streaming import requests, rescoring, transactions
-from riskloom.streaming.runner import read_stream
+from riskloom.streaming.runner import read_line_stream, read_stream
 
 Summary = dict[str, Any]
 
 _ARGUMENTS: dict[str, dict[str, Any]] = {
     "source": {"help": "transactions: Parquet, headered CSV, or another job's output folder"},
     "exports": {"help": "CSV export files, or a Parquet table of their lines"},
-    "requests": {"help": "Parquet with request_id, received_at and a JSON payload; in batch, also JSON Lines"},
+    "requests": {"help": "Parquet with request_id, received_at and a JSON payload, or JSON Lines"},
     "feed": {"help": "Parquet with message_id, received_at and the transaction columns"},
     "registry": {"help": "the model registry's folder"},
+    "files": {"help": "headered CSV files"},
+    "models": {"help": "a Parquet table of models, which is only read"},
+    "preprocessor": {"help": "a saved preprocessor, or the output folder of prepare"},
     "store": {"help": "the feature store's folder"},
     "output": {"help": "the folder for the results"},
     "name": {"choices": QUERIES, "metavar": "name", "help": "a ready-made query; see docs/queries.md"},
@@ -45,9 +50,18 @@ _ARGUMENTS: dict[str, dict[str, Any]] = {
     "--alias": {"default": SERVING_ALIAS, "help": "the serving alias (default: %(default)s)"},
     "--register-as": {"metavar": "ALIAS", "help": "an alias for the new model version"},
     "--infer-schema": {"action": "store_true", "help": "infer all column types of a CSV source"},
+    "--header": {"metavar": "LINE", "help": "the CSV header, if not every file begins with it"},
+    "--multi-line": {"action": "store_true", "help": "quoted CSV fields may hold line breaks"},
+    "--bad-lines": {"metavar": "FOLDER", "help": "set bad CSV lines aside there (default: fail at the first)"},
+    "--time-format": {"metavar": "FORMAT", "help": "how times are written, e.g. 'DD/MM/YYYY hh:mm' (default: ISO)"},
+    "--json-lines": {"action": "store_true", "help": "the requests arrive as JSON Lines files, not as Parquet"},
     "--every": {"metavar": "INTERVAL", "help": "keep running, e.g. '1 minute' (default: catch up and stop)"},
 }
 
+# How a source is written; see ReadOptions.
+_FORMAT = ("--infer-schema", "--header", "--multi-line", "--time-format")
+_READING = (*_FORMAT, "--bad-lines")
+
 _commands: dict[str, tuple[Callable[[SparkSession, argparse.Namespace], Summary], Sequence[str]]] = {}
 
 
@@ -75,7 +89,7 @@ def parse(argv: Sequence[str] | None) -> argparse.Namespace:
     for name, (run, arguments) in _commands.items():
         subcommand = subcommands.add_parser(name, help=run.__doc__, description=run.__doc__)
         subcommand.set_defaults(run=run)
-        for argument in arguments:
+        for argument in (*arguments, *(_READING if "source" in arguments else ())):
             subcommand.add_argument(argument, **_ARGUMENTS[argument])
     return parser.parse_args(argv)
 
@@ -88,10 +102,10 @@ def _command(name: str, *arguments: str) -> Callable:
     return register
 
 
-@_command("profile", "source", "output", "--infer-schema")
+@_command("profile", "source", "output")
 def _profile(spark: SparkSession, args: argparse.Namespace) -> Summary:
     """Describe a transaction table."""
-    return _published(profile(spark, args.source, args.output, None if args.infer_schema else TRANSACTION_SCHEMA))
+    return _published(profile(spark, args.source, args.output, _reading(args)))
 
 
 @_command("ingest", "exports", "output")
@@ -100,25 +114,59 @@ def _ingest(spark: SparkSession, args: argparse.Namespace) -> Summary:
     return _published(ingest_exports(spark, args.exports, args.output))
 
 
+@_command("load", "files", "output", *_FORMAT)
+def _load(spark: SparkSession, args: argparse.Namespace) -> Summary:
+    """Load CSV files into a typed table, and account for every line of each."""
+    return _published(load_files(spark, args.files, args.output, _reading(args)))
+
+
 @_command("export", "source", "output")
 def _export(spark: SparkSession, args: argparse.Namespace) -> Summary:
     """Write transactions as headered CSV."""
-    return _published(export_transactions(spark, args.source, args.output))
+    return _published(export_transactions(spark, args.source, args.output, _reading(args)))
 
 
 @_command("prepare", "source", "output")
 def _prepare(spark: SparkSession, args: argparse.Namespace) -> Summary:
     """Add time features, customer statistics and a proxy risk label."""
-    return _published(prepare(spark, args.source, args.output))
+    return _published(prepare(spark, args.source, args.output, _reading(args)))
+
+
+@_command("encode", "source", "preprocessor", "output")
+def _encode(spark: SparkSession, args: argparse.Namespace) -> Summary:
+    """Write a book's matrix under a saved preprocessor."""
+    return _published(apply_preprocessor(spark, args.source, args.preprocessor, args.output, _reading(args)))
+
+
+@_command("evidence", "source", "output")
+def _evidence(spark: SparkSession, args: argparse.Namespace) -> Summary:
+    """Learn weights of evidence, report information values and encode the transactions."""
+    return _published(encode_by_evidence(spark, args.source, args.output, _reading(args)))
 
 
 @_command("train", "source", "registry", "--register-as")
 def _train(spark: SparkSession, args: argparse.Namespace) -> Summary:
     """Tune, evaluate and register a model."""
-    run = train(spark, args.source, args.registry, args.register_as)
+    run = train(spark, args.source, args.registry, args.register_as, _reading(args))
     return {"model_version": run.model.version, **run.record}
 
 
+@_command("start-registry", "models", "registry")
+def _start_registry(spark: SparkSession, args: argparse.Namespace) -> Summary:
+    """Start a registry from a table of existing models."""
+    registry = ModelRegistry(spark, args.registry)
+    registry.start_from(args.models)
+    return {"latest_version": registry.latest().version, "serving_version": registry.serving().version}
+
+
+@_command("retrain", "source", "registry", "--alias")
+def _retrain(spark: SparkSession, args: argparse.Namespace) -> Summary:
+    """Train a new model, and serve it if it beats the serving one on held-out customers."""
+    contest = retrain(spark, args.source, args.registry, args.alias, _reading(args))
+    versions = {"old_version": contest.old_version, "new_version": contest.run.model.version}
+    return {**versions, "serving_version": contest.winner, "old_auc": contest.old_auc, **contest.run.record}
+
+
 @_command("release", "exports", "registry", "output", "--register-as")
 def _release(spark: SparkSession, args: argparse.Namespace) -> Summary:
     """Ingest, prepare, train and score in one go, skipping steps that are up to date."""
@@ -134,7 +182,7 @@ def _promote(spark: SparkSession, args: argparse.Namespace) -> Summary:
 @_command("predict", "source", "registry", "output")
 def _predict(spark: SparkSession, args: argparse.Namespace) -> Summary:
     """Classify every customer with the newest model."""
-    return _published(predict(spark, args.source, args.registry, args.output))
+    return _published(predict(spark, args.source, args.registry, args.output, _reading(args)))
 
 
 @_command("score", "requests", "registry", "output", "--alias")
@@ -156,7 +204,7 @@ def _query(spark: SparkSession, args: argparse.Namespace) -> Summary:
 @_command("build-features", "source", "store")
 def _build_features(spark: SparkSession, args: argparse.Namespace) -> Summary:
     """Start a customer feature store from the transaction history."""
-    FeatureStore(spark, args.store).build(read_transactions(spark, args.source))
+    FeatureStore(spark, args.store).build(_source(spark, args))
     return {"store": args.store}
 
 
@@ -166,10 +214,10 @@ def _merge_features(spark: SparkSession, args: argparse.Namespace) -> Summary:
     return {"new_messages": FeatureStore(spark, args.store).merge(read_parquet(spark, args.feed))}
 
 
-@_command("stream-score", "requests", "registry", "output", "--alias", "--every")
+@_command("stream-score", "requests", "registry", "output", "--alias", "--every", "--json-lines")
 def _stream_score(spark: SparkSession, args: argparse.Namespace) -> Summary:
     """Answer scoring requests as they arrive."""
-    return _follow_requests(requests.start_answering, spark, args)
+    return _follow_requests(requests.start_answering, spark, args, args.json_lines)
 
 
 @_command("stream-decisions", "requests", "registry", "output", "--alias", "--every")
@@ -195,24 +243,36 @@ def _stream_features(spark: SparkSession, args: argparse.Namespace) -> Summary:
 def _stream_rescore(spark: SparkSession, args: argparse.Namespace) -> Summary:
     """Reassess customers as the feed adds to their history."""
     model = ModelRegistry(spark, args.registry).serving(args.alias)
-    feed, history = read_stream(spark, args.feed, FEED_SCHEMA), read_transactions(spark, args.source)
+    feed, history = read_stream(spark, args.feed, FEED_SCHEMA), _source(spark, args)
     return _wait(rescoring.start_rescoring(feed, history, model, args.output, args.every))
 
 
 @_command("stream-alerts", "feed", "source", "output", "--every")
 def _stream_alerts(spark: SparkSession, args: argparse.Namespace) -> Summary:
     """Raise an alert for each amount outside the fences of the history."""
-    feed, box = read_stream(spark, args.feed, FEED_SCHEMA), Box.fit(read_transactions(spark, args.source))
+    feed, box = read_stream(spark, args.feed, FEED_SCHEMA), Box.fit(_source(spark, args))
     return _wait(transactions.start_outlier_alerts(feed, box, args.output, args.every))
 
 
+def _reading(args: argparse.Namespace) -> ReadOptions:
+    schema = None if args.infer_schema else TRANSACTION_SCHEMA
+    return ReadOptions(schema, args.header, args.multi_line, vars(args).get("bad_lines"), args.time_format)
+
+
+def _source(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    return read_transactions(spark, args.source, _reading(args))
+
+
 def _published(version: Version) -> Summary:
     return {"folder": version.folder, **version.notes}
 
 
-def _follow_requests(start: Callable[..., StreamingQuery], spark: SparkSession, args: argparse.Namespace) -> Summary:
+def _follow_requests(
+    start: Callable[..., StreamingQuery], spark: SparkSession, args: argparse.Namespace, json_lines: bool = False
+) -> Summary:
     model = ModelRegistry(spark, args.registry).serving(args.alias)
-    return _wait(start(read_stream(spark, args.requests, REQUEST_SCHEMA), model, args.output, args.every))
+    stream = read_line_stream(spark, args.requests) if json_lines else read_stream(spark, args.requests, REQUEST_SCHEMA)
+    return _wait(start(stream, model, args.output, args.every))
 
 
 def _wait(query: StreamingQuery) -> Summary:

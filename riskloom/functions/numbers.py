@@ -12,6 +12,14 @@ from riskloom.functions.columns import named
 INTEGER_PATTERN = r"\A *+[+-]?\d++ *+\z"
 DECIMAL_PATTERN = r"\A *+([+-]?)(?=\.?\d)(\d*+)\.?(\d*+)(?:[eE]([+-]?\d++))? *+\z"
 
+# Values that differ by no more than this share of their size differ only by rounding.
+ROUNDING_NOISE = 1e-13
+
+
+def differ(low, high):
+    """Whether the least and the greatest of some values, numbers or columns, differ by more than rounding."""
+    return high - low > ROUNDING_NOISE * (F.abs(high) if isinstance(high, Column) else abs(high))
+
 
 def finite(number: Column | str) -> Column:
     """The number as a double, with NaN and the infinities turned into null."""

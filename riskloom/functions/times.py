@@ -3,6 +3,8 @@
 Times carry no zone, so no result depends on the session's time zone.
 """
 
+import re
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
@@ -17,6 +19,16 @@ TIME_PATTERN = (
     r"(?:Z|[+-](?:[01]\d|2[0-3]):[0-5]\d)?\z"
 )
 
+# What the parts of a time format match, from the year down to the second.
+FORMAT_PARTS = {
+    "YYYY": r"(?!0000)\d{4}",
+    "MM": r"\d\d",
+    "DD": r"\d\d",
+    "hh": r"\d\d",
+    "mm": r"\d\d",
+    "ss": r"[0-5]\d",
+}
+
 
 def parse_time(column: str) -> Column:
     """The clock time as written, ignoring any offset; null for other text and impossible dates.
@@ -38,6 +50,23 @@ def parse_time(column: str) -> Column:
     return clock.otherwise(F.regexp_extract(text, TIME_PATTERN, 1)).try_cast("timestamp_ntz")
 
 
+def parse_formatted_time(text: Column, time_format: str) -> Column:
+    """The time in a format such as ``DD/MM/YYYY hh:mm``; null unless all of the text fits and can exist.
+
+    Parts are zero-padded, other characters stand for themselves, and absent clock parts are 0.
+    """
+    pieces = re.findall("|".join([*FORMAT_PARTS, "."]), time_format, re.DOTALL)
+    if not {"YYYY", "MM", "DD"} <= set(pieces) or any(pieces.count(part) > 1 for part in FORMAT_PARTS):
+        raise InvalidInputError(f"a time format has YYYY, MM and DD, and may have hh, mm and ss: {time_format}")
+    pattern = "".join(FORMAT_PARTS.get(piece) or rf"\x{{{ord(piece):x}}}" for piece in pieces)
+    starts = {piece: len("".join(pieces[:place])) + 1 for place, piece in enumerate(pieces)}
+    parts = [
+        F.substring(text, starts[part], len(part)).try_cast("int") if part in starts else F.lit(0)
+        for part in FORMAT_PARTS
+    ]
+    return F.when(text.rlike(rf"\A{pattern}\z"), F.try_make_timestamp_ntz(*parts))
+
+
 def time_column(transactions: DataFrame) -> str:
     """The name of the column that times these transactions."""
     for name in TIME_COLUMNS:
@@ -48,11 +77,11 @@ def time_column(transactions: DataFrame) -> str:
     )
 
 
-def transaction_time(transactions: DataFrame) -> Column:
+def transaction_time(transactions: DataFrame, time_format: str | None = None) -> Column:
     """When each transaction began, whether the table holds that as text or as a timestamp."""
     name = time_column(transactions)
     if isinstance(transactions.schema[name].dataType, StringType):
-        return parse_time(name)
+        return parse_formatted_time(F.col(name), time_format) if time_format else parse_time(name)
     return F.col(name).cast("timestamp_ntz")
 
 

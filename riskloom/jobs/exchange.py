@@ -3,11 +3,13 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskloom.schema import TRANSACTION_SCHEMA
+from riskloom.functions.money import money_sum
+from riskloom.functions.numbers import finite
+from riskloom.schema import CUSTOMER, TRANSACTION_SCHEMA, require_columns
 from riskloom.session import run_together
 from riskloom.sources.csv_files import write_csv
 from riskloom.sources.export_lines import parse_export_lines, read_export_lines
-from riskloom.sources.tables import MAIN_TABLE, fingerprint, read_transactions
+from riskloom.sources.tables import MAIN_TABLE, STRICT, ReadOptions, fingerprint, read_transactions
 from riskloom.storage.scratch import materialize
 from riskloom.storage.versions import Version, VersionedFolder
 
@@ -44,13 +46,38 @@ def ingested_lines(spark: SparkSession, version: Version) -> DataFrame:
     return bad.unionByName(good, allowMissingColumns=True)
 
 
-def export_transactions(spark: SparkSession, source: str, output: str) -> Version:
+def load_files(spark: SparkSession, source: str, output: str, options: ReadOptions = STRICT) -> Version:
+    """Publish foreign CSV files as typed ``transactions``, with an account of every line.
+
+    Each row names its ``source_file``. Bad lines go to ``rejected``. ``files`` has each file's line
+    counts, and its customers and net amount to hold against the sender's control totals.
+    """
+    load = options.load_csv(spark, source)
+    rows = options.with_times_read(load.rows(F.col("file_name").alias("source_file")))
+    require_columns(rows, CUSTOMER, "amount")
+    totals = rows.groupBy(F.col("source_file").alias("file_name")).agg(
+        F.count_distinct(CUSTOMER).alias("customers"), F.round(money_sum(finite("amount")), 2).alias("net_amount")
+    )
+    files = load.files().join(totals, "file_name", "left").fillna(0, ["customers", "net_amount"])
+    with VersionedFolder(spark, output).publish() as version:
+        counts, *_ = run_together(
+            spark,
+            load.counts,
+            lambda: rows.write.parquet(version.path("transactions")),
+            lambda: load.bad_lines().write.parquet(version.path("rejected")),
+            lambda: files.write.parquet(version.path("files")),
+        )
+        version.notes.update({MAIN_TABLE: "transactions", "source": source, **counts})
+    return version
+
+
+def export_transactions(spark: SparkSession, source: str, output: str, options: ReadOptions = STRICT) -> Version:
     """Publish a transaction table as headered CSV, in place of the export that was there before.
 
     Other tools do not tell empty text from null, so an export writes both as an empty field.
     """
-    transactions = read_transactions(spark, source)
-    with VersionedFolder(spark, output).publish() as version:
+    transactions = read_transactions(spark, source, options)
+    with VersionedFolder(spark, output).replace() as version:
         write_csv(transactions, version.path("transactions"), keep_empty_text=False)
         version.notes.update({MAIN_TABLE: "transactions", "source": source})
     return version

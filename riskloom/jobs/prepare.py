@@ -5,11 +5,10 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskloom.functions.columns import local_table
-from riskloom.operators.customers import customer_table
+from riskloom.operators.customers import stored_summary
 from riskloom.operators.importance import feature_importance, predictor_bins
 from riskloom.operators.joins import attach
-from riskloom.operators.preprocessing import Preprocessor
+from riskloom.operators.preprocessing import PREPROCESSOR_FOLDER, Preprocessor
 from riskloom.operators.segments import Segmentation
 from riskloom.operators.series import ROW_WEIGHT
 from riskloom.operators.timeline import with_time_features
@@ -24,13 +23,14 @@ from riskloom.schema import (
 )
 from riskloom.session import run_together
 from riskloom.sources.csv_files import write_csv
-from riskloom.sources.tables import MAIN_TABLE, read_for_many_passes, resolve
+from riskloom.sources.tables import MAIN_TABLE, STRICT, ReadOptions, read_for_many_passes, resolve
+from riskloom.storage.scratch import materialize
 from riskloom.storage.versions import Version, VersionedFolder
 
 log = logging.getLogger(__name__)
 
 
-def prepare(spark: SparkSession, source: str, output: str) -> Version:
+def prepare(spark: SparkSession, source: str, output: str, options: ReadOptions = STRICT) -> Version:
     """Publish every transaction with its time parts, customer statistics and cluster label.
 
     ``prepared`` holds these rows as CSV and is what training reads. Beside it are the
@@ -39,35 +39,33 @@ def prepare(spark: SparkSession, source: str, output: str) -> Version:
     label is null without a customer, and for a customer with no readable time.
     """
     source = resolve(spark, source)
-    transactions = read_for_many_passes(spark, source).drop(*AMOUNT_STATS, TARGET)
+    transactions = read_for_many_passes(spark, source, options).drop(*AMOUNT_STATS, TARGET)
     require_columns(transactions, "transaction_id", CUSTOMER, *MONEY_COLUMNS, *CATEGORY_COLUMNS)
 
-    # One aggregation serves the statistics and the clustering, and one join brings both back.
-    figures = customer_table(transactions, [*AMOUNT_STATS, *MEASURES, "row_count"])
-    segmentation = Segmentation.fit(figures)
-    customers = segmentation.label(figures).select(CUSTOMER, *AMOUNT_STATS, TARGET, "row_count")
-    rows = attach(with_time_features(transactions), customers.drop("row_count"), CUSTOMER, customers)
-    counts = _counts(transactions, customers)
-    # Medians and bin edges are learned from the two sides of that join, which is far cheaper.
-    stats = _weighted_stats(customers, counts["rows_without_customer"])
+    # One aggregation serves the statistics, the clustering and the counts. One join brings them
+    # back, and its stored result feeds all outputs.
+    figures = stored_summary(transactions, [*AMOUNT_STATS, *MEASURES, "row_count"])
+    known, nobody = figures.where(F.isnotnull(CUSTOMER)), figures.where(F.isnull(CUSTOMER))
+    segmentation = Segmentation.fit(known)
+    customers = segmentation.label(known).select(CUSTOMER, *AMOUNT_STATS, TARGET, "row_count")
+    everyone = customers.unionByName(nobody.select("row_count"), allowMissingColumns=True)
+    joined = attach(with_time_features(transactions), customers.drop("row_count"), CUSTOMER, customers)
+    rows, counts = run_together(spark, lambda: materialize(joined), lambda: _counts(everyone))
+    # What is the same on all of a customer's rows is learned from one weighted row per customer.
+    sides = [rows.drop(*AMOUNT_STATS), _weighted_stats(everyone)]
 
-    with VersionedFolder(spark, output).publish() as version:
-
-        def write_ranking() -> None:
-            bins = predictor_bins([transactions, stats])
-            ranking = feature_importance([rows.drop(*AMOUNT_STATS), stats], bins=bins)
-            ranking.write.parquet(version.path("feature_ranking"))
+    with VersionedFolder(spark, output).replace() as version:
 
         def write_matrix() -> None:
-            preprocessor = Preprocessor.fit([transactions, stats])
-            preprocessor.save(version.path("preprocessor"))
+            preprocessor = Preprocessor.fit(sides)
+            preprocessor.save(version.path(PREPROCESSOR_FOLDER))
             preprocessor.matrix(rows, "transaction_id", TARGET).write.parquet(version.path("matrix"))
 
         run_together(
             spark,
             lambda: segmentation.to_table(spark).write.parquet(version.path("segment_centers")),
             lambda: write_csv(rows, version.path("prepared")),
-            write_ranking,
+            lambda: feature_importance(sides).write.parquet(version.path("feature_ranking")),
             write_matrix,
         )
         version.notes[MAIN_TABLE] = "prepared"
@@ -76,26 +74,24 @@ def prepare(spark: SparkSession, source: str, output: str) -> Version:
     return version
 
 
-def _counts(transactions: DataFrame, customers: DataFrame) -> dict[str, int]:
-    rows = transactions.count()
-    by_label = dict(customers.groupBy(TARGET).sum("row_count").collect())
-    return {
-        "rows": rows,
-        "high_risk_rows": by_label.get(1, 0),
-        "low_risk_rows": by_label.get(0, 0),
-        "rows_of_untimed_customers": by_label.get(None, 0),
-        "rows_without_customer": rows - sum(by_label.values()),
+def _counts(everyone: DataFrame) -> dict[str, int]:
+    conditions = {
+        "rows": "true",
+        "high_risk_rows": f"{TARGET} = 1",
+        "low_risk_rows": f"{TARGET} = 0",
+        "rows_of_untimed_customers": f"{TARGET} IS NULL AND {CUSTOMER} IS NOT NULL",
+        "rows_without_customer": f"{CUSTOMER} IS NULL",
     }
+    sums = [f"sum(if({condition}, row_count, 0)) AS {name}" for name, condition in conditions.items()]
+    return everyone.selectExpr(*sums).first().asDict()
 
 
-def _weighted_stats(customers: DataFrame, rows_without_customer: int) -> DataFrame:
+def _weighted_stats(everyone: DataFrame) -> DataFrame:
     """The ``customer_stats`` of the labelled rows, without aggregating them again."""
     rows = F.col("row_count")
-    stats = customers.select(
+    return everyone.select(
         *AMOUNT_STATS,
         rows.alias(ROW_WEIGHT),
         F.when(F.isnotnull(TARGET), rows).otherwise(0).alias("labeled_rows"),
         (rows * F.col(TARGET)).alias("positive_rows"),
     )
-    nobody = local_table(customers.sparkSession, [[rows_without_customer]], f"{ROW_WEIGHT} bigint")
-    return stats.unionByName(nobody, allowMissingColumns=True)

@@ -1,63 +1,100 @@
 """Exploring a transaction table: structure, missing values, distributions, correlations, outliers."""
 
 from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql import functions as F
 
+from riskloom.functions.numbers import present
 from riskloom.operators import profiling
-from riskloom.operators.distributions import density_curves, histograms
-from riskloom.operators.moments import column_moments
+from riskloom.operators.distributions import EvenBins, density_curves
+from riskloom.operators.moments import NO_VALUES, Moments
 from riskloom.operators.outliers import Box
-from riskloom.schema import CATEGORY_COLUMNS, CUSTOMER, MARKET_COLUMNS, MONEY_COLUMNS, TRANSACTION_SCHEMA
+from riskloom.operators.quantiles import OrderStatistics
+from riskloom.schema import CATEGORY_COLUMNS, CUSTOMER, MARKET_COLUMNS, MONEY_COLUMNS
 from riskloom.session import run_together
-from riskloom.sources.tables import read_for_many_passes
+from riskloom.sources.tables import STRICT, ReadOptions, read_for_many_passes
+from riskloom.storage.scratch import materialize
 from riskloom.storage.versions import Version, VersionedFolder
 
 COUNTED_COLUMNS = (*CATEGORY_COLUMNS, *MARKET_COLUMNS)
 
+Reports = dict[str, DataFrame]
+Quartiles = dict[str, OrderStatistics]
 
-def profile(
-    spark: SparkSession, source: str, output: str, schema: StructType | None = TRANSACTION_SCHEMA
-) -> Version:
+
+def profile(spark: SparkSession, source: str, output: str, options: ReadOptions = STRICT) -> Version:
     """Publish one Parquet table per report; the manifest lists them.
 
-    ``schema`` types a CSV source, and ``None`` infers the types. A report is left out if the source
-    lacks its columns.
+    A report is left out if the source lacks its columns. The search for the quartiles also yields the
+    moments, and the reports that follow share their passes as far as their shapes allow.
     """
-    reports = _reports(read_for_many_passes(spark, source, schema))
+    transactions = read_for_many_passes(spark, source, options)
+    quartiles = profiling.quartiles(transactions, profiling.numeric_columns(transactions))
     with VersionedFolder(spark, output).publish() as version:
 
-        def write(name: str) -> Callable[[], None]:
-            return lambda: reports[name]().write.parquet(version.path(name))
+        def write(make: Callable[[DataFrame, Quartiles], Reports]) -> list[str]:
+            reports = make(transactions, quartiles)
+            for name, report in reports.items():
+                report.write.parquet(version.path(name))
+            return list(reports)
 
-        run_together(spark, *map(write, reports))
-        version.notes.update(source=source, reports=list(reports))
+        passes = (_totals, _preview, _counts, _densities, _outliers)
+        written = run_together(spark, *(partial(write, make) for make in passes))
+        version.notes.update(source=source, reports=[name for names in written for name in names])
     return version
 
 
-def _reports(transactions: DataFrame) -> dict[str, Callable[[], DataFrame]]:
-    """How to make each report. All of them share one set of moments and quartiles."""
+def _totals(transactions: DataFrame, quartiles: Quartiles) -> Reports:
+    """The summary, the correlations and the box, from one wide aggregate."""
     numbers = profiling.numeric_columns(transactions)
-    moments, quartiles = run_together(
-        transactions.sparkSession,
-        lambda: column_moments(transactions, numbers),
-        lambda: profiling.quartiles(transactions, numbers),
-    )
-    reports = {
-        "summary": lambda: profiling.column_summary(transactions, moments, quartiles),
-        "preview": lambda: profiling.preview(transactions),
-    }
-    if numbers:
-        reports["correlations"] = lambda: profiling.correlations(transactions, numbers)
-    if money := [name for name in MONEY_COLUMNS if name in numbers]:
-        reports["histograms"] = lambda: histograms(transactions, money, moments=moments)
-        reports["densities"] = lambda: density_curves(transactions, money, moments=moments)
-    if counted := [name for name in COUNTED_COLUMNS if name in transactions.columns]:
-        reports["value_counts"] = lambda: profiling.value_counts(transactions, counted)
+    aggregates = profiling.presence(transactions) + ([profiling.pair_figures(numbers)] if numbers else [])
     if "amount" in numbers:
-        box = Box.from_quartiles("amount", quartiles.get("amount"))
-        reports["box_statistics"] = lambda: box.statistics(transactions)
-        ids = [name for name in ("transaction_id", CUSTOMER) if name in transactions.columns]
-        reports["outliers"] = lambda: box.outliers(transactions.select(*ids, "amount"))
+        aggregates.append(F.struct(*_box(quartiles).aggregates()).alias("box"))
+    stored = materialize(transactions.agg(*aggregates))
+    totals = stored.first()
+    reports = {"summary": profiling.column_summary(transactions, totals, quartiles)}
+    if numbers:
+        reports["correlations"] = profiling.correlation_matrix(transactions.sparkSession, totals, numbers)
+    return reports | ({"box_statistics": stored.select("box.*")} if "amount" in numbers else {})
+
+
+def _preview(transactions: DataFrame, _: Quartiles) -> Reports:
+    """Collected first, since writing a limit would open every file."""
+    rows = profiling.preview(transactions).toArrow()
+    return {"preview": transactions.sparkSession.createDataFrame(rows, transactions.schema)}
+
+
+def _counts(transactions: DataFrame, quartiles: Quartiles) -> Reports:
+    """Histogram bins and categories, counted together."""
+    bins = EvenBins.over(_money_moments(transactions, quartiles))
+    counted = {name: present(transactions.schema[name]) for name in COUNTED_COLUMNS if name in transactions.columns}
+    if not bins.edges and not counted:
+        return {}
+    counts = profiling.count_values(transactions, bins.numbers() | counted)
+    reports = {"histograms": bins.histograms(counts)} if bins.edges else {}
+    if counted:
+        reports["value_counts"] = profiling.rank_counts(counts.where(F.col("column_name").isin(*counted)))
     return reports
+
+
+def _densities(transactions: DataFrame, quartiles: Quartiles) -> Reports:
+    moments = _money_moments(transactions, quartiles)
+    return {"densities": density_curves(transactions, list(moments), moments=moments)} if moments else {}
+
+
+def _outliers(transactions: DataFrame, quartiles: Quartiles) -> Reports:
+    if "amount" not in profiling.numeric_columns(transactions):
+        return {}
+    ids = [name for name in ("transaction_id", CUSTOMER) if name in transactions.columns]
+    return {"outliers": _box(quartiles).outliers(transactions.select(*ids, "amount"))}
+
+
+def _box(quartiles: Quartiles) -> Box:
+    return Box.from_quartiles("amount", quartiles.get("amount"))
+
+
+def _money_moments(transactions: DataFrame, quartiles: Quartiles) -> dict[str, Moments]:
+    money = [name for name in MONEY_COLUMNS if name in profiling.numeric_columns(transactions)]
+    return {name: quartiles[name].moments if name in quartiles else NO_VALUES for name in money}

@@ -1,19 +1,29 @@
 """Scoring in batch: a table of JSON requests, or a whole book of transactions."""
 
+import dataclasses
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskloom.operators.customers import customer_features
+from riskloom.operators.customers import stored_summary
 from riskloom.operators.scoring import RiskModel
-from riskloom.schema import CUSTOMER, TARGET, require_columns
+from riskloom.schema import CUSTOMER, FEATURES, TARGET, require_columns
+from riskloom.session import run_together
 from riskloom.sources.registry import SERVING_ALIAS, ModelRegistry
 from riskloom.sources.requests import read_requests, validate_requests
-from riskloom.sources.tables import read_transactions
+from riskloom.sources.tables import STRICT, ReadOptions, read_transactions
 from riskloom.storage.versions import Version, VersionedFolder
 
-ANSWER_SCHEMA = (
-    "request_id bigint, received_at timestamp_ntz, customer_id string, model_version bigint,"
-    " risk_score double, is_high_risk boolean, errors array<string>, payload string, accepted boolean"
+log = logging.getLogger(__name__)
+
+# What identifies a request of a table, and one that came as a line of a streamed file.
+REQUEST_ADDRESS = "request_id bigint, received_at timestamp_ntz"
+LINE_ADDRESS = "file_name string"
+
+_ANSWER = (
+    "customer_id string, model_version bigint, risk_score double, is_high_risk boolean,"
+    " errors array<string>, payload string, accepted boolean"
 )
 
 
@@ -21,8 +31,7 @@ def answer_requests(requests: DataFrame, model: RiskModel) -> DataFrame:
     """One answer per request of a batch or stream: a decision, or the errors and the payload."""
     accepted = F.col("accepted")
     return model.decide(validate_requests(requests)).select(
-        "request_id",
-        "received_at",
+        *requests.drop("payload").columns,
         CUSTOMER,
         model.version_column(),
         "risk_score",
@@ -33,9 +42,9 @@ def answer_requests(requests: DataFrame, model: RiskModel) -> DataFrame:
     )
 
 
-def read_answers(spark: SparkSession, path: str) -> DataFrame:
+def read_answers(spark: SparkSession, path: str, address: str = REQUEST_ADDRESS) -> DataFrame:
     """The responses and rejections that the batch or the streaming job wrote."""
-    return spark.read.schema(ANSWER_SCHEMA).parquet(path)
+    return spark.read.schema(f"{address}, {_ANSWER}").parquet(path)
 
 
 def score_requests(
@@ -57,14 +66,35 @@ def score_requests(
     return version
 
 
-def predict(spark: SparkSession, source: str, registry: str, output: str) -> Version:
-    """Publish every customer's score, class and risk band under the newest model as ``predictions``."""
+def predict(spark: SparkSession, source: str, registry: str, output: str, options: ReadOptions = STRICT) -> Version:
+    """Publish every customer's score, class and risk band under the newest model as ``predictions``.
+
+    A customer who cannot be scored stays, with ``no_time`` or ``no_amount`` as the ``unscored_reason``.
+    The manifest counts them and the unreadable times, since a wrong time format shows up there.
+    """
     model = ModelRegistry(spark, registry).latest()
-    transactions = read_transactions(spark, source)
+    # The times stay text until they are aggregated, so that the unreadable ones can be counted.
+    transactions = read_transactions(spark, source, dataclasses.replace(options, time_format=None))
     require_columns(transactions, CUSTOMER, "amount")
-    predictions = model.predict(customer_features(transactions))
+    summary = stored_summary(transactions, [*FEATURES, "last_transaction", "unreadable_times"], options.time_format)
+    reason = F.when(F.isnull("last_transaction"), "no_time").when(F.isnull("average_amount"), "no_amount")
+    summary = summary.withColumn("unscored_reason", F.when(F.isnotnull(CUSTOMER), reason))
+    predictions = model.predict(summary.where(F.isnotnull(CUSTOMER))).select(
+        CUSTOMER,
+        "model_version",
+        "risk_score",
+        "predicted",
+        "risk_band",
+        "last_transaction",
+        "recency_days",
+        "unscored_reason",
+    )
+    gaps = summary.selectExpr(
+        "coalesce(sum(unreadable_times), 0) AS unreadable_times", "count(unscored_reason) AS unscored_customers"
+    )
     with VersionedFolder(spark, output).publish() as version:
-        columns = [CUSTOMER, "model_version", "risk_score", "predicted", "risk_band"]
-        predictions.select(columns).write.parquet(version.path("predictions"))
-        version.notes.update(source=source, model_version=model.version)
+        counts, _ = run_together(spark, gaps.first, lambda: predictions.write.parquet(version.path("predictions")))
+        version.notes.update(source=source, model_version=model.version, **counts.asDict())
+    if any(counts):
+        log.warning("%s has %d unreadable times, and %d customers are unscored", source, *counts)
     return version

@@ -7,6 +7,7 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 
 from riskloom.functions.columns import local_table
+from riskloom.functions.numbers import sigmoid
 from riskloom.operators.labels import training_table
 from riskloom.operators.metrics import CONFUSION, METRICS, evaluate
 from riskloom.operators.scoring import RiskModel
@@ -15,7 +16,7 @@ from riskloom.operators.tuning import grid_search
 from riskloom.schema import CUSTOMER, TARGET, require_columns
 from riskloom.session import run_together
 from riskloom.sources.registry import ModelRegistry
-from riskloom.sources.tables import read_transactions, resolve
+from riskloom.sources.tables import STRICT, ReadOptions, read_transactions, resolve
 
 log = logging.getLogger(__name__)
 
@@ -47,7 +48,9 @@ class TrainingRun:
         return local_table(self.customers.sparkSession, [[self.record[name] for name in _RECORD_TYPES]], schema)
 
 
-def train(spark: SparkSession, source: str, registry: str, alias: str | None = None) -> TrainingRun:
+def train(
+    spark: SparkSession, source: str, registry: str, alias: str | None = None, options: ReadOptions = STRICT
+) -> TrainingRun:
     """Train on a table, a CSV file or the preparation job's output, and register the next version.
 
     A fifth of the customers is held out, and C is chosen by cross-validation on the rest. Proxy
@@ -55,7 +58,7 @@ def train(spark: SparkSession, source: str, registry: str, alias: str | None = N
     recovers the proxy, not how well it predicts default.
     """
     source = resolve(spark, source)
-    transactions = read_transactions(spark, source)
+    transactions = read_transactions(spark, source, options)
     require_columns(transactions, CUSTOMER, "amount")
     table = training_table(transactions)
     customers = holdout_split(table.rows)
@@ -65,7 +68,7 @@ def train(spark: SparkSession, source: str, registry: str, alias: str | None = N
         lambda: dict(customers.groupBy(TARGET).count().collect()),
     )
     model = search.best_model()
-    tested = evaluate(model.score(customers.where("in_test")), "in_test", "risk_score", 0.5).first()
+    tested = evaluate(model.score(customers.where("in_test")), "in_test", as_score=sigmoid).first()
     record = {
         "source": source,
         "label_source": table.label_source,

@@ -9,7 +9,9 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DecimalType
 
+from riskloom.functions.money import money_plus, money_sum, squared_deviations
 from riskloom.functions.numbers import finite, zero_if_missing
 from riskloom.functions.times import elapsed_days, time_column, time_literal, transaction_time
 from riskloom.operators.joins import attach, narrow_to
@@ -30,29 +32,37 @@ LABEL_COUNTS = ("labeled_rows", "positive_rows")
 _RECENCIES = ("recency", "recency_days")
 
 
-def summarize_customers(transactions: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+def summarize_customers(transactions: DataFrame, by: Sequence[str] = (), time_format: str | None = None) -> DataFrame:
     """Aggregate a batch or a stream by customer and ``by``, as far as its columns allow.
 
     Rows without a customer form a group of their own, because they count towards the latest time.
     Select what is needed from the result; Catalyst then drops the rest and reads fewer columns.
     """
     inputs = [F.col(name) for name in (CUSTOMER, *by)]
-    figures = {"row_count": "count(*)"}
+    figures: dict[str, str | Column] = {"row_count": "count(*)"}
     if "transaction_id" in transactions.columns:
         inputs.append(F.col("transaction_id"))
         figures["frequency"] = "count(transaction_id)"
     if "amount" in transactions.columns:
-        inputs.append(finite("amount").alias("amount"))
+        inputs += [finite("amount").alias("amount"), F.col("amount").alias("amount_as_given")]
+        totals = [money_sum(F.col("amount")), F.lit(0.0)]
+        if isinstance(transactions.schema["amount"].dataType, DecimalType):
+            totals.insert(0, F.try_sum("amount_as_given").cast("double"))
         figures |= {
             "transaction_count": "count(amount)",
-            "total_amount": "coalesce(sum(amount), 0D)",
-            "squared_deviations": "coalesce(var_pop(amount) * count(amount), 0D)",
+            "total_amount": F.coalesce(*totals),
+            "squared_deviations": F.coalesce(squared_deviations(F.col("amount")), F.lit(0.0)),
             "min_amount": "min(amount)",
             "max_amount": "max(amount)",
         }
     if set(TIME_COLUMNS) & set(transactions.columns):
-        inputs.append(transaction_time(transactions).alias("time"))
-        figures |= {"first_transaction": "min(time)", "last_transaction": "max(time)"}
+        time = transaction_time(transactions, time_format).alias("time")
+        inputs += [time, F.col(time_column(transactions)).alias("time_as_given")]
+        figures |= {
+            "first_transaction": "min(time)",
+            "last_transaction": "max(time)",
+            "unreadable_times": "count(time_as_given) - count(time)",
+        }
     if TARGET in transactions.columns:
         inputs.append(known_label(F.col(TARGET)).alias("label"))
         figures |= {
@@ -60,7 +70,7 @@ def summarize_customers(transactions: DataFrame, by: Sequence[str] = ()) -> Data
             "labeled_rows": "count(label)",
             "positive_rows": "count_if(label = 1)",
         }
-    aggregates = [F.expr(f"{formula} AS {name}") for name, formula in figures.items()]
+    aggregates = [(F.expr(how) if isinstance(how, str) else how).alias(name) for name, how in figures.items()]
     return transactions.select(*inputs).groupBy(CUSTOMER, *by).agg(*aggregates)
 
 
@@ -88,7 +98,7 @@ def merge_summaries(earlier: DataFrame, later: DataFrame) -> DataFrame:
     old_count = F.coalesce("old.transaction_count", F.lit(0))
     old_total = zero_if_missing(F.col("old.total_amount"))
     count, total = F.col("transaction_count"), F.col("total_amount")
-    squared_deviations = (
+    deviations = (
         zero_if_missing(F.col("old.squared_deviations"))
         + F.col("squared_deviations")
         + deviation_between(old_count, old_total, count, total)
@@ -96,8 +106,8 @@ def merge_summaries(earlier: DataFrame, later: DataFrame) -> DataFrame:
     return later.join(known, F.col(CUSTOMER).eqNullSafe(F.col("known_id")), "left").select(
         CUSTOMER,
         (old_count + count).alias("transaction_count"),
-        (old_total + total).alias("total_amount"),
-        squared_deviations.alias("squared_deviations"),
+        money_plus(old_total, total).alias("total_amount"),
+        deviations.alias("squared_deviations"),
         F.least("old.min_amount", "min_amount").alias("min_amount"),
         F.greatest("old.max_amount", "max_amount").alias("max_amount"),
         F.greatest("old.last_transaction", "last_transaction").alias("last_transaction"),
@@ -120,7 +130,7 @@ def with_amount_stats(summary: DataFrame) -> DataFrame:
     spread = "if(min_amount < max_amount, sqrt(squared_deviations / (transaction_count - 1)), 0D)"
     return summary.withColumns(
         {
-            "average_amount": F.try_divide("total_amount", "transaction_count"),
+            "average_amount": F.expr("if(min_amount < max_amount, total_amount / transaction_count, min_amount)"),
             "std_amount": F.expr(spread),
             "monetary": F.col("total_amount"),
         }
@@ -144,8 +154,8 @@ def activity_spans(summary: DataFrame) -> DataFrame:
     return summary.withColumn("active_days", days + 1)
 
 
-def customer_table(transactions: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """A stored table of every customer with the named figures, from one pass over transactions.
+def stored_summary(transactions: DataFrame, columns: Sequence[str], time_format: str | None = None) -> DataFrame:
+    """The named figures from one pass over the transactions, with a row for those without a customer.
 
     Any column of the summary may be named, and those that the functions above derive from it.
     """
@@ -154,13 +164,18 @@ def customer_table(transactions: DataFrame, columns: Sequence[str]) -> DataFrame
     if needs_recency:
         time_column(transactions)
         stored_columns.append("last_transaction")
-    summary = with_amount_stats(summarize_customers(transactions))
+    summary = with_amount_stats(summarize_customers(transactions, time_format=time_format))
     if "active_days" in columns:
         summary = activity_spans(summary)
     stored = materialize(summary.select(CUSTOMER, *dict.fromkeys(stored_columns)))
     if needs_recency:
         stored = with_recency(stored, time_literal(latest_time(stored)))
-    return stored.where(F.isnotnull(CUSTOMER)).select(CUSTOMER, *columns)
+    return stored.select(CUSTOMER, *columns)
+
+
+def customer_table(transactions: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """The :func:`stored_summary` of every customer."""
+    return stored_summary(transactions, columns).where(F.isnotnull(CUSTOMER))
 
 
 def customer_features(transactions: DataFrame) -> DataFrame:

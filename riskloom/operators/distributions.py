@@ -5,11 +5,13 @@ from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from fractions import Fraction
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from riskloom.functions.columns import constant, local_table
+from riskloom.functions.numbers import finite
 from riskloom.operators.moments import Moments, column_moments
+from riskloom.operators.profiling import count_values
 from riskloom.operators.series import stack_values
 
 BINS = 50
@@ -23,43 +25,54 @@ _CELLS_PER_BANDWIDTH = 40
 _ROOT_TWO_PI = math.sqrt(2 * math.pi)
 
 
-def histograms(
-    df: DataFrame,
-    columns: Sequence[str],
-    bins: int = BINS,
-    moments: Mapping[str, Moments] | None = None,
-) -> DataFrame:
-    """Equal-width bins from each column's minimum to its maximum, empty ones included.
+@dataclass(frozen=True)
+class EvenBins:
+    """The edges of equal-width bins from each column's minimum to its maximum.
 
     A bin holds its lower edge, and the last bin its upper edge too. A constant column spans its
-    value plus and minus a half.
+    value plus and minus a half, and a column without values has no bins.
     """
-    moments = column_moments(df, columns) if moments is None else moments
-    edges = {}
-    for name in columns:
-        if moments[name].count:
-            padding = 0.0 if moments[name].varies else 0.5
-            edges[name] = _even_steps(moments[name].minimum - padding, moments[name].maximum + padding, bins)
-
-    # Dividing can miss by one bin next to an edge, so the edges themselves have the last word.
-    guess = f"least(int(try_divide(value - edges[0], edges[{bins}] - edges[0]) * {bins}), {bins - 1})"
-    exact = f"least(guess + 1 + int(value >= edges[guess + 1]) - int(value < edges[guess]), {bins})"
-    counts = (
-        stack_values(df, columns)
-        .where(F.isnotnull("value"))
-        .withColumn("edges", constant(edges, "map<string, array<double>>")[F.col("series")])
-        .withColumn("guess", F.expr(guess))
-        .groupBy(F.col("series").alias("column_name"), F.expr(exact).alias("bin_no"))
-        .count()
-    )
-    all_bins = local_table(
-        df.sparkSession,
-        [(name, i + 1, at[i], at[i + 1]) for name, at in edges.items() for i in range(bins)],
-        "column_name string, bin_no int, lower_edge double, upper_edge double",
-    )
-    return all_bins.join(counts, ["column_name", "bin_no"], "left").select(
-        *all_bins.columns, F.coalesce("count", F.lit(0)).alias("row_count")
-    )
+
+    edges: dict[str, list[float]]
+
+    @classmethod
+    def over(cls, moments: Mapping[str, Moments], bins: int = BINS) -> "EvenBins":
+        """Bins for the columns that have these moments."""
+        edges: dict[str, list[float]] = {}
+        for name, own in moments.items():
+            padding = 0.0 if own.varies else 0.5
+            edges[name] = _even_steps(own.minimum - padding, own.maximum + padding, bins) if own.count else []
+        return cls(edges)
+
+    def numbers(self) -> dict[str, Column]:
+        """For each column, the bin of its value, from 1."""
+        return {name: self._number(finite(name), edges) for name, edges in self.edges.items()}
+
+    def histograms(self, counts: DataFrame) -> DataFrame:
+        """Every bin with its ``row_count``, given the ``count_values`` of the :meth:`numbers`."""
+        all_bins = local_table(
+            counts.sparkSession,
+            [(name, str(i), i, at[i - 1], at[i]) for name, at in self.edges.items() for i in range(1, len(at))],
+            "column_name string, category string, bin_no int, lower_edge double, upper_edge double",
+        )
+        return all_bins.join(counts, ["column_name", "category"], "left").drop("category").fillna(0, "row_count")
+
+    @staticmethod
+    def _number(value: Column, edges: list[float]) -> Column:
+        if not edges:
+            return F.lit(None).cast("int")
+        # Dividing can miss by one bin next to an edge, so the edges themselves have the last word.
+        bins, at = len(edges) - 1, constant(edges, "array<double>")
+        share = F.try_divide(value - edges[0], F.lit(edges[-1] - edges[0]))
+        guess = F.least((share * bins).cast("int"), F.lit(bins - 1))
+        exact = guess + 1 + (value >= at[guess + 1]).cast("int") - (value < at[guess]).cast("int")
+        return F.when(value.isNotNull(), F.least(exact, F.lit(bins)))
+
+
+def histograms(df: DataFrame, columns: Sequence[str], bins: int = BINS) -> DataFrame:
+    """The :class:`EvenBins` of each column with their counts, empty ones included."""
+    even = EvenBins.over(column_moments(df, columns), bins)
+    return even.histograms(count_values(df, even.numbers()))
 
 
 def density_curves(

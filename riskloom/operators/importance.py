@@ -33,7 +33,7 @@ def predictor_bins(
     columns = [
         name
         for table in as_tables(tables)
-        for name in _predictors(table, target)
+        for name in predictors(table, target)
         if name in numeric_columns(table) and name not in by_value
     ]
     return QuantileBins.fit(tables, columns, bins, rank_error=rank_error)
@@ -76,7 +76,8 @@ def feature_importance(
     return number_report(scores, order, "importance_rank")
 
 
-def _predictors(table: DataFrame, target: str) -> list[str]:
+def predictors(table: DataFrame, target: str = TARGET) -> list[str]:
+    """The candidate features of a table of transactions or of ``customer_stats``."""
     bookkeeping = (ROW_WEIGHT, *LABEL_COUNTS)
     return [name for name in predictor_columns(table, target) if name not in bookkeeping]
 
@@ -91,13 +92,13 @@ def _count_bins(
 ) -> DataFrame:
     """The label counts and rate of every occupied bin, labelled or not."""
     tables = as_tables(tables)
-    counted = [_count_table(table, target, bins) for table in tables if _predictors(table, target)]
+    counted = [_count_table(table, target, bins) for table in tables if predictors(table, target)]
     counts = union(counted or [local_table(tables[0].sparkSession, [], _BIN_SCHEMA)])
     return counts.withColumn("positive_rate", F.try_divide("positives", "row_count"))
 
 
 def _count_table(table: DataFrame, target: str, bins: QuantileBins) -> DataFrame:
-    names = _predictors(table, target)
+    names = predictors(table, target)
     if not set(LABEL_COUNTS) <= set(table.columns):
         label = known_label(named(target))
         table = table.withColumns(dict(zip(LABEL_COUNTS, (flag(label.isNotNull()), label))))

@@ -1,31 +1,35 @@
-"""K-means with several starts, in a handful of passes over the points.
+"""K-means with several starts, all of which share their passes over the points.
 
-Run naively, ten starts of a hundred iterations read the table a thousand times. Instead one
-aggregation condenses all points into a bounded grid of weighted cells, on which each k-means++
-start is brought close to its optimum. Lloyd's iteration over all points then finishes the starts
-together and decides between them. Nothing depends on how the table is partitioned or ordered.
+Run one after the other, ten starts of thirty iterations would read the table three hundred times.
+Here one aggregation adds a k-means++ center to every start, and later one aggregation moves the
+centers of every start. Random choices are hashes of row ids, so partitioning and order do not matter.
 """
 
+import math
 from collections.abc import Sequence
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from riskloom.errors import FitError
-from riskloom.operators.lloyd import MAX_ITERATIONS, Clustering, iterate
-from riskloom.operators.point_grid import PointGrid
+from riskloom.operators.lloyd import MAX_ITERATIONS, Clustering, iterate, nearest_in_each
 
 # How many times the clustering is started, and the seed of the starts.
 STARTS = 10
 SEED = 42
 
-# Squared moves this small are rounding noise.
+# Centers that keep their direction go this many times as far. Below 2, inertia still cannot rise.
+STRIDE = 1.9
+
+# Squared distances this small are rounding noise.
 _NOISE = 1e-26
 
 
 def fit_kmeans(
     points: DataFrame,
     columns: Sequence[str],
+    key: str,
     cluster_counts: Sequence[int],
     starts: int = STARTS,
     max_iterations: int = MAX_ITERATIONS,
@@ -34,21 +38,19 @@ def fit_kmeans(
 ) -> dict[int, Clustering]:
     """The clustering with the least inertia for each count, from standardised, non-null points.
 
-    Counts above the number of distinct points are left out. The tolerance for the centers' squared
-    moves is relative to the spread within clusters, which one giant outlier can make tiny.
+    ``key`` identifies a row. Counts above the number of distinct points are left out. The tolerance
+    for the centers' squared moves is relative to the spread within clusters, which one giant outlier
+    can make tiny.
     """
-    grid = PointGrid.of(points, columns, max(cluster_counts))
-    candidates: dict[bytes, np.ndarray] = {}
-    for count in cluster_counts:
-        for start in range(starts if count <= len(grid.means) else 0):
-            centers = grid.settle(grid.seed_centers(count, np.random.default_rng([seed, count, start])))
-            # Starts that arrive at the same centers need to be finished only once.
-            candidates.setdefault(centers.tobytes(), centers)
-    if not candidates:
-        return {}
-
-    spread = max(map(grid.spread_around, candidates.values()))
-    finished, _ = iterate(points, columns, list(candidates.values()), tolerance * spread + _NOISE, max_iterations)
+    seeded = seed_centers(points, columns, key, max(cluster_counts), starts, seed)
+    # The first k centers of a k-means++ start are themselves one.
+    beginnings = [centers[:count] for count in cluster_counts for centers in seeded if count <= len(centers)]
+
+    def has_settled(result: Clustering) -> bool:
+        spread = result.inertia.sum() / result.sizes.sum() / len(columns)
+        return np.square(result.moves).sum() <= tolerance * spread + _NOISE
+
+    finished, _ = iterate(points, columns, beginnings, has_settled, max_iterations, stride=STRIDE)
     best = {}
     for count in dict.fromkeys(len(result.centers) for result in finished):
         complete = [result for result in finished if len(result.centers) == count and result.sizes.all()]
@@ -57,3 +59,44 @@ def fit_kmeans(
         # Single precision, so that the order of summation cannot decide between equal optima.
         best[count] = min(complete, key=lambda result: np.float32(result.inertia.sum()))
     return best
+
+
+def seed_centers(
+    points: DataFrame, columns: Sequence[str], key: str, count: int, starts: int, seed: int
+) -> list[np.ndarray]:
+    """Up to ``count`` distinct points per start, by greedy k-means++ (Arthur and Vassilvitskii, 2007).
+
+    One pass per center measures each start's trial centers and draws the trials that would follow each.
+    """
+    trials = 2 + int(math.log(count))
+    [firsts] = points.agg(_draws(columns, key, f"{seed}", "1D", starts)).first()
+    options = [(start, np.array([first])) for start, first in enumerate(firsts) if first]
+    chosen: dict[int, np.ndarray] = {}
+    while options:
+        draws = _draws(columns, key, f"{seed}, {len(options[0][1])}, _set", "squared_distance", trials)
+        measured = nearest_in_each(points, columns, [centers for _, centers in options]).groupBy("_set")
+        outcomes = sorted(measured.agg(F.sum("squared_distance").cast("float"), draws).collect(), key=_worst_first)
+        best = {options[number][0]: (options[number][1], drawn) for number, _, drawn in outcomes}
+        chosen |= {start: centers for start, (centers, _) in best.items()}
+        options = [
+            (start, np.vstack([centers, point]))
+            for start, (centers, drawn) in sorted(best.items())
+            for point in drawn
+            if point and len(centers) < count
+        ]
+    return [chosen[start] for start in sorted(chosen)]
+
+
+def _worst_first(outcome: tuple) -> tuple[float, int]:
+    number, inertia, _ = outcome
+    return -inertia, -number
+
+
+def _draws(columns: Sequence[str], key: str, salt: str, odds: str, count: int) -> Column:
+    """Draw points in proportion to ``odds``: each waits an exponential time, and the first one wins."""
+
+    def draw(number: int) -> str:
+        uniform = f"xxhash64({salt}, {number}, {key}) / {2.0**64}D + 0.5D"
+        return f"min_by(array({', '.join(columns)}), if({odds} > {_NOISE}D, -ln({uniform}) / {odds}, NULL))"
+
+    return F.expr(f"array({', '.join(map(draw, range(count)))})")

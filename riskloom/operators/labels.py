@@ -9,11 +9,10 @@ from pyspark.sql import functions as F
 from riskloom.functions.numbers import flag
 from riskloom.functions.search import with_count_below
 from riskloom.operators.customers import customer_table, summarize_customers
-from riskloom.operators.quantiles import exact_quantiles, sketched_quantiles
+from riskloom.operators.quantiles import exact_quantiles
 from riskloom.operators.ranking import with_average_ranks
 from riskloom.operators.reports import all_combinations
 from riskloom.operators.segments import Segmentation
-from riskloom.operators.series import stack_values
 from riskloom.schema import CUSTOMER, FEATURES, MEASURES, TARGET
 from riskloom.storage.scratch import materialize
 
@@ -67,19 +66,19 @@ def with_rank_labels(customers: DataFrame, level: float = CUTOFF_LEVEL) -> DataF
 def with_approximate_rank_labels(customers: DataFrame, level: float = CUTOFF_LEVEL) -> DataFrame:
     """Like :func:`with_rank_labels`, with scores within 0.002 and no shuffle of customers.
 
-    Ranks are looked up in a quantile sketch of each column. The cutoff among the resulting scores
-    is exact, since an estimated one could flip a large group of tied customers.
+    Ranks are looked up among approximate quantiles of each column. The cutoff among the resulting
+    scores is exact, since an estimated one could flip a large group of tied customers.
     """
     ranked = _with_spending(customers)
     levels = [(step + 0.5) / _RANK_STEPS for step in range(_RANK_STEPS)]
-    sketches = sketched_quantiles(stack_values(ranked, _RANKED), levels, 0.25 / _RANK_STEPS).collect()
     ranks = dict.fromkeys(_RANKED, F.lit(None).cast("double"))
-    for name, count, quantiles in sketches:
+    for name, values in exact_quantiles(ranked, _RANKED, levels, rank_error=0.25 / _RANK_STEPS).items():
+        quantiles = list(map(values.nearest_rank, levels))
         # Each quantile counts once if a value reaches it and again if the value exceeds it, which
         # puts tied values in the middle of their run.
         boundaries = sorted([*quantiles, *(math.nextafter(quantile, -math.inf) for quantile in quantiles)])
         ranked = with_count_below(ranked, f"{name}_passed", F.col(name).cast("double"), boundaries)
-        share = F.col(f"{name}_passed") / len(boundaries) + 0.5 / count
+        share = F.col(f"{name}_passed") / len(boundaries) + 0.5 / values.count
         ranks[name] = F.when(F.isnotnull(name), F.least(share, F.lit(1.0)))
     score = RECENCY_WEIGHT * ranks["recency_days"] + SPENDING_WEIGHT * (1 - ranks["spending"])
     return _label_top_scores(materialize(ranked.select(*customers.columns, score.alias("rank_score"))), level)

@@ -1,6 +1,6 @@
 """Nearest centers, and Lloyd's k-means iteration for many sets of centers in the same passes."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -29,6 +29,11 @@ class Clustering:
         """Clusters without members, whose centers stay where they are."""
         return cls(centers, centers.copy(), np.zeros(len(centers), dtype=np.int64), np.zeros(len(centers)))
 
+    @property
+    def moves(self) -> np.ndarray:
+        """The way from each center to its members' mean."""
+        return self.means - self.centers
+
     def reordered(self, order: np.ndarray) -> "Clustering":
         """The same clusters, numbered in the given order."""
         return Clustering(self.centers[order], self.means[order], self.sizes[order], self.inertia[order])
@@ -46,14 +51,21 @@ def with_nearest_center(
     return _nearest(placed, columns, len(centers), scales).select(*points.columns, "cluster", "squared_distance")
 
 
+def nearest_in_each(
+    points: DataFrame, columns: Sequence[str], center_sets: Sequence[np.ndarray], scales: np.ndarray | None = None
+) -> DataFrame:
+    """Repeat each point for every ``_set`` of centers, with its ``cluster`` and ``squared_distance`` there."""
+    sets = constant([centers.ravel().tolist() for centers in center_sets], "array<array<double>>")
+    repeated = points.select("*", F.posexplode(sets).alias("_set", "_centers"))
+    return _nearest(repeated, columns, max(map(len, center_sets)), scales)
+
+
 def cluster_around(
     points: DataFrame, columns: Sequence[str], center_sets: Sequence[np.ndarray], scales: np.ndarray | None = None
 ) -> list[Clustering]:
     """The clusters of non-null points for each set of centers, from one aggregation."""
-    sets = constant([centers.ravel().tolist() for centers in center_sets], "array<array<double>>")
-    repeated = points.select(*columns, F.posexplode(sets).alias("_set", "_centers"))
     per_center = (
-        _nearest(repeated, columns, max(map(len, center_sets)), scales)
+        nearest_in_each(points, columns, center_sets, scales)
         .groupBy("_set", "cluster")
         .agg(F.count("*"), F.sum("squared_distance"), *map(F.avg, columns))
     )
@@ -68,25 +80,26 @@ def iterate(
     points: DataFrame,
     columns: Sequence[str],
     starts: Sequence[np.ndarray],
-    tolerance: float,
+    has_settled: Callable[[Clustering], bool],
     max_iterations: int = MAX_ITERATIONS,
     scales: np.ndarray | None = None,
+    stride: float = 1.0,
 ) -> tuple[list[Clustering], int]:
-    """Move each start's centers to their members' means until the squared moves sum to ``tolerance``.
+    """Move each start's centers to their members' means until it has settled.
 
+    While the moves keep their direction they are lengthened by ``stride``, which saves passes.
     Returns the last clustering of each start, and the number of passes that they took together.
     """
-    units = 1.0 if scales is None else scales
     results: dict[int, Clustering] = {}
     moving, passes = dict(enumerate(starts)), 0
     while moving and passes < max_iterations:
-        results.update(zip(moving, cluster_around(points, columns, list(moving.values()), scales)))
-        passes += 1
-        moving = {
-            start: result.means
-            for start, result in results.items()
-            if np.square((result.means - result.centers) / units).sum() > tolerance
-        }
+        latest = dict(zip(moving, cluster_around(points, columns, list(moving.values()), scales), strict=True))
+        passes, moving = passes + 1, {}
+        for start, result in latest.items():
+            keeps_direction = start in results and np.vdot(result.moves, results[start].moves) > 0
+            if not has_settled(result):
+                moving[start] = result.means + keeps_direction * (stride - 1) * result.moves
+        results |= latest
     return list(results.values()), passes
 
 

@@ -1,6 +1,6 @@
 """How well margins separate risky customers from the others. Class 1 is the positive one."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from riskloom.functions.columns import local_table
 from riskloom.functions.numbers import magnitude_band, ratio_or_zero
 from riskloom.operators.ranking import running_totals, with_places
-from riskloom.operators.scoring import ORDERING_DECIMALS, RiskModel, margin_of_each
+from riskloom.operators.scoring import ORDERING_DECIMALS, RiskModel, comparable, is_high_risk, margin_of_each
 from riskloom.schema import CUSTOMER, TARGET
 from riskloom.storage.scratch import materialize
 
@@ -18,15 +18,19 @@ METRICS = ("roc_auc", "precision", "recall", "f1", "accuracy")
 _MARGIN_BANDS_PER_UNIT = 4096
 
 
-def evaluate(scored: DataFrame, by: str, score: str = "margin", threshold: float = 0.0) -> DataFrame:
+def evaluate(scored: DataFrame, by: str, as_score: Callable[[Column], Column] | None = None) -> DataFrame:
     """Confusion counts, exact ROC AUC, precision, recall, F1 and accuracy for each value of ``by``.
 
-    A row is predicted positive if its score is strictly above the threshold. The AUC gives tied
-    scores half credit and is null with one class; the other figures are 0 where undefined.
+    A row is predicted positive if its ``margin`` is above 0. The AUC ranks the margins, or what
+    ``as_score`` makes of them. It gives half credit to those that agree to nine decimals, and is null
+    with one class. The other figures are 0 where undefined.
     """
-    counts = materialize(scored.groupBy(by, score).agg(*_class_counts()))
-    flagged = F.col(score) > threshold
-    figures = running_totals(counts, [by], [score], ["negatives"]).groupBy(by).agg(*_confusion(flagged), _area())
+    margin = comparable(F.col("margin"))
+    score, flagged = (as_score(margin) if as_score else margin).alias("score"), is_high_risk(F.col("margin"))
+    hits = [F.count_if(flagged & (F.col(TARGET) == label)).alias(name) for label, name in ((1, "tp"), (0, "fp"))]
+    counts = materialize(scored.groupBy(by, score).agg(*_class_counts(), *hits))
+    confusion = map(F.expr, ("sum(tp) tp", "sum(fp) fp", "sum(positives - tp) fn", "sum(negatives - fp) tn"))
+    figures = running_totals(counts, [by], ["score"], ["negatives"]).groupBy(by).agg(*confusion, _area())
     return figures.select("*", *_rates(METRICS[1:]))
 
 
@@ -43,7 +47,7 @@ def approximate_aucs(customers: DataFrame, models: Sequence[RiskModel], max_erro
     model for which they could exceed the error is ranked exactly instead.
     """
     scored = margin_of_each(customers, models)
-    margin = F.col("margin")
+    margin = comparable(F.col("margin"))
     bands = scored.groupBy("model_no", magnitude_band(margin, _MARGIN_BANDS_PER_UNIT).alias("band")).agg(
         *_class_counts(), (F.min(margin) < F.max(margin)).alias("is_mixed")
     )

@@ -7,7 +7,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-from riskloom.functions.numbers import finite
+from riskloom.functions.numbers import differ, finite
 
 
 @dataclass(frozen=True)
@@ -34,8 +34,14 @@ class Moments:
 
     @property
     def varies(self) -> bool:
-        """Whether there are two distinct values. Rounding can leave a constant a tiny variance."""
-        return self.minimum != self.maximum
+        """Whether two values differ by more than rounding, which can leave a constant a tiny variance."""
+        return self.count > 1 and differ(self.minimum, self.maximum)
+
+    def filled(self, value: float, times: int) -> "Moments":
+        """The moments once gaps have been filled with a value from within the range."""
+        count, gap = self.count + times, value - self.mean
+        variance = (self.variance + gap * gap * times / count) * self.count / count
+        return Moments(count, self.mean + gap * times / count, variance, self.minimum, self.maximum)
 
     @property
     def sample_std(self) -> float | None:
@@ -52,6 +58,9 @@ class Moments:
         return Scaling(self.minimum or 0.0, 1.0)
 
 
+NO_VALUES = Moments(0, None, None, None, None)
+
+
 def column_moments(df: DataFrame, columns: Sequence[str]) -> dict[str, Moments]:
     """The moments of several columns, from one pass."""
     return _unpack(df.agg(_aggregate(columns)).first(), columns) if columns else {}

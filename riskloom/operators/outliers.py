@@ -48,18 +48,22 @@ class Box:
 
     def statistics(self, df: DataFrame) -> DataFrame:
         """One row: the box, the outermost values within the fences, and the counts beyond them."""
+        return df.agg(*self.aggregates())
+
+    def aggregates(self) -> list[Column]:
+        """The columns of :meth:`statistics`, for a pass that also does other work."""
         value = finite(self.column)
         lower, upper = self._number("lower_fence"), self._number("upper_fence")
         inside = F.when(value.between(lower, upper), value)
         box = ("q1", "q2", "q3", "lower_fence", "upper_fence")
-        return df.agg(
+        return [
             F.count(value).alias("value_count"),
             *(self._number(name).alias(name) for name in box),
             F.min(inside).alias("lower_whisker"),
             F.max(inside).alias("upper_whisker"),
             F.count_if(value < lower).alias("low_outliers"),
             F.count_if(value > upper).alias("high_outliers"),
-        )
+        ]
 
     def _number(self, name: str) -> Column:
         return F.lit(getattr(self, name)).cast("double")

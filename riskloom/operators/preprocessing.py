@@ -1,16 +1,16 @@
 """Turning transactions into a numeric matrix: imputed, standardised and one-hot encoded."""
 
-import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from riskloom.errors import MissingInputError
 from riskloom.functions.columns import constant, local_table, named
 from riskloom.functions.numbers import finite, flag, zero_if_missing
 from riskloom.operators.joins import attach
-from riskloom.operators.moments import Scaling
+from riskloom.operators.moments import Moments, Scaling
 from riskloom.operators.quantiles import exact_quantiles
 from riskloom.operators.ranking import with_places
 from riskloom.operators.series import as_tables, stack_values
@@ -21,6 +21,9 @@ from riskloom.storage.versions import VersionedFolder
 
 MATRIX_NUMBERS = (*MONEY_COLUMNS, *AMOUNT_STATS)
 
+# Where a job that learns a preprocessor keeps it within its output.
+PREPROCESSOR_FOLDER = "preprocessor"
+
 _VOCABULARY_SCHEMA = "source_column string, category string, position int"
 
 
@@ -73,8 +76,12 @@ class Preprocessor:
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "Preprocessor":
-        """The preprocessor that was last saved under the path."""
-        version = VersionedFolder(spark, path).current()
+        """The preprocessor that was last saved under the path, or by the job whose output that is."""
+        version = VersionedFolder(spark, path).latest()
+        if version and "rules" not in version.notes:
+            version = VersionedFolder(spark, version.path(PREPROCESSOR_FOLDER)).latest()
+        if version is None:
+            raise MissingInputError(f"no preprocessor has been saved under {path}")
         return cls(
             tuple(version.notes["numbers"]),
             tuple(NumberRule(**rule) for rule in version.notes["rules"]),
@@ -97,6 +104,11 @@ class Preprocessor:
         """The number of columns of the matrix."""
         return len(self.rules) + sum(self.vocabulary_sizes.values())
 
+    @property
+    def matrix_columns(self) -> list[str]:
+        """The encoded columns, in the order of their slots."""
+        return [*(f"{name}_z" for name in self.numbers), *(f"{name}_flags" for name in self.vocabulary_sizes)]
+
     def first_slots(self) -> dict[str, int]:
         """The slot of each categorical column's first category. Slots count from 1."""
         slots, next_slot = {}, len(self.rules) + 1
@@ -137,22 +149,24 @@ class Preprocessor:
         return df
 
     def transform(self, df: DataFrame) -> DataFrame:
-        """Add ``<number>_z``, and ``<category>_flags`` with a single 1, or none if it is unseen."""
-        flags = {}
+        """Add ``<number>_z``, and ``<category>_flags`` with a 1 in its ``_slot``, or none if it is unseen."""
+        encoded, first_slots = {}, self.first_slots()
         for column, size in self.vocabulary_sizes.items():
             position = F.col(f"{column}_position")
             one_hot = F.array_insert(F.array_repeat(F.lit(0), size - 1), position + 1, 1)
-            flags[f"{column}_flags"] = F.coalesce(one_hot, F.array_repeat(F.lit(0), size))
+            encoded[f"{column}_flags"] = F.coalesce(one_hot, F.array_repeat(F.lit(0), size))
+            encoded[f"{column}_slot"] = position + first_slots[column]
         positions = [f"{column}_position" for column in self.vocabulary_sizes]
-        return self.index(df).withColumns(flags).drop(*positions)
+        return self.index(df).withColumns(encoded).drop(*positions)
 
     def matrix(self, df: DataFrame, *keys: str) -> DataFrame:
         """Only the key columns and the encoded ones."""
-        return self.transform(df).select(
-            *keys,
-            *(f"{name}_z" for name in self.numbers),
-            *(f"{name}_flags" for name in self.vocabulary_sizes),
-        )
+        return self.transform(df).select(*keys, *self.matrix_columns)
+
+
+def missing_count(numbers: Sequence[str], categories: Sequence[str] = ()) -> Column:
+    """How many of a row's values in these columns are missing."""
+    return sum((flag(value.isNull()) for value in (*map(finite, numbers), *map(named, categories))), F.lit(0))
 
 
 def category_or_missing(column: str) -> Column:
@@ -169,37 +183,42 @@ def medians(tables: DataFrame | Sequence[DataFrame], columns: Sequence[str]) ->
 def impute(df: DataFrame, numbers: Sequence[str], categories: Sequence[str]) -> DataFrame:
     """Fill numbers with their median and categories with ``missing``; add the ``filled_count``."""
     middle = medians(df, numbers)
-    gaps = [flag(value.isNull()) for value in (*map(finite, numbers), *map(named, categories))]
     return df.withColumns(
         {
             **{name: F.coalesce(finite(name), F.lit(middle.get(name))) for name in numbers},
             **{name: category_or_missing(name) for name in categories},
-            "filled_count": sum(gaps, F.lit(0)),
+            "filled_count": missing_count(numbers, categories),
         }
     )
 
 
 def _fit_numbers(tables: Sequence[DataFrame], columns: Sequence[str]) -> tuple[NumberRule, ...]:
-    middle = medians(tables, columns)
+    """The search for the medians brings the moments along, except those of a table with row weights."""
+    found = exact_quantiles(tables, columns, [0.5])
+    middle = {name: found[name].quantile(0.5) for name in columns if name in found}
+    moments = {name: own.moments.filled(middle[name], own.missing) for name, own in found.items() if own.moments}
+    moments |= _filled_moments(tables, {name: middle[name] for name in middle if name not in moments})
+    return tuple(NumberRule(name, middle[name], **vars(moments[name].scaling)) for name in middle)
+
+
+def _filled_moments(tables: Sequence[DataFrame], middle: dict[str, float]) -> dict[str, Moments]:
     if not middle:
-        return ()
+        return {}
     # Measured from the median, a filled value is 0. The median is also within one standard
     # deviation of the mean, so the variance below loses nothing to cancellation.
     offset = zero_if_missing(F.col("value") - constant(middle, "map<string, double>")[F.col("series")])
-    averages = (
-        stack_values(tables, list(middle))
-        .withColumn("offset", offset)
-        .groupBy("series")
-        .agg(
-            F.expr("sum(offset * weight) / sum(weight)"),
-            F.expr("sum(offset * offset * weight) / sum(weight)"),
-        )
+    figures = (
+        "sum(weight)",
+        "sum(offset * weight) / sum(weight)",
+        "sum(offset * offset * weight) / sum(weight)",
+        "min(value)",
+        "max(value)",
     )
-    rules = {
-        name: NumberRule(name, middle[name], middle[name] + mean, math.sqrt(square - mean * mean) or 1.0)
-        for name, mean, square in averages.collect()
+    values = stack_values(tables, list(middle)).withColumn("offset", offset)
+    return {
+        name: Moments(count, middle[name] + mean, square - mean * mean, low, high)
+        for name, count, mean, square, low, high in values.groupBy("series").agg(*map(F.expr, figures)).collect()
     }
-    return tuple(rules[name] for name in middle)
 
 
 def _fit_vocabulary(df: DataFrame, columns: Sequence[str]) -> tuple[DataFrame, dict[str, int]]:

@@ -3,13 +3,12 @@
 import itertools
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType, StructField
 
 from riskloom.functions.columns import local_table, name_at, named
-from riskloom.functions.numbers import finite, present
-from riskloom.operators.moments import Moments, column_moments
+from riskloom.functions.numbers import differ, finite, present
 from riskloom.operators.quantiles import OrderStatistics, exact_quantiles, quantile_table
 from riskloom.operators.ranking import with_places
 from riskloom.operators.series import group_cells
@@ -38,13 +37,16 @@ def preview(df: DataFrame, rows: int = 5, order: Sequence[str] = ()) -> DataFram
     return (df.orderBy([named(name).asc_nulls_last() for name in order]) if order else df).limit(rows)
 
 
+def presence(df: DataFrame) -> list[Column]:
+    """The aggregates behind :func:`table_overview`: the ``row_count`` and each column's ``present`` values."""
+    counts = F.array(*(F.count(present(field)) for field in df.schema))
+    return [F.count("*").alias("row_count"), counts.alias("present")]
+
+
 def table_overview(df: DataFrame) -> DataFrame:
     """Each column's position and type, and how many of its values are present and missing."""
-    counts = df.agg(
-        F.count("*").alias("row_count"),
-        F.array(*(F.count(present(field)) for field in df.schema)).alias("present"),
-    )
-    return counts.select("row_count", F.posexplode("present").alias("position", "present_count")).select(
+    counts = df.agg(*presence(df)).select("row_count", F.posexplode("present").alias("position", "present_count"))
+    return counts.select(
         name_at("position", df.columns).alias("column_name"),
         (F.col("position") + 1).alias("column_no"),
         name_at("position", [kind for _, kind in df.dtypes]).alias("data_type"),
@@ -59,34 +61,24 @@ def quartiles(df: DataFrame, columns: Sequence[str]) -> dict[str, OrderStatistic
     return exact_quantiles(df, columns, QUARTILES)
 
 
-def column_summary(
-    df: DataFrame,
-    moments: Mapping[str, Moments] | None = None,
-    quantiles: Mapping[str, OrderStatistics] | None = None,
-) -> DataFrame:
+def column_summary(df: DataFrame, totals: Row, found: Mapping[str, OrderStatistics]) -> DataFrame:
     """Missing values of every column; mean, spread, range and quartiles of the numeric ones.
 
-    Moments and quartiles that are already known can be passed in to save their passes.
+    ``totals`` holds the table's :func:`presence` and ``found`` its :func:`quartiles`. Nothing is read.
     """
-    numbers = numeric_columns(df)
-    moments = column_moments(df, numbers) if moments is None else moments
-    quantiles = quartiles(df, numbers) if quantiles is None else quantiles
-    statistics = local_table(
-        df.sparkSession,
-        [
-            (name, m.mean, m.sample_std, m.minimum, *map(quantiles[name].quantile, QUARTILES), m.maximum)
-            for name, m in moments.items()
-            if m.count
-        ],
-        "column_name string, mean_value double, std_value double, min_value double,"
-        " q1 double, q2 double, q3 double, max_value double",
-    )
-    kind = F.when(F.col("column_name").isin(numbers), "number").otherwise("text")
-    return (
-        table_overview(df)
-        .select("column_name", kind.alias("kind"), "row_count", "missing_count", "present_count")
-        .join(statistics, "column_name", "left")
+    rows, numbers = [], numeric_columns(df)
+    for name, count in zip(df.columns, totals.present, strict=True):
+        figures = [None] * 7
+        if name in found:
+            moments, middle = found[name].moments, map(found[name].quantile, QUARTILES)
+            figures = [moments.mean, moments.sample_std, moments.minimum, *middle, moments.maximum]
+        kind = "number" if name in numbers else "text"
+        rows.append((name, kind, totals.row_count, totals.row_count - count, count, *figures))
+    schema = (
+        "column_name string, kind string, row_count bigint, missing_count bigint, present_count bigint,"
+        " mean_value double, std_value double, min_value double, q1 double, q2 double, q3 double, max_value double"
     )
+    return local_table(df.sparkSession, rows, schema)
 
 
 def group_summary(df: DataFrame, by: str, column: str) -> DataFrame:
@@ -106,14 +98,20 @@ def group_summary(df: DataFrame, by: str, column: str) -> DataFrame:
     )
 
 
+def count_values(df: DataFrame, values: Mapping[str, Column]) -> DataFrame:
+    """The stored ``row_count`` of each non-null ``category`` of several named expressions, from one pass."""
+    cells = group_cells(df.withColumn("_rows", F.lit(1)), list(values.values()), ["_rows"])
+    counts = cells.select(name_at("position", list(values)), "text", "_rows")
+    return materialize(counts.toDF("column_name", "category", "row_count"))
+
+
 def value_counts(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """How often each non-null value of each column occurs, ranked from the most frequent."""
-    values = [present(df.schema[name]) for name in columns]
-    counts = materialize(
-        group_cells(df.withColumn("_rows", F.lit(1)), values, ["_rows"])
-        .select(name_at("position", columns), "text", "_rows")
-        .toDF("column_name", "category", "row_count")
-    )
+    return rank_counts(count_values(df, {name: present(df.schema[name]) for name in columns}))
+
+
+def rank_counts(counts: DataFrame) -> DataFrame:
+    """Add each category's ``count_rank`` within its column to the result of :func:`count_values`."""
     placed = with_places(
         counts.withColumn("rarity", -F.col("row_count")), ["column_name"], ["rarity", "category"]
     )
@@ -164,33 +162,27 @@ def correlations(df: DataFrame, columns: Sequence[str]) -> DataFrame:
 
     It is null where either column is constant on those rows. All pairs share one pass.
     """
-    pairs = list(itertools.combinations_with_replacement(range(len(columns)), 2))
-    cells = ", ".join(f"{a}, {b}, c{a}, c{b}" for a, b in pairs)
-    pearson = "try_divide(covar_pop(x, y), stddev_pop(x) * stddev_pop(y))"
-    upper_triangle = (
-        df.select([finite(name).alias(f"c{i}") for i, name in enumerate(columns)])
-        .selectExpr(f"stack({len(pairs)}, {cells}) AS (a, b, x, y)")
-        .dropna()
-        .groupBy("a", "b")
-        .agg(
-            F.count("*").alias("pair_count"),
-            F.expr(f"CASE WHEN min(x) < max(x) AND min(y) < max(y) THEN {pearson} END").alias("r"),
-        )
-    )
-    matrix = local_table(
-        df.sparkSession,
-        [
-            (min(a, b), max(a, b), columns[a], columns[b])
-            for a, b in itertools.product(range(len(columns)), repeat=2)
-        ],
-        "a int, b int, column_a string, column_b string",
-    )
-    return matrix.join(upper_triangle, ["a", "b"], "left").selectExpr(
-        "column_a",
-        "column_b",
-        "coalesce(pair_count, 0) AS pair_count",
-        "if(abs(r) > 1 OR a = b, sign(r), r) AS correlation",
-    )
+    return correlation_matrix(df.sparkSession, df.agg(pair_figures(columns)).first(), columns)
+
+
+def pair_figures(columns: Sequence[str]) -> Column:
+    """The aggregate behind :func:`correlations`: the rows and the correlation of all ``pairs``."""
+    figures = []
+    for a, b in itertools.combinations_with_replacement(list(map(finite, columns)), 2):
+        x, y = (a, b) if a is b else (F.when(b.isNotNull(), a), F.when(a.isNotNull(), b))
+        pearson = F.lit(1.0) if a is b else F.try_divide(F.covar_pop(a, b), F.stddev_pop(x) * F.stddev_pop(y))
+        both_vary = differ(F.min(x), F.max(x)) & differ(F.min(y), F.max(y))
+        figures.append(F.struct(F.count(x).alias("rows"), F.when(both_vary, pearson).alias("pearson")))
+    return F.array(*figures).alias("pairs")
+
+
+def correlation_matrix(spark: SparkSession, totals: Row, columns: Sequence[str]) -> DataFrame:
+    """One row per ordered pair, from a row that holds the columns' :func:`pair_figures`."""
+    cells = {}
+    for (a, b), (rows, pearson) in zip(itertools.combinations_with_replacement(columns, 2), totals.pairs, strict=True):
+        cells[a, b] = cells[b, a] = (rows, pearson and min(max(pearson, -1.0), 1.0))
+    schema = "column_a string, column_b string, pair_count bigint, correlation double"
+    return local_table(spark, [(*pair, *figures) for pair, figures in cells.items()], schema)
 
 
 def _digest(field: StructField) -> Column:

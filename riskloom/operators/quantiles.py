@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from riskloom.functions.columns import local_table
 from riskloom.functions.numbers import magnitude_band
+from riskloom.operators.moments import Moments
 from riskloom.operators.ranking import running_totals
 from riskloom.operators.series import stack_values
 from riskloom.storage.scratch import materialize
@@ -34,9 +35,15 @@ Places = Callable[[int], Iterable[int]]
 
 @dataclass
 class OrderStatistics:
-    """How many values a series has, and those found at some zero-based places in sorted order."""
+    """How many values a series has, and those found at some zero-based places in sorted order.
+
+    The first pass also yields the number of ``missing`` values, and the ``moments`` unless the rows
+    have weights.
+    """
 
     count: int
+    missing: int = 0
+    moments: Moments | None = None
     at: dict[int, float] = field(default_factory=dict)
 
     def quantile(self, level: float) -> float:
@@ -49,6 +56,10 @@ class OrderStatistics:
         """The least value that is at or above the quantile, free of any rounding."""
         return self.at[math.ceil(quantile_position(level, self.count))]
 
+    def nearest_rank(self, level: float) -> float:
+        """The least value that at least this share of the values does not exceed."""
+        return self.at[max(math.ceil(quantile_position(level, self.count + 1)) - 1, 0)]
+
 
 @dataclass(frozen=True)
 class _Cell:
@@ -103,16 +114,6 @@ def quantile_table(values: DataFrame, levels: dict[str, float], series_count: in
     return placed.groupBy("series").agg(*(_interpolate(level).alias(name) for name, level in levels.items()))
 
 
-def sketched_quantiles(values: DataFrame, levels: Sequence[float], rank_error: float) -> DataFrame:
-    """``series``, ``value_count`` and an array of ``estimates``, from a single unweighted pass."""
-    estimates = f"percentile_approx(value, array({', '.join(map(repr, levels))}), {math.ceil(1 / rank_error)})"
-    return (
-        values.where(F.isnotnull("value"))
-        .groupBy("series")
-        .agg(F.count("*").alias("value_count"), F.expr(estimates).alias("estimates"))
-    )
-
-
 def _places_around(levels: Iterable[float], count: int) -> list[int]:
     positions = [quantile_position(level, count) for level in levels]
     return [*map(math.floor, positions), *map(math.ceil, positions)]
@@ -123,8 +124,11 @@ def _close_in(
 ) -> dict[str, OrderStatistics]:
     """Count ``values`` by band, then subdivide within ``values_of`` the series that need it."""
     found, unsettled = {}, []
-    for series, cells in _count_cells(_banded(values).groupBy("series", "band")).groupby("series", observed=True):
-        found[series] = OrderStatistics(int(cells.weight.sum()))
+    bands = _count_cells(_banded(values).groupBy("series", "band"), "avg(value) center", "var_pop(value) variance")
+    totals = bands.groupby("series", observed=True).weight.sum()
+    for series, cells in bands.dropna(subset="band").groupby("series", observed=True):
+        count = int(cells.weight.sum())
+        found[series] = OrderStatistics(count, int(totals[series]) - count, _pooled_moments(cells))
         wanted = set(places(found[series].count))
         unsettled += _settle(found[series], series, cells, 0, wanted, rank_error)
     while unsettled:
@@ -139,11 +143,20 @@ def _close_in(
 
 
 def _banded(values: DataFrame) -> DataFrame:
-    return values.where(F.isnotnull("value")).withColumn("band", magnitude_band(F.col("value"), BAND_RESOLUTION))
+    return values.withColumn("band", magnitude_band(F.col("value"), BAND_RESOLUTION))
+
+
+def _pooled_moments(cells: pd.DataFrame) -> Moments | None:
+    if not cells.weight.equals(cells.rows):
+        return None
+    with np.errstate(over="ignore", invalid="ignore"):
+        mean = np.average(cells.center, weights=cells.rows)
+        variance = np.average(cells.variance + np.square(cells.center - mean), weights=cells.rows)
+    return Moments(int(cells.rows.sum()), *map(float, (mean, variance, cells.low.min(), cells.high.max())))
 
 
-def _count_cells(grouped: GroupedData) -> pd.DataFrame:
-    figures = ("min(value) low", "max(value) high", "sum(weight) weight", "count(*) rows")
+def _count_cells(grouped: GroupedData, *more: str) -> pd.DataFrame:
+    figures = ("min(value) low", "max(value) high", "sum(weight) weight", "count(*) rows", *more)
     # Arrow encodes the series names, since pandas would compare them only up to a NUL character.
     return grouped.agg(*map(F.expr, figures)).toArrow().to_pandas(strings_to_categorical=True).sort_values("low")
 

@@ -124,6 +124,11 @@ class RiskModel:
         return F.sort_array(F.array(*reasons))
 
 
+def comparable(margin: Column) -> Column:
+    """The margin without its last digits, in which equal histories could differ by rounding."""
+    return F.rint(margin * 10.0**ORDERING_DECIMALS) / 10.0**ORDERING_DECIMALS
+
+
 def is_high_risk(margin: Column) -> Column:
     """Whether the probability is strictly above one half."""
     return margin > 0

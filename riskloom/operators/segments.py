@@ -16,12 +16,11 @@ from riskloom.functions.numbers import flag
 from riskloom.operators import lloyd
 from riskloom.operators.kmeans import SEED, STARTS, fit_kmeans
 from riskloom.operators.moments import fit_scalings, standardize
-from riskloom.schema import MEASURES, TARGET
+from riskloom.schema import CUSTOMER, MEASURES, TARGET
 from riskloom.storage.scratch import cached
 
 SEGMENTS = 3
 SCALED_MEASURES = tuple(f"{name}_z" for name in MEASURES)
-MAX_STORED_CENTERS = 1000
 
 _MONETARY = MEASURES.index("monetary")
 _TABLE_SCHEMA = ", ".join(
@@ -58,8 +57,8 @@ def sweep_segment_counts(
     customers: DataFrame, counts: Sequence[int] = range(2, 9), starts: int = STARTS, seed: int = SEED
 ) -> DataFrame:
     """The center, size and inertia of every segment for each number of segments ``k``."""
-    with cached(_points(standardize_measures(customers), SCALED_MEASURES)) as points:
-        fits = fit_kmeans(points, SCALED_MEASURES, counts, starts, seed=seed)
+    with cached(_points(standardize_measures(customers), [CUSTOMER, *SCALED_MEASURES])) as points:
+        fits = fit_kmeans(points, SCALED_MEASURES, CUSTOMER, counts, starts, seed=seed)
     rows = []
     for count, fit in fits.items():
         fit = fit.reordered(np.argsort(fit.centers[:, _MONETARY], kind="stable"))
@@ -90,9 +89,9 @@ class Segmentation:
     @classmethod
     def from_table(cls, table: DataFrame) -> "Segmentation":
         """Load ``segment_id`` and each measure's ``_center`` and ``_scale``."""
-        rows = table.orderBy("segment_id").limit(MAX_STORED_CENTERS + 1).collect()
-        if not 0 < len(rows) <= MAX_STORED_CENTERS:
-            raise InvalidInputError(f"a segmentation needs 1 to {MAX_STORED_CENTERS} centers")
+        rows = table.orderBy("segment_id").collect()
+        if not rows:
+            raise InvalidInputError("a segmentation needs centers, but the table is empty")
         centers, scales = (
             np.array([[row[f"{name}_{part}"] for name in MEASURES] for row in rows], dtype=float)
             for part in ("center", "scale")
@@ -136,8 +135,12 @@ class Segmentation:
         The result can be stored as the new segmentation. It also has each segment's ``customers``
         and the number of iterations, as ``rounds``.
         """
+
+        def has_settled(result: lloyd.Clustering) -> bool:
+            return np.square(result.moves / self.scales).sum() <= tolerance
+
         with cached(_points(customers, MEASURES)) as points:
-            [fit], passes = lloyd.iterate(points, MEASURES, [self.centers], tolerance, max_iterations, self.scales)
+            [fit], passes = lloyd.iterate(points, MEASURES, [self.centers], has_settled, max_iterations, self.scales)
             sizes = self._members(points, fit.means).sizes
         rows = [
             (segment_id, *center, *scale, size, passes)
@@ -155,8 +158,8 @@ class Segmentation:
 
 def _fit_segments(scaled: DataFrame, segments: int, starts: int, seed: int) -> lloyd.Clustering:
     """The best clustering of the standardised measures, from the lowest-spending cluster up."""
-    with cached(_points(scaled, SCALED_MEASURES)) as points:
-        fit = fit_kmeans(points, SCALED_MEASURES, [segments], starts, seed=seed).get(segments)
+    with cached(_points(scaled, [CUSTOMER, *SCALED_MEASURES])) as points:
+        fit = fit_kmeans(points, SCALED_MEASURES, CUSTOMER, [segments], starts, seed=seed).get(segments)
     if fit is None:
         raise FitError(
             f"{segments} segments need at least {segments} customers that have a readable time"

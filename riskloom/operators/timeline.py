@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from riskloom.functions.columns import constant
+from riskloom.functions.money import money_sum
 from riskloom.functions.times import time_parts, transaction_time
 from riskloom.operators.customers import (
     MERGEABLE,
@@ -68,7 +69,7 @@ def _accumulate(monthly: DataFrame, month_count: int) -> DataFrame:
         "month_no",
         F.lead("month_no", default=month_count).over(in_order).alias("next_month_no"),
         F.sum(count).over(so_far).alias("transaction_count"),
-        F.sum(total).over(so_far).alias("total_amount"),
+        money_sum(total, lambda part: F.sum(part).over(so_far)).alias("total_amount"),
         F.sum("squared_deviations").over(so_far).alias("squared_deviations"),
         F.min("min_amount").over(so_far).alias("min_amount"),
         F.max("max_amount").over(so_far).alias("max_amount"),

@@ -2,14 +2,16 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from riskloom.jobs.encode import apply_preprocessor, encode_by_evidence
 from riskloom.operators import importance
 from riskloom.operators.customers import attach_customer_stats, customer_stats
+from riskloom.operators.evidence import EvidenceWeights
 from riskloom.operators.logistic import fit_encoded_matrix
-from riskloom.operators.preprocessing import Preprocessor, impute
+from riskloom.operators.preprocessing import MATRIX_NUMBERS, Preprocessor, impute
 from riskloom.operators.timeline import with_time_features
 from riskloom.plans.inputs import labeled_transactions, raw_transactions
 from riskloom.schema import CATEGORY_COLUMNS, CUSTOMER, MONEY_COLUMNS
-from riskloom.sources.tables import read_table
+from riskloom.sources.tables import read_table, table_path
 from riskloom.storage.scratch import materialize, scratch_path
 
 _FLAG_NAMES = {"product_category_flags": "category_flags", "channel_id_flags": "channel_flags"}
@@ -23,7 +25,7 @@ def impute_missing_values(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fit_preprocessor(spark: SparkSession, data_dir: str) -> DataFrame:
     """Learn and save medians, scaling and vocabularies; return the saved layout of the matrix."""
-    return _saved_preprocessor(spark, data_dir).layout()
+    return Preprocessor.load(spark, _save_preprocessor(spark, data_dir)).layout()
 
 
 def encode_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -36,8 +38,32 @@ def encode_new_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each distinct feed message, encoded with the preprocessor that was saved from the history."""
     feed = read_table(spark, data_dir, "transaction_feed")
     messages = materialize(feed.select("message_id", CUSTOMER, *MONEY_COLUMNS, *CATEGORY_COLUMNS).distinct())
-    matrix = _saved_preprocessor(spark, data_dir).matrix(attach_customer_stats(messages), "message_id")
-    return matrix.withColumnsRenamed(_FLAG_NAMES)
+    preprocessor = Preprocessor.load(spark, _save_preprocessor(spark, data_dir))
+    return preprocessor.matrix(attach_customer_stats(messages), "message_id").withColumnsRenamed(_FLAG_NAMES)
+
+
+def apply_saved_preprocessor(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the encoding job on the pilot book, with the preprocessor that was saved from the history."""
+    book, saved = table_path(data_dir, "pilot_transactions"), _save_preprocessor(spark, data_dir)
+    version = apply_preprocessor(spark, book, saved, scratch_path(spark, "matrix"))
+    return spark.read.parquet(version.path("matrix")).selectExpr(
+        "transaction_id",
+        *(f"{name}_z" for name in MATRIX_NUMBERS),
+        "filled_count",
+        "product_category_slot AS category_slot",
+        "channel_id_slot AS channel_slot",
+    )
+
+
+def woe_encode_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the weight-of-evidence job and return every labelled transaction as it encoded it."""
+    version = encode_by_evidence(spark, table_path(data_dir, "labeled_transactions"), scratch_path(spark, "evidence"))
+    return spark.read.parquet(version.path("encoded"))
+
+
+def information_values(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Candidate features ranked by the information value of their weights of evidence."""
+    return EvidenceWeights.fit(_candidates(spark, data_dir)).information_values()
 
 
 def encoded_matrix_fit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -67,11 +93,11 @@ def _enrich_and_fit(transactions: DataFrame) -> tuple[DataFrame, Preprocessor]:
     return attach_customer_stats(transactions, stats), Preprocessor.fit([transactions, stats])
 
 
-def _saved_preprocessor(spark: SparkSession, data_dir: str) -> Preprocessor:
+def _save_preprocessor(spark: SparkSession, data_dir: str) -> str:
     history = raw_transactions(spark, data_dir)
     path = scratch_path(spark, "preprocessor")
     Preprocessor.fit([history, customer_stats(history)]).save(path)
-    return Preprocessor.load(spark, path)
+    return path
 
 
 def _candidates(spark: SparkSession, data_dir: str) -> list[DataFrame]:

@@ -4,6 +4,7 @@ from riskloom.plans.shared_sql import (
     BIN_NUMBER,
     LABELED,
     MESSAGES,
+    PILOT,
     RAW,
     inner_edges,
     with_customer_stats,
@@ -47,12 +48,18 @@ def _layout(transactions: str) -> str:
     """
 
 
+_ENCODED_NUMBERS = ", ".join(
+    f"""(SELECT (coalesce(t.{name}, fill_value) - mean_value) / scale_value
+        FROM layout WHERE source_column = '{name}') AS {name}_z"""
+    for name in _NUMBERS
+)
+
+
+def _slot(name: str) -> str:
+    return f"(SELECT slot FROM layout WHERE source_column = '{name}' AND category = coalesce(t.{name}, 'missing'))"
+
+
 def _encoded(transactions: str, key: str, learned_from: str) -> str:
-    numbers = ", ".join(
-        f"""(SELECT (coalesce(t.{name}, fill_value) - mean_value) / scale_value
-            FROM layout WHERE source_column = '{name}') AS {name}_z"""
-        for name in _NUMBERS
-    )
     flags = ", ".join(
         f"""(SELECT coalesce(list((category = coalesce(t.{name}, 'missing'))::INT ORDER BY slot), [])
             FROM layout WHERE source_column = '{name}') AS {output}"""
@@ -60,47 +67,81 @@ def _encoded(transactions: str, key: str, learned_from: str) -> str:
     )
     return f"""
         WITH layout AS MATERIALIZED ({_layout(learned_from)})
-        SELECT {key}, {numbers}, {flags} FROM {with_customer_stats(transactions)} t
+        SELECT {key}, {_ENCODED_NUMBERS}, {flags} FROM {with_customer_stats(transactions)} t
     """
 
 
 MATRIX_LAYOUT_SQL = _layout(RAW)
 ENCODED_TRANSACTIONS_SQL = _encoded(RAW, "transaction_id", learned_from=RAW)
 ENCODED_MESSAGES_SQL = _encoded(MESSAGES, "message_id", learned_from=RAW)
+PILOT_MATRIX_SQL = f"""
+    WITH layout AS MATERIALIZED ({MATRIX_LAYOUT_SQL})
+    SELECT transaction_id, {_ENCODED_NUMBERS},
+        {" + ".join(f"({name} IS NULL)::INT" for name in _NUMBERS)} AS filled_count,
+        {_slot("product_category")} AS category_slot, {_slot("channel_id")} AS channel_slot
+    FROM {with_customer_stats(PILOT)} t
+"""
 LABELED_LAYOUT_SQL = _layout(LABELED)
 LABELED_MATRIX_SQL = _encoded(LABELED, "is_high_risk", learned_from=LABELED)
 
-_ALL_BINS = f"""(
-    WITH t AS MATERIALIZED {with_customer_stats(LABELED)},
+_BINNED_CELLS = f"""
+    WITH t AS MATERIALIZED (SELECT *, row_number() OVER () AS row_no FROM {with_customer_stats(LABELED)}),
     numbers AS (
         UNPIVOT (
-            SELECT is_high_risk, round(COLUMNS({[*_NUMBERS, "pricing_strategy"]})::DOUBLE, 6) FROM t
-        ) ON COLUMNS(* EXCLUDE is_high_risk) INTO NAME feature VALUE value
+            SELECT row_no, is_high_risk, round(COLUMNS({[*_NUMBERS, "pricing_strategy"]})::DOUBLE, 6) FROM t
+        ) ON COLUMNS(* EXCLUDE (row_no, is_high_risk)) INTO NAME feature VALUE value
     ), categories AS (
         UNPIVOT (
-            SELECT is_high_risk, product_category, channel_id,
+            SELECT row_no, is_high_risk, product_category, channel_id,
                 hour(started_at)::VARCHAR AS transaction_hour,
                 day(started_at)::VARCHAR AS transaction_day,
                 month(started_at)::VARCHAR AS transaction_month,
                 year(started_at)::VARCHAR AS transaction_year
             FROM t
-        ) ON COLUMNS(* EXCLUDE is_high_risk) INTO NAME feature VALUE value
+        ) ON COLUMNS(* EXCLUDE (row_no, is_high_risk)) INTO NAME feature VALUE value
     ), cells AS (
-        SELECT feature, {BIN_NUMBER}::VARCHAR AS bin_label, is_high_risk
+        SELECT feature, {BIN_NUMBER}::VARCHAR AS bin_label, is_high_risk, row_no
         FROM numbers JOIN {inner_edges("numbers")} USING (feature)
         QUALIFY min(value) OVER (PARTITION BY feature) < max(value) OVER (PARTITION BY feature)
         UNION ALL
-        SELECT feature, value, is_high_risk FROM categories
+        SELECT feature, value, is_high_risk, row_no FROM categories
         QUALIFY min(value) OVER (PARTITION BY feature) < max(value) OVER (PARTITION BY feature)
-    )
+    )"""
+
+_BIN_COUNTS = """(
     SELECT feature, bin_label, count(*) FILTER (is_high_risk IN (0, 1)) AS row_count,
         count(*) FILTER (is_high_risk = 1) AS positives,
         positives / nullif(row_count, 0) AS positive_rate
     FROM cells GROUP BY feature, bin_label
 )"""
 
+_ALL_BINS = f"({_BINNED_CELLS} FROM {_BIN_COUNTS})"
+
 BIN_TARGET_RATES_SQL = f"FROM {_ALL_BINS} WHERE row_count > 0"
 
+_WEIGHTS_BY_FEATURE = ", ".join(
+    f"coalesce(max(weight) FILTER (feature = '{name}'), 0) AS {name}_woe"
+    for name in (
+        *("product_category", "channel_id", "amount", "txn_value", "pricing_strategy"),
+        *("transaction_hour", "transaction_day", "transaction_month", "transaction_year", *_NUMBERS[2:]),
+    )
+)
+
+EVIDENCE_WEIGHTS_SQL = f"""
+    SELECT feature, bin_label,
+        (positives + 0.5) / sum(positives + 0.5) OVER (PARTITION BY feature) AS p,
+        (row_count - positives + 0.5) / sum(row_count - positives + 0.5) OVER (PARTITION BY feature) AS q,
+        ln(p / q) AS weight
+    FROM {_ALL_BINS} WHERE row_count > 0
+"""
+
+EVIDENCE_ENCODING_SQL = f"""
+    {_BINNED_CELLS}
+    SELECT transaction_id, t.is_high_risk, {_WEIGHTS_BY_FEATURE}
+    FROM t LEFT JOIN cells USING (row_no) LEFT JOIN ({EVIDENCE_WEIGHTS_SQL}) USING (feature, bin_label)
+    GROUP BY row_no, transaction_id, t.is_high_risk
+"""
+
 FEATURE_IMPORTANCE_SQL = f"""
     SELECT feature, count(positive_rate) AS bin_count,
         stddev_samp(positive_rate) AS importance_score,

@@ -10,9 +10,8 @@ from riskloom.operators import profiling
 from riskloom.operators.distributions import density_curves, histograms
 from riskloom.operators.outliers import Box
 from riskloom.operators.preprocessing import category_or_missing
-from riskloom.operators.quantiles import exact_quantiles, sketched_quantiles
+from riskloom.operators.quantiles import exact_quantiles
 from riskloom.operators.ranking import with_percentile_ranks
-from riskloom.operators.series import stack_values
 from riskloom.plans.inputs import raw_transactions
 from riskloom.schema import CUSTOMER, MONEY_COLUMNS
 from riskloom.sources.tables import table_path
@@ -114,10 +113,11 @@ def exact_amount_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_amount_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The percentiles 1 to 99 of each money column from one pass, off by under 0.1% of the rows."""
-    values = stack_values(raw_transactions(spark, data_dir), MONEY_COLUMNS)
-    return (
-        sketched_quantiles(values, _PERCENTILES, rank_error=0.0005)
-        .select("*", F.posexplode("estimates").alias("position", "estimate"))
-        .selectExpr("series AS column_name", "position + 1 AS level_pct", "value_count", "estimate")
-    )
+    """The percentiles 1 to 99 of each money column, off by under 0.1% of the rows."""
+    found = exact_quantiles(raw_transactions(spark, data_dir), MONEY_COLUMNS, _PERCENTILES, rank_error=0.0009)
+    rows = [
+        (name, percent, values.count, values.nearest_rank(level))
+        for name, values in found.items()
+        for percent, level in enumerate(_PERCENTILES, start=1)
+    ]
+    return local_table(spark, rows, "column_name string, level_pct int, value_count bigint, estimate double")

@@ -27,6 +27,7 @@ _FINITE_MONEY = """
 # Transactions with missing money as null and their time as `started_at`.
 RAW = f"(SELECT {_FINITE_MONEY}, {_READABLE_TIME} AS started_at FROM raw_transactions)"
 LABELED = f"(SELECT {_FINITE_MONEY}, transaction_time AS started_at FROM labeled_transactions)"
+PILOT = f"(SELECT {_FINITE_MONEY}, transaction_time AS started_at FROM pilot_transactions)"
 MESSAGES = f"""(
     SELECT DISTINCT ON (message_id) {_FINITE_MONEY}, {_READABLE_TIME} AS started_at
     FROM transaction_feed

@@ -3,11 +3,14 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from riskloom.functions.numbers import sigmoid
+from riskloom.jobs.retrain import retrain
 from riskloom.jobs.train import train
 from riskloom.operators import metrics, splits
+from riskloom.operators.backtest import backtest, lapses
 from riskloom.operators.logistic import fit_logistic
 from riskloom.operators.tuning import grid_search
-from riskloom.plans.inputs import registry, training_customers
+from riskloom.plans.inputs import raw_transactions, registry, segmentation, training_customers
 from riskloom.schema import CUSTOMER, TARGET
 from riskloom.sources.registry import ModelRegistry
 from riskloom.sources.tables import table_path
@@ -40,6 +43,32 @@ def train_with_proxy_target(spark: SparkSession, data_dir: str) -> DataFrame:
     return run.record_table().drop("given_positives")
 
 
+def retrain_and_promote(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Train on top of the stored models, serve the better one, and return both models' scores."""
+    models = ModelRegistry(spark, scratch_path(spark, "registry"))
+    models.start_from(table_path(data_dir, "risk_models"))
+    contest = retrain(spark, table_path(data_dir, "labeled_transactions"), models.path)
+    old, new = models.get(contest.old_version), models.latest()
+    figures = {"old_auc": contest.old_auc, "new_auc": contest.new_auc}
+    versions = {"old_version": old, "serving_version": models.serving(), "latest_version": new}
+    return contest.run.customers.select(
+        CUSTOMER,
+        TARGET,
+        "in_test",
+        F.lit(contest.run.record["best_c"]).alias("best_c"),
+        sigmoid(old.margin()).alias("old_score"),
+        sigmoid(new.margin()).alias("new_score"),
+        *(F.lit(value).cast("double").alias(name) for name, value in figures.items()),
+        *(model.version_column().alias(name) for name, model in versions.items()),
+    )
+
+
+def backtest_risk_signals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How well each stored model and proxy label foretold who would not transact in the last 90 days."""
+    models = registry(spark, data_dir).all_models()
+    return backtest(lapses(raw_transactions(spark, data_dir)), models, segmentation(spark, data_dir))
+
+
 def holdout_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """A repeatable random fifth of the customers, set aside for testing."""
     return splits.holdout_split(training_customers(spark, data_dir).select(CUSTOMER, TARGET))

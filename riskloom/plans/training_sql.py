@@ -1,6 +1,6 @@
 """The results of the fold and evaluation queries, stated in DuckDB SQL."""
 
-from riskloom.plans.shared_sql import TRAINING_CUSTOMERS, scored
+from riskloom.plans.shared_sql import RAW, TRAINING_CUSTOMERS, customers_of, scored, with_rank_label, with_segment
 
 _CONFUSION = """
     count(*) FILTER (flagged AND is_high_risk = 1) AS tp,
@@ -57,3 +57,28 @@ DECILE_LIFT_SQL = f"""
         sum(positives) OVER (ORDER BY decile) / nullif(sum(positives) OVER (), 0) AS captured_share
     FROM deciles
 """
+
+BACKTEST_SQL = f"""
+    WITH timed AS (SELECT *, started_at <= max(started_at) OVER () - INTERVAL 90 DAY AS is_past FROM {RAW}),
+    past AS MATERIALIZED (
+        SELECT *, NOT EXISTS (FROM timed WHERE NOT is_past AND customer_id = c.customer_id) AS gone
+        FROM {with_rank_label(with_segment(customers_of("(FROM timed WHERE is_past)")))} c
+        WHERE average_amount IS NOT NULL
+    ), signals AS (
+        SELECT 'model_' || model_version AS signal, round(margin, 9) AS value, gone FROM {scored("past", "risk_models")}
+        UNION ALL SELECT 'rank_proxy', rank_label, gone FROM past
+        UNION ALL SELECT 'segment_proxy', segment_label, gone FROM past
+    ), ranked AS (
+        SELECT *, rank() OVER (PARTITION BY signal ORDER BY value)
+            + (count(*) OVER (PARTITION BY signal, value) - 1) / 2 AS place
+        FROM signals
+    )
+    SELECT signal, count(gone) AS customers, count(*) FILTER (gone) AS lapsed,
+        count(*) FILTER (value > 0) AS flagged, count(*) FILTER (gone AND value > 0) AS caught,
+        coalesce(caught / nullif(flagged, 0), 0) AS precision, coalesce(caught / nullif(lapsed, 0), 0) AS recall,
+        (sum(place) FILTER (gone) - lapsed * (lapsed + 1) / 2) / nullif(lapsed * (customers - lapsed), 0) AS roc_auc
+    FROM (
+        SELECT unnest(list('model_' || model_version) || ['rank_proxy', 'segment_proxy']) AS signal FROM risk_models
+    ) LEFT JOIN ranked USING (signal)
+    GROUP BY signal
+"""

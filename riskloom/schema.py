@@ -85,7 +85,7 @@ TIME_PARTS = ("transaction_hour", "transaction_day", "transaction_month", "trans
 MONEY_COLUMNS = ("amount", "txn_value")
 CATEGORY_COLUMNS = ("product_category", "channel_id")
 MARKET_COLUMNS = ("currency_code", "country_code")
-ID_COLUMNS = ("transaction_id", "batch_id", "account_id", "customer_id", "message_id", "line_id")
+ID_COLUMNS = ("transaction_id", "batch_id", "account_id", "customer_id", "message_id", "line_id", "source_file")
 NON_PREDICTORS = (*ID_COLUMNS, *TIME_COLUMNS, *MARKET_COLUMNS)
 
 # Per-customer figures: those added to each transaction, the model's inputs, and those clustered.

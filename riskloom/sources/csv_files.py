@@ -1,17 +1,16 @@
-"""Headered CSV files: writing them without loss, and reading ours or anyone else's."""
+"""Headered CSV files that come back without loss, and the names and types of foreign ones."""
 
 import json
 import uuid
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql.types import StructType
 
-from riskloom.errors import InvalidInputError
-from riskloom.functions.columns import local_table, named
-from riskloom.functions.csv_fields import field_kind, split_fields, unless_marker
-from riskloom.functions.numbers import parse_whole, present
+from riskloom.functions.columns import local_table
+from riskloom.functions.csv_fields import field_kind
+from riskloom.functions.numbers import present
 from riskloom.schema import EXPORT_HEADER, EXTRACT_HEADER
 from riskloom.storage import filesystem
 
@@ -47,31 +46,22 @@ def write_csv(df: DataFrame, path: str, *, keep_empty_text: bool = True) -> None
     filesystem.write_text(df.sparkSession, f"{path}/{_SCHEMA_FILE}", df.schema.json())
 
 
-def read_csv(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame:
-    """Read a CSV file or a folder of them.
+def is_own_csv(spark: SparkSession, path: str) -> bool:
+    """Whether the path is a folder that :func:`write_csv` made."""
+    return filesystem.is_file(spark, f"{path}/{_SCHEMA_FILE}")
 
-    A folder made by :func:`write_csv` comes back as it was written, and text such as ``NA`` stays
-    text. In any other file the known header names become their column names and missing markers
-    become null. Columns are then typed by ``schema``, matched by name, and where that is silent,
-    by the evidence of every row. An overlong row, or a value that does not fit its given type,
-    fails the read; ingest such files line by line instead.
-    """
-    filesystem.require(spark, path)
-    if filesystem.is_file(spark, f"{path}/{_SCHEMA_FILE}"):
-        return _read_own(spark, path)
 
-    text = with_standard_names(_read_as_text(spark, path))
-    types = {field.name: field.dataType.simpleString() for field in schema or ()}
-    if untyped := [name for name in text.columns if name not in types]:
-        fields = text.select(F.array(*map(named, untyped)).alias("fields"))
-        types.update(type_evidence(fields, untyped).select("column_name", "inferred_type").collect())
-    return text.select([_typed(name, types[name]).alias(name) for name in text.columns])
+def read_csv(spark: SparkSession, path: str) -> DataFrame:
+    """A folder made by :func:`write_csv`, as it was written. Text such as ``NA`` stays text."""
+    schema = StructType.fromJson(json.loads(filesystem.read_bytes(spark, f"{path}/{_SCHEMA_FILE}")))
+    reader = spark.read.options(**_DIALECT, multiLine=True, enforceSchema=False, mode="FAILFAST")
+    # A bare empty field is null in any case. Naming an unused null text keeps "" from being one.
+    return reader.csv(path, schema, lineSep="\n", nullValue=uuid.uuid4().hex)
 
 
-def with_standard_names(df: DataFrame) -> DataFrame:
-    """Rename columns such as ``CustomerId`` to the names that the operators use."""
-    known = EXPORT_HEADER | EXTRACT_HEADER
-    return df.toDF(*(known.get(name, name) for name in df.columns))
+def standard_name(name: str) -> str:
+    """The name that the operators use for a header name such as ``CustomerId``."""
+    return (EXPORT_HEADER | EXTRACT_HEADER).get(name, name)
 
 
 def type_evidence(lines: DataFrame, names: Sequence[str]) -> DataFrame:
@@ -101,39 +91,3 @@ def type_evidence(lines: DataFrame, names: Sequence[str]) -> DataFrame:
         .agg(*totals)
         .withColumn("inferred_type", inferred_type)
     )
-
-
-def _read_own(spark: SparkSession, path: str) -> DataFrame:
-    schema = StructType.fromJson(json.loads(filesystem.read_bytes(spark, f"{path}/{_SCHEMA_FILE}")))
-    reader = spark.read.options(**_DIALECT, multiLine=True, enforceSchema=False, mode="FAILFAST")
-    # A bare empty field is null in any case. Naming an unused null text keeps "" from being one.
-    return reader.csv(path, schema, lineSep="\n", nullValue=uuid.uuid4().hex)
-
-
-def _read_as_text(spark: SparkSession, path: str) -> DataFrame:
-    """Every field as text. A short row is padded with nulls, but a long one is never cut."""
-    # Unless some line leaves a quote open, rows are lines and a large file is read by many tasks.
-    quotes = F.octet_length("value") - F.octet_length(F.replace("value", F.lit('"')))
-    spans_lines = not spark.read.text(path).where(quotes % 2 == 1).isEmpty()
-    reader = spark.read.options(**_DIALECT, multiLine=spans_lines, enforceSchema=False, columnPruning=False)
-    header = reader.csv(path).schema
-    if not header.names:
-        raise InvalidInputError(f"there is no CSV header in {path}")
-    # Spark fills this column for rows of either wrong length.
-    flagged = StructType([*header, StructField("_misfit", StringType())])
-    misfit = F.col("_misfit")
-    is_overlong = misfit.isNotNull() & (
-        named(header.names[-1]).isNotNull() | (F.size(split_fields(misfit)) > len(header))
-    )
-    complaint = F.concat(F.lit("a row has more fields than the header: "), misfit)
-    rows = reader.csv(path, flagged, columnNameOfCorruptRecord="_misfit")
-    return rows.where(F.when(is_overlong, F.raise_error(complaint)).otherwise(True)).drop("_misfit")
-
-
-def _typed(name: str, data_type: str) -> Column:
-    text = unless_marker(named(name))
-    if data_type == "string":
-        return text
-    value = (parse_whole(text) if data_type in ("int", "bigint") else text).try_cast(data_type)
-    complaint = F.concat(F.lit(f"column {name} must hold {data_type} values, but has: "), text)
-    return F.when(text.isNotNull(), F.coalesce(value, F.raise_error(complaint)))

@@ -1,18 +1,13 @@
 """Transaction exports read line by line, so that a bad line can be set aside with its address."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, LongType
 
-from riskloom.functions.columns import computed_once
-from riskloom.functions.csv_fields import split_fields, unless_marker
-from riskloom.functions.numbers import parse_decimal, parse_whole
 from riskloom.schema import EXPORT_HEADER, TRANSACTION_SCHEMA
-from riskloom.sources.csv_files import type_evidence
+from riskloom.sources.csv_lines import infer_types, line_kind, parse_lines
 from riskloom.sources.tables import holds_parquet
 from riskloom.sources.text_lines import read_numbered_lines
 
-_NUMBER_PARSERS = {LongType(): parse_whole, DoubleType(): parse_decimal}
+EXPORT_HEADER_LINE = ",".join(EXPORT_HEADER)
 
 
 def read_export_lines(spark: SparkSession, path: str) -> DataFrame:
@@ -29,34 +24,13 @@ def parse_export_lines(lines: DataFrame) -> DataFrame:
     Headers and blank lines are left out, and absent trailing fields are null. The problem is
     ``quoting``, ``too_many_fields`` or ``bad_number``; a line that has one has no values.
     """
-    contents = F.transform(split_fields(F.col("line_text")), unless_marker)
-    values, unreadable = {}, F.lit(False)
-    for position, field in enumerate(TRANSACTION_SCHEMA):
-        text = F.get("contents", position)
-        if parse := _NUMBER_PARSERS.get(field.dataType):
-            values[field.name] = parse(text)
-            unreadable |= text.isNotNull() & F.isnull(field.name)
-        else:
-            values[field.name] = text
-    problem = (
-        F.when(F.isnull("contents"), "quoting")
-        .when(F.size("contents") > len(EXPORT_HEADER), "too_many_fields")
-        .when(unreadable, "bad_number")
-    )
-    is_sound = F.isnull("problem")
-    typed = _data_lines(lines).withColumn("contents", contents).withColumns(values)
-    return computed_once(typed.withColumn("problem", problem), "problem", *values).select(
-        *lines.columns, "problem", *(F.when(is_sound, F.col(name)).alias(name) for name in values)
-    )
+    return parse_lines(_data_lines(lines), TRANSACTION_SCHEMA)
 
 
 def infer_export_schema(lines: DataFrame) -> DataFrame:
     """The type of each export column, judged by every line that can be split into fields."""
-    fields = computed_once(_data_lines(lines).select(split_fields(F.col("line_text")).alias("fields")), "fields")
-    fits_header = F.size("fields").between(1, len(EXPORT_HEADER))
-    return type_evidence(fields.where(fits_header), list(EXPORT_HEADER))
+    return infer_types(_data_lines(lines), list(EXPORT_HEADER))
 
 
 def _data_lines(lines: DataFrame) -> DataFrame:
-    text = F.col("line_text")
-    return lines.where((F.trim(text) != "") & (text != ",".join(EXPORT_HEADER)))
+    return lines.where(line_kind(EXPORT_HEADER_LINE) == "data")

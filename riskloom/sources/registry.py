@@ -1,11 +1,16 @@
-"""The model registry: a Parquet table with one row per version, which is only ever added to."""
+"""The model registry: a Parquet table with one row per version, which is only ever added to.
+
+A version may get an alias when it is registered. Later moves of an alias are logged beside the
+table, so that going back to an older model adds no version and leaves the latest one as it is.
+"""
 
 import dataclasses
 import datetime
 import json
 from typing import Any
+from urllib.parse import quote
 
-from pyspark.sql import Column, DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from riskloom.errors import InvalidInputError, ModelNotFoundError
@@ -15,9 +20,9 @@ from riskloom.operators.moments import Scaling
 from riskloom.operators.scoring import RiskModel, Term
 from riskloom.schema import FEATURES
 from riskloom.storage import filesystem
+from riskloom.storage.versions import VersionedFolder
 
 SERVING_ALIAS = "production"
-MAX_COMPARED_MODELS = 10_000
 
 # The parts of a training run's record that get columns; all of it is in `run_record`, as JSON.
 # Models from elsewhere may lack these columns.
@@ -36,36 +41,51 @@ class ModelRegistry:
         self.path = path.rstrip("/")
 
     def table(self) -> DataFrame:
-        """Every version with its coefficients and recorded figures."""
+        """Every version with its coefficients, its recorded figures and the alias it was registered with."""
         if not filesystem.exists(self.spark, self.path):
             return local_table(self.spark, [], _SCHEMA)
         return self.spark.read.schema(_SCHEMA).parquet(self.path)
 
+    def start_from(self, table: str) -> None:
+        """Fill an empty registry with a copy of a table of models, which may be a single file."""
+        self._require_folder()
+        if not self.table().isEmpty():
+            raise InvalidInputError(f"the registry {self.path} already has models")
+        filesystem.require(self.spark, table)
+        ModelRegistry(self.spark, table).table().write.mode("append").parquet(self.path)
+
     def latest(self) -> RiskModel:
         """The highest version."""
-        return _model(self._highest())
+        return _model(self._rows()[-1])
 
     def serving(self, alias: str = SERVING_ALIAS) -> RiskModel:
-        """The highest version that has the alias, or the latest model if none has."""
-        return _model(self._highest(F.col("model_alias").eqNullSafe(alias)))
+        """The model that last got the alias. Only ``production`` falls back to the latest model."""
+        rows, move = self._rows(), self._moves(alias).latest()
+        since = move.notes["latest_version"] if move else rows[0].model_version - 1
+        if registered := [row for row in rows if row.model_alias == alias and row.model_version > since]:
+            return _model(registered[-1])
+        if move:
+            return self.get(move.notes["model_version"])
+        if alias != SERVING_ALIAS:
+            raise ModelNotFoundError(f"no model in {self.path} has the alias {alias}")
+        return _model(rows[-1])
 
     def get(self, version: int) -> RiskModel:
         """One particular version."""
-        return _model(self._row(version))
+        for row in self._rows():
+            if row.model_version == version:
+                return _model(row)
+        raise ModelNotFoundError(f"there is no model version {version} in {self.path}")
 
     def all_models(self) -> list[RiskModel]:
         """Every version, oldest first."""
-        rows = self.table().orderBy("model_version").limit(MAX_COMPARED_MODELS + 1).collect()
-        if not rows:
-            raise ModelNotFoundError(f"no model is registered in {self.path}")
-        if len(rows) > MAX_COMPARED_MODELS:
-            raise InvalidInputError(f"cannot load more than {MAX_COMPARED_MODELS} models at once")
-        return [_model(row) for row in rows]
+        return [_model(row) for row in self._rows()]
 
     def register(self, model: RiskModel, alias: str | None = None, record: dict[str, Any] | None = None) -> RiskModel:
         """Store the model and its training record as the next version, and return it with that version."""
         if tuple(term.feature for term in model.terms) != FEATURES:
             raise InvalidInputError(f"a registered model must use the features {FEATURES}")
+        self._require_folder()
         version = (self.table().agg(F.max("model_version")).first()[0] or 0) + 1
         # Claiming the number keeps two runs from both taking it.
         while not filesystem.claim(self.spark, f"{self.path}/_versions/{version}"):
@@ -82,21 +102,26 @@ class ModelRegistry:
         return dataclasses.replace(model, version=version)
 
     def promote(self, version: int, alias: str = SERVING_ALIAS) -> RiskModel:
-        """Put a version into service, or back into it, by registering a copy under the alias."""
-        row = self._row(version)
-        return self.register(_model(row), alias, {**json.loads(row.run_record or "{}"), "copy_of": version})
-
-    def _row(self, version: int) -> Row:
-        row = self.table().where(F.col("model_version") == version).first()
-        if row is None:
-            raise ModelNotFoundError(f"there is no model version {version} in {self.path}")
-        return row
-
-    def _highest(self, *preferred: Column) -> Row:
-        row = self.table().orderBy(*(key.desc() for key in preferred), F.desc("model_version")).first()
-        if row is None:
+        """Put a version into service, or back into it, by moving the alias."""
+        self._require_folder()
+        model, latest = self.get(version), self.latest()
+        with self._moves(alias).publish() as move:
+            move.notes.update(model_version=version, latest_version=latest.version)
+        return model
+
+    def _moves(self, alias: str) -> VersionedFolder:
+        return VersionedFolder(self.spark, f"{self.path}/_aliases/alias-{quote(alias, safe='')}")
+
+    def _rows(self) -> list[Row]:
+        """One small row per training run, oldest first."""
+        rows = self.table().select("model_version", "model_alias", *_NUMBERS).collect()
+        if not rows:
             raise ModelNotFoundError(f"no model is registered in {self.path}")
-        return row
+        return sorted(rows, key=lambda row: row.model_version)
+
+    def _require_folder(self) -> None:
+        if filesystem.is_file(self.spark, self.path):
+            raise InvalidInputError(f"{self.path} is a single file, which can only be read; start a registry from it")
 
 
 def _model(row: Row) -> RiskModel:

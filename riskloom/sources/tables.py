@@ -1,12 +1,17 @@
 """Finding out what a path holds and reading it as a table."""
 
+import logging
+from dataclasses import dataclass, field
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from riskloom.errors import MissingInputError
+from riskloom.functions.times import time_column, transaction_time
 from riskloom.schema import TRANSACTION_SCHEMA
-from riskloom.sources.csv_files import read_csv, with_standard_names
+from riskloom.sources.csv_files import is_own_csv, read_csv, standard_name
+from riskloom.sources.csv_lines import CsvLoad, load_csv
 from riskloom.storage import filesystem
 from riskloom.storage.scratch import materialize
 from riskloom.storage.versions import VersionedFolder
@@ -16,6 +21,39 @@ MAIN_TABLE = "main_table"
 
 _PARQUET_SIGNATURE = b"PAR1"
 
+log = logging.getLogger(__name__)
+
+
+@dataclass(frozen=True)
+class ReadOptions:
+    """How a book of transactions is written. Nothing here is ever guessed from the data.
+
+    ``schema`` types the columns of a foreign CSV file, and ``None`` infers all of them. ``header`` and
+    ``multi_line`` are those of :func:`load_csv`. A bad line fails the read with its address, unless
+    ``bad_lines`` names a folder to set such lines aside in. ``time_format``, such as
+    ``DD/MM/YYYY hh:mm``, replaces ISO as the form of the times.
+    """
+
+    schema: StructType | None = field(default_factory=lambda: TRANSACTION_SCHEMA)
+    header: str | None = None
+    multi_line: bool = False
+    bad_lines: str | None = None
+    time_format: str | None = None
+
+    def load_csv(self, spark: SparkSession, path: str) -> CsvLoad:
+        """Parse the foreign CSV files at the path."""
+        filesystem.require(spark, path)
+        return load_csv(spark, path, self.schema, self.header, self.multi_line)
+
+    def with_times_read(self, transactions: DataFrame) -> DataFrame:
+        """Turn times in the given format into timestamps."""
+        if self.time_format is None:
+            return transactions
+        return transactions.withColumn(time_column(transactions), transaction_time(transactions, self.time_format))
+
+
+STRICT = ReadOptions()
+
 
 def table_path(data_dir: str, name: str) -> str:
     """Where a folder of standard tables keeps the named one."""
@@ -33,25 +71,23 @@ def read_parquet(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
-def read_transactions(
-    spark: SparkSession, path: str, schema: StructType | None = TRANSACTION_SCHEMA
-) -> DataFrame:
-    """Read transactions from Parquet, from headered CSV, or from another job's output folder.
-
-    ``schema`` types the columns of a CSV file; pass ``None`` to infer all of them.
-    """
+def read_transactions(spark: SparkSession, path: str, options: ReadOptions = STRICT) -> DataFrame:
+    """Read transactions from Parquet, from headered CSV, or from another job's output folder."""
     path = resolve(spark, path)
-    if holds_parquet(spark, path):
-        return with_standard_names(spark.read.parquet(path))
-    return read_csv(spark, path, schema)
+    if is_own_csv(spark, path):
+        transactions = read_csv(spark, path)
+    elif holds_parquet(spark, path):
+        transactions = spark.read.parquet(path)
+        transactions = transactions.toDF(*map(standard_name, transactions.columns))
+    else:
+        transactions = _read_foreign_csv(spark, path, options)
+    return options.with_times_read(transactions)
 
 
-def read_for_many_passes(
-    spark: SparkSession, path: str, schema: StructType | None = TRANSACTION_SCHEMA
-) -> DataFrame:
-    """Like :func:`read_transactions`, but CSV is parsed once into a scratch table of columns."""
-    transactions = read_transactions(spark, path, schema)
-    return transactions if holds_parquet(spark, resolve(spark, path)) else materialize(transactions)
+def read_for_many_passes(spark: SparkSession, path: str, options: ReadOptions = STRICT) -> DataFrame:
+    """Like :func:`read_transactions`, but no CSV is parsed more than once."""
+    transactions = read_transactions(spark, path, options)
+    return materialize(transactions) if is_own_csv(spark, resolve(spark, path)) else transactions
 
 
 def resolve(spark: SparkSession, path: str) -> str:
@@ -79,3 +115,16 @@ def fingerprint(spark: SparkSession, path: str) -> str:
     files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(path)
     digest = F.bit_xor(F.xxhash64("path", "length", "modificationTime"))
     return files.agg(F.concat_ws("-", F.count("*"), F.hex(digest))).first()[0]
+
+
+def _read_foreign_csv(spark: SparkSession, path: str, options: ReadOptions) -> DataFrame:
+    load = options.load_csv(spark, path)
+    if options.bad_lines is None:
+        load.require_sound()
+        return load.rows()
+    with VersionedFolder(spark, options.bad_lines).publish() as version:
+        load.bad_lines().write.parquet(version.path("rejected"))
+        version.notes.update(source=path, **load.counts())
+    if version.notes["rejected"]:
+        log.warning("lines of %s were set aside in %s: %s", path, version.folder, version.notes["rejected"])
+    return load.rows()

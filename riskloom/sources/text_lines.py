@@ -7,28 +7,35 @@ from riskloom.operators.ranking import running_totals
 from riskloom.storage.scratch import materialize
 
 
-def read_numbered_lines(spark: SparkSession, path: str) -> DataFrame:
-    """``file_name`` and ``line_text``, with ``line_no`` in the file and ``line_id`` across all files.
+def read_lines(spark: SparkSession, path: str, separator: str | None = None) -> DataFrame:
+    """``file_name`` and ``line_text``, with the ``block`` of the file and a ``serial`` that counts up in it."""
+    return spark.read.text(path, lineSep=separator, recursiveFileLookup=True).select(
+        F.col("_metadata.file_path").alias("file_name"),
+        F.col("_metadata.file_block_start").alias("block"),
+        F.monotonically_increasing_id().alias("serial"),
+        F.col("value").alias("line_text"),
+    )
+
+
+def with_line_numbers(lines: DataFrame) -> DataFrame:
+    """Add ``line_no`` in the file and ``line_id`` across files to a stored table of all lines.
 
     Both count from 1, the latter through the files in order of name. Large files are read in blocks
     by many tasks; a line's number is its place in its block plus the lengths of earlier blocks.
     """
-    lines = materialize(
-        spark.read.text(path).select(
-            F.col("_metadata.file_path").alias("file_name"),
-            F.col("_metadata.file_block_start").alias("block"),
-            F.monotonically_increasing_id().alias("serial"),
-            F.col("value").alias("line_text"),
-        )
-    )
     blocks = materialize(
-        lines.groupBy(F.lit(path).alias("source"), "file_name", "block").agg(
+        lines.groupBy(F.lit(True).alias("all_files"), "file_name", "block").agg(
             F.count("*").alias("lines"), F.min("serial").alias("first_serial")
         )
     )
-    blocks = running_totals(blocks, ["source"], ["file_name", "block"], ["lines"])
+    blocks = running_totals(blocks, ["all_files"], ["file_name", "block"], ["lines"])
     blocks = blocks.withColumn("before_file", F.min("lines_before").over(Window.partitionBy("file_name")))
     line_id = F.expr("lines_before + serial - first_serial + 1")
     return lines.join(materialize(blocks), ["file_name", "block"]).select(
-        line_id.alias("line_id"), "file_name", (line_id - F.col("before_file")).alias("line_no"), "line_text"
+        *lines.columns, line_id.alias("line_id"), (line_id - F.col("before_file")).alias("line_no")
     )
+
+
+def read_numbered_lines(spark: SparkSession, path: str) -> DataFrame:
+    """``line_id``, ``file_name``, ``line_no`` and ``line_text`` of every line."""
+    return with_line_numbers(materialize(read_lines(spark, path))).select("line_id", "file_name", "line_no", "line_text")

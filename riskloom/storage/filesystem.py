@@ -62,6 +62,13 @@ def claim(spark: SparkSession, path: str) -> bool:
     return system.createNewFile(location)
 
 
+def rename(spark: SparkSession, path: str, new_path: str) -> None:
+    """Give a file or folder a name that is not taken yet."""
+    system, location = locate(spark, path)
+    if exists(spark, new_path) or not system.rename(location, locate(spark, new_path)[1]):
+        raise OSError(f"could not rename {path} to {new_path}")
+
+
 def own(path: str) -> str:
     """Record that this run is making a new folder, which is what allows :func:`remove_own`."""
     _made_in_this_run.add(path)

@@ -16,14 +16,15 @@ class KeyedTable:
     """A full copy of the table followed by sets of changed rows. A null key is a key too.
 
     After ``max_changes`` sets the next update writes a full copy again, so reading stays cheap
-    however long a stream runs.
+    however long a stream runs. With ``sort_by``, a filter on that column skips most of each file.
     """
 
-    def __init__(self, spark: SparkSession, path: str, key: str, *, max_changes: int = 16):
+    def __init__(self, spark: SparkSession, path: str, key: str, *, max_changes: int = 16, sort_by: str | None = None):
         self.spark = spark
         self.versions = VersionedFolder(spark, path)
         self.key = key
         self.max_changes = max_changes
+        self.sort_by = sort_by
 
     def read(self) -> DataFrame:
         """The current rows."""
@@ -55,7 +56,7 @@ class KeyedTable:
             rows.write.parquet(version.path("changes"))
             changes = self.spark.read.schema(rows.schema).parquet(version.path("changes"))
             rows = self._overlay([changes, *map(self._rows, parts)])
-        rows.write.parquet(version.path("rows"))
+        (rows.sortWithinPartitions(self.sort_by) if self.sort_by else rows).write.parquet(version.path("rows"))
         version.notes.update(full_copy=is_full_copy, schema=rows.schema.jsonValue())
 
     def _parts(self) -> list[Version]:

@@ -9,9 +9,11 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 
 from riskloom.errors import ConfigurationError
+from riskloom.session import session_defaults
 from riskloom.storage import filesystem
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+SHUFFLE_CLEANUP = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
 _RUN_FOLDER = f"riskloom-{uuid.uuid4().hex}"
 
@@ -33,6 +35,12 @@ def materialize(df: DataFrame) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def materialize_and_release(df: DataFrame) -> DataFrame:
+    """Like :func:`materialize`, after shuffles so large that their files should go at once."""
+    with session_defaults(df.sparkSession, SHUFFLE_CLEANUP):
+        return materialize(df)
+
+
 @contextmanager
 def cached(df: DataFrame) -> Iterator[DataFrame]:
     """Keep a table on the executors for the length of a block; lost parts are recomputed."""

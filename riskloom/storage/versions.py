@@ -2,7 +2,7 @@
 
 A run writes into a new numbered folder and adds a manifest as its last act. Readers take the
 newest folder that has one. So a rerun replaces the earlier output, a stopped run changes nothing,
-and what an earlier run wrote is never taken away from under a reader.
+and what an earlier run wrote is never deleted.
 """
 
 import json
@@ -76,6 +76,19 @@ class VersionedFolder:
             raise ConcurrentWriteError(f"another run published to {self.root} in the meantime")
         filesystem.write_text(self.spark, version.path(_MANIFEST), json.dumps(version.notes, indent=2))
 
+    @contextmanager
+    def replace(self) -> Iterator[Version]:
+        """Like :meth:`publish`, for output that other tools read without knowing about manifests.
+
+        Afterwards this library's earlier versions are renamed to ``.v…``, which readers of a folder
+        pass over, so that they see one copy. Nothing is deleted, and other files are left alone.
+        """
+        with self.publish() as version:
+            yield version
+        for folder in map(self._folder, self._numbers()):
+            if folder < version.folder and filesystem.exists(self.spark, f"{folder}/{_CLAIM}"):
+                filesystem.rename(self.spark, folder, f"{self.root}/.{folder.rpartition('/')[2]}")
+
     def expire_own(self, older_than: Version) -> None:
         """Remove the versions before this one that were written by this run."""
         filesystem.remove_own(self.spark, lambda folder: self._folder(0) <= folder < older_than.folder)

@@ -25,6 +25,11 @@ def read_answers(spark: SparkSession, output: str) -> DataFrame:
     return score.read_answers(spark, data_path(output))
 
 
+def read_line_answers(spark: SparkSession, output: str) -> DataFrame:
+    """The same for a stream of JSON Lines files, where an answer names its ``file_name``."""
+    return score.read_answers(spark, data_path(output), score.LINE_ADDRESS)
+
+
 def start_latest_decisions(
     requests: DataFrame, model: RiskModel, output: str, every: str | None = None
 ) -> StreamingQuery:

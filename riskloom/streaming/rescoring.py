@@ -7,6 +7,7 @@ from pyspark.sql.streaming import StreamingQuery
 from riskloom.functions.numbers import sigmoid
 from riskloom.functions.times import time_literal
 from riskloom.operators.customers import (
+    MERGEABLE,
     latest_time,
     merge_summaries,
     mergeable_summary,
@@ -25,6 +26,9 @@ SCORE_COLUMNS = (CUSTOMER, "score_before", "score_after", "class_changed")
 # What the score table keeps in order to score a customer again without a new transaction.
 _BASIS = (CUSTOMER, *AMOUNT_STATS, "last_transaction", "before")
 
+# The history of up to this many customers is looked up page by page. More would touch most pages.
+MAX_LOOKUPS = 2048
+
 
 def start_rescoring(
     feed: DataFrame, history: DataFrame, model: RiskModel, output: str, every: str | None = None
@@ -32,7 +36,9 @@ def start_rescoring(
     """Keep, for every customer of the feed, the score before it and the score with it.
 
     The history is summarised on the first start and not read again. A batch writes the customers
-    it touched, and those whose recency grew by a day or who were scored by another model.
+    it touched, and those whose recency grew by a day or who were scored by another model. The summary
+    is stored in order of a hash of the id and the scores in order of when they go stale, so a small
+    batch reads only a few pages of either.
     """
     baseline = _baseline(history, f"{output.rstrip('/')}/history")
     return start_updating(
@@ -52,31 +58,36 @@ def _baseline(history: DataFrame, path: str) -> Version:
     if folder.latest() is None:
         with folder.publish() as version:
             summary = mergeable_summary(history)
-            summary.write.parquet(version.path("summary"))
+            keyed = summary.withColumn("key_hash", F.hash(CUSTOMER))
+            keyed.repartitionByRange("key_hash").sortWithinPartitions("key_hash").write.parquet(version.path("summary"))
             stored = spark.read.schema(summary.schema).parquet(version.path("summary"))
             version.notes["latest_time"] = latest_time(stored)
     return folder.current()
 
 
-def _rescore(touched: DataFrame, baseline: Version, model: RiskModel, output: str) -> None:
-    spark = touched.sparkSession
-    table = stored_table(spark, output, CUSTOMER)
-    previous = table.versions.latest()
-    history = spark.read.schema(touched.schema).parquet(baseline.path("summary"))
+def history_of(customers: DataFrame, baseline: Version) -> DataFrame:
+    """A part of the stored history that includes these customers, with their features ``before`` the feed."""
+    history = customers.sparkSession.read.parquet(baseline.path("summary"))
+    hashes = [str(row[0]) for row in customers.select(F.hash(CUSTOMER)).limit(MAX_LOOKUPS + 1).collect()]
+    if len(hashes) <= MAX_LOOKUPS:
+        history = history.where(f"key_hash IN ({', '.join(hashes) or 'NULL'})")
     at_start = with_recency(with_amount_stats(history), time_literal(baseline.notes["latest_time"]))
-    history = at_start.select(*history.columns, F.struct(*FEATURES).alias("before"))
+    return at_start.select(CUSTOMER, *MERGEABLE, F.struct(*FEATURES).alias("before"))
 
+
+def _rescore(touched: DataFrame, baseline: Version, model: RiskModel, output: str) -> None:
+    table = stored_table(touched.sparkSession, output, CUSTOMER, sort_by="stale_from")
+    previous = table.versions.latest()
     with cached(touched):
         times = [latest_time(touched), (previous or baseline).notes["latest_time"]]
         state = {"latest_time": max(filter(None, times), default=None), "model": model.parameters()}
         now = time_literal(state["latest_time"])
         customers = touched.where(F.isnotnull(CUSTOMER))
-        changed = with_amount_stats(merge_summaries(history, customers)).select(*_BASIS)
+        changed = with_amount_stats(merge_summaries(history_of(customers, baseline), customers)).select(*_BASIS)
         if previous:
             others = table.read().join(customers, CUSTOMER, "anti")
             if previous.notes["model"] == state["model"]:
-                others = with_recency(others.withColumnRenamed("recency_days", "scored_at"), now)
-                others = others.where("recency_days != scored_at")
+                others = others.where(F.col("stale_from") <= now)
             changed = changed.unionByName(others.select(*_BASIS))
         table.upsert(_with_scores(with_recency(changed, now), model), **state)
 
@@ -85,7 +96,7 @@ def _with_scores(customers: DataFrame, model: RiskModel) -> DataFrame:
     before, after = model.margin(within="before"), model.margin()
     return customers.select(
         *_BASIS,
-        "recency_days",
+        F.expr("last_transaction + recency_days * INTERVAL 24 HOURS AS stale_from"),
         sigmoid(before).alias("score_before"),
         sigmoid(after).alias("score_after"),
         (is_high_risk(before) != is_high_risk(after)).alias("class_changed"),

@@ -1,15 +1,15 @@
-"""Reading Parquet files as a stream, and starting queries with a checkpoint beside their output.
+"""Reading files as a stream, and starting queries with a checkpoint beside their output.
 
 The jobs take any streaming DataFrame with the right columns, so Kafka works as well as files.
 """
 
-from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.streaming import DataStreamReader, DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
+from riskloom.session import session_defaults
 from riskloom.storage import filesystem
 from riskloom.storage.keyed_table import KeyedTable
 
@@ -29,18 +29,17 @@ def read_stream(
     spark: SparkSession, path: str, schema: StructType, files_per_batch: int | None = None
 ) -> DataFrame:
     """The Parquet files that are in a folder and that arrive there later, or a single file."""
-    filesystem.require(spark, path)
-    reader = spark.readStream.schema(schema)
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    else:
-        partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
-        reader = reader.option("maxBytesPerTrigger", BATCH_BYTES_PER_PARTITION * partitions)
-    if filesystem.is_file(spark, path):
-        # The file source takes a folder or a pattern, so a file is given as a pattern for itself.
-        folder, separator, name = path.rpartition("/")
-        path = f"{folder}{separator}{{{name}}}"
-    return reader.parquet(path)
+    return _file_reader(spark, path, files_per_batch).load(format="parquet", schema=schema)
+
+
+def read_line_stream(spark: SparkSession, path: str, files_per_batch: int | None = None) -> DataFrame:
+    """The ``payload`` and ``file_name`` of every line of JSON Lines files that is not blank.
+
+    Files are taken in the order in which they were written. Lines stay text, so one that is cut off
+    cannot affect another.
+    """
+    lines = _file_reader(spark, path, files_per_batch).load(format="text")
+    return lines.selectExpr("_metadata.file_path AS file_name", "value AS payload").where("trim(payload) != ''")
 
 
 def data_path(output: str) -> str:
@@ -73,26 +72,27 @@ def start_upserting(aggregate: DataFrame, output: str, every: str | None, key: s
     )
 
 
-def stored_table(spark: SparkSession, output: str, key: str) -> KeyedTable:
+def stored_table(spark: SparkSession, output: str, key: str, sort_by: str | None = None) -> KeyedTable:
     """The table that an updating job maintains."""
-    return KeyedTable(spark, data_path(output), key)
+    return KeyedTable(spark, data_path(output), key, sort_by=sort_by)
+
+
+def _file_reader(spark: SparkSession, path: str, files_per_batch: int | None) -> DataStreamReader:
+    filesystem.require(spark, path)
+    if filesystem.is_file(spark, path):
+        # The file source takes a folder or a pattern, so a file is given as a pattern for itself.
+        folder, separator, name = path.rpartition("/")
+        path = f"{folder}{separator}{{{name}}}"
+    reader = spark.readStream.option("path", path)
+    if files_per_batch:
+        return reader.option("maxFilesPerTrigger", files_per_batch)
+    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return reader.option("maxBytesPerTrigger", BATCH_BYTES_PER_PARTITION * partitions)
 
 
 def _start(spark: SparkSession, writer: DataStreamWriter, output: str, every: str | None) -> StreamingQuery:
     """Run a batch at each interval, such as ``1 minute``; without one, catch up and stop."""
     writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
-    with _state_defaults(spark):
+    # A query copies the session's settings as it starts, so the session itself can stay as it was.
+    with session_defaults(spark, STATE_SETTINGS):
         return writer.option("checkpointLocation", f"{output.rstrip('/')}/checkpoint").start()
-
-
-@contextmanager
-def _state_defaults(spark: SparkSession) -> Iterator[None]:
-    """A query copies the session's settings as it starts, so the session itself can stay as it was."""
-    unset = [name for name in STATE_SETTINGS if spark.conf.get(name, None) is None]
-    for name in unset:
-        spark.conf.set(name, STATE_SETTINGS[name])
-    try:
-        yield
-    finally:
-        for name in unset:
-            spark.conf.unset(name)

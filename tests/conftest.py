@@ -37,16 +37,22 @@ def spark(tmp_path_factory):
     session.stop()
 
 
+def _given_tables(size: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail(f"set TEST_DATA_DIR to the folder that holds the sample tables under {size}", pytrace=False)
+    return str(Path(os.environ["TEST_DATA_DIR"]) / size)
+
+
 @pytest.fixture(scope="session")
 def sample_dir() -> str:
     """About 150 customers."""
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.001")
+    return _given_tables("sf0.001")
 
 
 @pytest.fixture(scope="session")
 def medium_dir() -> str:
     """About 1,500 customers, enough for statements about accuracy."""
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
+    return _given_tables("sf0.01")
 
 
 @pytest.fixture(scope="session")
@@ -78,6 +84,20 @@ def configure(spark):
             spark.conf.set(name, value)
 
 
+@pytest.fixture
+def executed_plans(spark, configure):
+    """A function that gives the physical plan of everything that has run since the test began."""
+    configure({"spark.sql.maxMetadataStringLength": "1000", "spark.sql.adaptive.enabled": "false"})
+
+    def executions() -> list:
+        spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
+        store = spark._jsparkSession.sharedState().statusStore()
+        return list(spark._jvm.scala.jdk.javaapi.CollectionConverters.asJava(store.executionsList()))
+
+    before = max((each.executionId() for each in executions()), default=-1)
+    return lambda: [each.physicalPlanDescription() for each in executions() if each.executionId() > before]
+
+
 @pytest.fixture
 def as_if_large(configure, monkeypatch):
     """Make small tables take the paths of huge ones: no broadcasts, many ranges, many passes."""

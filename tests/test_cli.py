@@ -36,6 +36,11 @@ def test_a_failure_is_one_plain_line(tmp_path):
             ["build-features {0}/raw_transactions.parquet {1}", "merge-features {0}/transaction_feed.parquet {1}"],
             "new_messages",
         ),
+        (["start-registry {0}/risk_models.parquet {1}", "promote {1} 2"], "model_version"),
+        (["start-registry {0}/risk_models.parquet {1}", "retrain {0}/labeled_transactions.parquet {1}"], "old_auc"),
+        (["export {0}/pilot_transactions.parquet {1}/csv", "load {1}/csv {1}/typed --multi-line"], "rejected"),
+        (["prepare {0}/raw_transactions.parquet {1}", "encode {0}/pilot_transactions.parquet {1} {1}/m"], "width"),
+        (["evidence {0}/labeled_transactions.parquet {1}"], "information_values"),
         (["query riskiest_customers {0} {1}"], "columns"),
         (["stream-monitor {0}/score_requests.parquet {0}/risk_models.parquet {1}"], "last_batch"),
         (["stream-alerts {0}/transaction_feed.parquet {0}/raw_transactions.parquet {1}"], "last_batch"),

@@ -10,15 +10,15 @@ from collections import Counter
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
-from pyspark.errors import PySparkException
 
 from riskloom.errors import InvalidInputError, MissingInputError
 from riskloom.functions.columns import local_table
-from riskloom.jobs.exchange import export_transactions, ingest_exports
+from riskloom.jobs.exchange import export_transactions, ingest_exports, load_files
 from riskloom.schema import EXPORT_HEADER
 from riskloom.sources.csv_files import read_csv, write_csv
 from riskloom.sources.export_lines import read_export_lines
-from riskloom.sources.tables import read_transactions
+from riskloom.sources.tables import ReadOptions, read_transactions
+from riskloom.storage import filesystem
 from tests.comparing import assert_rows
 
 
@@ -51,12 +51,12 @@ def test_a_foreign_file_gets_standard_names_and_inferred_types(spark, tmp_path):
     path = tmp_path / "data.csv"
     lines = ["﻿CustomerId,Amount,Value,no.te,Flag", '007,5,N/A,"a\nb",1', 'NA, 6 ,2.5,"""q""",0', "8,7", ""]
     path.write_bytes("\r\n".join(lines).encode())
-    inferred = read_transactions(spark, str(path), schema=None)
+    inferred = read_transactions(spark, str(path), ReadOptions(schema=None, multi_line=True))
     assert inferred.dtypes == list(
         zip(["customer_id", "amount", "txn_value", "no.te", "Flag"], ["bigint", "bigint", "double", "string", "bigint"])
     )
     assert_rows(inferred, [(7, 5, None, "a\nb", 1), (None, 6, 2.5, '"q"', 0), (8, 7, None, None, None)])
-    typed = read_transactions(spark, str(path)).select("customer_id", "amount")
+    typed = read_transactions(spark, str(path), ReadOptions(multi_line=True)).select("customer_id", "amount")
     assert_rows(typed, [("007", 5.0), (None, 6.0), ("8", 7.0)])
 
 
@@ -70,17 +70,38 @@ def test_one_large_file_is_read_by_many_tasks(spark, configure, tmp_path):
     assert_rows(read, rows)
 
 
-def test_a_value_that_does_not_fit_its_type_is_named(spark, tmp_path):
-    (tmp_path / "data.csv").write_text("CustomerId,Amount\na,plenty\n")
-    with pytest.raises(PySparkException, match="column amount must hold double values, but has: plenty"):
-        read_transactions(spark, str(tmp_path)).collect()
+@pytest.mark.parametrize("value", ["plenty", "12d", "0x1p3"])
+def test_a_value_that_does_not_fit_its_type_is_named(spark, tmp_path, value):
+    (tmp_path / "data.csv").write_text(f"CustomerId,Amount\n\na,{value}\n")
+    with pytest.raises(InvalidInputError, match=f"data.csv, line 3: a number column holds something else: a,{value}"):
+        read_transactions(spark, str(tmp_path))
 
 
 @pytest.mark.parametrize("row", ["a,1,200", 'a,,"x"', '"a\nb",1,2'])
 def test_a_row_with_too_many_fields_is_not_cut_short(spark, tmp_path, row):
     (tmp_path / "data.csv").write_text(f"CustomerId,Amount\n{row}\nb,2\n")
-    with pytest.raises(PySparkException, match="more fields than the header"):
-        read_transactions(spark, str(tmp_path)).select("amount").collect()
+    with pytest.raises(InvalidInputError, match="line 2: the row has more fields than the header"):
+        read_transactions(spark, str(tmp_path), ReadOptions(multi_line="\n" in row))
+
+
+@pytest.mark.parametrize("later", ["c,3", 'c,3\n"d,4\ne,5'], ids=["left open", "closed by another stray quote"])
+def test_an_unclosed_quote_fails_a_multi_line_read(spark, tmp_path, later):
+    (tmp_path / "data.csv").write_text(f'CustomerId,Amount\n"a\n\n",1\n"b,2\n{later}\n')
+    with pytest.raises(InvalidInputError, match="line 5: a quote is unclosed"):
+        read_transactions(spark, f"{tmp_path}/data.csv", ReadOptions(multi_line=True, bad_lines=f"{tmp_path}/bad"))
+
+
+def test_loading_accounts_for_every_line_of_every_file(spark, configure, tmp_path):
+    configure({"spark.sql.files.maxPartitionBytes": "200", "spark.sql.files.openCostInBytes": "0"})
+    (tmp_path / "in").mkdir()
+    lines = ['"first,1', *["a,0.1", "b,NA"] * 50, '"middle,1', "", "a,1,2", "a,x", *["a,0.2"] * 50, '"last']
+    (tmp_path / "in" / "1.csv").write_text("\n".join(["CustomerId,Amount", *lines]))
+    (tmp_path / "in" / "2.csv").write_text("\nCustomerId,Amount\n")
+    version = load_files(spark, f"{tmp_path}/in", f"{tmp_path}/out")
+    files = spark.read.parquet(version.path("files"))
+    assert_rows(files.drop("file_name"), [(155, 150, 3, 1, 1, 0, 2, 2, 15.0), (0, 0, 0, 0, 0, 0, None, 0, 0.0)])
+    assert_rows(spark.read.parquet(version.path("rejected")).select("line_no"), zip([2, 103, 105, 106, 157]))
+    assert read_transactions(spark, f"{tmp_path}/out").count() == version.notes["rows"] == 150
 
 
 def test_missing_input_is_reported(spark, tmp_path):
@@ -98,19 +119,31 @@ def test_an_empty_file_is_reported(spark, tmp_path):
 def test_files_with_different_headers_are_not_mixed_up(spark, tmp_path):
     (tmp_path / "1.csv").write_text("CustomerId,ChannelId\na,web\n")
     (tmp_path / "2.csv").write_text("ChannelId,CustomerId\nweb,a\n")
-    with pytest.raises(Exception, match="CSV header does not conform"):
+    with pytest.raises(InvalidInputError, match="CSV header does not conform"):
         read_transactions(spark, str(tmp_path)).collect()
 
 
-def test_a_second_export_replaces_the_first(spark, tmp_path):
+def test_a_second_export_replaces_the_first_for_any_reader(spark, tmp_path, monkeypatch):
+    foreign = tmp_path / "export" / "v00000000" / "notes.txt"
+    foreign.parent.mkdir(parents=True)
+    foreign.write_text("not ours")
     for day in (1, 2):
         rows = [("a", datetime.datetime(2024, 1, day, microsecond=7))]
         table = local_table(spark, rows, "customer_id string, transaction_time timestamp_ntz")
         table.write.parquet(f"{tmp_path}/{day}")
-        version = export_transactions(spark, f"{tmp_path}/{day}", f"{tmp_path}/export")
+        export_transactions(spark, f"{tmp_path}/{day}", f"{tmp_path}/export")
         assert_rows(read_transactions(spark, f"{tmp_path}/export"), rows)
-    lines = [row.value for row in spark.read.text(version.path("transactions")).collect()]
-    assert lines == ["customer_id,transaction_time", "a,2024-01-02 00:00:00.000007"]
+    plain = spark.read.text(f"{tmp_path}/export", recursiveFileLookup=True, pathGlobFilter="*.csv")
+    assert [row.value for row in plain.collect()] == ["customer_id,transaction_time", "a,2024-01-02 00:00:00.000007"]
+    assert foreign.read_text() == "not ours"
+
+    def refuse(*_):
+        raise OSError("disk full")
+
+    monkeypatch.setattr(filesystem, "write_text", refuse)
+    with pytest.raises(OSError, match="disk full"):
+        export_transactions(spark, f"{tmp_path}/1", f"{tmp_path}/export")
+    assert_rows(read_transactions(spark, f"{tmp_path}/export"), rows)
 
 
 def test_lines_are_numbered_across_the_blocks_of_a_file(spark, configure, tmp_path):

@@ -10,10 +10,13 @@ from pyspark.sql import functions as F
 from riskloom.errors import InvalidInputError, MissingInputError, ModelNotFoundError, OneClassError
 from riskloom.functions.columns import local_table
 from riskloom.jobs import release, score
+from riskloom.jobs.encode import apply_preprocessor, encode_by_evidence
 from riskloom.jobs.feature_store import FeatureStore
 from riskloom.jobs.prepare import prepare
 from riskloom.jobs.profile import profile
+from riskloom.jobs.retrain import retrain
 from riskloom.jobs.train import train
+from riskloom.operators import evidence
 from riskloom.operators.customers import attach_customer_stats, rfm_measures
 from riskloom.operators.importance import feature_importance
 from riskloom.operators.metrics import METRICS
@@ -22,6 +25,7 @@ from riskloom.operators.segments import Segmentation
 from riskloom.operators.timeline import with_time_features
 from riskloom.operators.tuning import C_VALUES
 from riskloom.plans import (
+    encoding,
     encoding_sql,
     exploration_sql,
     features,
@@ -32,11 +36,20 @@ from riskloom.plans import (
     labeling_sql,
     training,
 )
-from riskloom.plans.shared_sql import RAW, VALIDATED_REQUESTS, with_customer_stats
-from riskloom.schema import AMOUNT_STATS, TARGET
+from riskloom.plans.shared_sql import (
+    PILOT,
+    RAW,
+    TRAINING_CUSTOMERS,
+    VALIDATED_REQUESTS,
+    customers_of,
+    scored,
+    with_customer_stats,
+    with_rank_label,
+)
+from riskloom.schema import AMOUNT_STATS, EXPORT_HEADER, FEATURES, TARGET
 from riskloom.sources.registry import ModelRegistry
 from riskloom.sources.requests import MEMBERS
-from riskloom.sources.tables import read_table, read_transactions, table_path
+from riskloom.sources.tables import ReadOptions, read_table, read_transactions, table_path
 from riskloom.storage import filesystem
 from riskloom.storage.scratch import materialize
 from riskloom.storage.versions import VersionedFolder
@@ -78,8 +91,8 @@ def test_profile_publishes_every_report(spark, awkward_dir, tmp_path):
 
 def test_profile_of_any_csv_with_inferred_types(spark, tmp_path):
     (tmp_path / "data.csv").write_text("name,unit.price,value\na,1,x\nb,NA,y\n,3,z\n")
-    version = profile(spark, f"{tmp_path}/data.csv", f"{tmp_path}/out", schema=None)
-    assert version.notes["reports"] == ["summary", "preview", "correlations"]
+    version = profile(spark, f"{tmp_path}/data.csv", f"{tmp_path}/out", ReadOptions(schema=None))
+    assert version.notes["reports"] == ["summary", "correlations", "preview"]
     assert_rows(
         spark.read.parquet(version.path("summary")).select("column_name", "kind", "missing_count", "q2"),
         [("name", "text", 1, None), ("unit.price", "number", 1, 2.0), ("value", "text", 0, None)],
@@ -111,6 +124,10 @@ def test_prepare_publishes_rows_ranking_matrix_and_counts(spark, awkward_dir, tm
     layout = Preprocessor.load(spark, version.path("preprocessor")).layout()
     assert_matches_sql(layout, encoding_sql.MATRIX_LAYOUT_SQL, awkward_dir)
 
+    applied = apply_preprocessor(spark, table_path(awkward_dir, "raw_transactions"), str(tmp_path), f"{tmp_path}/again")
+    again = spark.read.parquet(applied.path("matrix"))
+    assert_rows(again.select(again.columns[: len(matrix.columns)]), matrix.collect())
+
     counts = [version.notes[name] for name in ("rows", "columns", "high_risk_rows", "low_risk_rows")]
     assert counts == [rows.count(), 21, rows.where("is_high_risk = 1").count(), rows.where("is_high_risk = 0").count()]
 
@@ -129,9 +146,87 @@ def test_jobs_name_what_their_input_lacks(spark, tmp_path):
         prepare(spark, f"{tmp_path}/data.csv", f"{tmp_path}/out")
     with pytest.raises(InvalidInputError, match="transaction_start_time or transaction_time"):
         train(spark, f"{tmp_path}/data.csv", f"{tmp_path}/models")
+    with pytest.raises(MissingInputError, match="no preprocessor"):
+        apply_preprocessor(spark, f"{tmp_path}/data.csv", f"{tmp_path}/absent", f"{tmp_path}/out")
     assert sorted(path.name for path in tmp_path.iterdir()) == ["data.csv"]
 
 
+@pytest.mark.parametrize("job", ["profile", "prepare", "train", "predict"])
+def test_an_unclosed_quote_never_costs_another_line(spark, awkward_dir, tmp_path, job):
+    # Made-up transactions of 60 customers. The first, a middle and the last line leave a quote open.
+    lines = [
+        f"t{n},b,a,c{n},XTS,1,{chr(34) * (n in (0, 30, 59))}airtime,web,{n * n},1,2024-01-{n % 28 + 1:02} 00:00:00,2"
+        for n in range(60)
+    ]
+    source, output = f"{tmp_path}/data.csv", f"{tmp_path}/out"
+    (tmp_path / "data.csv").write_text("\n".join([",".join(EXPORT_HEADER), *lines]))
+
+    def rows_used(options: ReadOptions) -> int:
+        if job == "profile":
+            return spark.read.parquet(profile(spark, source, output, options).path("summary")).first().row_count
+        if job == "prepare":
+            return prepare(spark, source, output, options).notes["rows"]
+        if job == "train":
+            return train(spark, source, output, options=options).record["customers"]
+        version = score.predict(spark, source, table_path(awkward_dir, "risk_models"), output, options)
+        return spark.read.parquet(version.path("predictions")).count()
+
+    with pytest.raises(InvalidInputError, match="data.csv, line 2: a quote is unclosed"):
+        rows_used(ReadOptions())
+    assert rows_used(ReadOptions(bad_lines=f"{tmp_path}/bad")) == 57
+    rejected = spark.read.parquet(VersionedFolder(spark, f"{tmp_path}/bad").current().path("rejected"))
+    assert_rows(rejected.select("line_no", "problem"), [(2, "quoting"), (32, "quoting"), (61, "quoting")])
+
+
+def test_predicting_with_a_time_format_reports_what_it_could_not_read(spark, awkward_dir, tmp_path):
+    rows = ["a,1,30/12/2025", "b,NA,28/12/2025", "c,1,31/02/2025", "c,1,1/12/2025", "d,1,", ",1,soon"]
+    (tmp_path / "data.csv").write_text("\n".join(["CustomerId,Amount,TransactionStartTime", *rows]))
+    paths = (f"{tmp_path}/data.csv", table_path(awkward_dir, "risk_models"), f"{tmp_path}/out")
+    versions = [score.predict(spark, *paths, ReadOptions(time_format=each)) for each in (None, "DD/MM/YYYY")]
+    assert [(each.notes["unreadable_times"], each.notes["unscored_customers"]) for each in versions] == [(5, 4), (3, 3)]
+    assert_rows(
+        spark.read.parquet(versions[1].path("predictions")).select("customer_id", "recency_days", "unscored_reason"),
+        [("a", 1, None), ("b", 3, "no_amount"), ("c", None, "no_time"), ("d", None, "no_time")],
+    )
+
+
+def test_saved_evidence_encodes_alike_and_information_values_are_ranked(spark, awkward_dir, tmp_path, monkeypatch):
+    version = encode_by_evidence(spark, table_path(awkward_dir, "labeled_transactions"), str(tmp_path))
+    weights = sql_frame(encoding_sql.EVIDENCE_WEIGHTS_SQL, awkward_dir)
+    expected = ((weights.p - weights.q) * weights.weight).groupby(weights.feature).sum()
+    reported = version.notes["information_values"]
+    assert reported == pytest.approx(expected.to_dict())
+    assert list(reported.values()) == pytest.approx(sorted(reported.values(), reverse=True))
+    assert [row.feature for row in encoding.information_values(spark, awkward_dir).collect()] == list(reported)
+
+    monkeypatch.setattr(evidence, "INLINE_BINS", 6)
+    rows = attach_customer_stats(with_time_features(read_table(spark, awkward_dir, "labeled_transactions")))
+    published = spark.read.parquet(version.path("encoded"))
+    loaded = evidence.EvidenceWeights.load(spark, version.path("evidence"))
+    assert_rows(loaded.encode(rows).select(published.columns), published.collect())
+
+
+def test_retraining_on_top_of_the_stored_models(spark, medium_dir):
+    old = sql_frame(f"SELECT * EXCLUDE ({TARGET}) FROM {scored(TRAINING_CUSTOMERS)}", medium_dir)
+    customers = training.retrain_and_promote(spark, medium_dir).toPandas().merge(old, how="outer")
+    np.testing.assert_allclose(customers.old_score, customers.risk_score)
+    assert_trained_on_the_others(customers.assign(risk_score=customers.new_score))
+    tested, run = customers[customers.in_test], customers.iloc[0]
+    assert run.old_auc == pytest.approx(brute_force.auc(tested.margin, tested[TARGET]))
+    assert run.new_auc == pytest.approx(brute_force.auc(tested.new_score, tested[TARGET]))
+    assert run.latest_version == sql_frame("FROM risk_models", medium_dir).model_version.max() + 1
+    assert run.old_version == run.model_version
+    assert run.serving_version == (run.latest_version if run.new_auc > run.old_auc else run.old_version)
+
+
+def test_an_equally_good_challenger_is_registered_but_not_served(spark, awkward_dir, tmp_path):
+    source, registry = table_path(awkward_dir, "labeled_transactions"), ModelRegistry(spark, str(tmp_path))
+    train(spark, source, registry.path)
+    contest = retrain(spark, source, registry.path)
+    assert contest.new_auc == contest.old_auc
+    assert (registry.serving().version, registry.latest().version) == (1, 2)
+
+
 def test_training_on_given_labels(spark, medium_dir):
     table = sql_frame(labeling_sql.TRAINING_TABLE_SQL, medium_dir)
     customers = training.train_risk_model(spark, medium_dir).toPandas().merge(table, how="outer")
@@ -151,6 +246,9 @@ def test_training_recovers_the_rank_proxy_on_held_out_customers(spark, medium_di
     record = training.train_with_proxy_target(spark, medium_dir).first()
     assert record.label_source == "rank" and 0.08 < record.positives / record.customers < 0.12
     assert record.tp + record.fp + record.fn + record.tn == record.test_customers == -(-record.customers // 5)
+    pilot = sql_frame(f"SELECT *, rank_label AS {TARGET} FROM {with_rank_label(customers_of(PILOT))}", medium_dir)
+    pilot = pilot.dropna(subset=list(FEATURES))
+    assert record.roc_auc >= brute_force.auc(brute_force.fitted_margins(pilot, pilot, 1.0), pilot[TARGET]) - 0.07
     assert record.roc_auc > 0.9
     assert f"the rank proxy gave {record.positives} instead" in caplog.text
 

@@ -53,6 +53,8 @@ STATEMENTS = {
     encoding.fit_preprocessor: encoding_sql.MATRIX_LAYOUT_SQL,
     encoding.encode_transactions: encoding_sql.ENCODED_TRANSACTIONS_SQL,
     encoding.encode_new_transactions: encoding_sql.ENCODED_MESSAGES_SQL,
+    encoding.apply_saved_preprocessor: encoding_sql.PILOT_MATRIX_SQL,
+    encoding.woe_encode_transactions: encoding_sql.EVIDENCE_ENCODING_SQL,
     encoding.bin_target_rates: encoding_sql.BIN_TARGET_RATES_SQL,
     encoding.feature_importance: encoding_sql.FEATURE_IMPORTANCE_SQL,
     labeling.assign_saved_segments: labeling_sql.ASSIGNED_SEGMENTS_SQL,
@@ -63,6 +65,7 @@ STATEMENTS = {
     labeling.label_sufficiency: labeling_sql.LABEL_SUFFICIENCY_SQL,
     labeling.training_table: labeling_sql.TRAINING_TABLE_SQL,
     labeling.proxy_label_agreement: labeling_sql.LABEL_AGREEMENT_SQL,
+    training.backtest_risk_signals: training_sql.BACKTEST_SQL,
     training.stratified_folds: training_sql.STRATIFIED_FOLDS_SQL,
     training.evaluate_models: training_sql.MODEL_METRICS_SQL,
     training.threshold_sweep: training_sql.THRESHOLD_SWEEP_SQL,

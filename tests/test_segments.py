@@ -5,7 +5,6 @@ import pytest
 
 from riskloom.errors import FitError, InvalidInputError
 from riskloom.functions.columns import local_table
-from riskloom.operators import point_grid
 from riskloom.operators.segments import SCALED_MEASURES, Segmentation, cluster_customers, sweep_segment_counts
 from riskloom.plans import labeling
 from riskloom.plans.shared_sql import BOOK
@@ -56,8 +55,7 @@ def test_customers_that_barely_differ_still_fill_every_segment(spark):
     assert_rows(sweep_segment_counts(customers(spark, points)).groupBy("k").sum("customers"), [(2, 4), (3, 4)])
 
 
-def test_a_coarse_grid_is_made_up_for_and_partitioning_does_not_matter(spark, monkeypatch):
-    monkeypatch.setattr(point_grid, "MAX_CELLS", 200)
+def test_partitioning_does_not_matter(spark):
     points = np.random.default_rng(5).gamma([1, 2, 0.5], size=(3000, 3))
     segments = cluster_customers(customers(spark, points))
     assert_good_segments(segments, points)

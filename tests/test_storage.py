@@ -5,7 +5,13 @@ from types import SimpleNamespace
 
 import pytest
 
-from riskloom.errors import ConcurrentWriteError, ConfigurationError, MissingInputError, ModelNotFoundError
+from riskloom.errors import (
+    ConcurrentWriteError,
+    ConfigurationError,
+    InvalidInputError,
+    MissingInputError,
+    ModelNotFoundError,
+)
 from riskloom.functions.columns import local_table
 from riskloom.operators.moments import Scaling
 from riskloom.operators.scoring import RiskModel, Term
@@ -94,9 +100,22 @@ def test_versions_aliases_and_going_back(spark, tmp_path):
     third = registry.register(model(3.0), "staging")
     assert (registry.serving(), registry.serving("staging"), registry.latest()) == (second, third, third)
 
-    restored = registry.promote(1)
-    assert (restored.version, registry.serving()) == (4, restored) and restored.parameters() == first.parameters()
-    assert registry.all_models() == [first, second, third, restored]
-    assert_rows(registry.table().select("model_version", "best_c"), [(1, 10.0), (2, None), (3, None), (4, 10.0)])
+    assert registry.promote(1) == first
+    assert (registry.serving(), registry.latest(), registry.all_models()) == (first, third, [first, second, third])
+    assert_rows(registry.table().select("model_version", "best_c"), [(1, 10.0), (2, None), (3, None)])
+    assert registry.register(model(4.0), "production") == registry.serving()
     with pytest.raises(ModelNotFoundError, match="version 9"):
-        registry.get(9)
+        registry.promote(9)
+    with pytest.raises(ModelNotFoundError, match="alias prodution"):
+        registry.serving("prodution")
+
+
+def test_a_single_file_of_models_is_only_read_but_can_start_a_registry(spark, awkward_dir, tmp_path):
+    given, registry = ModelRegistry(spark, f"{awkward_dir}/risk_models.parquet"), ModelRegistry(spark, str(tmp_path))
+    with pytest.raises(InvalidInputError, match="single file"):
+        given.register(model(1.0))
+    registry.start_from(given.path)
+    assert registry.register(model(1.0)).version == 8
+    assert (registry.all_models()[:-1], registry.serving()) == (given.all_models(), given.serving())
+    with pytest.raises(InvalidInputError, match="already has models"):
+        registry.start_from(given.path)

@@ -1,5 +1,6 @@
 """Every streaming job must end at the batch result, however its input is cut or interrupted."""
 
+import json
 from collections.abc import Callable
 from dataclasses import dataclass
 
@@ -8,15 +9,19 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from riskloom import cli
+from riskloom.functions.columns import local_table
 from riskloom.operators.outliers import Box
 from riskloom.plans import inputs, streams_sql
 from riskloom.plans.shared_sql import VALIDATED_REQUESTS
 from riskloom.schema import FEED_SCHEMA, REQUEST_SCHEMA
+from riskloom.sources.requests import MEMBERS
 from riskloom.sources.tables import table_path
 from riskloom.storage import filesystem
+from riskloom.storage.versions import VersionedFolder
 from riskloom.streaming import requests, rescoring, transactions
 from riskloom.streaming.runner import STATE_SETTINGS, read_stream
-from tests.comparing import assert_matches_sql
+from tests.comparing import assert_matches_sql, assert_rows
 
 SCHEMAS = {"score_requests": REQUEST_SCHEMA, "transaction_feed": FEED_SCHEMA}
 
@@ -158,3 +163,34 @@ def test_a_restart_with_another_model_rescores_everyone_without_the_history(spar
         deliver(awkward_dir, "transaction_feed", inbox, *parts)
         rescoring.start_rescoring(read_stream(spark, str(inbox), FEED_SCHEMA), book, model, output).awaitTermination()
     assert_matches_sql(rescoring.read_scores(spark, output), streams_sql.RESCORED_CUSTOMERS_SQL, awkward_dir)
+
+
+def test_json_lines_are_answered_once_each_across_a_restart(spark, awkward_dir, tmp_path):
+    # A made-up request, which is also sent cut off.
+    request = json.dumps({member.name: 1 for member in MEMBERS} | {"CustomerId": "c"})
+    inbox, output = tmp_path / "inbox", f"{tmp_path}/output"
+    inbox.mkdir()
+    args = cli.parse(["stream-score", str(inbox), table_path(awkward_dir, "risk_models"), output, "--json-lines"])
+    for name, lines in (("1.jsonl", [request[:-9], request, " ", request]), ("2.jsonl", ["", request])):
+        (inbox / name).write_text("\n".join(lines))
+        args.run(spark, args)
+    assert_rows(
+        requests.read_line_answers(spark, output).selectExpr("right(file_name, 7)", "customer_id", "errors", "payload"),
+        [
+            ("1.jsonl", None, ["payload:malformed"], request[:-9]),
+            *((name, "c", [], None) for name in ("1.jsonl", "1.jsonl", "2.jsonl")),
+        ],
+    )
+
+
+def test_a_small_batch_reads_only_part_of_the_history(spark, awkward_dir, tmp_path):
+    history = spark.range(300_000).selectExpr("'c' || id AS customer_id", "1D AS amount", "'' AS transaction_time")
+    feed = read_stream(spark, table_path(awkward_dir, "transaction_feed"), FEED_SCHEMA)
+    model = inputs.registry(spark, awkward_dir).serving()
+    rescoring.start_rescoring(feed, history, model, str(tmp_path)).awaitTermination()
+
+    wanted = local_table(spark, [("c7",), ("c299999",), ("new",)], "customer_id string")
+    found = rescoring.history_of(wanted, VersionedFolder(spark, f"{tmp_path}/history").current())
+    assert {row.customer_id for row in found.collect()} == {"c7", "c299999"}
+    scan = found._jdf.queryExecution().executedPlan().collectLeaves().head()
+    assert scan.metrics().apply("numOutputRows").value() <= 60_000
