@@ -23,7 +23,7 @@ class DocumentPasses:
 
     @classmethod
     def over(cls, docs: DataFrame) -> "DocumentPasses":
-        doc_id, carried = F.col("doc_id").cast("long"), F.struct(*other_columns(docs, ["text"]))
+        doc_id, carried = F.col("doc_id").cast("long"), F.struct("doc_id", *other_columns(docs, ["doc_id", "text"]))
         address = F.coalesce(doc_id, F.xxhash64("text")).alias("address")
         return cls(docs.select(address, doc_id, "text", carried.alias("carried")).repartition("address"))
 
@@ -45,8 +45,11 @@ class DocumentPasses:
 
     def finish(self, function: Callable[..., Sequence], schema: str, block_bytes: int = BLOCK_BYTES) -> DataFrame:
         """The documents with the columns that ``function(block, has_id, *findings)`` adds."""
-        inputs = ["text", F.col("doc_id").isNotNull(), *self.findings]
-        done = with_fields(self.rows, function, schema, inputs, block_bytes)
+
+        def apply(block: TextBlock, carried: pa.StructArray, *findings: pa.ListArray) -> Sequence:
+            return function(block, carried.field(0).is_valid(), *findings)
+
+        done = with_fields(self.rows, apply, schema, ["text", "carried", *self.findings], block_bytes)
         added = [name for name in done.columns if name not in self.rows.columns]
         carried = [name for name in done.schema["carried"].dataType.names if name.lower() not in added]
         return done.select(*(F.col("carried")[name].alias(name) for name in carried), "text", *added)

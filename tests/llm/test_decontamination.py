@@ -45,7 +45,8 @@ def test_hits_and_items_match_a_plain_search(spark, block_bytes):
     rows = [(None if number == 4 else number, text) for number, text in enumerate(texts)]
     docs = documents(spark, rows).withColumns({"N_HIT": F.lit("old"), "item_ids": F.lit(1), "a.b": F.lit(2)})
     marked = find_contamination(docs, documents(spark, BENCHMARK, ITEMS), block_bytes=block_bytes)
-    expected = [(row[0], *found, 2) for row, found in zip(rows, plainly.contamination(texts, BENCHMARK), strict=True)]
+    hits = plainly.contamination(texts, BENCHMARK)
+    expected = [(row[0], *found, 2) for row, found in zip(rows, hits, strict=True)]
     assert rows_of(marked, "doc_id", "n_words", "n_hit", "item_ids", "`a.b`") == in_order(expected)
 
 

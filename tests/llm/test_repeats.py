@@ -97,6 +97,7 @@ def test_an_empty_table_stays_empty(spark, operator):
 @pytest.mark.parametrize("operator", [remove_repeated_passages, remove_repeated_bytes])
 def test_all_passes_share_one_shuffle_of_the_texts(spark, operator):
     cut = operator(documents(spark, [(1, PASSAGE, "en"), (2, PASSAGE, "de")], "doc_id long, text string, lang string"))
+    cut = cut.select("n_removed", "lang")
     cut.collect()
     plan = cut._jdf.queryExecution().executedPlan().executedPlan().toString()
     assert plan.count("LocalTableScan") == 1
