@@ -33,8 +33,8 @@ def lapses(transactions: DataFrame, horizon_days: int = HORIZON_DAYS) -> DataFra
     is_past = F.col("time") <= time_literal(cutoff)
     sources = {"transaction_id": "transaction_id", "amount": "amount", "transaction_time": "time"}
     history = [F.when(is_past, F.col(source)).alias(name) for name, source in sources.items()]
-    columns = [*FEATURES, *MEASURES]
-    customers = customer_table(timed.select(CUSTOMER, *history, flag(~is_past).alias(TARGET)), [*columns, "given_label"])
+    columns, came_back = [*FEATURES, *MEASURES], flag(~is_past).alias(TARGET)
+    customers = customer_table(timed.select(CUSTOMER, *history, came_back), [*columns, "given_label"])
     return customers.dropna(subset="recency").select(CUSTOMER, *columns, (1 - F.col("given_label")).alias("lapsed"))
 
 

@@ -38,4 +38,5 @@ def with_line_numbers(lines: DataFrame) -> DataFrame:
 
 def read_numbered_lines(spark: SparkSession, path: str) -> DataFrame:
     """``line_id``, ``file_name``, ``line_no`` and ``line_text`` of every line."""
-    return with_line_numbers(materialize(read_lines(spark, path))).select("line_id", "file_name", "line_no", "line_text")
+    lines = with_line_numbers(materialize(read_lines(spark, path)))
+    return lines.select("line_id", "file_name", "line_no", "line_text")

@@ -6,7 +6,9 @@ from riskloom.plans import encoding, exploration, features
 
 
 @pytest.mark.parametrize(
-    ("query", "most"), [(exploration.profile_transactions, 7), (encoding.encode_transactions, 5)], ids=["profile", "encode"]
+    ("query", "most"),
+    [(exploration.profile_transactions, 7), (encoding.encode_transactions, 5)],
+    ids=["profile", "encode"],
 )
 def test_passes_are_shared(spark, medium_dir, executed_plans, query, most):
     query(spark, medium_dir).collect()
