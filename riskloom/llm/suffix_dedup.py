@@ -9,19 +9,21 @@ A shard sees only its own text, so equal windows must first be brought together.
 is the least hash of the shorter strings inside it, and consecutive windows with one anchor form a
 segment. Equal windows have equal anchors, so sharding segments by anchor loses no repeat. A
 segment whose anchor occurs nowhere else cannot repeat and stays where it is, and identical segments
-are indexed once, with their number of copies.
+are merged, with their number of copies. Where too many segments share an anchor, they are cut again
+by longer anchors, which part them, until every anchor fits a shard.
 
 Every step reports the windows that are unique, as each of those has exactly one owner to tell. A
 document then loses all its other windows. Nothing is ever gathered for a frequent passage.
 """
 
-from collections.abc import Iterator, Sequence
-from functools import partial
+from collections.abc import Iterator
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from riskloom.llm.arrays import (
     changes,
@@ -42,7 +44,7 @@ from riskloom.llm.burrows_wheeler import WaveletTree, suffix_array
 from riskloom.llm.groups import map_groups
 from riskloom.llm.passes import DocumentPasses
 from riskloom.llm.texts import SPANS, TextBlock, map_blocks
-from riskloom.storage.scratch import materialize
+from riskloom.storage.scratch import materialize, materialize_and_release
 
 SHARD_BYTES = 1024**2
 SEGMENTS_PER_ANCHOR = 1024
@@ -52,8 +54,7 @@ SEGMENT_WINDOWS = 1024
 
 # A span of window starts travels as one number: its start in the upper half, its end in the lower.
 ANCHORS = "anchor long, copies long, doc_id long, finding long"
-SEGMENTS = "anchor long not null, bytes binary, doc_id long, start long"
-UNIQUE = "doc_id long, finding long"
+SEGMENTS = "anchor long, bytes binary, recurs boolean, copies long, doc_id long, start long"
 RESULT = f"n_bytes long, n_removed long, removed_spans {SPANS}, kept_bytes binary"
 
 _BLOCK_BYTES = 64 * 1024
@@ -72,26 +73,37 @@ def remove_repeated_bytes(
 
     Null, empty and short texts lose nothing. Repeated rows are copies and remove each other. A row
     without an id neither loses nor causes anything. If different texts share an id, what is kept in
-    one is kept in the others. An anchor with more than ``segments_per_anchor`` segments might not fit
-    a shard; its windows are spread out singly and compared by two 64-bit hashes.
+    one is kept in the others. ``segments_per_anchor`` bounds the shards and never changes a result.
     """
+    lengths = anchor_lengths(min_length)
     texts = docs.select(F.col("doc_id").cast("long"), "text").where(F.col("doc_id").isNotNull())
-    anchors = map_blocks(texts, partial(_anchors, min_length), ANCHORS, _BLOCK_BYTES)
+    anchors = map_blocks(texts, partial(_anchors, min_length, lengths[0]), ANCHORS, _BLOCK_BYTES)
     is_lone, is_crowded = F.col("copies") == 1, F.col("copies") > segments_per_anchor
-    notable = _totals(anchors, "anchor").where(is_lone | is_crowded)
-    notable = materialize(notable.withColumn("anchor", F.when(is_crowded, F.col("anchor"))))
-    crowded = materialize(notable.where(is_crowded).select("anchor"))
-
-    passes = DocumentPasses.over(docs).told(notable.where(is_lone))
-    segments = passes.emit(partial(_shared_segments, min_length), SEGMENTS)
-    segments = segments.groupBy("anchor", "bytes").agg(
-        F.count("*").alias("copies"), F.min("doc_id").alias("doc_id"), F.min("start").alias("start")
-    )
-    segments = segments.join(crowded.withColumn("is_crowded", F.lit(True)), "anchor", "left")
-    sharded = segments.where(F.isnull("is_crowded"))
-    unique = map_groups(sharded, ["anchor"], partial(_index_shard, min_length), UNIQUE, SHARD_BYTES)
-    unique = unique.unionByName(_unique_by_own_anchor(segments.where("is_crowded"), min_length))
-    return passes.told(unique).finish(partial(_cut, min_length), RESULT)
+    notable = _merged(anchors, "anchor").where(is_lone | is_crowded)
+    notable = materialize_and_release(notable.withColumn("anchor", F.when(is_crowded, F.col("anchor"))))
+    unique, crowded = [notable.where(is_lone)], notable.where(is_crowded)
+
+    passes = DocumentPasses.over(docs)
+    segments = passes.told(unique[0]).emit(partial(_shared_segments, min_length, lengths[0]), SEGMENTS)
+    for longer in [*lengths[1:], None]:
+        crowded = materialize(crowded.where(F.lit(longer is not None)).select("anchor", F.lit(True).alias("crowded")))
+        outcome = _settle(_merged(segments, "anchor", "bytes").join(crowded, "anchor", "left"), min_length, longer)
+        unique.append(outcome.dropna(subset="finding"))
+        if crowded.isEmpty():
+            break
+        segments = outcome.dropna(subset="bytes").drop("finding")
+        sizes = segments.groupBy("anchor").agg(F.count_distinct(F.xxhash64("bytes")).alias("segments"))
+        crowded = sizes.where(F.col("segments") > segments_per_anchor)
+    findings = reduce(DataFrame.union, (rows.select("doc_id", "finding") for rows in unique))
+    return passes.told(findings).finish(partial(_cut, min_length), RESULT)
+
+
+def anchor_lengths(min_length: int) -> list[int]:
+    """From a quarter of the window to all of it, each leaving a quarter as much room as the one before."""
+    lengths = [max(min_length // 4, 1)]
+    while lengths[-1] < min_length:
+        lengths.append(min_length - (min_length - lengths[-1]) // 4)
+    return lengths
 
 
 def common_prefixes(tree: WaveletTree, size: int, limit: int) -> np.ndarray:
@@ -108,29 +120,37 @@ def common_prefixes(tree: WaveletTree, size: int, limit: int) -> np.ndarray:
     return lengths[:size]
 
 
-def _unique_by_own_anchor(segments: DataFrame, min_length: int) -> DataFrame:
-    """Split crowded anchors by making each whole window its own anchor."""
-    windows = segments.withColumn("at", F.explode(F.sequence(F.lit(0), F.length("bytes") - min_length)))
-    start = F.col("start") + F.col("at")
-    windows = windows.withColumns(
-        {
-            "window": F.xxhash64(F.substring("bytes", F.col("at") + 1, min_length)),
-            "finding": F.shiftleft(start, 32) + start + 1,
-        }
-    )
-    return _totals(windows, "anchor", "window").where("copies = 1").select("doc_id", "finding")
-
-
-def _totals(rows: DataFrame, *keys: str) -> DataFrame:
+def _merged(rows: DataFrame, *keys: str) -> DataFrame:
     """The copies of every key. Where there is just one, the other columns are its own."""
-    return rows.groupBy(*keys).agg(
-        F.sum("copies").alias("copies"), F.min("doc_id").alias("doc_id"), F.min("finding").alias("finding")
-    )
-
-
-def _segments(block: TextBlock, min_length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    others = [F.min(name).alias(name) for name in rows.columns if name not in (*keys, "copies")]
+    return rows.groupBy(*keys).agg(F.sum("copies").alias("copies"), *others)
+
+
+def _settle(segments: DataFrame, min_length: int, longer: int | None) -> DataFrame:
+    """Turn segments into findings, or, where their anchor is crowded, into segments by a longer one."""
+
+    def settle(rows: pa.RecordBatch, offsets: np.ndarray) -> Iterator[list]:
+        crowded, recurs = np.asarray(rows["crowded"].is_valid()), np.asarray(rows["recurs"])
+        single, anchor = (rows["copies"].to_numpy() == 1) & ~crowded, owners(offsets)
+        lone = single & ~recurs & (np.diff(offsets) == 1)[anchor]
+        in_doubt = np.logical_or.reduceat(single & ~lone, offsets[:-1])[anchor]
+        if crowded.any():
+            finer = _cut_into_segments(rows.filter(crowded), min_length, longer)
+            yield [*finer, pa.nulls(len(finer[0]), pa.int64())]
+        for find, chosen in ((_all_windows, lone), (_unique_windows, in_doubt)):
+            if chosen.any():
+                doc_ids, findings = find(rows.filter(chosen), min_length)
+                blank = {name: pa.nulls(len(findings), rows[name].type) for name in names}
+                yield [*(blank | {"doc_id": doc_ids}).values(), findings]
+
+    names = StructType.fromDDL(SEGMENTS).names
+    spread = segments.withColumn("salt", F.when(F.col("crowded"), F.xxhash64("bytes")).otherwise(0))
+    outcome = map_groups(spread, ["anchor", "salt"], settle, f"{SEGMENTS}, finding long", SHARD_BYTES)
+    return materialize_and_release(outcome)
+
+
+def _segments(block: TextBlock, min_length: int, anchor_length: int) -> tuple[np.ndarray, ...]:
     """Each segment's anchor, its span of window starts, and whether its text has the anchor twice."""
-    anchor_length = max(min_length // 4, 1)
     choices = min_length - anchor_length + 1
     hashes = window_hashes(_BYTE_HASHES.take(block.data), anchor_length)
     anchors = sliding_min(hashes, choices)
@@ -156,26 +176,44 @@ def _window_starts(block: TextBlock, min_length: int) -> tuple[np.ndarray, np.nd
     return block.offsets[:-1][long_enough], block.offsets[1:][long_enough] - min_length + 1
 
 
-def _anchors(min_length: int, block: TextBlock, rows: pa.RecordBatch) -> list:
-    anchors, starts, ends, twice = _segments(block, min_length)
+def _anchors(min_length: int, anchor_length: int, block: TextBlock, rows: pa.RecordBatch) -> list:
+    anchors, starts, ends, recurs = _segments(block, min_length, anchor_length)
     document = owner_of(block.offsets, starts)
     findings = _findings(starts - block.offsets[document], ends - block.offsets[document])
-    return [anchors, 1 + twice, rows["doc_id"].to_numpy()[document], findings]
+    return [anchors, 1 + recurs, rows["doc_id"].to_numpy()[document], findings]
+
+
+def _shared_segments(
+    min_length: int, anchor_length: int, block: TextBlock, doc_ids: np.ndarray, unique: pa.ListArray
+) -> list:
+    """The segments of the stretches of text that are still in doubt."""
+    first, last = _remaining_windows(block, min_length, unique)
+    document = owner_of(block.offsets, first)
+    stretches = {
+        "bytes": _excerpts(block, first, last + min_length - 1),
+        "copies": np.ones(len(first), np.int64),
+        "doc_id": doc_ids[document],
+        "start": first - block.offsets[document],
+    }
+    return _cut_into_segments(pa.record_batch(stretches), min_length, anchor_length)
+
+
+def _cut_into_segments(stretches: pa.RecordBatch, min_length: int, anchor_length: int) -> list:
+    block = TextBlock.of(stretches["bytes"])
+    anchors, starts, ends, recurs = _segments(block, min_length, anchor_length)
+    stretch = owner_of(block.offsets, starts)
+    copies, doc_ids, places = (stretches[name].to_numpy()[stretch] for name in ("copies", "doc_id", "start"))
+    content = _excerpts(block, starts, ends + min_length - 1)
+    return [anchors, content, recurs, copies, doc_ids, places + starts - block.offsets[stretch]]
 
 
-def _shared_segments(min_length: int, block: TextBlock, doc_ids: np.ndarray, unique: pa.ListArray) -> list:
-    """Cut the stretches that are still in doubt into segments, with their bytes."""
-    first, last = _remaining_windows(block, min_length, [unique])
-    stretches = _excerpts(block, first, last + min_length - 1)
-    anchors, starts, ends, _ = _segments(stretches, min_length)
-    stretch = owner_of(stretches.offsets, starts)
-    document = owner_of(block.offsets, first)[stretch]
-    places = starts - stretches.offsets[stretch] + first[stretch] - block.offsets[document]
-    return [anchors, _excerpts(stretches, starts, ends + min_length - 1).to_arrow(), doc_ids[document], places]
+def _all_windows(segments: pa.RecordBatch, min_length: int) -> tuple[np.ndarray, np.ndarray]:
+    starts, sizes = segments["start"].to_numpy(), np.diff(TextBlock.of(segments["bytes"]).offsets)
+    return segments["doc_id"].to_numpy(), _findings(starts, starts + sizes - min_length + 1)
 
 
-def _index_shard(min_length: int, segments: pa.RecordBatch, _: np.ndarray) -> Iterator[list]:
-    """Find the windows that occur once in a shard, copies of their segments counted."""
+def _unique_windows(segments: pa.RecordBatch, min_length: int) -> tuple[np.ndarray, np.ndarray]:
+    """Index a shard and find the windows that occur once in it, copies of their segments counted."""
     block = TextBlock.of(segments["bytes"])
     alphabet = (np.cumsum(np.bincount(block.data) > 0) - 1 + _FIRST_BYTE).astype(np.uint16)
     symbols = np.append(np.insert(alphabet[block.data], block.offsets[1:], _SEPARATOR), np.uint16(_END))
@@ -189,10 +227,10 @@ def _index_shard(min_length: int, segments: pa.RecordBatch, _: np.ndarray) -> It
     starts, ends = np.flatnonzero(np.diff(is_unique, prepend=False)).reshape(-1, 2).T
     segment = owner_of(offsets, starts)
     shift = segments["start"].to_numpy()[segment] - offsets[segment]
-    yield [segments["doc_id"].to_numpy()[segment], _findings(starts + shift, ends + shift)]
+    return segments["doc_id"].to_numpy()[segment], _findings(starts + shift, ends + shift)
 
 
-def _cut(min_length: int, block: TextBlock, has_id: pa.Array, *unique: pa.ListArray) -> list:
+def _cut(min_length: int, block: TextBlock, has_id: pa.Array, unique: pa.ListArray) -> list:
     first, last = _remaining_windows(block, min_length, unique)
     judged = np.asarray(has_id)[owner_of(block.offsets, first)]
     starts, ends = merge_spans(first[judged], last[judged] + min_length - 1, block.offsets)
@@ -200,17 +238,12 @@ def _cut(min_length: int, block: TextBlock, has_id: pa.Array, *unique: pa.ListAr
     return [sizes, sizes - np.diff(kept.offsets), span_lists(starts, ends, block.offsets), kept.to_arrow()]
 
 
-def _remaining_windows(
-    block: TextBlock, min_length: int, unique: Sequence[pa.ListArray]
-) -> tuple[np.ndarray, np.ndarray]:
-    """The spans of window starts that none of the lists of findings covers."""
-    ends = block.offsets[1:]
-    spans = [np.zeros((2, 1), np.int64), np.stack((np.maximum(ends - min_length + 1, block.offsets[:-1]), ends))]
-    for column in unique:
-        document, findings = owners(list_offsets(column)), column.flatten().to_numpy()
-        own = np.stack((findings >> 32, findings & 0xFFFFFFFF))
-        spans.append(np.minimum(own + block.offsets[document], ends[document]))
-    starts, ends = np.sort(np.concatenate(spans, axis=1))
+def _remaining_windows(block: TextBlock, min_length: int, unique: pa.ListArray) -> tuple[np.ndarray, np.ndarray]:
+    """The spans of window starts that no finding covers."""
+    document, findings, ends = owners(list_offsets(unique)), unique.flatten().to_numpy(), block.offsets[1:]
+    found = np.minimum(np.stack((findings >> 32, findings & 0xFFFFFFFF)) + block.offsets[document], ends[document])
+    too_late = np.stack((np.maximum(ends - min_length + 1, block.offsets[:-1]), ends))
+    starts, ends = np.sort(np.concatenate(([[0], [0]], too_late, found), axis=1))
     gap = starts[1:] > ends[:-1]
     return ends[:-1][gap], starts[1:][gap]
 
@@ -219,5 +252,5 @@ def _findings(starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
     return starts << 32 | ends
 
 
-def _excerpts(block: TextBlock, starts: np.ndarray, ends: np.ndarray) -> TextBlock:
-    return TextBlock(block.data[ranges(starts, ends - starts)], offsets_of(ends - starts))
+def _excerpts(block: TextBlock, starts: np.ndarray, ends: np.ndarray) -> pa.Array:
+    return TextBlock(block.data[ranges(starts, ends - starts)], offsets_of(ends - starts)).to_arrow()
