@@ -2,14 +2,14 @@
 
 Every task indexes the words of its own documents, a few megabytes at a time. All test phrases are
 then searched backwards through the index together, their occurrences are located from sampled
-suffix positions, and overlapping occurrences are merged into removal spans. The corpus is never
-shuffled, so copies and hot sources cost no more than other documents.
+suffix positions, and overlapping occurrences are merged into removal spans. Documents are searched
+where they lie, so copies and hot sources cost no more than others.
 """
 
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import partial
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -28,7 +28,7 @@ from riskloom.llm.arrays import (
     span_lists,
 )
 from riskloom.llm.burrows_wheeler import BitVector, WaveletTree, suffix_array
-from riskloom.llm.texts import NOT_PUNCTUATION, SPANS, TextBlock, Words, with_fields
+from riskloom.llm.texts import NOT_PUNCTUATION, SPANS, TextBlock, Words, other_columns, with_fields
 from riskloom.storage.scratch import materialize
 
 SHARD_BYTES = 2 * 1024**2
@@ -142,12 +142,17 @@ def find_contamination(
     and an item without an id counts for hits but is not listed. The benchmark is measured and sent
     out in blocks of about ``block_bytes``; each further block costs one more pass over the documents.
     """
-    no_hits = {"hit_spans": F.array().cast(SPANS), "item_ids": F.array().cast("array<string>")}
-    marked = docs.withColumns(no_hits)
-    for number, items in enumerate(_benchmark_blocks(benchmark, block_bytes)):
-        search = partial(_search_shard, Phrases.of(items, window))
-        marked = materialize(marked) if number else marked
-        marked = with_fields(marked, search, HITS, ["text", "hit_spans", "item_ids"], SHARD_BYTES)
+
+    def search(rows: DataFrame, items: pa.Table) -> DataFrame:
+        shard_search = partial(_search_shard, Phrases.of(items, window))
+        return with_fields(rows, shard_search, HITS, ["text", "hit_spans", "item_ids"], SHARD_BYTES)
+
+    docs = docs.withColumns({"hit_spans": F.array().cast(SPANS), "item_ids": F.array().cast("array<string>")})
+    blocks = _benchmark_blocks(benchmark, block_bytes)
+    first_block = next(blocks)
+    if further_hits := [_stored_hits(search(docs, items)) for items in blocks]:
+        docs = _with_hits(docs, reduce(DataFrame.union, further_hits))
+    marked = search(docs, first_block)
     hit = F.col("n_hit")
     return marked.withColumns(
         {
@@ -178,8 +183,21 @@ def _benchmark_blocks(benchmark: DataFrame, block_bytes: int) -> Iterator[pa.Tab
         yield items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == block).distinct().toArrow()
 
 
+def _stored_hits(marked: DataFrame) -> DataFrame:
+    hits = marked.where("n_hit > 0").select(F.sha2("text", 256).alias("digest"), "hit_spans", "item_ids")
+    return materialize(hits.distinct())
+
+
+def _with_hits(docs: DataFrame, hits: DataFrame) -> DataFrame:
+    """Start each document off with its text's hits, of which there is one row per block at most."""
+    names = ("hit_spans", "item_ids")
+    hits = materialize(hits.groupBy("digest").agg(*(F.flatten(F.collect_list(name)).alias(name) for name in names)))
+    rows = docs.select(F.sha2("text", 256).alias("digest"), F.struct(*other_columns(docs, names)).alias("row"))
+    return rows.join(hits, "digest", "left").select("row.*", *(F.nvl(name, F.array()).alias(name) for name in names))
+
+
 def _search_shard(phrases: Phrases, block: TextBlock, spans: pa.ListArray, item_ids: pa.ListArray) -> list:
-    """Add one benchmark block's hits to the spans and items that earlier blocks found."""
+    """Add one benchmark block's hits to the spans and items that other blocks found."""
     words = Words.of(block.lower(), NOT_PUNCTUATION)
     index = FMIndex(words)
     symbols = index.symbols_of(phrases.vocabulary)[phrases.words]
