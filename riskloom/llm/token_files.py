@@ -17,6 +17,7 @@ from riskloom.llm.arrays import list_offsets, lists
 from riskloom.llm.bpe import Tokenizer
 from riskloom.llm.shared_files import RangeReader, as_uri, create, qualified, unique_name
 from riskloom.llm.texts import BATCH_BYTES, TextBlock, bound_batches
+from riskloom.storage.filesystem import exists
 from riskloom.storage.scratch import materialize
 
 BLOCK_TOKENS = 4 * 1024**2
@@ -57,17 +58,28 @@ def write_token_files(
 
     texts = docs.select(F.col("doc_id").cast("long"), F.make_valid_utf8("text").alias("text"))
     texts.mapInArrow(write, "doc_id long, path string, document long").write.parquet(f"{folder}/_documents")
+    return written_documents(spark, folder)
+
+
+def written_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The table that :func:`write_token_files` stored in the folder."""
     return spark.read.parquet(f"{folder}/_documents/*.parquet")
 
 
 def list_token_files(spark: SparkSession, folder: str, pattern: str = "*.bin") -> DataFrame:
-    """The ``path``, as a URI, and the ``length`` in bytes of the matching files in a folder."""
+    """The ``path``, as a URI, and the ``length`` in bytes of the matching files in a folder.
+
+    In a folder of :func:`write_token_files`, files that failed attempts left behind are passed over.
+    """
     listing = spark.read.load(folder, format="binaryFile", pathGlobFilter=pattern, recursiveFileLookup=True)
 
     def escape(paths: pa.Array) -> pa.Array:
         return pa.array(map(as_uri, paths.to_pylist()))
 
-    return listing.select(F.arrow_udf(escape, "string")("path").alias("path"), "length")
+    files = listing.select(F.arrow_udf(escape, "string")("path").alias("path"), "length")
+    if exists(spark, f"{folder}/_documents"):
+        return files.join(written_documents(spark, folder).select("path").distinct(), "path", "semi")
+    return files
 
 
 def count_tokens(files: DataFrame, separator: int, dtype: str = "<u2", block_tokens: int = BLOCK_TOKENS) -> DataFrame:

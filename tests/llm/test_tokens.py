@@ -95,6 +95,7 @@ def test_documents_are_stitched_across_blocks(spark, tmp_path, monkeypatch, bloc
 def test_the_scan_recovers_the_lengths_of_written_documents(spark, tokenizer, library_tokenizer, tmp_path):
     rows = [(1, None), (2, ""), (3, "a<|endoftext|>b"), (3, "a<|endoftext|>b"), (None, "x"), (4, prose(1, 50_000))]
     order = write_token_files(documents(spark, rows), tokenizer, str(tmp_path / "full"), 50_256)
+    (tmp_path / "full" / "left-by-a-lost-executor.bin").write_bytes(b"made up")
     counts = count_tokens(list_token_files(spark, str(tmp_path / "full")), 50_256, block_tokens=10_000)
     library_tokenizer.encode_special_tokens = True
     expected = [(doc_id, len(library_tokenizer.encode(text or "").ids)) for doc_id, text in rows]
