@@ -5,6 +5,8 @@ All but the last return the columns that they were given. An empty table passes
 and extra columns never affect a decision, whatever their names.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,7 +16,8 @@ from riskloom.llm.language_id import fit_language_model, has_letter, identify_la
 from riskloom.llm.minhash_dedup import drop_near_duplicates
 from riskloom.llm.queries import standard_tokenizer, table, token_digests
 from riskloom.llm.substring_dedup import remove_repeated_passages
-from riskloom.storage.scratch import materialize
+from riskloom.session import build_session
+from riskloom.storage.scratch import clear_scratch, materialize_and_release
 
 # A document stays if one language is likelier than all others together.
 MIN_LANGUAGE_SCORE = 0.5
@@ -76,11 +79,28 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Run all stages on the ``documents`` table. Each hands over through Parquet in the shared folder."""
     docs = table(spark, sf_dir, "documents")
     for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
+        docs = materialize_and_release(stage(spark, docs, sf_dir))
     return docs
 
 
+def main() -> None:
+    """Run the pipeline from the command line or through spark-submit."""
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("tables", help="the folder with documents.parquet and benchmark.parquet")
+    parser.add_argument("output", help="a new folder for the tokens")
+    args = parser.parse_args()
+    with build_session() as spark:
+        try:
+            run(spark, args.tables).write.parquet(args.output)
+        finally:
+            clear_scratch(spark)
+
+
 def _boxed(docs: DataFrame, without_text: bool = False) -> DataFrame:
     """The id and the text, with the whole row set aside where no result can replace a column of it."""
     row = F.struct("*").withField("text", F.lit("")) if without_text else F.struct("*")
     return docs.select("doc_id", "text", row.alias("row"))
+
+
+if __name__ == "__main__":
+    main()
