@@ -4,7 +4,7 @@ from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from riskloom.llm.texts import BLOCK_BYTES, TextBlock, map_blocks, other_columns, with_fields
@@ -23,9 +23,9 @@ class DocumentPasses:
 
     @classmethod
     def over(cls, docs: DataFrame) -> "DocumentPasses":
-        doc_id, carried = F.col("doc_id").cast("long"), F.struct("doc_id", *other_columns(docs, ["doc_id", "text"]))
-        address = F.coalesce(doc_id, F.xxhash64("text")).alias("address")
-        return cls(docs.select(address, doc_id, "text", carried.alias("carried")).repartition("address"))
+        address = F.coalesce(F.col("doc_id").cast("long"), F.xxhash64("text")).alias("address")
+        carried = F.struct("doc_id", *other_columns(docs, ["doc_id", "text"])).alias("carried")
+        return cls(docs.select(address, "text", carried).repartition("address"))
 
     def told(self, findings: DataFrame) -> "DocumentPasses":
         """Give each document the list of its own ``(doc_id, finding)`` rows."""
@@ -41,7 +41,8 @@ class DocumentPasses:
         def apply(block: TextBlock, rows: pa.RecordBatch) -> Sequence:
             return function(block, rows["address"].to_numpy(), *(rows[name] for name in names))
 
-        return map_blocks(self.rows.withColumn("text", _shown_text()), apply, schema, block_bytes)
+        shown = F.when(F.col("carried.doc_id").isNotNull(), F.col("text"))
+        return map_blocks(self.rows.withColumn("text", shown), apply, schema, block_bytes)
 
     def finish(self, function: Callable[..., Sequence], schema: str, block_bytes: int = BLOCK_BYTES) -> DataFrame:
         """The documents with the columns that ``function(block, has_id, *findings)`` adds."""
@@ -53,7 +54,3 @@ class DocumentPasses:
         added = [name for name in done.columns if name not in self.rows.columns]
         carried = [name for name in done.schema["carried"].dataType.names if name.lower() not in added]
         return done.select(*(F.col("carried")[name].alias(name) for name in carried), "text", *added)
-
-
-def _shown_text() -> Column:
-    return F.when(F.col("doc_id").isNotNull(), F.col("text"))

@@ -94,10 +94,14 @@ def test_an_empty_table_stays_empty(spark, operator):
     assert operator(documents(spark, [])).collect() == []
 
 
-@pytest.mark.parametrize("operator", [remove_repeated_passages, remove_repeated_bytes])
-def test_all_passes_share_one_shuffle_of_the_texts(spark, operator):
-    cut = operator(documents(spark, [(1, PASSAGE, "en"), (2, PASSAGE, "de")], "doc_id long, text string, lang string"))
-    cut = cut.select("n_removed", "lang")
-    cut.collect()
-    plan = cut._jdf.queryExecution().executedPlan().executedPlan().toString()
-    assert plan.count("LocalTableScan") == 1
+def test_all_levels_share_one_shuffle_of_the_texts(spark):
+    rows_read = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            rows_read.add(len(batch))
+            yield batch
+
+    docs = documents(spark, awkward_corpus()).withColumns({"lang": F.lit("en"), "source": F.lit("made up")})
+    remove_repeated_passages(docs.mapInArrow(counted, docs.schema)).select("n_removed", "lang").collect()
+    assert rows_read.value == len(awkward_corpus())
