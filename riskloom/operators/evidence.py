@@ -17,6 +17,7 @@ from riskloom.operators.importance import bin_target_rates, predictor_bins, pred
 from riskloom.operators.joins import attach
 from riskloom.operators.reports import number_report
 from riskloom.operators.series import as_tables
+from riskloom.schema import require_columns
 from riskloom.storage.scratch import materialize
 from riskloom.storage.versions import VersionedFolder
 
@@ -82,6 +83,7 @@ class EvidenceWeights:
 
     def encode(self, df: DataFrame) -> DataFrame:
         """Add ``<feature>_woe``. A missing value and a bin without labels are no evidence, which is 0."""
+        require_columns(df, *self.features)
         sizes = self.weights.groupBy("feature").count().collect()
         joined = [name for name, size in sizes if size > INLINE_BINS]
         inline = self.weights.where(~F.col("feature").isin(joined)).collect()

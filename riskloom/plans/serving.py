@@ -38,7 +38,7 @@ def predict_with_latest_model(spark: SparkSession, data_dir: str) -> DataFrame:
         table_path(data_dir, "risk_models"),
         scratch_path(spark, "predictions"),
     )
-    return spark.read.parquet(version.path("predictions")).drop("risk_score")
+    return spark.read.parquet(version.path("predictions")).select(CUSTOMER, "model_version", "predicted", "risk_band")
 
 
 def score_customers(spark: SparkSession, data_dir: str) -> DataFrame:

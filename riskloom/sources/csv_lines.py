@@ -20,7 +20,7 @@ from riskloom.functions.csv_fields import split_fields, unless_marker
 from riskloom.functions.numbers import parse_decimal, parse_whole
 from riskloom.operators.ranking import running_totals
 from riskloom.sources.csv_files import standard_name, type_evidence
-from riskloom.sources.text_lines import read_lines, with_line_numbers
+from riskloom.sources.text_lines import block_offsets, read_lines, read_numbered_lines, with_line_numbers
 from riskloom.storage.scratch import materialize
 
 PROBLEMS = {
@@ -39,8 +39,8 @@ class CsvLoad:
     names: list[str]
 
     @cached_property
-    def _numbered(self) -> DataFrame:
-        return with_line_numbers(self.lines)
+    def _offsets(self) -> DataFrame:
+        return block_offsets(self.lines)
 
     def rows(self, *extra: Column) -> DataFrame:
         """The data lines without a problem, as a typed table."""
@@ -49,7 +49,7 @@ class CsvLoad:
 
     def bad_lines(self) -> DataFrame:
         """``file_name``, ``line_no``, ``problem`` and ``line_text`` of the other data lines."""
-        numbered = self._numbered.where(F.isnotnull("problem"))
+        numbered = with_line_numbers(self.lines.where(F.isnotnull("problem")), self._offsets)
         return numbered.select("file_name", "line_no", "problem", "line_text")
 
     def counts(self) -> dict:
@@ -59,12 +59,15 @@ class CsvLoad:
 
     def files(self) -> DataFrame:
         """For each file, what became of its data lines and where the first bad one is."""
-        return self._numbered.groupBy("file_name").agg(
-            F.expr("count_if(kind = 'data') AS data_lines"),
-            F.expr("count_if(kind = 'data' AND problem IS NULL) AS loaded_rows"),
-            *(F.count_if(F.col("problem") == name).alias(f"{name}_lines") for name in PROBLEMS),
-            F.expr("min(line_no) FILTER (WHERE problem IS NOT NULL) AS first_bad_line"),
+        is_data, problem = F.col("kind") == "data", F.col("problem")
+        counted = {"data_lines": is_data, "loaded_rows": is_data & problem.isNull()}
+        counted |= {f"{name}_lines": problem == name for name in PROBLEMS}
+        blocks = self.lines.groupBy("file_name", "block").agg(
+            *(F.count_if(condition).alias(name) for name, condition in counted.items()),
+            F.min(F.when(problem.isNotNull(), F.col("serial"))).alias("serial"),
         )
+        totals = [*(F.sum(name).alias(name) for name in counted), F.min("line_no").alias("first_bad_line")]
+        return with_line_numbers(blocks, self._offsets).groupBy("file_name").agg(*totals)
 
     def require_sound(self) -> None:
         """Fail with the address of the first bad line, if there is one."""
@@ -175,7 +178,7 @@ def _require_headers(lines: DataFrame, header: str) -> None:
 def _records(spark: SparkSession, path: str) -> DataFrame:
     """Join the lines of each record. One begins wherever the file's quotes so far are even."""
     place, text = (["file_name"], ["line_no"]), F.col("line_text")
-    lines = with_line_numbers(materialize(read_lines(spark, path, "\n")))
+    lines = read_numbered_lines(spark, path, "\n")
     lines = lines.withColumn("quotes", F.octet_length(text) - F.octet_length(F.replace(text, F.lit('"'))))
     lines = running_totals(materialize(lines), *place, ["quotes"])
     lines = materialize(lines.withColumn("begins", 1 - F.col("quotes_before") % 2))

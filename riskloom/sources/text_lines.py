@@ -17,11 +17,11 @@ def read_lines(spark: SparkSession, path: str, separator: str | None = None) ->
     )
 
 
-def with_line_numbers(lines: DataFrame) -> DataFrame:
-    """Add ``line_no`` in the file and ``line_id`` across files to a stored table of all lines.
+def block_offsets(lines: DataFrame) -> DataFrame:
+    """For each block of a stored table of all lines, what turns a ``serial`` into the line's numbers.
 
-    Both count from 1, the latter through the files in order of name. Large files are read in blocks
-    by many tasks; a line's number is its place in its block plus the lengths of earlier blocks.
+    Large files are read in blocks by many tasks; a line's number is its place in its block plus the
+    lengths of earlier blocks.
     """
     blocks = materialize(
         lines.groupBy(F.lit(True).alias("all_files"), "file_name", "block").agg(
@@ -29,14 +29,18 @@ def with_line_numbers(lines: DataFrame) -> DataFrame:
         )
     )
     blocks = running_totals(blocks, ["all_files"], ["file_name", "block"], ["lines"])
-    blocks = blocks.withColumn("before_file", F.min("lines_before").over(Window.partitionBy("file_name")))
-    line_id = F.expr("lines_before + serial - first_serial + 1")
-    return lines.join(materialize(blocks), ["file_name", "block"]).select(
-        *lines.columns, line_id.alias("line_id"), (line_id - F.col("before_file")).alias("line_no")
-    )
+    to_id = F.expr("lines_before - first_serial + 1")
+    before_file = F.min("lines_before").over(Window.partitionBy("file_name"))
+    return materialize(blocks.select("file_name", "block", to_id.alias("to_id"), (to_id - before_file).alias("to_no")))
+
+
+def with_line_numbers(lines: DataFrame, offsets: DataFrame) -> DataFrame:
+    """Add ``line_no`` in the file and ``line_id`` across the files in order of name. Both count from 1."""
+    numbers = (F.expr("serial + to_id AS line_id"), F.expr("serial + to_no AS line_no"))
+    return lines.join(offsets, ["file_name", "block"]).select(*lines.columns, *numbers)
 
 
-def read_numbered_lines(spark: SparkSession, path: str) -> DataFrame:
+def read_numbered_lines(spark: SparkSession, path: str, separator: str | None = None) -> DataFrame:
     """``line_id``, ``file_name``, ``line_no`` and ``line_text`` of every line."""
-    lines = with_line_numbers(materialize(read_lines(spark, path)))
-    return lines.select("line_id", "file_name", "line_no", "line_text")
+    lines = materialize(read_lines(spark, path, separator))
+    return with_line_numbers(lines, block_offsets(lines)).select("line_id", "file_name", "line_no", "line_text")
