@@ -37,7 +37,9 @@ class SparseRows:
 class Ftrl:
     """Per-coordinate learning rates ``alpha / (beta + sqrt(n))`` and elastic-net penalties.
 
-    Small samples are repeated beyond ``epochs`` until ``min_steps`` batches have been seen.
+    A run is summed up by ``z`` and ``sqrt(n)`` for each class and feature. Adding those of several
+    runs adds their objectives, so shards can be fitted apart and their weights found together. Small
+    shards are repeated beyond ``epochs`` until ``min_steps`` batches have been seen.
     """
 
     alpha: float = 0.5
@@ -49,27 +51,26 @@ class Ftrl:
     min_steps: int = 100
     seed: int = 42
 
-    def fit(self, rows: SparseRows, labels: np.ndarray, classes: int) -> tuple[np.ndarray, np.ndarray]:
-        """The features that the L1 penalty left a weight, and their weights for each class."""
+    def run(self, rows: SparseRows, labels: np.ndarray, classes: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The features that occur in the rows, and their ``z`` and ``sqrt(n)`` with one row per class."""
         compact, features = pd.factorize(rows.features)
-        rows = SparseRows(rows.offsets, compact.astype(np.int32), rows.values)
+        rows = SparseRows(rows.offsets, compact, rows.values)
         z, root_n = np.zeros((2, classes, len(features)))
         batches, random = math.ceil(len(labels) / self.batch_rows), np.random.default_rng(self.seed)
         for _ in range(max(self.epochs, math.ceil(self.min_steps / batches))):
             for batch in np.array_split(random.permutation(len(labels)), batches):
                 self._step(z, root_n, rows.take(batch), labels[batch])
-        weights = self._weights(z, root_n)
-        used = weights.any(axis=0)
-        return features[used], weights[:, used]
+        return features, z, root_n
 
-    def _weights(self, z: np.ndarray, root_n: np.ndarray) -> np.ndarray:
+    def weights(self, z: np.ndarray, root_n: np.ndarray) -> np.ndarray:
+        """The regularised leader. It is 0 wherever ``z`` is within the L1 penalty."""
         shrunk = np.sign(z) * np.maximum(np.abs(z) - self.l1, 0)
         return -shrunk / ((self.beta + root_n) / self.alpha + self.l2)
 
     def _step(self, z: np.ndarray, root_n: np.ndarray, batch: SparseRows, labels: np.ndarray) -> None:
         """Update, in place, the sums of the features that occur in the batch."""
         local, seen = pd.factorize(batch.features)
-        weights = self._weights(z[:, seen], root_n[:, seen])
+        weights = self.weights(z[:, seen], root_n[:, seen])
         errors = softmax(SparseRows(batch.offsets, local, batch.values).times(weights))
         errors[np.arange(len(labels)), labels] -= 1
         row = owners(batch.offsets)
@@ -85,13 +86,11 @@ def softmax(logits: np.ndarray) -> np.ndarray:
 
 
 def fit_temperature(logits: np.ndarray, labels: np.ndarray) -> float:
-    """The divisor of held-out logits with the least log loss, or 1 without any rows.
+    """The divisor of held-out logits with the least log loss.
 
     Targets are smoothed by Laplace's rule, so that a sample without errors cannot drive it to 0.
     """
     count, classes = logits.shape
-    if not count:
-        return 1.0
     targets = (np.eye(classes)[labels] * count + 1) / (count + classes)
     low, high = 0.05, 20.0
     for _ in range(40):

@@ -1,22 +1,26 @@
 """Language identification by logistic regression on TF-IDF weighted character n-grams.
 
-Document frequencies are counted over all labelled documents. The weights are fitted, and then
-calibrated, on a sample of bounded size. Prediction is one pass without a shuffle.
+Document frequencies are counted over all labelled documents. The weights are fitted in tasks, on the
+shards of a sample of bounded size, and then calibrated. Prediction is one pass without a shuffle.
 """
 
+import math
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
-from riskloom.llm.arrays import changes, list_offsets, lists, offsets_of, owners, run_offsets
+from riskloom.functions.columns import constant
+from riskloom.llm.arrays import changes, list_offsets, lists, matrix, owners, run_offsets
 from riskloom.llm.ftrl import Ftrl, SparseRows, fit_temperature, softmax
+from riskloom.llm.groups import map_groups
 from riskloom.llm.texts import TextBlock, bound_batches, with_fields
 from riskloom.session import run_together
+from riskloom.storage.scratch import materialize
 
 UNDETERMINED = "und"
 LONGEST_NGRAM = 3
@@ -26,6 +30,7 @@ FEATURE_BITS = 18
 FEATURES = 1 << FEATURE_BITS
 
 SAMPLE_ROWS = 6000
+SHARD_ROWS = 750
 CALIBRATE_ON_EVERY = 5
 
 _BLOCK_BYTES = 128 * 1024
@@ -71,26 +76,27 @@ def fit_language_model(
     """
     rows = labelled.select(F.make_valid_utf8("text").alias("text"), F.col("lang").cast("string"))
     rows = rows.where(F.col("lang").isNotNull() & has_letter(F.col("text")))
-    sizes, frequencies = run_together(
+    # A text's own number from 0 to 1, by which the sample is chosen.
+    rows = rows.withColumn("draw", F.xxhash64("text") / 2.0**64 + 0.5)
+    figures = ("count(*) AS rows", "approx_count_distinct(draw) AS texts", "min(draw) AS lowest_draw")
+    census, frequencies = run_together(
         labelled.sparkSession,
-        lambda: dict(rows.groupBy("lang").count().collect()),
+        rows.groupBy("lang").agg(*map(F.expr, figures)).collect,
         lambda: _document_frequencies(rows),
     )
-    idf = (np.log((1 + sum(sizes.values())) / (1 + frequencies)) + 1).astype(np.float32)
+    idf = (np.log((1 + sum(language.rows for language in census)) / (1 + frequencies)) + 1).astype(np.float32)
     slots = np.zeros(FEATURES, np.int32)
-    if not sizes:
+    if not census:
         return LanguageModel([], idf, slots, np.zeros((0, 1), np.float32))
 
-    names, counts = _sample(rows, sizes, sample_rows)
-    languages, labels = np.unique(names, return_inverse=True)
-    place_in_language = np.arange(len(labels)) - np.searchsorted(labels, labels)
-    calibrates = place_in_language % CALIBRATE_ON_EVERY == CALIBRATE_ON_EVERY - 1
-    sample, fitted, aside = tf_idf(counts, idf), np.flatnonzero(~calibrates), np.flatnonzero(calibrates)
-
-    features, weights = (optimizer or Ftrl()).fit(sample.take(fitted), labels[fitted], len(languages))
+    languages = sorted(language.lang for language in census)
+    sample = materialize(_with_features(_sample(rows, census, sample_rows), idf, languages))
+    calibrates = F.col("number") % CALIBRATE_ON_EVERY == 0
+    shards = math.ceil(min(sample_rows, sum(language.texts for language in census)) / SHARD_ROWS)
+    features, weights = _fit_weights(sample.where(~calibrates), len(languages), shards, optimizer or Ftrl())
     slots[features] = np.arange(1, len(features) + 1)
-    parts = (languages.tolist(), idf, slots, np.pad(weights, ((0, 0), (1, 0))).astype(np.float32, order="C"))
-    return LanguageModel(*parts, fit_temperature(LanguageModel(*parts).logits(sample.take(aside)), labels[aside]))
+    model = LanguageModel(languages, idf, slots, weights)
+    return replace(model, temperature=_temperature(sample.where(calibrates), model))
 
 
 def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
@@ -144,23 +150,59 @@ def _document_frequencies(rows: DataFrame) -> np.ndarray:
     return np.bincount(totals["feature"].to_numpy(), totals["documents"].to_numpy(), FEATURES)
 
 
-def _sample(rows: DataFrame, sizes: dict[str, int], limit: int) -> tuple[np.ndarray, SparseRows]:
-    """The languages, in order, and the n-gram counts of the sampled texts."""
-    size = F.create_map(*(F.lit(part) for entry in sizes.items() for part in entry))[F.col("lang")]
-    # About the place that the text would have if its language's texts were sorted by their hash.
-    place = (F.xxhash64("text") / 2.0**64 + 0.5) * size
-    drawn = rows.withColumn("place", place).where(F.col("place") <= _quota(list(sizes.values()), limit))
-    drawn = drawn.distinct().orderBy("place", "lang").limit(limit)
+def _sample(rows: DataFrame, census: list[Row], limit: int) -> DataFrame:
+    """Different texts, each with its ``number``, from 1, within its language."""
+    by_name = {language.lang: [language.lowest_draw, language.texts] for language in census}
+    own = constant(by_name, "map<string, array<double>>")[F.col("lang")]
+    # About the text's place, from 0, among its language's different texts in order of their draws.
+    drawn = rows.select("text", "lang", ((F.col("draw") - own[0]) * own[1]).alias("place"))
+    drawn = drawn.where(F.col("place") <= _quota([language.texts for language in census], limit))
+    number = F.row_number().over(Window.partitionBy("lang").orderBy("place"))
+    return drawn.distinct().orderBy("place", "lang").limit(limit).withColumn("number", number)
+
+
+def _with_features(sample: DataFrame, idf: np.ndarray, languages: list[str]) -> DataFrame:
+    def weigh(block: TextBlock) -> list[pa.Array]:
+        cells = tf_idf(ngram_counts(block), idf)
+        return [lists(cells.offsets, cells.features), lists(cells.offsets, cells.values)]
+
+    label = F.array_position(constant(languages, "array<string>"), F.col("lang")) - 1
+    weighed = with_fields(sample, weigh, "features array<int>, values array<float>", ["text"], _BLOCK_BYTES)
+    return weighed.select("number", label.alias("label"), "features", "values")
+
+
+def _sparse_rows(features: pa.ListArray, values: pa.ListArray) -> SparseRows:
+    return SparseRows(list_offsets(features), features.flatten().to_numpy(), values.flatten().to_numpy())
+
+
+def _fit_weights(sample: DataFrame, classes: int, shards: int, optimizer: Ftrl) -> tuple[np.ndarray, np.ndarray]:
+    """The features that keep a weight, and those weights behind a first column of zeros."""
+
+    def fit_shards(rows: pa.RecordBatch, offsets: np.ndarray) -> Iterator[list]:
+        for part in map(slice, offsets[:-1], offsets[1:]):
+            shard = rows[part].sort_by([("number", "ascending"), ("label", "ascending")])
+            cells = _sparse_rows(shard["features"], shard["values"])
+            features, z, root_n = optimizer.run(cells, shard["label"].to_numpy(), classes)
+            yield [np.tile(features, classes), np.arange(classes).repeat(len(features)), z.ravel(), root_n.ravel()]
+
+    # Runs of consecutive numbers go to the shards in turn, so each shard sees every language alike.
+    sharded = sample.withColumn("shard", F.expr(f"number div {CALIBRATE_ON_EVERY} % {shards}"))
+    sums = map_groups(sharded, ["shard"], fit_shards, "feature int, label int, z double, root_n double")
+    totals = sums.groupBy("feature", "label").agg(F.sum("z").alias("z"), F.sum("root_n").alias("root_n"))
+    feature, label, z, root_n = (column.to_numpy() for column in totals.where(F.abs("z") > optimizer.l1).toArrow())
+    features, slot = np.unique(feature, return_inverse=True)
+    weights = np.zeros((classes, len(features) + 1), np.float32)
+    weights[label, slot + 1] = optimizer.weights(z, root_n)
+    return features, weights
+
 
-    def count(block: TextBlock) -> list[pa.Array]:
-        counts = ngram_counts(block)
-        return [lists(counts.offsets, counts.features), lists(counts.offsets, counts.values.astype(np.int32))]
+def _temperature(aside: DataFrame, model: LanguageModel) -> float:
+    def logits(features: pa.Array, values: pa.Array) -> pa.Array:
+        found = model.logits(_sparse_rows(features, values))
+        return lists(np.arange(len(found) + 1) * found.shape[1], found.ravel())
 
-    counted = with_fields(drawn, count, "features array<int>, counts array<int>", ["text"], _BLOCK_BYTES)
-    table = counted.drop("text").toArrow().sort_by([("lang", "ascending"), ("place", "ascending")])
-    features, counts = table["features"].combine_chunks(), table["counts"].combine_chunks()
-    sample = SparseRows(list_offsets(features), features.flatten().to_numpy(), counts.flatten().to_numpy())
-    return table["lang"].to_numpy(), sample
+    table = aside.select("label", F.arrow_udf(logits, "array<double>")("features", "values")).toArrow()
+    return fit_temperature(matrix(table[1].combine_chunks()), table[0].to_numpy()) if len(table) else 1.0
 
 
 def _quota(sizes: list[int], limit: int) -> float:

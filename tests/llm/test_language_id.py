@@ -5,6 +5,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+from riskloom.llm import language_id
 from riskloom.llm.ftrl import Ftrl, fit_temperature, softmax
 from riskloom.llm.language_id import FEATURES, fit_language_model, identify_languages, ngram_counts, tf_idf
 from riskloom.llm.texts import TextBlock
@@ -58,6 +59,18 @@ def test_with_no_language_or_just_one(spark, rows, expected):
     assert rows_of(identify_languages(documents(spark, [(1, "any")]), learned), "lang_pred", "score") == [expected]
 
 
+def test_shards_that_were_fitted_apart_make_one_model(spark, monkeypatch):
+    monkeypatch.setattr(language_id, "SHARD_ROWS", 20)
+    learned = fit_language_model(documents(spark, samples(0, 50), LABELLED))
+    found = identify_languages(documents(spark, samples(1000, 40), LABELLED), learned)
+    assert found.where("lang_pred != lang").isEmpty()
+
+
+def test_copies_do_not_crowd_a_language_out_of_the_sample(spark):
+    learned = fit_language_model(documents(spark, samples(0, 1) * 500, LABELLED), sample_rows=3)
+    assert learned.languages == list(LANGUAGES)
+
+
 def test_ngrams_stay_within_their_text():
     together = counts_of("aÉa", "", "b")
     assert np.diff(together.offsets).tolist() == [5, 0, 1] and together.values.sum() == 7
@@ -67,7 +80,8 @@ def test_ngrams_stay_within_their_text():
 def test_the_l1_penalty_drops_features():
     rows = samples(0, 20)
     sample, labels = tf_idf(counts_of(*(row[1] for row in rows)), np.ones(FEATURES)), np.arange(len(rows)) % 3
-    dense, thinner, sparse = (len(Ftrl(l1=l1).fit(sample, labels, 3)[0]) for l1 in (0, 1, 30))
+    optimizers = [Ftrl(l1=l1) for l1 in (0, 1, 30)]
+    dense, thinner, sparse = (each.weights(*each.run(sample, labels, 3)[1:]).any(axis=0).sum() for each in optimizers)
     assert 0 < sparse < dense / 2 and sparse < thinner < dense
 
 
