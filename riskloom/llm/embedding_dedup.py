@@ -69,7 +69,7 @@ def embedding_duplicates(
 
     A row links with nothing if its id or label is null or its vector is null, empty, zero or has a
     null or non-finite component. Vectors of different lengths are not compared. Repeated rows link
-    with each other. Other columns are ignored.
+    with each other, and different vectors under one id pool their links. Other columns are ignored.
     """
     if not 0 < threshold < 1:
         raise ValueError("threshold must lie between 0 and 1")

@@ -74,6 +74,8 @@ def probability_jaccard(first: tuple[np.ndarray, np.ndarray], second: tuple[np.n
     second term before ``i`` and its first from ``i`` on, so running sums give all denominators.
     """
     (hashes, weights), (other_hashes, other_weights) = first, second
+    if not len(other_hashes):
+        return 0.0
     places = np.minimum(np.searchsorted(other_hashes, hashes), len(other_hashes) - 1)
     shared = other_hashes[places] == hashes
     x, y = weights[shared], other_weights[places[shared]]

@@ -67,7 +67,8 @@ def test_classes_match_comparing_all_pairs(spark, spread_out):
         *(None, None, "", " ", "Two words", "two  words", "two other words"),
     ]
     rows = [*zip(draw.sample(range(-50, 500), len(texts)), texts, strict=True), (None, base)]
-    rows += [(600, prose(7, 30)), (600, prose(7, 30)), (601, prose(8, 30)), (601, base)]
+    rows += [(600, prose(7, 30)), (600, prose(7, 30)), (601, prose(8, 30)), (601, base), (601, None)]
+    rows += [(-99, prose(9, 104)), (-99, ""), (602, edited(prose(9, 104), 50))]
     docs = documents(spark, rows).withColumns({name: F.lit(0) for name in ("id", "class_id", "signature", "bucket")})
     expected = plainly.near_duplicate_classes(rows)
     found = near_duplicate_classes(docs, MinHash(block_members=4))
