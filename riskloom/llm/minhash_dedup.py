@@ -23,7 +23,7 @@ from riskloom.llm.components import connected_components
 from riskloom.llm.groups import map_groups
 from riskloom.llm.prob_minhash import Shingles, probability_jaccard
 from riskloom.llm.texts import BATCH_BYTES, TextBlock, with_fields
-from riskloom.storage.scratch import materialize
+from riskloom.storage.scratch import materialize, materialize_and_release
 
 # A pair is verified unless its estimate is this many standard errors below the threshold.
 ESTIMATE_MARGIN = 4
@@ -124,30 +124,42 @@ def drop_near_duplicates(docs: DataFrame, minhash: MinHash | None = None) -> Dat
 
 
 def _duplicates(docs: DataFrame, minhash: MinHash) -> DataFrame:
-    """The ``component`` of every ``id`` that is not the first of its class."""
-    texts = docs.select(F.col("doc_id").cast("long").alias("id"), "text").where(F.col("id").isNotNull())
-    sketches = with_fields(texts, minhash.sketch, "signature binary, has_words boolean", ["text"]).where("has_words")
-    digest, size = F.unhex(F.sha2("text", 256)).alias("digest"), F.octet_length("text").alias("bytes")
-    sketches = materialize(sketches.select("id", "signature", digest, size))
+    """The ``component`` of every ``id`` that is not the first of its class.
 
-    copies = materialize(_with_first(sketches, "digest").where("id > first").select("id", "first", "digest"))
-    originals = sketches.join(copies, ["id", "digest"], "anti")
-    members = materialize(_with_first(_bands(originals, minhash), "bucket"))
-    texts = materialize(texts.join(materialize(members.select("id").distinct()), "id", "semi"))
+    Digests, buckets and first ids can all be hot. They are reduced inside the tasks before a shuffle,
+    and joined only to stored tables, which lets Spark split their partitions.
+    """
+    texts = docs.select(F.col("doc_id").cast("long").alias("id"), "text").where(F.col("id").isNotNull())
+    originals, copies = _distinct_sketches(texts, minhash)
+    members = _shared_buckets(_bands(originals, minhash))
+    candidates = materialize(members.select("id").distinct())
+    texts = materialize_and_release(texts.join(candidates, "id", "semi").distinct())
 
     pairs = members.where("id > first").select("id", "first").distinct()
     pairs = pairs.join(texts, "id").join(texts.toDF("first", "first_text"), "first")
     verified = with_fields(pairs, minhash.are_near, "is_near boolean", ["text", "first_text"]).where("is_near")
-    groups = connected_components(verified.select("id", "first").union(copies.drop("digest")).toDF("a", "b"))
+    groups = connected_components(verified.select("id", "first").union(copies).toDF("a", "b"))
 
-    more = materialize(_links_between_groups(members.where("size > 2"), groups, originals, texts, minhash))
+    sketches = originals.join(candidates, "id", "semi")
+    more = materialize_and_release(_links_between_groups(members.where("size > 2"), groups, sketches, texts, minhash))
     return groups if more.isEmpty() else connected_components(more.union(groups))
 
 
-def _with_first(rows: DataFrame, key: str) -> DataFrame:
-    """The rows that share their key, with its ``size`` and ``first`` id. Spark splits a hot key."""
-    shared = rows.groupBy(key).agg(F.count("*").alias("size"), F.min("id").alias("first")).where("size > 1")
-    return rows.join(materialize(shared), key)
+def _distinct_sketches(texts: DataFrame, minhash: MinHash) -> tuple[DataFrame, DataFrame]:
+    """One signature for each different text that has words, and the ``first`` id of each exact copy."""
+    sketches = with_fields(texts, minhash.sketch, "signature binary, has_words boolean", ["text"]).where("has_words")
+    digest, size = F.unhex(F.sha2("text", 256)).alias("digest"), F.octet_length("text").alias("bytes")
+    sketches = materialize(sketches.select("id", "signature", digest, size))
+    figures = ("min(id) AS id", "count(*) AS copies", "first(signature) AS signature", "first(bytes) AS bytes")
+    originals = materialize_and_release(sketches.groupBy("digest").agg(*map(F.expr, figures)))
+    repeated = materialize(originals.where("copies > 1").selectExpr("digest", "id AS first"))
+    return originals, sketches.join(repeated, "digest").select("id", "first")
+
+
+def _shared_buckets(members: DataFrame) -> DataFrame:
+    """The members that are not alone in their bucket, with its ``size`` and ``first`` id."""
+    shared = members.groupBy("bucket").agg(F.count("*").alias("size"), F.min("id").alias("first")).where("size > 1")
+    return materialize_and_release(members.join(materialize_and_release(shared), "bucket"))
 
 
 def _bands(sketches: DataFrame, minhash: MinHash) -> DataFrame:
