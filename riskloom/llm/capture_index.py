@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskloom.llm.shared_files import RangeReader, create, qualified, unique_name
+from riskloom.llm.shared_files import RangeReader, create, qualified, reading_tasks, unique_name
 from riskloom.storage.filesystem import require
 
 BLOCK_LINES = 1000
@@ -92,9 +92,8 @@ class CaptureIndex:
         low, high = _key_range(F.col("key"), match)
         wanted = urls.select(url_key(F.col("url")).alias("key")).select(low.alias("low"), high.alias("high")).distinct()
         routed = wanted.withColumn("part", F.explode(F.arrow_udf(parts_holding, "array<int>")("low", "high")))
-        # These rows are tiny but stand for much reading, so their partitions must not be merged.
-        tasks = int(urls.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        routed = routed.repartitionByRange(tasks, "part", "low").sortWithinPartitions("part", "low")
+        routed = routed.repartitionByRange(reading_tasks(urls.sparkSession), "part", "low")
+        routed = routed.sortWithinPartitions("part", "low")
         entries = routed.mapInArrow(partial(_search, [f"{self.uri}/{name}" for name in self.names]), "entry string")
         return entries.select(F.inline(F.array(F.from_json("entry", entry_schema))))
 

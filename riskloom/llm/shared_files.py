@@ -25,6 +25,11 @@ def as_uri(path: str) -> str:
     return quote(path, safe="/:@")
 
 
+def reading_tasks(spark: SparkSession) -> int:
+    """How many tasks should share range reads. Left to itself, Spark would merge their tiny rows into one."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def unique_name(suffix: str) -> str:
     """A name that no other attempt of a task will use.
 

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from riskloom.errors import InvalidInputError
 from riskloom.llm.arrays import list_offsets, lists
 from riskloom.llm.bpe import Tokenizer
-from riskloom.llm.shared_files import RangeReader, as_uri, create, qualified, unique_name
+from riskloom.llm.shared_files import RangeReader, as_uri, create, qualified, reading_tasks, unique_name
 from riskloom.llm.texts import BATCH_BYTES, TextBlock, bound_batches
 from riskloom.storage.filesystem import exists
 from riskloom.storage.scratch import materialize
@@ -108,9 +108,8 @@ def count_tokens(files: DataFrame, separator: int, dtype: str = "<u2", block_tok
     sized = files.select("path", F.expr(f"length div {width}").alias("file_tokens")).dropna().distinct()
     every_block = F.explode(F.sequence(F.lit(0), F.expr(f"(file_tokens - 1) div {block_tokens}")))
     blocks = sized.where("file_tokens > 0").select("path", every_block.alias("block"), "file_tokens")
-    # These rows are tiny but stand for much reading, so their partitions must not be merged.
-    tasks = int(files.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    found = materialize(blocks.repartition(tasks, "path", "block").mapInArrow(search, SEPARATORS))
+    blocks = blocks.repartition(reading_tasks(files.sparkSession), "path", "block")
+    found = materialize(blocks.mapInArrow(search, SEPARATORS))
 
     stitched = found.join(_before_each_block(found), ["path", "block"])
     previous = F.slice(F.array_prepend("ends", F.col("end_before")), 1, F.size("ends"))

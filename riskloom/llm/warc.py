@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskloom.llm.capture_index import BLOCK_LINES, NO_URL, CaptureIndex, url_key
-from riskloom.llm.shared_files import RangeReader, create, qualified, unique_name
+from riskloom.llm.shared_files import RangeReader, create, qualified, reading_tasks, unique_name
 from riskloom.llm.texts import BATCH_BYTES, arrow_schema, bound_batches
 from riskloom.storage.scratch import materialize
 
@@ -56,7 +56,10 @@ class Archive:
         ``payload``, which for a revisit is read from its response. Repeated URLs are fetched once and
         unknown ones give nothing. A damaged record fails the read.
         """
-        places = self.index.lookup(urls, ENTRY, match).sortWithinPartitions("place")
+        # Each task reads a few stretches of the files, each from front to back.
+        stretch = F.expr(f"place.offset div {BATCH_BYTES}")
+        places, tasks = self.index.lookup(urls, ENTRY, match), reading_tasks(urls.sparkSession)
+        places = places.repartition(tasks, "place.file", stretch).sortWithinPartitions("place")
         return places.mapInArrow(partial(_read_records, self.records_uri, arrow_schema(RECORDS)), RECORDS)
 
 
