@@ -99,22 +99,37 @@ def decode(token_ids: Column | str, tokenizer: Tokenizer) -> Column:
     labels = tokenizer.labels
 
     def spell(column: pa.Array) -> pa.Array:
-        ids = column.flatten()
-        known = pc.and_(pc.greater_equal(ids, 0), pc.less(ids, len(labels)))
-        spelled = TextBlock.of(labels.take(pc.if_else(known, ids, None)))
-        return TextBlock(spelled.data, spelled.offsets[list_offsets(column)]).to_arrow()
+        return _spell(labels, column)
 
-    return F.make_valid_utf8(F.arrow_udf(spell, "binary")(token_ids).cast("string"))
+    return _as_text(F.arrow_udf(spell, "binary")(token_ids))
 
 
-def packed_ids(token_ids: Column | str, dtype: str = "<u4") -> Column:
-    """A column of token ids as bytes, by default little-endian unsigned 32-bit integers."""
+def encode_and_decode(docs: DataFrame, tokenizer: Tokenizer) -> DataFrame:
+    """Add the ``token_ids`` of :func:`encode` and the ``decoded_text`` that :func:`decode` makes of them.
+
+    ``id_bytes`` holds the ids as little-endian unsigned 32-bit integers. One Python worker per task
+    does all this, where chaining the two functions takes two.
+    """
+
+    def round_trip(block: TextBlock) -> list[pa.Array]:
+        ids = tokenizer.encode_block(block)
+        packed = TextBlock(ids.flatten().to_numpy().astype("<u4").view(np.uint8), 4 * list_offsets(ids))
+        return [ids, packed.to_arrow(), _spell(tokenizer.labels, ids)]
+
+    schema = "token_ids array<int>, id_bytes binary, decoded_text binary"
+    done = with_fields(docs, round_trip, schema, [F.make_valid_utf8("text")], BATCH_BYTES)
+    return done.withColumn("decoded_text", _as_text(F.col("decoded_text")))
+
+
+def _spell(labels: pa.BinaryArray, token_ids: pa.ListArray) -> pa.Array:
+    ids = token_ids.flatten()
+    known = pc.and_(pc.greater_equal(ids, 0), pc.less(ids, len(labels)))
+    spelled = TextBlock.of(labels.take(pc.if_else(known, ids, None)))
+    return TextBlock(spelled.data, spelled.offsets[list_offsets(token_ids)]).to_arrow()
 
-    def pack(column: pa.Array) -> pa.Array:
-        ids = column.flatten().to_numpy().astype(dtype)
-        return TextBlock(ids.view(np.uint8), list_offsets(column) * ids.itemsize).to_arrow()
 
-    return F.arrow_udf(pack, "binary")(token_ids)
+def _as_text(spelled: Column) -> Column:
+    return F.make_valid_utf8(spelled.cast("string"))
 
 
 def _check_supported(settings: dict) -> None:

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskloom.errors import ConfigurationError
-from riskloom.llm.bpe import Tokenizer, decode, encode, load_tokenizer, packed_ids
+from riskloom.llm.bpe import Tokenizer, encode_and_decode, load_tokenizer
 from riskloom.llm.decontamination import find_contamination
 from riskloom.llm.embedding_dedup import embedding_duplicates
 from riskloom.llm.language_id import fit_language_model, identify_languages
@@ -93,16 +93,15 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def token_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's number of BPE tokens, with digests of the ids and of the text they decode to."""
-    tokenizer = standard_tokenizer(spark)
-    return encode(_texts(spark, data_dir), tokenizer).select("doc_id", *token_digests(tokenizer))
+    return encode_and_decode(_texts(spark, data_dir), standard_tokenizer(spark)).select("doc_id", *token_digests())
 
 
-def token_digests(tokenizer: Tokenizer) -> list[Column]:
-    """The length of ``token_ids``, their SHA-256 as 32-bit integers, and that of the decoded text."""
+def token_digests() -> list[Column]:
+    """The number of tokens, and the SHA-256 of their ids and of the decoded text."""
     return [
         _count("token_ids").alias("n_tokens"),
-        F.sha2(packed_ids("token_ids"), 256).alias("ids_sha256"),
-        F.sha2(decode("token_ids", tokenizer), 256).alias("decoded_sha256"),
+        F.sha2("id_bytes", 256).alias("ids_sha256"),
+        F.sha2("decoded_text", 256).alias("decoded_sha256"),
     ]
 
 
