@@ -10,7 +10,7 @@ import argparse
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskloom.llm.bpe import encode
+from riskloom.llm.bpe import encode_and_decode
 from riskloom.llm.decontamination import find_contamination
 from riskloom.llm.language_id import fit_language_model, has_letter, identify_languages
 from riskloom.llm.minhash_dedup import drop_near_duplicates
@@ -62,8 +62,7 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Each row's token ids, their number and the digests of the round trip. A null text has no tokens."""
-    tokenizer = standard_tokenizer(spark)
-    return encode(docs, tokenizer).select("doc_id", *token_digests(tokenizer), "token_ids")
+    return encode_and_decode(docs, standard_tokenizer(spark)).select("doc_id", *token_digests(), "token_ids")
 
 
 STAGES = [
