@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from riskloom.llm.substring_dedup import remove_repeated_passages, window_lengths
 from riskloom.llm.suffix_dedup import remove_repeated_bytes
 from tests.llm import plainly
-from tests.llm.corpora import documents, edited, in_order, prose, rows_of
+from tests.llm.corpora import documents, edited, in_order, prose
 
 PASSAGE = prose(1, 120)
 
