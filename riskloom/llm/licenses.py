@@ -14,11 +14,14 @@ from typing import NamedTuple
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from riskloom.errors import InvalidInputError
 from riskloom.llm.arrays import changes, lists, owner_of, owners, ranges, run_offsets, window_hashes, winnow
 from riskloom.llm.license_templates import TEMPLATES
 from riskloom.llm.texts import NOT_PUNCTUATION, TextBlock, Words, with_fields
+from riskloom.storage.filesystem import require
 
 GRAM_WORDS = 3
 WINNOW_WIDTH = 4
@@ -34,6 +37,9 @@ BAND_SHARE = 0.2
 
 MATCH, MISMATCH, GAP = 2, -1, -1
 
+# Templates go out with every task. All licenses that have an SPDX identifier take far less than this.
+TEMPLATE_BYTES = 32 * 1024**2
+
 MATCHES = "licenses array<struct<license: string, coverage: double, start: long, end: long>>"
 
 
@@ -63,9 +69,12 @@ class Template:
         return grams[chosen], chosen
 
     def could_match(self, words: np.ndarray, min_coverage: float) -> bool:
-        """Whether enough words, and all required ones, are there at all."""
-        present = (self.words[:, None] == words).any(axis=1)
-        return present.mean() >= min_coverage and all(present[phrase].all() for phrase in self.required)
+        """Whether all required words are there, and enough others, each counted no more often than it occurs."""
+        codes, distinct = pd.factorize(np.concatenate((self.words, words)))
+        own = codes[: len(self.words)]
+        needed, there = (np.bincount(part, minlength=len(distinct)) for part in (own, codes[len(own) :]))
+        enough = np.minimum(needed, there).sum() / len(own) >= min_coverage
+        return enough and all(there[own[phrase]].all() for phrase in self.required)
 
     def accepts(self, places: np.ndarray, min_coverage: float) -> bool:
         """Whether an alignment matches enough words, and each required phrase as it stands."""
@@ -137,26 +146,45 @@ def scan_licenses(
     return with_fields(docs, partial(_scan, TemplateIndex.of(templates), min_coverage), MATCHES, ["text"])
 
 
+def load_templates(spark: SparkSession, folder: str) -> list[tuple[str, str]]:
+    """Whole license texts as templates, from files that are named after their license, like ``MIT.txt``.
+
+    Braces in them are plain punctuation. The files are measured before they are read.
+    """
+    require(spark, folder)
+    files = spark.read.load(folder, format="binaryFile")
+    if (files.agg(F.sum("length")).first()[0] or 0) > TEMPLATE_BYTES:
+        raise InvalidInputError(f"{folder} holds more than {TEMPLATE_BYTES} bytes, too much for license texts")
+    return sorted(
+        (path.rpartition("/")[2].removesuffix(".txt"), re.sub("[{}]", " ", content.decode(errors="replace")))
+        for path, content in files.select("path", "content").collect()
+    )
+
+
 def align(template: np.ndarray, words: np.ndarray) -> tuple[int, np.ndarray]:
     """The best local alignment's score, and the place in ``words`` of each template word, or -1.
 
     Template word ``i`` may meet words ``i`` to ``i + width - 1``, where the band's width is what
-    ``words`` is longer by, plus one. Column ``j`` of the table is the band's ``j``-th diagonal.
+    ``words`` is longer by, plus one. Column ``j`` of the table is the band's ``j``-th diagonal. Only
+    the scores are kept, in the narrowest type that holds them, since a whole license has millions.
     """
     width = len(words) - len(template) + 1
-    gains = np.where(np.lib.stride_tricks.sliding_window_view(words, width) == template[:, None], MATCH, MISMATCH)
-    scores, skipping = np.zeros((len(template) + 1, width + 1), np.int64), GAP * np.arange(width)
-    for row, above in enumerate(scores[:-1]):
-        best = np.maximum(np.maximum(above[:-1] + gains[row], above[1:] + GAP), 0)
-        scores[row + 1, :-1] = np.maximum.accumulate(best - skipping) + skipping
+    scores = np.zeros((len(template) + 1, width + 1), np.min_scalar_type(MATCH * len(template)))
+    above, skipping = np.zeros(width + 1, np.int32), GAP * np.arange(width, dtype=np.int32)
+    for row, word in enumerate(template):
+        diagonal = above[:-1] + MISMATCH
+        diagonal[words[row : row + width] == word] += MATCH - MISMATCH
+        best = np.maximum(np.maximum(diagonal, above[1:] + GAP), 0)
+        scores[row + 1, :-1] = above[:-1] = np.maximum.accumulate(best - skipping) + skipping
 
     places = np.full(len(template), -1)
     row, column = divmod(int(scores.argmax()), width + 1)
-    while scores[row, column] > 0:
-        if scores[row, column] == scores[row - 1, column] + gains[row - 1, column]:
+    while score := scores.item(row, column):
+        is_match = template[row - 1] == words[row - 1 + column]
+        if score == scores.item(row - 1, column) + (MATCH if is_match else MISMATCH):
             row -= 1
-            places[row] = row + column if gains[row, column] == MATCH else -1
-        elif scores[row, column] == scores[row - 1, column + 1] + GAP:
+            places[row] = row + column if is_match else -1
+        elif score == scores.item(row - 1, column + 1) + GAP:
             row, column = row - 1, column + 1
         else:
             column -= 1

@@ -1,11 +1,15 @@
 """License wordings are found through edits and comment marks, and their relatives are told apart."""
 
+import tracemalloc
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from riskloom.errors import InvalidInputError
+from riskloom.llm import licenses
 from riskloom.llm.license_templates import MIT, TEMPLATES
-from riskloom.llm.licenses import GAP, MATCH, MISMATCH, align, scan_licenses
+from riskloom.llm.licenses import GAP, MATCH, MISMATCH, align, load_templates, scan_licenses
 from tests.llm.corpora import documents, edited, prose
 
 
@@ -64,6 +68,30 @@ def test_own_templates_and_ties(spark):
         scan(spark, [], templates=[("A", "too short")])
 
 
+def test_whole_licenses_from_a_folder_are_told_from_their_relatives(spark, tmp_path, monkeypatch):
+    # Two made-up licenses, of which the second revises the first.
+    first = prose(1, 2000)
+    second = f"{edited(first, *range(5, 2000, 20))} {prose(2, 100)}"
+    (tmp_path / "Made-Up-1.0.txt").write_text(first, encoding="utf-8")
+    (tmp_path / "Made-Up-2.0").write_text(f"{{{second}}}", encoding="utf-8")
+    texts = [f"{prose(3, 50)} {first} {second}", edited(second, *range(10, 2100, 100)), prose(1, 1000)]
+    found = scan(spark, texts, templates=load_templates(spark, str(tmp_path)))
+    expected = [[("Made-Up-1.0", 1.0), ("Made-Up-2.0", 1.0)], [("Made-Up-2.0", 0.99)], []]
+    assert [[match[:2] for match in matches] for matches in found] == expected
+    monkeypatch.setattr(licenses, "TEMPLATE_BYTES", 100)
+    with pytest.raises(InvalidInputError, match="too much"):
+        load_templates(spark, str(tmp_path))
+
+
+def test_a_long_alignment_takes_two_bytes_per_cell():
+    template = np.arange(1, 3001)
+    tracemalloc.start()
+    score, _ = align(template, np.pad(template, 1000))
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert score == MATCH * len(template) and peak < 2.1 * len(template) * 2001
+
+
 @pytest.mark.parametrize("seed", range(30))
 def test_a_wide_band_scores_as_the_full_table(seed):
     draw = np.random.default_rng(seed)
