@@ -4,9 +4,12 @@ The merges are compiled once and the tables, whose size depends on the vocabular
 the tasks. A task runs each distinct word of a batch through them once. Nothing is shuffled.
 """
 
+import base64
 import functools
 import json
+from collections.abc import Mapping
 from dataclasses import dataclass
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -78,6 +81,25 @@ def compile_tokenizer(definition: bytes) -> Tokenizer:
     return Tokenizer(pa.array(labels, pa.binary()), automaton, special_ids)
 
 
+def load_rank_file(spark: SparkSession, path: str, special_ids: Mapping[str, int] | None = None) -> Tokenizer:
+    """Compile a ``tiktoken`` rank file, which has a token in Base64 and its id on each line.
+
+    Such a file names neither special tokens nor a split pattern. The caller gives the former, and the
+    vocabulary must have been made with the pattern of :mod:`riskloom.llm.word_splitting`.
+    """
+    require(spark, path)
+    lines = filter(None, map(bytes.split, read_bytes(spark, path).splitlines()))
+    ranks = {base64.b64decode(token): int(rank) for token, rank in lines}
+    alphabet = [ranks.get(bytes([byte])) for byte in range(256)]
+    special = {text.encode(): token for text, token in (special_ids or {}).items()}
+    spelled = {token: text for text, token in (*ranks.items(), *special.items())}
+    if None in alphabet or len(spelled) < len(ranks) + len(special):
+        raise InvalidInputError("each of the 256 bytes needs a token, and each token an id of its own")
+    labels = [spelled.get(token, b"") for token in range(max(spelled) + 1)]
+    merges = [_last_merge(text, ranks) for text in sorted(ranks, key=ranks.get) if len(text) > 1]
+    return Tokenizer(pa.array(labels, pa.binary()), TokenAutomaton.compile(labels, alphabet, merges), special)
+
+
 def encode(docs: DataFrame, tokenizer: Tokenizer, match_special: bool = True) -> DataFrame:
     """Add ``token_ids`` for every whole ``text``. No token is added at either end.
 
@@ -144,6 +166,17 @@ def _check_supported(settings: dict) -> None:
         raise InvalidInputError("only plain byte-level BPE is supported, without normalizer or prefix space")
 
 
+def _last_merge(token: bytes, ranks: Mapping[bytes, int]) -> Merge:
+    """The merge that makes a token: the two parts that the tokens of lower rank leave of it."""
+    parts, rank = [bytes([byte]) for byte in token], ranks[token]
+    while len(parts) > 2:
+        lowest, place = min((ranks.get(a + b, rank), place) for place, (a, b) in enumerate(pairwise(parts)))
+        if lowest >= rank:
+            raise InvalidInputError(f"token {rank} must be made from two earlier ones")
+        parts[place : place + 2] = [parts[place] + parts[place + 1]]
+    return ranks[parts[0]], ranks[parts[1]], rank
+
+
 def _merges(model: dict, alphabet: list[int]) -> list[Merge]:
     vocabulary, made, merges = model["vocab"], set(alphabet), []
     for merge in model["merges"]:

@@ -1,5 +1,6 @@
 """The automaton encodes as the tokenizers library does, and the separator scan counts what was written."""
 
+import base64
 import itertools
 import json
 import os
@@ -9,16 +10,18 @@ from pathlib import Path
 import numpy as np
 import pyarrow as pa
 import pytest
+import tiktoken
 from pyspark.sql import functions as F
 
 from riskloom.errors import InvalidInputError
 from riskloom.llm import token_files
-from riskloom.llm.bpe import compile_tokenizer, decode, encode
+from riskloom.llm.bpe import compile_tokenizer, decode, encode, load_rank_file
 from riskloom.llm.texts import TextBlock
 from riskloom.llm.token_automaton import TokenAutomaton
 from riskloom.llm.token_files import count_tokens, list_token_files, write_token_files
 from tests.llm.corpora import documents, in_order, prose, rows_of
 
+SPLIT_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 PIECES = (
     *"'stdm a1é中!\n\t\0\x1c\x85\xa0\u2003\u3000\u0301²😀",
     *("re", "ve", "ll", "'", " ", " ", "S", "the", "....", "<|endoftext|>", "<|endof", "text|>"),
@@ -35,6 +38,26 @@ def test_tricky_texts_encode_as_in_the_library(tokenizer, library_tokenizer):
     assert tokenizer.encode_block(TextBlock.of(pa.array(texts))).to_pylist() == expected
 
 
+@pytest.mark.parametrize("name", ["byte_bpe_50k.tiktoken", "byte_bpe_multi_50k.tiktoken"])
+def test_rank_files_encode_as_in_their_library(spark, name):
+    path, draw = Path(os.environ["TOKENIZER_DIR"]) / name, random.Random(0)
+    ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, path.read_bytes().splitlines())}
+    special, words = {"<|endoftext|>": len(ranks)}, [token.decode(errors="ignore") for token in ranks]
+    texts = words + ["".join(draw.choices(pieces, k=6)) for pieces in (PIECES, words) for _ in range(5000)]
+    library = tiktoken.Encoding(name, pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens=special)
+    found = load_rank_file(spark, str(path), special).encode_block(TextBlock.of(pa.array(texts))).to_pylist()
+    assert [text for text, ids in zip(texts, found) if ids != library.encode(text, allowed_special="all")] == []
+
+
+def test_unusable_rank_files_are_refused(spark, tmp_path):
+    tokens, path = [*(bytes([byte]) for byte in range(256)), b"abc"], tmp_path / "ranks"
+    path.write_bytes(b"".join(b"%s %d\n" % (base64.b64encode(token), rank) for rank, token in enumerate(tokens)))
+    with pytest.raises(InvalidInputError, match="two earlier"):
+        load_rank_file(spark, str(path))
+    with pytest.raises(InvalidInputError, match="of its own"):
+        load_rank_file(spark, str(path), {"<end>": 5})
+
+
 @pytest.mark.parametrize("seed", range(20))
 def test_any_merges_give_the_automaton_of_merging_in_order(seed):
     draw, labels, merges = random.Random(seed), [b"a", b"b"], []
