@@ -5,6 +5,7 @@ tool. A payload that is already archived is written as a revisit record that ref
 """
 
 import gzip
+import re
 import uuid
 import zlib
 from collections.abc import Iterator
@@ -27,6 +28,7 @@ from riskloom.storage.scratch import materialize
 MIN_REVISIT_BYTES = 100
 FILE_BYTES = 1024**3
 GZIP_LEVEL = 1
+GZIP_FORMAT = 16 + zlib.MAX_WBITS
 
 REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 HTTP_HEAD = b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: %d\r\n\r\n"
@@ -37,6 +39,8 @@ WRITTEN = f"key string, digest string, is_revisit boolean, place {PLACE}"
 ENTRY = f"place {PLACE}, original {PLACE}"
 RECORDS = "page_id long, url string, captured_at string, record_type string, refers_to long, payload binary"
 
+_FOLD = re.compile(r"\r\n[ \t]+")
+
 
 @dataclass(frozen=True)
 class Archive:
@@ -46,8 +50,9 @@ class Archive:
     index: CaptureIndex
 
     @classmethod
-    def open(cls, spark: SparkSession, folder: str) -> "Archive":
-        return cls(qualified(spark, f"{folder}/records"), CaptureIndex.open(spark, f"{folder}/index"))
+    def open(cls, spark: SparkSession, folder: str, records: str | None = None) -> "Archive":
+        """``records`` names the folder of the WARC files if they were indexed somewhere else."""
+        return cls(qualified(spark, records or f"{folder}/records"), CaptureIndex.open(spark, f"{folder}/index"))
 
     def fetch(self, urls: DataFrame, match: str = "exact") -> DataFrame:
         """Read every capture of the ``url`` column, as :meth:`CaptureIndex.lookup` finds them.
@@ -92,11 +97,25 @@ def write_archive(
     uri, date = qualified(spark, f"{folder}/records"), (captured_at or datetime.now()).astimezone(timezone.utc)
     write = partial(_write_records, uri, f"{date:%Y-%m-%dT%H:%M:%SZ}", arrow_schema(WRITTEN))
     written = materialize(rows.withColumn("key", url_key(F.col("url"))).mapInArrow(write, WRITTEN))
+    return Archive(uri, index_captures(written, folder, block_lines))
+
 
-    responses, revisits = written.where("not is_revisit"), written.where("is_revisit")
+def index_captures(records: DataFrame, folder: str, block_lines: int) -> CaptureIndex:
+    """Index stored ``(key, digest, is_revisit, place)`` rows, each revisit with the place of its payload."""
+    responses, revisits = records.where("not is_revisit"), records.where("is_revisit")
     originals = materialize(responses.dropna(subset="digest").groupBy("digest").agg(F.min("place").alias("original")))
-    captures = responses.unionByName(revisits.join(originals, "digest"), allowMissingColumns=True)
-    return Archive(uri, CaptureIndex.build(captures.select("key", "place", "original"), f"{folder}/index", block_lines))
+    captures = responses.unionByName(revisits.join(originals, "digest", "left"), allowMissingColumns=True)
+    return CaptureIndex.build(captures.select("key", "place", "original"), f"{folder}/index", block_lines)
+
+
+def parse_headers(head: bytes) -> dict[str, str]:
+    """A record's fields by lower-case name. There is always a target, without WARC 1.0's brackets."""
+    lines = _FOLD.sub(" ", head.decode(errors="replace")).split("\r\n")[1:]
+    headers = {name.lower(): value.strip() for name, _, value in (line.partition(":") for line in lines)}
+    target = headers.setdefault("warc-target-uri", NO_URL)
+    if head.startswith(b"WARC/1.0") and target.startswith("<") and target.endswith(">"):
+        headers["warc-target-uri"] = target[1:-1]
+    return headers
 
 
 def _write_records(
@@ -158,26 +177,29 @@ def _read_records(uri: str, schema: pa.Schema, batches: Iterator[pa.RecordBatch]
             headers, payload = _read_record(reader, uri, **entry["place"])
             if entry["original"]:
                 _, payload = _read_record(originals, uri, **entry["original"])
-            page_id, refers_to = (headers.get(field) for field in ("WARC-Page-ID", "WARC-Refers-To-Page-ID"))
+            page_id, refers_to = (headers.get(field) for field in ("warc-page-id", "warc-refers-to-page-id"))
             records.append(
                 {
                     "page_id": page_id and int(page_id),
-                    "url": headers["WARC-Target-URI"],
-                    "captured_at": headers["WARC-Date"],
-                    "record_type": headers["WARC-Type"],
+                    "url": headers["warc-target-uri"],
+                    "captured_at": headers.get("warc-date"),
+                    "record_type": headers["warc-type"],
                     "refers_to": refers_to and int(refers_to),
                     "payload": payload,
                 }
             )
-            size += len(payload) + entry["place"]["length"]
+            size += len(payload or b"") + entry["place"]["length"]
             if size >= BATCH_BYTES:
                 yield pa.RecordBatch.from_pylist(records, schema)
                 records, size = [], 0
     yield pa.RecordBatch.from_pylist(records, schema)
 
 
-def _read_record(reader: RangeReader, uri: str, file: str, offset: int, length: int) -> tuple[dict[str, str], bytes]:
-    """The WARC headers and the HTTP body of one record. The gzip checksum guards both."""
-    head, _, rest = zlib.decompress(reader.read(f"{uri}/{file}", offset, length), 31).partition(BLANK_LINE)
-    headers = dict(line.split(": ", 1) for line in head.decode().split("\r\n")[1:])
-    return headers, rest[: int(headers["Content-Length"])].partition(BLANK_LINE)[2]
+def _read_record(reader: RangeReader, uri: str, file: str, offset: int, length: int) -> tuple[dict, bytes | None]:
+    """The WARC headers and the payload of one record, if it has its own. The gzip checksum guards both."""
+    head, _, rest = zlib.decompress(reader.read(f"{uri}/{file}", offset, length), GZIP_FORMAT).partition(BLANK_LINE)
+    headers = parse_headers(head)
+    kind, content = headers["warc-type"], rest[: int(headers["content-length"])]
+    if kind == "response" and content.startswith(b"HTTP/"):
+        return headers, content.partition(BLANK_LINE)[2]
+    return headers, None if kind == "revisit" else content
