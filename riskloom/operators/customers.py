@@ -29,6 +29,7 @@ MERGEABLE = (
     "last_transaction",
 )
 LABEL_COUNTS = ("labeled_rows", "positive_rows")
+LATEST_TIME = "CAST(max(last_transaction) AS STRING) AS latest_time"
 _RECENCIES = ("recency", "recency_days")
 
 
@@ -139,7 +140,7 @@ def with_amount_stats(summary: DataFrame) -> DataFrame:
 
 def latest_time(summary: DataFrame) -> str | None:
     """The latest time of any transaction behind the summary, as text."""
-    return summary.agg(F.max("last_transaction").cast("string")).first()[0]
+    return summary.selectExpr(LATEST_TIME).first()[0]
 
 
 def with_recency(summary: DataFrame, latest: Column) -> DataFrame:

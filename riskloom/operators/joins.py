@@ -23,16 +23,17 @@ SLICES_PER_PARTITION = 8
 
 
 def attach(
-    facts: DataFrame, lookup: DataFrame, key: str, key_counts: DataFrame | None = None
+    facts: DataFrame, lookup: DataFrame, key: str, key_counts: DataFrame | None = None, lookup_rows: int | None = None
 ) -> DataFrame:
     """Left-join ``lookup``, which has at most one row per key, without overloading any task.
 
     The lookup is measured first, so it should be a stored table. A small one is broadcast.
     Otherwise both sides are shuffled and hot keys are split over many tasks. ``key_counts`` has the
-    ``row_count`` of each key in ``facts``; passing it saves a pass over them.
+    ``row_count`` of each key in ``facts``; passing it saves a pass over them. Likewise, a lookup
+    without text need not be read to be measured if its ``lookup_rows`` have been counted before.
     """
     spark = facts.sparkSession
-    size = _bytes_in_memory(lookup)
+    size = _bytes_in_memory(lookup, lookup_rows)
     if size <= _broadcast_limit(spark):
         joined = facts.join(F.broadcast(lookup), key, "left")
     else:
@@ -80,11 +81,13 @@ def _salted(
     )
 
 
-def _bytes_in_memory(df: DataFrame) -> int:
+def _bytes_in_memory(df: DataFrame, rows: int | None = None) -> int:
     """The uncompressed size of a table of numbers, times and text."""
     texts = [df[field.name] for field in df.schema if isinstance(field.dataType, StringType)]
-    row_bytes = F.octet_length(F.concat_ws("", *texts)) + 8 * (len(df.columns) + 2)
-    return df.agg(F.sum(row_bytes)).first()[0] or 0
+    fixed_bytes = 8 * (len(df.columns) + 2)
+    if rows is not None and not texts:
+        return rows * fixed_bytes
+    return df.agg(F.sum(F.octet_length(F.concat_ws("", *texts)) + fixed_bytes)).first()[0] or 0
 
 
 def _broadcast_limit(spark: SparkSession) -> int:

@@ -8,12 +8,13 @@ from pyspark.sql import functions as F
 
 from riskloom.functions.numbers import flag
 from riskloom.functions.search import with_count_below
-from riskloom.operators.customers import customer_table, summarize_customers
+from riskloom.functions.times import time_column, time_literal
+from riskloom.operators.customers import LATEST_TIME, customer_table, stored_summary, summarize_customers, with_recency
 from riskloom.operators.quantiles import exact_quantiles
 from riskloom.operators.ranking import with_average_ranks
 from riskloom.operators.reports import all_combinations
 from riskloom.operators.segments import Segmentation
-from riskloom.schema import CUSTOMER, FEATURES, MEASURES, TARGET
+from riskloom.schema import AMOUNT_STATS, CUSTOMER, FEATURES, MEASURES, TARGET
 from riskloom.storage.scratch import materialize
 
 # The rank proxy weighs a long absence and low spending, and labels scores from this quantile up.
@@ -90,13 +91,17 @@ def customer_labels(transactions: DataFrame) -> DataFrame:
     return summary.where(F.isnotnull(CUSTOMER)).select(CUSTOMER, "given_label")
 
 
-def label_sufficiency(customers: DataFrame) -> DataFrame:
-    """One row that tells whether enough customers have a ``given_label`` of 1 to train on."""
+def label_sufficiency(customers: DataFrame, *others: str) -> DataFrame:
+    """One row that tells whether enough customers have a ``given_label`` of 1 to train on.
+
+    A row without a customer counts only in ``others``, further aggregates that share the pass.
+    """
     counts = customers.selectExpr(
-        "count(*) AS customers",
-        "count(given_label) AS labeled_customers",
-        "count_if(given_label = 1) AS positives",
-        f"greatest({MIN_POSITIVES}, count(*) * {MIN_POSITIVE_PERCENT} div 100) AS min_positives",
+        f"count({CUSTOMER}) AS customers",
+        f"count({CUSTOMER}, given_label) AS labeled_customers",
+        f"count({CUSTOMER}) FILTER (WHERE given_label = 1) AS positives",
+        f"greatest({MIN_POSITIVES}, count({CUSTOMER}) * {MIN_POSITIVE_PERCENT} div 100) AS min_positives",
+        *others,
     )
     return counts.withColumn("sufficient", F.col("positives") >= F.col("min_positives"))
 
@@ -107,8 +112,11 @@ def training_table(transactions: DataFrame) -> TrainingTable:
     If risky labels are absent or too rare, the rank proxy replaces all of them. Customers that
     lack a feature or a target count towards that decision and are left out afterwards.
     """
-    customers = customer_table(_with_target(transactions), [*FEATURES, "given_label"])
-    counts = label_sufficiency(customers).first()
+    time_column(transactions)
+    summary = stored_summary(_with_target(transactions), [*AMOUNT_STATS, "last_transaction", "given_label"])
+    counts = label_sufficiency(summary, LATEST_TIME).first()
+    customers = with_recency(summary, time_literal(counts.latest_time))
+    customers = customers.where(F.isnotnull(CUSTOMER)).select(CUSTOMER, *FEATURES, "given_label")
     if counts.sufficient:
         source, labeled = "given", customers.withColumn(TARGET, F.col("given_label"))
     else:

@@ -27,15 +27,15 @@ SAMPLED_KEYS_PER_RANGE = 32
 
 
 def running_totals(
-    df: DataFrame, by: Sequence[str], order: Sequence[str], weights: Sequence[str]
+    df: DataFrame, by: Sequence[str], order: Sequence[str], weights: Sequence[str], rows: int | None = None
 ) -> DataFrame:
     """Add, for each weight, its sum over the group's earlier rows and over the whole group.
 
     The new columns are ``<weight>_before`` and ``<weight>_total``. No two rows of a group may be
     equal in ``order``, so count ties into one row first; that also takes care of hot values. The
-    table is read several times and should be a stored one.
+    table is read several times and should be a stored one. Its ``rows`` are counted unless given.
     """
-    rows = df.count()
+    rows = df.count() if rows is None else rows
     ranges = _range_count(rows, df.sparkSession.sparkContext.defaultParallelism)
     if ranges == 1:
         return df.withColumns(_window_totals(by, order, weights))
@@ -84,9 +84,11 @@ def with_average_ranks(df: DataFrame, columns: Sequence[str]) -> DataFrame:
         .groupBy("series", "value")
         .agg(F.count("*").alias("row_count"))
     )
+    # One count sizes the ranges and every column's join.
+    distinct = dict(counts.groupBy("series").count().collect())
     rank = F.col("row_count_before") + (F.col("row_count") + 1) / 2
     ranks = materialize(
-        running_totals(counts, ["series"], ["value"], ["row_count"]).select(
+        running_totals(counts, ["series"], ["value"], ["row_count"], sum(distinct.values())).select(
             "series", "value", "row_count", rank.alias("rank"), "row_count_total"
         )
     )
@@ -95,7 +97,7 @@ def with_average_ranks(df: DataFrame, columns: Sequence[str]) -> DataFrame:
             {"value": "_value", "rank": f"{name}_rank", "row_count_total": f"{name}_ranked"}
         )
         keyed = df.withColumn("_value", finite(name))
-        df = attach(keyed, own.drop("series", "row_count"), "_value", own).drop("_value")
+        df = attach(keyed, own.drop("series", "row_count"), "_value", own, distinct.get(name, 0)).drop("_value")
     return df
 
 
