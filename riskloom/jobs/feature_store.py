@@ -1,5 +1,8 @@
 """A stored customer feature table that takes in new transactions without rereading the history."""
 
+from collections.abc import Iterator
+from itertools import takewhile
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -8,6 +11,7 @@ from riskloom.operators.customers import features_of, merge_summaries, mergeable
 from riskloom.schema import CUSTOMER, require_columns
 from riskloom.storage.keyed_table import KeyedTable
 from riskloom.storage.scratch import materialize
+from riskloom.storage.versions import Version
 
 
 class FeatureStore:
@@ -36,7 +40,7 @@ class FeatureStore:
             new = self.spark.read.schema(messages.schema).parquet(version.path("messages"))
             count, low, high = _id_range(new)
             self._table.write_into(version, merge_summaries(stored, materialize(mergeable_summary(new))))
-            version.notes.update(messages=count, lowest_id=low, highest_id=high)
+            version.notes.update(messages=count, lowest_id=low, highest_id=high, highest_ever=self._highest_ever(high))
         return count
 
     def features(self) -> DataFrame:
@@ -47,11 +51,12 @@ class FeatureStore:
         """One row per new message. Only earlier loads whose ids overlap with these are read."""
         count, low, high = _id_range(messages)
         overlapping = []
-        for version in self._table.versions.history():
+        for version in self._loads():
             notes = version.notes
-            if "messages" not in notes:
+            # Where ids rise from load to load, this ends the search at the latest one.
+            if not count or (notes.get("highest_ever") is not None and notes["highest_ever"] < low):
                 break
-            if count and notes["messages"] and notes["lowest_id"] <= high and low <= notes["highest_id"]:
+            if notes["messages"] and notes["lowest_id"] <= high and low <= notes["highest_id"]:
                 overlapping.append(version.path("messages"))
         # A redelivered message is an exact copy.
         distinct = messages.distinct()
@@ -60,6 +65,19 @@ class FeatureStore:
         seen = self.spark.read.schema("message_id bigint").parquet(*overlapping)
         return distinct.join(seen, "message_id", "anti")
 
+    def _loads(self) -> Iterator[Version]:
+        """The loads since the table was last built, newest first."""
+        return takewhile(lambda version: "messages" in version.notes, self._table.versions.history())
+
+    def _highest_ever(self, own: int | None) -> int | None:
+        """The highest message id of this load and all before it."""
+        ids = [own]
+        for version in self._loads():
+            ids.append(version.notes.get("highest_ever", version.notes["highest_id"]))
+            if "highest_ever" in version.notes:
+                break
+        return max((each for each in ids if each is not None), default=None)
+
 
 def _id_range(messages: DataFrame) -> tuple[int, int | None, int | None]:
     return tuple(messages.agg(F.count("message_id"), F.min("message_id"), F.max("message_id")).first())

@@ -2,7 +2,12 @@
 
 import pytest
 
+from riskloom.jobs.feature_store import FeatureStore
+from riskloom.operators.labels import training_table
+from riskloom.operators.ranking import with_average_ranks
 from riskloom.plans import encoding, exploration, features
+from riskloom.sources.tables import read_table
+from riskloom.storage import filesystem
 
 
 @pytest.mark.parametrize(
@@ -21,3 +26,24 @@ def test_preparing_joins_the_transactions_to_their_customers_once(spark, sample_
     plans = executed_plans()
     assert sum(plan.count("raw_transactions.parquet") for plan in plans) == 2
     assert sum(plan.count("Left keys [2]: [customer_id#") for plan in plans) == 1
+
+
+def test_the_training_table_takes_one_write_and_one_look_at_it(spark, sample_dir, executed_plans):
+    assert training_table(read_table(spark, sample_dir, "labeled_transactions")).label_source == "given"
+    assert len(executed_plans()) == 2
+
+
+def test_ranking_more_columns_takes_no_more_actions(spark, executed_plans):
+    with_average_ranks(spark.range(9).selectExpr("id AS a", "id % 2 AS b", "id % 3 AS c"), ["a", "b", "c"])
+    assert len(executed_plans()) == 3
+
+
+def test_a_load_with_new_ids_does_not_look_at_old_loads(spark, awkward_dir, tmp_path, monkeypatch):
+    store, feed = FeatureStore(spark, str(tmp_path)), read_table(spark, awkward_dir, "transaction_feed")
+    store.build(feed.where("false"))
+    for load in ("message_id BETWEEN 10 AND 19", "message_id < 10"):
+        store.merge(feed.where(load))
+    manifests, read_bytes = [], filesystem.read_bytes
+    monkeypatch.setattr(filesystem, "read_bytes", lambda *args: manifests.append(args[1]) or read_bytes(*args))
+    assert store._unseen(feed.where("message_id BETWEEN 20 AND 29")).count() == 10 and len(manifests) == 1
+    assert store._unseen(feed.where("message_id BETWEEN 19 AND 29")).count() == 10
