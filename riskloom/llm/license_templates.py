@@ -3,8 +3,9 @@
 Words in braces tell one license from its relatives. They must match exactly and without a gap.
 """
 
-# How a one-line notice begins.
-OPENINGS = ("Licensed under", "Released under", "Distributed under", "Available under", "This work is licensed under")
+# How a one-line notice begins. Without its "under", a text only mentions the license.
+VERBS = ("Licensed", "Released", "Distributed", "Available", "This work is licensed")
+OPENINGS = tuple(f"{verb} {{under}}" for verb in VERBS)
 
 # How such a notice names each license.
 NAMES = {

@@ -51,6 +51,7 @@ def test_odd_and_misleading_texts(spark):
         None: [],
         "": [],
         "All rights": [],
+        "We compared it with the GNU Lesser General Public License, Version 2.1.": [],
         "reserved. Released under the Imaginary License. Licensed under CC BY-XY 4.0.": [],
         f"{notice} {notice}\nAll rights reserved.": ["MIT", "MIT", "LicenseRef-All-Rights-Reserved"],
         f"{prose(1, 200_000)} {notice}": ["MIT"],
